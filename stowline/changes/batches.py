@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.changes.calls import Batch
-from stowline.changes.keyed import accepted, delete_rows, insert_rows
+from stowline.changes.keyed import delete_rows, insert_rows
 from stowline.functions.rules import is_valid
 from stowline.model import (
     ALREADY_EXISTS,

@@ -339,7 +339,7 @@ def disk_tier_clusters(data, rows):
     assert set(tiers) == set(range(min(4, distinct)))
     assert len({(disk[:2], tier_of[disk[2]]) for disk in disks}) == distinct
     means = np.array([points[tiers == tier].mean(0) for tier in range(tiers.max() + 1)])
-    assert sorted(means.round(9).tolist()) == means.round(9).tolist()
+    assert sorted(np.around(means, 9).tolist()) == np.around(means, 9).tolist()
     distances = ((points[:, None] - means) ** 2).sum(2)
     own = distances[np.arange(len(tiers)), tiers]
     assert (own <= distances.min(1) + 1e-9).mean() >= 0.98

@@ -1,0 +1,19 @@
+"""Run many small jobs side by side, since each spends most of its time waiting on the planner."""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+
+@contextmanager
+def started_ahead(request, run):
+    """Start ``run(job)`` for every selected test that uses this fixture; yields their futures."""
+    jobs = [
+        item.callspec.params["job"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {job: pool.submit(run, job) for job in jobs}
+    finally:
+        pool.shutdown(cancel_futures=True)

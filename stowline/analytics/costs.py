@@ -66,9 +66,10 @@ def cost_rollup(inventory: Inventory) -> DataFrame:
 def surplus_copies(inventory: Inventory) -> DataFrame:
     """The copies to remove so that each file keeps its cheapest, with the space and money saved."""
     copies = _priced_copies(inventory)
+    cheapest = F.min(disk_preference())["disk_id"]
     kept = (
         copies.groupBy("file_id")
-        .agg(F.min(disk_preference())["disk_id"].alias("kept_disk_id"), F.count("*").alias("copies"))
+        .agg(cheapest.alias("kept_disk_id"), F.count("*").alias("copies"))
         .where("copies > 1")
         .join(inventory.files, "file_id")
     )

@@ -139,7 +139,8 @@ def idle_assets(inventory: Inventory) -> DataFrame:
     in_use = inventory.placements.select("disk_id").distinct()
     links = lookup(inventory.attachments, in_use.withColumn("in_use", F.lit(True)), "disk_id")
     modules = links.groupBy("ram_id").agg(F.count("in_use").alias("busy_disks"))
-    idle_rams = inventory.rams.join(modules, "ram_id", "left").where(F.zeroifnull("busy_disks") == 0)
+    rams = inventory.rams.join(modules, "ram_id", "left")
+    idle_rams = rams.where(F.zeroifnull("busy_disks") == 0)
     ram_reason = F.when(F.col("busy_disks").isNull(), "unattached").otherwise("only_empty_disks")
     empty_disks = inventory.disks.join(in_use, "disk_id", "left_anti")
     idle = [

@@ -12,6 +12,7 @@ from stowline.functions.rules import is_kind
 from stowline.functions.times import utc_day
 from stowline.model import Inventory
 from stowline.operators.ordered import count_at_most
+from stowline.session import shuffle_partitions
 
 # Quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2_000
@@ -21,10 +22,15 @@ DISTINCT_SKETCH_BITS = 14
 SIZE_STEPS = 500
 
 
+def _in_few_parts(rows: DataFrame) -> DataFrame:
+    """One task merges a group's sketches, so make one per shuffle partition, not per input file."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def size_quantiles(files: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Each type's number of files, and its size percentiles as ``p50`` and so on."""
     shares = [percent / 100 for percent in percents]
-    per_type = files.groupBy("file_type").agg(
+    per_type = _in_few_parts(files).groupBy("file_type").agg(
         F.count("*").alias("file_count"),
         F.percentile_approx("file_size", shares, QUANTILE_ACCURACY).alias("sizes"),
     )
@@ -35,7 +41,7 @@ def size_quantiles(files: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -
 def distinct_files_placed(log: DataFrame, days: int = 7) -> DataFrame:
     """How many different files were asked to be placed on each day, and in the days up to it."""
     placements = log.where(is_kind("place_file")).dropna(subset=["file_id", "requested_at"])
-    daily = placements.groupBy(utc_day("requested_at").alias("day")).agg(
+    daily = _in_few_parts(placements).groupBy(utc_day("requested_at").alias("day")).agg(
         F.hll_sketch_agg("file_id", DISTINCT_SKETCH_BITS).alias("files")
     )
     own_day = F.when(F.col("age") == 0, F.hll_sketch_estimate("files"))
@@ -57,7 +63,7 @@ def busiest_disks(log: DataFrame, share: float = 0.001) -> DataFrame:
     which is here under a quarter of ``share``. The cut lies halfway between the two guarantees.
     """
     tracked, reported = F.lit(ceil(16 / share)), F.lit(ceil(2 / share))
-    traffic = log.where("disk_id IS NOT NULL").agg(
+    traffic = _in_few_parts(log.where("disk_id IS NOT NULL")).agg(
         F.count("*").alias("all_rows"),
         F.call_function("approx_top_k", F.col("disk_id"), reported, tracked).alias("top"),
     )
@@ -68,7 +74,7 @@ def busiest_disks(log: DataFrame, share: float = 0.001) -> DataFrame:
 def fitting_counts(inventory: Inventory) -> DataFrame:
     """How many files would fit each disk, read off a summary of sizes without any shuffle."""
     midpoints = F.lit((np.arange(SIZE_STEPS) + 0.5) / SIZE_STEPS)
-    summary = inventory.files.agg(
+    summary = _in_few_parts(inventory.files).agg(
         F.struct(
             F.count("*").alias("files"),
             F.percentile_approx("file_size", midpoints, QUANTILE_ACCURACY).alias("sizes"),

@@ -32,7 +32,8 @@ def lowest_files_fitting_ram(inventory: Inventory, count: int = 5) -> DataFrame:
     """
     disks = inventory.disks.join(ram_per_disk(inventory), "disk_id")
     disks = disks.select("disk_id", F.least("free_space", "total_ram").alias("limit"))
-    best = lowest_up_to(inventory.files, "file_size", F.col("file_id"), disks.select("limit"), count)
+    limits = disks.select("limit")
+    best = lowest_up_to(inventory.files, "file_size", F.col("file_id"), limits, count)
     return lookup(disks, best, "limit").select("disk_id", F.col("scores").alias("file_ids"))
 
 

@@ -103,8 +103,8 @@ def similar_disks(placements: DataFrame, threshold: float = 0.5) -> DataFrame:
 def dependency_groups(inventory: Inventory) -> DataFrame:
     """Group the disks that chains of shared files or modules tie together."""
     ties = [
-        star_edges(inventory.placements, "file_id", "disk_id"),
-        star_edges(inventory.attachments, "ram_id", "disk_id"),
+        star_edges(inventory.placements, ["file_id"], "disk_id"),
+        star_edges(inventory.attachments, ["ram_id"], "disk_id"),
     ]
     components = connected_components(stack(ties))
     homes = inventory.placements.groupBy("file_id").agg(F.min("disk_id").alias("disk_id"))

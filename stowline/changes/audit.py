@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.changes.calls import calls_of
-from stowline.changes.lifetimes import record_versions
-from stowline.changes.links import ACCOUNT
+from stowline.changes.lifetimes import final, record_versions
+from stowline.changes.links import ACCOUNT, REMOVAL_KINDS
 from stowline.changes.replay import History
 from stowline.functions.rules import differs, is_kind
 from stowline.functions.times import utc_day
@@ -37,6 +37,14 @@ def file_version_history(files: DataFrame, log: DataFrame) -> DataFrame:
     return numbered.select("file_id", version_no, *FILES.values, "from_seq", "to_seq")
 
 
+def copy_history(history: History) -> DataFrame:
+    """Every stay of a file on a disk, with the kind of call that it was ``ended_by``, if any."""
+    removals = history.calls.where(is_kind(*REMOVAL_KINDS, "delete_disk"))
+    causes = removals.selectExpr("seq AS to_seq", "kind AS ended_by")
+    stays = history.copies.select(*PLACEMENTS.key, "file_size", "from_seq", "to_seq")
+    return stack([lookup(stays.where("to_seq IS NOT NULL"), causes, "to_seq"), final(stays)])
+
+
 def net_changes(inventory: Inventory, changes: Mapping[str, Change]) -> DataFrame:
     """The inserts, updates and deletes that bring a copy of ``inventory`` up to date."""
     feeds = [

@@ -32,6 +32,7 @@ from stowline.operators import kernels
 from stowline.operators.frames import flag_matches, lookup, stack
 from stowline.operators.ledger import settle
 from stowline.operators.matching import greedy_matching
+from stowline.operators.ordered import OrderedGroups
 from stowline.scratch import materialize
 
 
@@ -109,7 +110,8 @@ def place_files(inventory: Inventory, requests: DataFrame) -> BatchResult:
             "until": F.lit(None).cast("long"),
         }
     )
-    settled = settle(entries, ["disk_id"])
+    accounts = OrderedGroups.plan(batch.calls, ["disk_id"], ["seq"], requests.count())
+    settled = settle(entries, accounts)
     outcomes = stack([settled, lookup(batch.calls, openings, "disk_id", "left_anti")]).select(
         *batch.calls.columns,
         F.coalesce(claim_status(), unclaimed_status()).alias("status"),

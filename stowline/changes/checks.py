@@ -1,4 +1,4 @@
-"""Inspect a log of change requests against the table rules, without applying it."""
+"""Hold change requests, or the tables themselves, against the rules, without changing anything."""
 
 from __future__ import annotations
 
@@ -64,7 +64,8 @@ def duplicate_keys(inventory: Inventory, log: DataFrame) -> DataFrame:
             F.count("*").alias("claim_count"), F.min("seq").alias("first_seq")
         )
         keys = flag_matches(counted, inventory.table(spec), spec.key, "in_snapshot")
-        return keys.where("in_snapshot OR claim_count > 1").withColumn("table_name", F.lit(spec.name))
+        keys = keys.where("in_snapshot OR claim_count > 1")
+        return keys.withColumn("table_name", F.lit(spec.name))
 
     return stack(map(contested, INVENTORY_TABLES)).select(
         "table_name", "file_id", "disk_id", "ram_id", "in_snapshot", "claim_count", "first_seq"
@@ -94,7 +95,7 @@ def missing_parents(inventory: Inventory, log: DataFrame) -> DataFrame:
 
 
 def cascade_preview(inventory: Inventory, log: DataFrame) -> DataFrame:
-    """The links that the log's deletes would take with them, each with the first delete to do so."""
+    """The links that the log's deletes would take with them, each with its earliest cause."""
 
     def doomed(spec: TableSpec) -> DataFrame:
         links = inventory.table(spec)
@@ -116,3 +117,29 @@ def cascade_preview(inventory: Inventory, log: DataFrame) -> DataFrame:
         )
 
     return stack(map(doomed, LINK_TABLES))
+
+
+def integrity_report(inventory: Inventory) -> DataFrame:
+    """Per table, its rows and how many of them break each kind of rule.
+
+    Parquet files and database exports enforce nothing, so run this on an inventory from elsewhere.
+    """
+
+    def flaws(spec: TableSpec) -> DataFrame:
+        rows = inventory.table(spec)
+        repeats = rows.groupBy(*spec.key).agg((F.count("*") - 1).alias("duplicate_keys"))
+        for parent in spec.parents:
+            known = inventory.table(parent).select(*parent.key).distinct()
+            rows = flag_matches(rows, known, parent.key, parent.name)
+        is_orphan = ~lacks_value(spec) & any_of(~F.col(parent.name) for parent in spec.parents)
+        marks = rows.select(
+            F.lit(1).alias("row_count"),
+            lacks_value(spec).cast("int").alias("missing_values"),
+            below_minimum(spec).cast("int").alias("out_of_range"),
+            is_orphan.cast("int").alias("orphans"),
+        )
+        return stack([marks, repeats]).withColumn("table_name", F.lit(spec.name))
+
+    tallies = ("row_count", "missing_values", "out_of_range", "duplicate_keys", "orphans")
+    marked = stack(map(flaws, INVENTORY_TABLES))
+    return marked.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in tallies))

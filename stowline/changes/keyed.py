@@ -68,7 +68,7 @@ def insert_rows(
 def delete_rows(
     table: DataFrame, spec: TableSpec, requests: DataFrame, children: Sequence[TableSpec] = ()
 ) -> BatchResult:
-    """Delete by key, cascading to ``children``. A key that is not, or no longer, there is refused."""
+    """Delete by key, cascading to ``children``. An absent key is ``NOT_EXISTS``."""
     key = list(spec.key)
     batch = Batch.of(requests, (spec.schema[column] for column in key))
     firsts = batch.calls.groupBy(*key).agg(F.min("seq").alias("seq"))

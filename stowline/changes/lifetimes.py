@@ -53,11 +53,11 @@ def file_and_disk_versions(
     may_store = "NOT was_present AND leaves_present IS NOT FALSE"
     claims = materialize_all(*(traced.where(may_store) for traced in traces))
     halves = [rows.where("leaves_present IS NULL") for rows in claims]
-    slots = (["file_id", "file_until"], ["disk_id", "disk_until"])
-    file_half, disk_half = (
-        half.select("seq", slot[0], "to_seq").toDF("seq", *slot) for half, slot in zip(halves, slots)
+    file_slots = halves[0].selectExpr("seq", "file_id", "to_seq AS file_until")
+    disk_slots = halves[1].selectExpr("seq", "disk_id", "to_seq AS disk_until")
+    winners = greedy_matching(
+        file_slots.join(disk_slots, "seq"), ["file_id", "file_until"], ["disk_id", "disk_until"]
     )
-    winners = greedy_matching(file_half.join(disk_half, "seq"), *slots)
 
     def versions(spec: TableSpec, claimed: DataFrame, half: DataFrame) -> DataFrame:
         paired = half.join(winners, "seq").withColumn("leaves_present", F.lit(True))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.changes.keyed import trace_presence
@@ -43,13 +43,12 @@ def settle_placements(
     )
     claims = visits.where("file_size IS NOT NULL")
     claims = flag_matches(claims, copies, COPY, "held")
-    refunds = (
-        stack([copies.withColumn("held", F.lit(True)), visits.drop("seq")])
+    endings = (
+        stack([copies.withColumn("held", F.lit(True)), visits])
         .where("file_size IS NOT NULL AND until = to_seq")
-        .groupBy(*COPY, *COPY_FACTS)
-        .agg(F.bool_or("held").alias("held"))
         .withColumn("seq", F.col("until"))
     )
+    refunds = endings.groupBy("seq", *COPY, *COPY_FACTS).agg(F.bool_or("held").alias("held"))
     entries = stack(
         [
             claims.withColumns({"role": F.lit(CLAIM), "amount": F.col("file_size")}),
@@ -57,11 +56,12 @@ def settle_placements(
             visits.where("file_size IS NULL").withColumn("role", F.lit(READING)),
         ]
     )
-    ledger = settle(entries.withColumnRenamed("file_id", "item").drop("refund"), ACCOUNT)
+    accounts = OrderedGroups.plan(stack([visits, endings]), ACCOUNT, ["seq"])
+    ledger = settle(entries.withColumnRenamed("file_id", "item").drop("refund"), accounts)
     return copies, ledger.withColumnRenamed("item", "file_id")
 
 
-def _removal():
+def _removal() -> Column:
     named = F.struct("seq", is_kind("delete_file").alias("refunds_all"), "disk_id")
     return F.when(is_kind(*REMOVAL_KINDS), named)
 
@@ -84,7 +84,7 @@ def _visits(
     by_file: OrderedGroups,
     by_disk: OrderedGroups,
 ) -> DataFrame:
-    """The calls that name a disk while it exists. Only those that claim space keep their ``file``."""
+    """The calls that name a disk while it exists. Only claims for space keep their ``file``."""
     events = calls.where(is_kind("place_file", *REMOVAL_KINDS))
     events = events.select("seq", "kind", "file_id", "disk_id")
     events = with_version(events, files, by_file, "file", removal=min_after(_removal()))

@@ -72,8 +72,8 @@ class History:
 
     @property
     def copies(self) -> DataFrame:
-        granted = self.ledger.where(F.col("verdict") == GRANTED).withColumnRenamed("seq", "from_seq")
-        return stack([granted, self.initial_copies]).select(
+        granted = self.ledger.where(F.col("verdict") == GRANTED)
+        return stack([granted.withColumnRenamed("seq", "from_seq"), self.initial_copies]).select(
             "file_id", *ACCOUNT, "file_type", "file_size", "unit_cost", "from_seq", "to_seq"
         )
 
@@ -119,7 +119,7 @@ class History:
         return BatchResult(self.outcomes(), self.changes())
 
     def _decisions(self) -> DataFrame:
-        """What the three layers found out, for the calls that ``_default_status`` does not cover."""
+        """What the three layers found out. All other calls have their ``_default_status``."""
         bounds = F.explode(F.array_compact(F.array("from_seq", "to_seq"))).alias("seq")
         effective = stack(rows.select(bounds) for rows in (self.files, self.disks, self.rams))
         link_status = (
@@ -133,7 +133,9 @@ class History:
                 self.spoiled_pairs.withColumn("status", F.lit(ERROR)),
                 self.attachment_trace.where("seq IS NOT NULL").select("seq", link_status),
                 self.ledger.where(F.col("role") != REFUND).select(
-                    "seq", claim_status().alias("status"), F.col("balance").alias("free_space_after")
+                    "seq",
+                    claim_status().alias("status"),
+                    F.col("balance").alias("free_space_after"),
                 ),
             ]
         )

@@ -1,4 +1,4 @@
-"""A table's constraints as column expressions. Parquet enforces none, so every write checks them."""
+"""A table's constraints as column expressions, since Parquet enforces none."""
 
 from __future__ import annotations
 

@@ -14,15 +14,7 @@ from stowline.changes import batches
 from stowline.changes.audit import removals_per_disk
 from stowline.changes.keyed import replay_keyed_log, upsert_rows
 from stowline.jobs.common import change_log, output_store
-from stowline.model import (
-    ATTACHMENTS,
-    DISKS,
-    LINK_TABLES,
-    OK,
-    USERS,
-    Inventory,
-    TableSpec,
-)
+from stowline.model import ATTACHMENTS, DISKS, LINK_TABLES, OK, USERS, Inventory, TableSpec
 from stowline.operators.frames import lookup
 from stowline.scratch import materialize, scratch_scope
 from stowline.sources.inventory_store import Operation
@@ -113,7 +105,7 @@ def place_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def unplace_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take files off all their disks, showing the space that each disk got back or lost for good."""
+    """Take files off all their disks, showing the space that each disk got back or lost."""
     before, after, _ = _apply(spark, data_dir, out_dir, "unplace_file", batches.unplace_files)
     return removals_per_disk(before, after).drop("files_left")
 
@@ -138,7 +130,7 @@ def detach_rams(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def upsert_disks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the latest valid registration of each disk into the disks, and quarantine the invalid."""
+    """Merge in the latest valid registration of each disk, and quarantine the invalid ones."""
     disks = read_table(spark, data_dir, DISKS.name)
     merge = upsert_rows(disks, DISKS, change_log(spark, data_dir, "add_disk"))
     merged = materialize(merge.rows)
@@ -152,7 +144,8 @@ def _apply_user_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     with scratch_scope(spark):
         result = replay_keyed_log(users, USERS, log, "add_user", "delete_user")
         users = result.changes[USERS.name].apply_to(users).to(USERS.schema)
-        return output_store(spark, out_dir).publish({USERS.name: users, "outcomes": result.outcomes})
+        tables = {USERS.name: users, "outcomes": result.outcomes}
+        return output_store(spark, out_dir).publish(tables)
 
 
 def replay_user_requests(

@@ -1,4 +1,4 @@
-"""Jobs that inspect dumps and change requests, and change nothing."""
+"""Jobs that inspect tables, dumps and change requests, and change nothing."""
 
 from __future__ import annotations
 
@@ -33,3 +33,8 @@ def check_link_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_cascade_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the placements and attachments that the requested deletes would take with them."""
     return checks.cascade_preview(read_inventory(spark, data_dir), change_log(spark, data_dir))
+
+
+def check_inventory_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that lack a value, are out of range, repeat a key or are orphans."""
+    return checks.integrity_report(read_inventory(spark, data_dir))

@@ -12,11 +12,12 @@ from stowline.jobs.common import (
     all_rows,
     change_log,
     inventory_store,
-    output_path,
+    output_store,
     published,
     read_log,
 )
-from stowline.scratch import scratch_scope
+from stowline.model import Change
+from stowline.scratch import materialize, scratch_scope
 from stowline.sources.inventory_store import LOG_OUTCOMES, InventoryStore, stage_log
 from stowline.sources.parquet import read_inventory
 
@@ -75,28 +76,34 @@ def file_version_history(
     return published(versions, "file_versions", out_dir)
 
 
-def net_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the log's net inserts, updates and deletes to ``<out_dir>/feed``, split by table."""
+def copy_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every stay of a file on a disk, with the calls that began and ended it."""
     with scratch_scope(spark):
+        return published(audit.copy_history(_history(spark, data_dir)), "copy_history", out_dir)
+
+
+def net_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the log's net inserts, updates and deletes, in one folder per table."""
+    with scratch_scope(spark), output_store(spark, out_dir).transaction() as transaction:
         changes = _history(spark, data_dir).changes()
         feed = audit.net_changes(read_inventory(spark, data_dir), changes)
-        return _write_split(feed, f"{output_path(spark, out_dir)}/feed", "table_name", "error")
+        transaction.declare("feed", feed.schema, split_by=["table_name"])
+        transaction.write({"feed": Change(added=feed)})
+    return transaction.pending.read("feed")
 
 
 def space_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile every disk's final balance with its files, exposing space that was never refunded."""
+    """Reconcile every disk's final balance with its files, exposing space never refunded."""
     return audit.space_audit(_history(spark, data_dir))
 
 
 def daily_request_outcomes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write outcomes per day and kind to ``<out_dir>/days``. A rerun replaces the days it covers."""
-    with scratch_scope(spark):
-        report = audit.daily_outcomes(_history(spark, data_dir).outcomes())
-        return _write_split(report, f"{output_path(spark, out_dir)}/days", "request_day", "overwrite")
-
-
-def _write_split(rows: DataFrame, path: str, column: str, mode: str) -> DataFrame:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode, column)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Publish outcomes by kind, in one folder per day. A rerun replaces the days that it covers."""
+    with scratch_scope(spark), output_store(spark, out_dir).transaction() as transaction:
+        report = materialize(audit.daily_outcomes(_history(spark, data_dir).outcomes()))
+        if "daily_outcomes" not in transaction.base:
+            transaction.declare("daily_outcomes", report.schema, split_by=["request_day"])
+        transaction.write({"daily_outcomes": Change.upsert(report, "request_day")})
+    return transaction.pending.read("daily_outcomes")

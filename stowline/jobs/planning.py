@@ -32,6 +32,11 @@ def evacuate_retiring_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.evacuate_disks(read_inventory(spark, data_dir), retiring)
 
 
+def plan_second_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a second disk for every file that one disk failure would lose."""
+    return placement.plan_second_copies(read_inventory(spark, data_dir))
+
+
 def backup_disk_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose disks for a full backup, so that every placed file is read and no disk needlessly."""
     return backup_cover(read_inventory(spark, data_dir).placements)

@@ -15,6 +15,8 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from stowline.operators.frames import lookup
+
 LONG, TEXT, FLAG, INSTANT = T.LongType(), T.StringType(), T.BooleanType(), T.TimestampType()
 
 # The status of a request.
@@ -111,6 +113,7 @@ RECORD_COLUMNS = {
 # Calls take effect in ``seq`` order. Rows with the same ``seq`` are one call, delivered again.
 _CALL = {"seq": LONG, "requested_at": INSTANT, "kind": TEXT}
 CHANGE_REQUESTS = schema(**_CALL, **RECORD_COLUMNS)
+CHANGE_OUTCOMES = schema(**_CALL, **RECORD_COLUMNS, status=TEXT, free_space_after=LONG)
 READ_REQUESTS = schema(**_CALL, file_id=LONG, disk_id=LONG, ram_id=LONG, text_arg=TEXT)
 USER_REQUESTS = schema(**_CALL, user_id=LONG, user_name=TEXT, dry_run=FLAG)
 DUMP_LINES = schema(line_no=LONG, table_name=TEXT, raw_line=TEXT)
@@ -155,12 +158,9 @@ class Change:
 
     def apply_to(self, table: DataFrame) -> DataFrame:
         if self.removed is not None:
-            keys = self.removed.columns
-            gone = self.removed.toDF(*(f"_gone_{key}" for key in keys))
-            matches = [table[key].eqNullSafe(gone[f"_gone_{key}"]) for key in keys]
-            table = table.join(gone, matches, "left_anti")
+            table = lookup(table, self.removed, self.removed.columns, "left_anti")
         if self.added is not None:
-            table = table.unionByName(self.added)
+            table = table.unionByName(self.added.select(*table.columns))
         return table
 
 

@@ -7,6 +7,7 @@ learns how size and copies shift those odds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from math import log
 
@@ -43,7 +44,7 @@ class DeletionModel:
     type_odds: DataFrame
     overall_odds: float
     intercept: float = 0.0
-    weights: tuple[float, ...] = (0.0,) * len(FEATURES)
+    weights: Sequence[float] = (0.0,) * len(FEATURES)
 
     @classmethod
     def fit(cls, training: DataFrame) -> DeletionModel:
@@ -63,7 +64,7 @@ class DeletionModel:
         )
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         fitted = regression.fit(assembler.transform(cells))
-        return replace(base, intercept=fitted.intercept, weights=tuple(fitted.coefficients.tolist()))
+        return replace(base, intercept=fitted.intercept, weights=fitted.coefficients.tolist())
 
     def score(self, files: DataFrame) -> DataFrame:
         """Add ``delete_chance`` to rows that have ``file_type``, ``file_size`` and ``copies``."""

@@ -17,7 +17,7 @@ def fill_forecast(inventory: Inventory, log: DataFrame) -> DataFrame:
 
     Growth is the least-squares slope of the cumulative size requested, each file counting once per
     disk, over a common calendar that begins the day before the first request. A step of one unit on
-    day ``j`` of ``n`` adds ``6 j (n - j) / (n³ - n)`` to that slope, so the calendar is never built.
+    day ``j`` of ``n`` adds ``6 j (n - j) / (n³ - n)`` to that slope, so no calendar is built.
     """
     first_asked = (
         log.where(is_kind("place_file") & F.col("requested_at").isNotNull())

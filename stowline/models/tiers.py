@@ -33,7 +33,9 @@ class TierModel:
     def fit(cls, disks: DataFrame, tiers: int = 4, tolerance: float = 0.005) -> TierModel:
         """Iterate until one more step would move at most ``tolerance`` of the disks."""
         logs = [F.log(measure) for measure in MEASURES]
-        spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(1.0) for log in logs]
+        spreads = [
+            F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(1.0) for log in logs
+        ]
         means = [F.zeroifnull(F.avg(log)) for log in logs]
         total, means, scales = disks.agg(F.count("*"), F.array(*means), F.array(*spreads)).first()
         model = cls(means, scales, [[0.0, 0.0]])

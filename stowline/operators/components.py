@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +42,9 @@ def with_component(rows: DataFrame, node: str, components: DataFrame, name: str)
     return labelled.withColumn(name, F.coalesce(name, node))
 
 
-def star_edges(rows: DataFrame, group: str, node: str) -> DataFrame:
+def star_edges(rows: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges that connect all nodes of each group: one per row, to the group's lowest node."""
-    hubs = rows.groupBy(group).agg(F.min(node).alias("b"), F.count("*").alias("_nodes"))
+    hubs = rows.groupBy(*group).agg(F.min(node).alias("b"), F.count("*").alias("_nodes"))
     linked = lookup(rows, hubs.where("_nodes > 1"), group, "inner")
     return linked.select(F.col(node).alias("a"), "b")
 

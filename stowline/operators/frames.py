@@ -8,6 +8,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -21,13 +22,18 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def small_table(spark: SparkSession, rows: Sequence[dict], schema: StructType | str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[dict], columns: str) -> DataFrame:
     """A few literal rows, as a relation whose size the optimizer knows."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    condition: str = "true",
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` with few rows per key.
 
@@ -38,8 +44,9 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    matches = [f"`{key}` <=> `{alias}`" for key, alias in aliases.items()]
+    on = F.expr(" AND ".join([*matches, condition]))
+    return rows.join(table.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

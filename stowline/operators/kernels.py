@@ -1,4 +1,4 @@
-"""The short loops that no SQL expression can state. Each runs in a task, on a bounded share of rows.
+"""The short loops that SQL cannot state. Each runs in a task, on a bounded share of the rows.
 
 They take and yield Arrow batches, for ``mapInArrow``. The operators that call them decide what a
 task gets, and do all joining, grouping and ordering in Spark.

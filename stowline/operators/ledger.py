@@ -27,10 +27,11 @@ from stowline.scratch import materialize, materialize_all
 ORDER = ("seq", "role")
 
 
-def settle(entries: DataFrame, account: Sequence[str]) -> DataFrame:
+def settle(entries: DataFrame, accounts: OrderedGroups) -> DataFrame:
     """Add each entry's ``verdict`` and the ``balance`` right after it.
 
-    Besides the ``account`` columns and any others to pass through, ``entries`` has:
+    ``accounts`` names the columns that identify an account, and is ordered by ``seq``. Besides
+    those columns and any others to pass through, ``entries`` has:
 
     - ``opening``: the account's balance before its first entry.
     - ``seq`` and ``role``: when, and whether the entry is a claim, a refund or only a reading.
@@ -41,9 +42,8 @@ def settle(entries: DataFrame, account: Sequence[str]) -> DataFrame:
 
     A reading may leave the last four null.
     """
-    entries = materialize(entries.fillna({"item": 0, "amount": 0, "held": False}))
-    accounts = OrderedGroups.plan(entries, account, ORDER)
-    labelled = accounts.label(entries)
+    account = accounts.keys
+    labelled = accounts.label(entries.fillna({"item": 0, "amount": 0, "held": False}))
     settled = [materialize(_fold(labelled.where(F.col(SLICE) == 0), account))]
     if accounts.cuts is not None:
         # Clustered by slice, so that each pass reads only the files of its own stretch.
@@ -67,11 +67,13 @@ def _settle_later_slices(
             _last_entries(stack([last_entries, newest]), account),
             _still_held(holdings, newest, holding),
         )
-        balances = last_entries.select(*account, F.col("balance").alias("opening"))
-        stretch = entries.where(F.col(SLICE).between(start, start + width - 1)).drop("opening")
-        stretch = lookup(stretch, F.broadcast(balances), account)
-        stretch = flag_matches(stretch, holdings, holding, "_kept")
-        stretch = stretch.withColumn("held", F.col("held") | F.col("_kept"))
+        # One row per sliced account, of which there are fewer than shuffle partitions.
+        balances = F.broadcast(last_entries.select(*account, F.col("balance").alias("_reached")))
+        stretch = entries.where(F.col(SLICE).between(start, start + width - 1))
+        stretch = flag_matches(lookup(stretch, balances, account), holdings, holding, "_kept")
+        stretch = stretch.withColumns(
+            {"opening": F.coalesce("_reached", "opening"), "held": F.col("held") | F.col("_kept")}
+        )
         folded = materialize(_fold(_with_guessed_state(stretch, account, holding), account))
         contradicted = folded.where(F.col("_guessed") != (F.col("verdict") == GRANTED))
         end = contradicted.agg(F.min(SLICE)).first()[0] or start + width - 1

@@ -29,11 +29,14 @@ from stowline.session import concurrently
 
 SUBSET_LIMIT = 4
 SMALL_LIMIT = 2 * SUBSET_LIMIT
+SUBSET = [f"element_{index}" for index in range(SUBSET_LIMIT)]
 FIRST_DEPTH = 32
 DEPTH_GROWTH = 8
 
 
-def lowest_half_holders(members: DataFrame, count: int, asked: DataFrame | None = None):
+def lowest_half_holders(
+    members: DataFrame, count: int, asked: DataFrame | None = None
+) -> DataFrame:
     """``(set_id, others)``: the ``count`` lowest other sets that hold at least half of the set.
 
     ``asked`` limits the answer to some ``set_id`` values. A set that no other qualifies for has
@@ -44,16 +47,16 @@ def lowest_half_holders(members: DataFrame, count: int, asked: DataFrame | None
     is_large = F.col("set_size") > SMALL_LIMIT
 
     # Where one element is enough, large sets can take part through subsets as well.
-    single = F.array_repeat("element", SUBSET_LIMIT).alias("subset")
-    listed = stack([_subsets(members), members.where(is_large).select("set_id", single)])
+    single = [F.col("element").alias(name) for name in SUBSET]
+    listed = stack([_subsets(members), members.where(is_large).select("set_id", *single)])
     lowest = (
-        top_rows(listed.select("subset", "set_id"), ["subset"], ["set_id"], count + 1)
-        .groupBy("subset")
+        top_rows(listed.select(*SUBSET, "set_id"), SUBSET, ["set_id"], count + 1)
+        .groupBy(*SUBSET)
         .agg(F.collect_list("set_id").alias("others"))
         .where(F.size("others") > 1)
     )
     halves = _subsets(probes).where("subset_size = half")
-    by_subset = _merge_lists(lookup(halves, lowest, "subset", "inner"), count)
+    by_subset = _merge_lists(lookup(halves, lowest, SUBSET, "inner"), count)
 
     # A small set still has to meet the large sets; a large one, all that could hold half of it.
     pools = {False: members.where(is_large), True: members.where(F.col("set_size") > SUBSET_LIMIT)}
@@ -103,7 +106,7 @@ def half_overlap_groups(members: DataFrame) -> DataFrame:
     """``(set_id, group_id)``: chains of sets in which neighbours each hold half of the other."""
     members = _with_sizes(members)
     # All small sets that list a subset of at least half their size overlap each other enough.
-    edges = star_edges(_subsets(members).where("subset_size >= half"), "subset", "set_id")
+    edges = star_edges(_subsets(members).where("subset_size >= half"), SUBSET, "set_id")
 
     sizable = members.where(F.col("set_size") > SUBSET_LIMIT)
     needed = F.greatest("half", F.lit(SUBSET_LIMIT + 1))
@@ -158,16 +161,16 @@ def _subsets(members: DataFrame) -> DataFrame:
         for length in range(1, SUBSET_LIMIT + 1)
         for at in combinations(range(size), length)
     ]
-    shapes = small_table(members.sparkSession, shapes, "set_size long, subset_size long, at array<int>")
+    layout = "set_size long, subset_size long, at array<int>"
+    shapes = small_table(members.sparkSession, shapes, layout)
     small_sets = (
         members.where(F.col("set_size") <= SMALL_LIMIT)
         .groupBy("set_id", "set_size", "half")
         .agg(F.sort_array(F.collect_list("element")).alias("elements"))
     )
-    subset = F.array(*(F.col("elements")[F.col("at")[index]] for index in range(SUBSET_LIMIT)))
-    return small_sets.join(F.broadcast(shapes), "set_size").select(
-        "set_id", "half", "subset_size", subset.alias("subset")
-    )
+    picks = [f"elements[at[{index}]] AS {name}" for index, name in enumerate(SUBSET)]
+    subsets = small_sets.join(F.broadcast(shapes), "set_size")
+    return subsets.selectExpr("set_id", "half", "subset_size", *picks)
 
 
 def _merge_lists(lists: DataFrame, count: int) -> DataFrame:

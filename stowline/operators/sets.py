@@ -58,7 +58,7 @@ def with_frequency(members: DataFrame, among: DataFrame) -> DataFrame:
 def with_commoner(members: DataFrame) -> DataFrame:
     """Add ``commoner``: how many of the set's elements come before this one by falling frequency.
 
-    A set that shares ``n`` elements with another shares one whose ``commoner`` is ``n - 1`` or more.
+    Among any ``n`` elements that a set shares, one has a ``commoner`` of at least ``n - 1``.
     """
     members = members.withColumn("_rarity", -F.col("frequency"))
     ranked = scan_groups(members, ["set_id"], ["_rarity", "element"], commoner=count_before())
@@ -77,7 +77,7 @@ def _leaders_members(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def contained_sets(members: DataFrame) -> DataFrame:
-    """Each set within another: its ``set_size``, and its ``containers`` and ``lowest_container``."""
+    """Each set within another, with its ``set_size``, ``containers`` and ``lowest_container``."""
     sets = equal_sets(members)
     shareable = materialize(_leaders_members(members, sets))
     rarest = (
@@ -133,7 +133,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("similarity") >= threshold)
         .select("set_id", "other_id", "shared", "similarity")
     )
-    equal = sets.where("set_id = leader AND equals > 1").select("set_id", "leader", size, F.lit(1.0))
+    with_equals = sets.where("set_id = leader AND equals > 1")
+    equal = with_equals.select("set_id", "leader", size, F.lit(1.0))
     leader_pairs = stack(
         rows.toDF("leader", "other_leader", "shared", "similarity") for rows in (unequal, equal)
     )

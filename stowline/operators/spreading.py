@@ -29,8 +29,8 @@ def spread_copies(copies: DataFrame, bins: DataFrame, occupied: DataFrame) -> Da
     """
     placed = []
     for seed in count():
-        applications = _apply(copies, bins, occupied, seed)
-        queues = scan_groups(applications, ["bin_id"], ["size", "item_id"], ahead=sum_before("size"))
+        applied = _apply(copies, bins, occupied, seed)
+        queues = scan_groups(applied, ["bin_id"], ["size", "item_id"], ahead=sum_before("size"))
         fits = F.col("ahead") + F.col("size") <= F.col("room")
         decided = materialize(queues.select(*copies.columns, "bin_id", fits.alias("fits")))
         placed.append(decided.where("fits").drop("fits"))
@@ -45,7 +45,7 @@ def spread_copies(copies: DataFrame, bins: DataFrame, occupied: DataFrame) -> Da
 
 
 def _apply(copies: DataFrame, bins: DataFrame, occupied: DataFrame, seed: int) -> DataFrame:
-    """Pick a different open bin for each copy of an item. Copies for which none is left drop out."""
+    """Pick a different open bin for each copy of an item. Copies left without one drop out."""
     items = copies.groupBy("item_id", "size").agg(F.count("*").alias("copies"))
     ranked_bins, items = _rank_by_room(bins, items)
     barred = lookup(lookup(occupied, items, "item_id", "inner"), ranked_bins, "bin_id", "inner")

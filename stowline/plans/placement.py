@@ -1,4 +1,4 @@
-"""Find disks for files that have none, or whose disks are going away."""
+"""Find disks for files that have too few, or whose disks are going away."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from stowline.operators.packing import pack_cheapest
 from stowline.operators.spreading import spread_copies
 from stowline.scratch import materialize
 
+COPY = ["file_id", "from_disk_id"]
+
 
 def assign_unplaced_files(inventory: Inventory) -> DataFrame:
     """A disk for each unplaced file, such that no cheaper disk is left with room for it.
@@ -19,7 +21,9 @@ def assign_unplaced_files(inventory: Inventory) -> DataFrame:
     The target is null only for a file that no disk has room for in the end.
     """
     files = unplaced_files(inventory).select("file_id", "file_size")
-    bins = inventory.disks.selectExpr("disk_id AS bin_id", "free_space AS room", "unit_cost AS price")
+    bins = inventory.disks.selectExpr(
+        "disk_id AS bin_id", "free_space AS room", "unit_cost AS price"
+    )
     targets = lookup(pack_cheapest(files.toDF("item_id", "size"), bins), bins, "bin_id")
     return files.join(targets.withColumnRenamed("item_id", "file_id"), "file_id", "left").select(
         "file_id",
@@ -34,10 +38,10 @@ def find_targets(leaving: DataFrame, rooms: DataFrame, placements: DataFrame) ->
 
     ``rooms`` is ``(disk_id, room)``. No disk is sent a file twice, or one that it has already.
     """
-    copies = leaving.selectExpr("file_id AS item_id", "from_disk_id AS copy_id", "file_size AS size")
+    copies = leaving.select(*COPY, "file_size").toDF("item_id", "copy_id", "size")
     occupied = placements.selectExpr("file_id AS item_id", "disk_id AS bin_id")
     placed = spread_copies(copies, rooms.toDF("bin_id", "room"), occupied)
-    return placed.selectExpr("item_id AS file_id", "copy_id AS from_disk_id", "bin_id AS target_disk_id")
+    return placed.select("item_id", "copy_id", "bin_id").toDF(*COPY, "target_disk_id")
 
 
 def evacuate_disks(inventory: Inventory, disk_ids: DataFrame) -> DataFrame:
@@ -48,4 +52,16 @@ def evacuate_disks(inventory: Inventory, disk_ids: DataFrame) -> DataFrame:
     leaving = materialize(leaving.selectExpr("file_id", "disk_id AS from_disk_id", "file_size"))
     rooms = inventory.disks.join(retiring, "disk_id", "left_anti").select("disk_id", "free_space")
     targets = find_targets(leaving, rooms, inventory.placements)
-    return leaving.join(targets, ["file_id", "from_disk_id"], "left")
+    return leaving.join(targets, COPY, "left")
+
+
+def plan_second_copies(inventory: Inventory) -> DataFrame:
+    """Another disk for every file that has only one copy; null where none can take it."""
+    holders = inventory.placements.groupBy("file_id").agg(
+        F.count("*").alias("copies"), F.min("disk_id").alias("from_disk_id")
+    )
+    exposed = holders.where("copies = 1").join(inventory.files, "file_id")
+    exposed = materialize(exposed.select("file_id", "from_disk_id", "file_size"))
+    rooms = inventory.disks.select("disk_id", "free_space")
+    targets = find_targets(exposed, rooms, exposed.withColumnRenamed("from_disk_id", "disk_id"))
+    return exposed.join(targets, COPY, "left")

@@ -16,19 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.analytics.disks import sized_copies, usage_per_disk
+from stowline.analytics.disks import usage_per_disk
 from stowline.model import Inventory
 from stowline.operators.frames import lookup, stack
 from stowline.operators.ordered import scan_groups, sum_before
 from stowline.operators.packing import pack_cheapest, room_left
-from stowline.plans.placement import find_targets
+from stowline.plans.placement import COPY, find_targets
 from stowline.scratch import materialize
 
-COPY = ["file_id", "from_disk_id"]
-
 
 def rebalance(inventory: Inventory, full: float = 0.9, target: float = 0.8) -> DataFrame:
-    """One row per move, with its ``cost_change`` and both disks' fill before and after all moves."""
+    """Each move with its ``cost_change``, and both disks' fill before and after all moves."""
     if not 0 < target <= full <= 1:
         raise ValueError("Fill levels must satisfy 0 < target <= full <= 1")
     disks = inventory.disks.join(usage_per_disk(inventory), "disk_id", "left").fillna(0)
@@ -38,7 +36,8 @@ def rebalance(inventory: Inventory, full: float = 0.9, target: float = 0.8) -> D
         disks.select("disk_id", "unit_cost", "used_space", "capacity", room.alias("room"))
     )
     donors = disks.where(F.col("used_space") > full * F.col("capacity"))
-    receivers = disks.where("room > 0").selectExpr("disk_id AS bin_id", "room", "unit_cost AS price")
+    receivers = disks.where("room > 0")
+    receivers = receivers.selectExpr("disk_id AS bin_id", "room", "unit_cost AS price")
 
     leaving = materialize(_copies_to_shed(inventory, donors, receivers.agg(F.max("room")).scalar()))
     together = materialize(_move_together(leaving, receivers, inventory.placements))
@@ -54,8 +53,9 @@ def rebalance(inventory: Inventory, full: float = 0.9, target: float = 0.8) -> D
 def _copies_to_shed(inventory: Inventory, donors: DataFrame, largest_room: Column) -> DataFrame:
     size = F.col("file_size")
     excesses = donors.select("disk_id", (-F.col("room")).alias("excess"))
-    on_donors = inventory.replace(placements=lookup(inventory.placements, excesses, "disk_id", "inner"))
-    copies = sized_copies(on_donors).where((size > 0) & (size <= largest_room))
+    on_donors = lookup(inventory.placements, excesses, "disk_id", "inner")
+    copies = lookup(on_donors, inventory.files, "file_id", "inner")
+    copies = copies.where((size > 0) & (size <= largest_room))
     copies = copies.select("disk_id", "file_id", size, "excess", (-size).alias("smaller"))
     is_small = size < F.col("excess")
     copies = scan_groups(

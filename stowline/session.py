@@ -33,7 +33,9 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("stowline")
     if master:

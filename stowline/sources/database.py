@@ -8,8 +8,8 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 from stowline.model import INVENTORY_TABLES, Inventory, TableSpec
 from stowline.session import concurrently
@@ -27,7 +27,7 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Database | None:
-        """From ``spark.stowline.jdbc.url`` and ``.connections``; other keys there are properties."""
+        """From the settings ``url`` and ``connections``; any others become properties."""
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
@@ -70,7 +70,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     if not spark.sparkContext._jsc.isLocal():
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    no_log_file = "java.io.OutputStream.nullOutputStream"
+    java.lang.System.setProperty("derby.stream.error.method", no_log_file)
     url = f"jdbc:derby:memory:inventory-{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

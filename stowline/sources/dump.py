@@ -56,7 +56,7 @@ def _fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def import_dump(lines: DataFrame) -> DumpImport:
-    """Insert the lines into an empty inventory. Records go first, so a link may precede its ends."""
+    """Insert the lines into an empty inventory, records first, as a link may precede its ends."""
     spark = lines.sparkSession
     results: dict[TableSpec, BatchResult] = {}
 
@@ -66,7 +66,8 @@ def import_dump(lines: DataFrame) -> DumpImport:
     def insert(spec: TableSpec) -> BatchResult:
         parents = [stored(parent) for parent in spec.parents]
         if_invalid = ERROR if spec is ATTACHMENTS else BAD_PARAMS
-        return insert_rows(empty(spark, spec.schema), spec, _fields(lines, spec), parents, if_invalid)
+        nothing = empty(spark, spec.schema)
+        return insert_rows(nothing, spec, _fields(lines, spec), parents, if_invalid)
 
     for specs in (RECORD_TABLES, LINK_TABLES):
         results.update(zip(specs, concurrently(spark, [partial(insert, spec) for spec in specs])))
@@ -95,10 +96,11 @@ def unreadable_fields(lines: DataFrame) -> DataFrame:
         numeric_names = F.when(_has_shape_of(spec), F.array(*names)).otherwise(numeric_names)
     named = F.inline(F.arrays_zip(numeric_names, fields)).alias("column_name", "raw_value")
     value = F.col("raw_value")
+    problem = F.when(looks_like_integer(value), "overflow").otherwise("not_integer")
     return (
         lines.select("line_no", "table_name", named)
         .where(F.col("column_name").isNotNull() & (value != NULL_FIELD))
         .where(parse_integer(value).isNull())
-        .withColumn("problem", F.when(looks_like_integer(value), "overflow").otherwise("not_integer"))
+        .withColumn("problem", problem)
         .distinct()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.analytics import views
 from stowline.changes.replay import replay, within_reach
-from stowline.model import INVENTORY_TABLES, BatchResult, Change, Inventory
+from stowline.model import CHANGE_OUTCOMES, INVENTORY_TABLES, BatchResult, Change, Inventory
 from stowline.scratch import scratch_scope
 from stowline.sources.store import Store, Transaction
 
@@ -61,7 +61,7 @@ class InventoryStore(Store):
         return views.relation(Inventory(snapshot.read), name)
 
     def apply(self, operation: Operation, requests: DataFrame, outcomes: str) -> DataFrame:
-        """Commit one of the batch operations, replacing the table ``outcomes`` with its statuses."""
+        """Commit a batch operation, replacing the table ``outcomes`` with its statuses."""
         with self.transaction() as transaction:
             stage_batch(transaction, operation, requests, outcomes)
         return transaction.pending.read(outcomes)
@@ -74,7 +74,7 @@ class InventoryStore(Store):
 
 def stage_inventory(transaction: Transaction, inventory: Inventory | None) -> None:
     """Declare the tables and views afresh, and fill the tables from ``inventory``."""
-    transaction.pending.tables.pop(LOG_OUTCOMES, None)
+    transaction.declare(LOG_OUTCOMES, CHANGE_OUTCOMES)
     transaction.pending.properties.pop(LAST_SEQ, None)
     transaction.pending.properties[VIEWS] = list(views.DERIVED_VIEWS)
     for spec in INVENTORY_TABLES:

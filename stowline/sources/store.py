@@ -15,23 +15,25 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.model import Change
-from stowline.operators.frames import empty
+from stowline.operators.frames import empty, lookup, stack
 from stowline.session import concurrently
 from stowline.sources.folders import Folder
 
 # A table is written out whole again once it has this many edits, or this many that remove rows,
-# because every edit adds a folder to list and every removal adds a join to each read.
+# because every edit adds a folder to list and every removal adds two scans to each read.
 MAX_EDITS = 200
-MAX_REMOVALS = 8
+MAX_REMOVALS = 16
 
 
 class ConcurrentCommit(RuntimeError):
@@ -57,26 +59,33 @@ class Snapshot:
         return StructType.fromJson(self.tables[name]["schema"])
 
     def read(self, name: str) -> DataFrame:
+        """All rows ever added to the table, less those whose key a later edit removed."""
         schema = self.schema(name)
-        table, appended = None, []
+        added, removals, epoch = defaultdict(list), defaultdict(list), 0
         for edit in self.tables[name]["edits"]:
             if "removed" in edit:
-                keys = self._scan(StructType([schema[key] for key in edit["on"]]), edit["removed"])
-                table = Change(removed=keys).apply_to(self._extend(table, schema, appended))
-                appended = []
+                epoch += 1
+                key_schema = StructType([schema[column] for column in edit["on"]])
+                keys = self._scan(key_schema, [edit["removed"]])
+                removals[tuple(edit["on"])].append(keys.withColumn("_removed_in", F.lit(epoch)))
             if "added" in edit:
-                appended.append(edit["added"])
-        return self._extend(table, schema, appended)
-
-    def _extend(self, table: DataFrame | None, schema: StructType, folders: list[str]) -> DataFrame:
-        rows = self._scan(schema, *folders)
-        return rows if table is None else table.unionByName(rows)
-
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        if not folders:
+                added[epoch].append(edit["added"])
+        if not added:
             return empty(self.spark, schema)
+        is_split = bool(self.tables[name]["split_by"])
+        rows = stack(
+            self._scan(schema, folders, is_split).withColumn("_added_in", F.lit(epoch))
+            for epoch, folders in added.items()
+        )
+        for key, keys in removals.items():
+            rows = lookup(rows, stack(keys), key, "left_anti", "_removed_in > _added_in")
+        return rows.select(*schema.fieldNames())
+
+    def _scan(self, schema: StructType, folders: list[str], is_split: bool = False) -> DataFrame:
+        """Spark finds partition folders under only one root at a time."""
         paths = [f"{self.root}/data/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        return stack(map(reader.parquet, paths)) if is_split else reader.parquet(*paths)
 
     def folders(self) -> set[str]:
         edits = [edit for table in self.tables.values() for edit in table["edits"]]
@@ -190,14 +199,29 @@ class Transaction:
         else:
             self.rollback()
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Create an empty table, or empty an existing one."""
-        self.pending.tables[name] = {"schema": schema.toNullable().jsonValue(), "edits": []}
+    def declare(self, name: str, schema: StructType, split_by: Sequence[str] = ()) -> None:
+        """Create an empty table, or empty an existing one. ``split_by`` names partition columns."""
+        layout = {"schema": schema.toNullable().jsonValue(), "split_by": list(split_by)}
+        self.pending.tables[name] = {**layout, "edits": []}
 
     def write(self, tables: Mapping[str, DataFrame | Change]) -> None:
-        """Replace each table given as a DataFrame, and edit each given as a ``Change``."""
-        steps = [partial(self._table_after, name, content) for name, content in tables.items()]
-        self.pending.tables.update(zip(tables, concurrently(self._store.spark, steps)))
+        """Replace each table given as a DataFrame, and edit each given as a ``Change``.
+
+        A write that fails rolls the whole transaction back.
+        """
+        steps = []
+        for name, content in tables.items():
+            if isinstance(content, DataFrame):
+                self.declare(name, content.schema)
+                content = Change(added=content)
+            steps.append(partial(self._edits_after, name, content))
+        try:
+            written = concurrently(self._store.spark, steps)
+        except Exception:
+            self.rollback()
+            raise
+        for name, edits in zip(tables, written):
+            self.pending.tables[name]["edits"] = edits
 
     def commit(self) -> None:
         pending, base = self.pending, self.base
@@ -215,28 +239,23 @@ class Transaction:
         self._store.discard(self._staged)
         self._start_from(self.base)
 
-    def _table_after(self, name: str, content: DataFrame | Change) -> dict:
-        if isinstance(content, DataFrame):
-            edit = {"added": self._stage(name, content)}
-            return {"schema": content.schema.toNullable().jsonValue(), "edits": [edit]}
-        if name not in self.pending and content.added is not None:
-            return self._table_after(name, content.added)
-        schema, edits = self.pending.schema(name), self.pending.tables[name]["edits"]
-        if len(edits) >= MAX_EDITS or sum("removed" in edit for edit in edits) >= MAX_REMOVALS:
-            return self._table_after(name, content.apply_to(self.pending.read(name)).to(schema))
-        edit = {}
-        if content.removed is not None:
-            keys = StructType([schema[key] for key in content.removed.columns])
-            edit.update(on=keys.fieldNames(), removed=self._stage(name, content.removed.to(keys)))
-        if content.added is not None:
-            rows = content.added.select(*schema.fieldNames()).to(schema)
-            edit.update(added=self._stage(name, rows))
-        return {"schema": schema.jsonValue(), "edits": [*edits, edit]}
-
-    def _stage(self, name: str, rows: DataFrame) -> str:
+    def _edits_after(self, name: str, change: Change) -> list[dict]:
+        schema, table = self.pending.schema(name), self.pending.tables[name]
+        edits, edit = table["edits"], {}
+        if len(edits) >= MAX_EDITS or sum("removed" in each for each in edits) >= MAX_REMOVALS:
+            edits, change = [], Change(added=change.apply_to(self.pending.read(name)))
+        if change.removed is not None:
+            keys = change.removed.to(StructType([schema[key] for key in change.removed.columns]))
+            edit.update(on=keys.columns, removed=self._stage(name, keys))
+        if change.added is not None:
+            rows = change.added.select(*schema.fieldNames()).to(schema)
+            edit.update(added=self._stage(name, rows, table["split_by"]))
+        return [*edits, edit]
+
+    def _stage(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> str:
         folder = self._store.new_folder(name)
         self._staged.add(folder)
-        rows.write.parquet(f"{self._store.root}/data/{folder}")
+        rows.write.partitionBy(*split_by).parquet(f"{self._store.root}/data/{folder}")
         return folder
 
 

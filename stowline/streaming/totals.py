@@ -12,5 +12,5 @@ def add_to_totals(totals: DataFrame, key: str, differences: DataFrame, **amounts
     """Add each amount, times the row's ``sign``, to the column of that name under the row's key."""
     sums = [F.sum(F.col("sign") * amount).alias(f"_{name}") for name, amount in amounts.items()]
     touched = totals.join(differences.groupBy(key).agg(*sums), key)
-    updated = touched.withColumns({name: F.col(name) + F.zeroifnull(f"_{name}") for name in amounts})
-    return Change.upsert(updated.select(*totals.columns), key)
+    updated = {name: F.col(name) + F.zeroifnull(f"_{name}") for name in amounts}
+    return Change.upsert(touched.withColumns(updated).select(*totals.columns), key)

@@ -182,8 +182,8 @@ def awkward_tables(seed, calls=1500):
     return {
         "data_files": [(each, rng.choice(types), rng.randrange(12)) for each in stored_files],
         "disks": [
-            (each, rng.choice(makers), rng.randint(1, 4), rng.choice([0, 1, 5, 9, 30]), each % 5 + 1)
-            for each in stored_disks
+            (key, rng.choice(makers), rng.randint(1, 4), rng.choice([0, 1, 5, 9, 30]), key % 5 + 1)
+            for key in stored_disks
         ],
         "rams": [(each, rng.choice(makers), rng.choice([1, 3, 65536])) for each in range(1, 9)],
         "placements": sorted(placements),

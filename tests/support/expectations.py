@@ -99,6 +99,12 @@ def point_in_time_values(data):
     return _answers_in_time(data, Fleet.answer, *kinds)
 
 
+@brute_force
+def copy_history(data):
+    fleet = Fleet(data).after(data.calls(CHANGES))
+    return fleet.ended_stays + [(*stay, None, None) for stay in fleet.stays.values()]
+
+
 @brute_force
 def net_change_feed(data):
     before = {row[:4]: row for row in Fleet(data).all_rows()}
@@ -235,11 +241,8 @@ def assign_unplaced_files(data, rows):
             assert row.storage_cost == paid * row.file_size
 
 
-@laws
-def evacuate_retiring_disks(data, rows):
-    retiring = {call.disk_id for call in data.calls(CHANGES, "delete_disk")} - {None}
-    leaving = [copy for copy in data.placements if copy.disk_id in retiring]
-    assert_same_rows([(row.file_id, row.from_disk_id) for row in rows], leaving)
+def _assert_all_placed_that_can_be(data, rows, copies, retiring=frozenset()):
+    assert_same_rows([(row.file_id, row.from_disk_id) for row in rows], copies)
     room, holders = _room_left(data, rows), _holders_after(data, rows)
     for row in rows:
         assert row.target_disk_id not in retiring
@@ -248,6 +251,19 @@ def evacuate_retiring_disks(data, rows):
             assert all(room[disk] < row.file_size for disk in open_disks)
 
 
+@laws
+def evacuate_retiring_disks(data, rows):
+    retiring = {call.disk_id for call in data.calls(CHANGES, "delete_disk")} - {None}
+    leaving = [copy for copy in data.placements if copy.disk_id in retiring]
+    _assert_all_placed_that_can_be(data, rows, leaving, retiring)
+
+
+@laws
+def plan_second_copies(data, rows):
+    sole = [(file, *disks) for file, disks in grouped(data.placements).items() if len(disks) == 1]
+    _assert_all_placed_that_can_be(data, rows, sole)
+
+
 @laws
 def rebalance_disks(data, rows):
     _room_left(data, rows)
@@ -290,7 +306,8 @@ def approx_size_quantiles(data, rows):
     assert_same_rows([row[:2] for row in rows], [(name, len(of)) for name, of in sizes.items()])
     for file_type, count, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            below, up_to = (find(sizes[file_type], estimate) for find in (bisect_left, bisect_right))
+            below = bisect_left(sizes[file_type], estimate)
+            up_to = bisect_right(sizes[file_type], estimate)
             assert below < up_to
             assert below <= (share + 0.005) * count and up_to >= (share - 0.005) * count
 

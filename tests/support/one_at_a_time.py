@@ -42,6 +42,7 @@ class Fleet:
         self.disks = {row.disk_id: Disk(*row[1:]) for row in data.disks}
         self.holders = defaultdict(set)
         self.bill = defaultdict(int)
+        self.now, self.stays, self.ended_stays = (None, None), {}, []
         for file_id, disk_id in set(data.placements):
             self._link(file_id, disk_id)
             self.disks[disk_id].capacity += self.files[file_id].file_size
@@ -50,6 +51,7 @@ class Fleet:
 
     def apply(self, call):
         """The call's status, and the named disk's balance after a placement or removal."""
+        self.now = call.seq, call.kind
         status = getattr(self, f"on_{call.kind}", lambda _: "ERROR")(call)
         shows_balance = call.kind in ("place_file", "unplace_file") and call.disk_id in self.disks
         return status, self.disks[call.disk_id].free_space if shows_balance else None
@@ -63,12 +65,14 @@ class Fleet:
         file, disk = self.files[file_id], self.disks[disk_id]
         disk.files.add(file_id)
         self.holders[file_id].add(disk_id)
+        self.stays[file_id, disk_id] = file_id, disk_id, file.file_size, self.now[0]
         self.bill[file.file_type] += file.file_size * disk.unit_cost
 
     def _unlink(self, file_id, disk_id, refund):
         file, disk = self.files[file_id], self.disks[disk_id]
         disk.files.remove(file_id)
         self.holders[file_id].remove(disk_id)
+        self.ended_stays.append(self.stays.pop((file_id, disk_id)) + self.now)
         self.bill[file.file_type] -= file.file_size * disk.unit_cost
         disk.free_space += file.file_size if refund else 0
 
@@ -84,7 +88,8 @@ class Fleet:
         return "OK" if self.disks.setdefault(call.disk_id, disk) is disk else "ALREADY_EXISTS"
 
     def on_add_ram(self, call):
-        if None in (call.ram_id, call.company, call.ram_size) or min(call.ram_id, call.ram_size) < 1:
+        present = None not in (call.ram_id, call.company, call.ram_size)
+        if not present or min(call.ram_id, call.ram_size) < 1:
             return "BAD_PARAMS"
         return "OK" if self.rams.setdefault(call.ram_id, call) is call else "ALREADY_EXISTS"
 

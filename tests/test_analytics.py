@@ -1,5 +1,7 @@
 """The inventory's questions, on a fleet small enough to answer them by hand."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import ArithmeticException
 
@@ -67,8 +69,8 @@ def test_closeness_is_one_sided_and_exactly_half_counts(fleet):
 
 
 def test_the_view_of_fitting_pairs_is_complete(spark, fleet):
-    files, all_disks = rows_of(fleet.files), rows_of(fleet.disks)
-    pairs = [(d.disk_id, f.file_id) for d in all_disks for f in files if f.file_size <= d.free_space]
+    every_pair = product(rows_of(fleet.disks), rows_of(fleet.files))
+    pairs = [(d.disk_id, f.file_id) for d, f in every_pair if f.file_size <= d.free_space]
     assert_same_rows(rows_of(run_sql(spark, fleet, "SELECT * FROM Fitting_Pairs")), pairs)
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from stowline.changes import batches
+from stowline.changes.checks import integrity_report
 from stowline.changes.keyed import insert_rows
 from stowline.changes.replay import replay
 from stowline.jobs.common import all_rows, change_log
@@ -111,12 +112,27 @@ def test_any_table_can_declare_a_composite_key_and_optional_columns(spark):
         optional=("note",),
     )
     keys = [("a", 1), ("a", 2), ("b", 1), ("a", 1), ("a", 0), (None, 3)]
-    calls = [{"seq": at, "rack": rack, "bay": bay, "note": None} for at, (rack, bay) in enumerate(keys)]
+    calls = [{"seq": at, "rack": rack, "bay": bay} for at, (rack, bay) in enumerate(keys)]
     calls = small_table(spark, calls, "seq long, rack string, bay long, note string")
     result = insert_rows(empty(spark, spec.schema), spec, calls)
     assert statuses(result) == [OK, OK, OK, ALREADY_EXISTS, BAD_PARAMS, BAD_PARAMS]
 
 
+def test_the_integrity_report_counts_each_kind_of_flaw(spark):
+    # Tables broken on purpose for this test.
+    broken = inventory_of(
+        spark,
+        data_files=[(1, "log", 1), (1, "log", 2), (2, None, -1)],
+        disks=[(1, "A", 0, 0, 1)],
+        placements=[(1, 1), (1, 1), (3, 1), (None, 1)],
+    )
+    assert sorted(rows_of(integrity_report(broken))) == [
+        ("data_files", 3, 1, 1, 1, 0),
+        ("disks", 1, 0, 1, 0, 0),
+        ("placements", 4, 1, 0, 1, 1),
+    ]
+
+
 def assert_replay_is_right(spark, data):
     inventory = read_inventory(spark, data.folder)
     result = replay(inventory, change_log(spark, data.folder)).result()

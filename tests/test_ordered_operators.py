@@ -23,7 +23,8 @@ from tests.support.data import assert_same_rows, longs, rows_of
 def skewed_rows(count):
     rng = random.Random(0)
     keys = [7] * 20 + [None] * 10 + list(range(30))
-    return [(rng.choice(keys), seq * seq, rng.choice([None, *range(-5, 9)])) for seq in range(count)]
+    values = [None, *range(-5, 9)]
+    return [(rng.choice(keys), seq * seq, rng.choice(values)) for seq in range(count)]
 
 
 def test_a_hot_group_is_cut_into_even_slices(slicing_spark):
@@ -85,7 +86,8 @@ def test_threshold_answers_match_a_nested_loop(slicing_spark, ids_follow_size):
 def test_matching_follows_long_chains_and_hot_keys(slicing_spark):
     rng = random.Random(2)
     chain = [(step // 2, (step + 1) // 2) for step in range(30)]
-    tangle = [(rng.choice([100, rng.randrange(100, 130)]), rng.randrange(100, 130)) for _ in range(90)]
+    ids = range(100, 130)
+    tangle = [(rng.choice([100, rng.choice(ids)]), rng.choice(ids)) for _ in range(90)]
     requests = [(seq, *ends) for seq, ends in enumerate(chain + tangle)]
     expected = []
     for request in requests:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.analytics.disks import usage_per_disk
 from stowline.changes.calls import calls_of
 from stowline.changes.lifetimes import final, record_versions
 from stowline.changes.links import ACCOUNT, REMOVAL_KINDS
@@ -23,7 +24,7 @@ from stowline.model import (
     Inventory,
     TableSpec,
 )
-from stowline.operators.frames import flag_matches, lookup, stack
+from stowline.operators.frames import lookup, stack
 from stowline.operators.ordered import OrderedGroups, count_before
 
 
@@ -105,30 +106,19 @@ def daily_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def removals_per_disk(before: Inventory, after: Inventory) -> DataFrame:
     """For every disk, the copies that left it between two states, and the space it got back."""
-    copies = flag_matches(before.placements, after.placements.distinct(), PLACEMENTS.key, "stays")
-    stays = F.col("stays")
-    per_disk = (
-        lookup(copies, before.files, "file_id")
-        .groupBy("disk_id")
-        .agg(
-            F.count_if(~stays).alias("files_removed"),
-            F.count_if(stays).alias("files_left"),
-            F.sum(F.when(~stays, F.col("file_size"))).alias("removed_size"),
-        )
-    )
-    balances = after.disks.select("disk_id", "free_space").join(
-        before.disks.select("disk_id", F.col("free_space").alias("opening")), "disk_id"
-    )
-    refunded = F.col("free_space") - F.col("opening")
-    return (
-        balances.join(per_disk, "disk_id", "left")
-        .fillna(0)
-        .select(
-            "disk_id",
-            "files_removed",
-            "files_left",
-            refunded.alias("refunded"),
-            (F.col("removed_size") - refunded).alias("lost_space"),
-            "free_space",
-        )
+
+    def state(inventory: Inventory) -> DataFrame:
+        # Counted apart from the sizes, so that files are joined only if ``lost_space`` is read.
+        counts = inventory.placements.groupBy("disk_id").count()
+        disks = inventory.disks.join(counts, "disk_id", "left")
+        return disks.join(usage_per_disk(inventory), "disk_id", "left").fillna(0)
+
+    states = state(before).alias("old").join(state(after).alias("new"), "disk_id")
+    return states.selectExpr(
+        "disk_id",
+        "old.count - new.count AS files_removed",
+        "new.count AS files_left",
+        "new.free_space - old.free_space AS refunded",
+        "(old.used_space - new.used_space) - (new.free_space - old.free_space) AS lost_space",
+        "new.free_space",
     )

@@ -44,6 +44,7 @@ from stowline.model import (
     Change,
     Inventory,
     TableSpec,
+    kinds_naming,
 )
 from stowline.operators.frames import flag_matches, lookup, stack
 from stowline.operators.kernels import GRANTED, REFUND, REFUNDED
@@ -172,14 +173,16 @@ def _spoiled_pairs(calls: DataFrame, files: DataFrame, by_file: OrderedGroups) -
 def replay(inventory: Inventory, log: DataFrame) -> History:
     """Settle every change request in ``log``. Redelivered rows count once."""
     spark, row_count = log.sparkSession, log.count()
+
+    def plan_timeline(spec: TableSpec) -> OrderedGroups:
+        naming = log.where(is_kind(*kinds_naming(spec)))
+        return OrderedGroups.plan(naming, spec.key, ["seq"], row_count)
+
     calls, *plans = concurrently(
         spark,
         [
             lambda: materialize(log.select(*CHANGE_REQUESTS.fieldNames()).distinct()),
-            *(
-                partial(OrderedGroups.plan, log, spec.key, ["seq"], row_count)
-                for spec in RECORD_TABLES
-            ),
+            *(partial(plan_timeline, spec) for spec in RECORD_TABLES),
         ],
     )
     by = dict(zip(RECORD_TABLES, plans))

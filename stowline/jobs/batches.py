@@ -1,6 +1,6 @@
 """Jobs that apply one kind of change request to the snapshot.
 
-Each commits the changed tables and the table ``outcomes`` together, and reports from what it wrote.
+Each commits the changed tables and the outcomes together, and reports from what it wrote.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from stowline.changes import batches
 from stowline.changes.audit import removals_per_disk
-from stowline.changes.keyed import replay_keyed_log, upsert_rows
+from stowline.changes.keyed import upsert_rows
 from stowline.jobs.common import change_log, output_store
 from stowline.model import ATTACHMENTS, DISKS, LINK_TABLES, OK, USERS, Inventory, TableSpec
 from stowline.operators.frames import lookup
 from stowline.scratch import materialize, scratch_scope
 from stowline.sources.inventory_store import Operation
+from stowline.sources.keyed_table import KeyedTable
 from stowline.sources.parquet import read_inventory, read_table
-from stowline.sources.store import Snapshot
 
 
 class _Applied(NamedTuple):
@@ -139,28 +139,23 @@ def upsert_disks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return merged
 
 
-def _apply_user_requests(spark: SparkSession, data_dir: str, out_dir: str | None) -> Snapshot:
-    users, log = (read_table(spark, data_dir, name) for name in (USERS.name, "user_requests"))
-    with scratch_scope(spark):
-        result = replay_keyed_log(users, USERS, log, "add_user", "delete_user")
-        users = result.changes[USERS.name].apply_to(users).to(USERS.schema)
-        tables = {USERS.name: users, "outcomes": result.outcomes}
-        return output_store(spark, out_dir).publish(tables)
+def _users_after_requests(spark: SparkSession, data_dir: str, out_dir: str | None) -> KeyedTable:
+    users = KeyedTable(output_store(spark, out_dir), USERS)
+    users.create(read_table(spark, data_dir, USERS.name))
+    users.apply_log(read_table(spark, data_dir, "user_requests"), "add_user", "delete_user")
+    return users
 
 
 def replay_user_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the log of user inserts, deletes and dry runs, and list the users that remain.
-
-    ``Store(spark, out_dir).drop("app_users")`` removes the table again, and is safe to repeat.
-    """
-    return _apply_user_requests(spark, data_dir, out_dir).read(USERS.name)
+    """Apply the log of user inserts, deletes and dry runs, and list the users that remain."""
+    return _users_after_requests(spark, data_dir, out_dir).read()
 
 
 def user_request_outcomes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Give the status and the affected rows of every user insert, delete and dry run."""
-    outcomes = _apply_user_requests(spark, data_dir, out_dir).read("outcomes")
+    outcomes = _users_after_requests(spark, data_dir, out_dir).outcomes()
     return outcomes.select("seq", "kind", "user_id", "status", "rows_affected")

@@ -141,6 +141,12 @@ def kinds_inserting(spec: TableSpec) -> list[str]:
     return [kind for kind, targets in INSERT_KINDS.items() if spec in targets]
 
 
+def kinds_naming(spec: TableSpec) -> list[str]:
+    """The kinds that have this table's key among their arguments."""
+    tables = [spec, *(link for link in LINK_TABLES if spec in link.parents)]
+    return [kind for table in tables for kind in (*kinds_inserting(table), DELETE_KINDS[table])]
+
+
 @dataclass(frozen=True)
 class Change:
     """An edit of one table: drop the rows that match ``removed``, then append ``added``.

@@ -108,7 +108,9 @@ def _refine(points: DataFrame, centres: list[Point], allowed_moves: float) -> li
             restart = [[strays[-1].x, strays[-1].y]] * (len(centres) - len(clusters))
             earlier, centres = None, means + restart
         elif earlier and sum(cluster.moved for cluster in clusters) <= allowed_moves:
-            return [centre for _, centre in sorted(zip(centres, earlier))]
+            # Tiers of one speed must tie on it, whatever error their means have picked up.
+            ranks = [(round(x, 9), y) for x, y in centres]
+            return [centre for _, centre in sorted(zip(ranks, earlier))]
         else:
             earlier, centres = centres, means
 

@@ -41,6 +41,7 @@ def lookup(
     shuffle and nothing downstream relies on the join's partitioning. That rules out the usual
     "aggregate by key, then join back". The null-safe comparison partitions on expressions of its
     own, which keeps this join splittable wherever it stands. Null keys match each other.
+    ``condition`` is SQL that a match must satisfy as well.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     aliases = {key: f"_lookup_{key}" for key in keys}

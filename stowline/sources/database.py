@@ -15,6 +15,7 @@ from stowline.model import INVENTORY_TABLES, Inventory, TableSpec
 from stowline.session import concurrently
 
 SETTINGS_PREFIX = "spark.stowline.jdbc."
+EXPORT_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,16 @@ class Database:
         return Inventory.of(**{spec.name: self._read(spark, spec) for spec in INVENTORY_TABLES})
 
     def _write(self, rows: DataFrame, spec: TableSpec) -> None:
+        """A task lost just after its commit runs again and inserts twice, hence the check."""
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
-        rows.to(spec.schema).write.jdbc(self.url, spec.name, "overwrite", options)
+        counted = f"(SELECT COUNT(*) AS row_count FROM {spec.name}) counted"
+        expected = rows.count()
+        for _ in range(EXPORT_ATTEMPTS):
+            rows.to(spec.schema).write.jdbc(self.url, spec.name, "overwrite", options)
+            stored = rows.sparkSession.read.jdbc(self.url, counted, properties=self.properties)
+            if stored.first()[0] == expected:
+                return
+        raise RuntimeError(f"The database table {spec.name} does not hold {expected} rows")
 
     def _read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """Split by remainder: ids have wide gaps, so equal ranges would hold unequal shares."""

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline import model
 from stowline.model import Inventory
+from stowline.session import shuffle_partitions
+
+BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 SCHEMAS = {
     **{spec.name: spec.schema for spec in (*model.INVENTORY_TABLES, model.USERS)},
@@ -26,12 +29,12 @@ def read_inventory(spark: SparkSession, data_dir: str) -> Inventory:
     return Inventory(partial(read_table, spark, data_dir))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table as a stream that picks up every file added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream that picks up every file added to it.
+
+    A backlog is taken in micro-batches sized to the session's shuffle partitions, each committed.
+    """
+    batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses a path to a single file, but accepts a glob that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

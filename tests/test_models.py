@@ -30,7 +30,9 @@ def test_the_price_slope_is_zero_if_no_company_has_two_speeds(spark):
     assert PriceModel.fit(frame(spark, "disks", fleet)).slope == 0
 
 
-@pytest.mark.parametrize("rare", [[], [(9, 1)], [(900, 1), (900, 70), (1, 70)]])
+@pytest.mark.parametrize(
+    "rare", [[], [(9, 1)], [(5, 1), (5, 2)] * 3, [(900, 1), (900, 70), (1, 70)]]
+)
 def test_one_dominant_disk_model_leaves_no_tier_empty(spark, tmp_path, rare):
     points = [(5, 5)] * 40 + rare
     disks = [(at, "A", speed, 0, cost) for at, (speed, cost) in enumerate(points, 1)]

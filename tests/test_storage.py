@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stowline.analytics.views import DERIVED_VIEWS
 from stowline.jobs import history, storage
 from stowline.jobs.common import all_rows
-from stowline.model import Change
+from stowline.model import USERS, Change
 from stowline.sources import store as store_module
 from stowline.sources.database import SETTINGS_PREFIX, Database, embedded_database
 from stowline.sources.inventory_store import InventoryStore, LateRequests
+from stowline.sources.keyed_table import KeyedTable
 from stowline.sources.store import ConcurrentCommit, Store
 from tests.support.data import (
     assert_same_rows,
@@ -119,6 +120,22 @@ def test_a_log_is_applied_once_and_a_straggler_is_not_lost_silently(spark, tmp_p
     assert store.snapshot().version == version
 
 
+def test_a_keyed_table_ignores_dry_runs_and_can_be_dropped_twice(spark, store):
+    calls = [
+        {"seq": 1, "kind": "add", "user_id": 2, "user_name": ""},
+        {"seq": 2, "kind": "remove", "user_id": 2, "dry_run": True},
+        {"seq": 3, "kind": "remove", "user_id": 1},
+    ]
+    users = KeyedTable(store, USERS)
+    users.create(frame(spark, "app_users", [(1, "x")]))
+    users.apply_log(frame(spark, "user_requests", calls), "add", "remove")
+    assert rows_of(users.read()) == [(2, "")]
+    assert [row.rows_affected for row in rows_of(users.outcomes())] == [1, 1, 1]
+    for _ in range(2):
+        users.drop()
+    assert list(store.snapshot().tables) == ["counts"] and store.unlisted_folders() == []
+
+
 def test_a_second_export_replaces_the_rows_and_changes_no_value(spark, inventory):
     with embedded_database(spark) as database:
         for _ in range(2):

@@ -21,11 +21,12 @@ def only_disks(inventory: Inventory, disk_ids: DataFrame | None) -> Inventory:
     """The inventory without the other disks and their links."""
     if disk_ids is None:
         return inventory
-    return inventory.map_tables(
-        lambda table: lookup(table, disk_ids, "disk_id", "left_semi")
-        if "disk_id" in table.columns
-        else table
-    )
+
+    def narrowed(table: DataFrame) -> DataFrame:
+        names_disks = "disk_id" in table.columns
+        return lookup(table, disk_ids, "disk_id", "left_semi") if names_disks else table
+
+    return inventory.map_tables(narrowed)
 
 
 def copies_per_file(placements: DataFrame) -> DataFrame:
@@ -71,7 +72,9 @@ def memory_per_disk(inventory: Inventory) -> DataFrame:
     )
 
 
-def _for_each(inventory: Inventory, disk_ids: DataFrame | None, answers: DataFrame, default):
+def _for_each(
+    inventory: Inventory, disk_ids: DataFrame | None, answers: DataFrame, default: float | bool
+) -> DataFrame:
     asked = inventory.disks.select("disk_id") if disk_ids is None else disk_ids
     return lookup(asked, answers, "disk_id").fillna(default, answers.columns[1:])
 

@@ -2,7 +2,7 @@
 
 A file fits a disk if its size is at most the disk's free space. Each file is tested alone, and
 files already on the disk count too. The fitting pairs number disks times files, so every question
-here is answered without listing them.
+here is answered without listing them. ``disk_ids`` narrows a question to some disks.
 """
 
 from __future__ import annotations
@@ -10,26 +10,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.analytics.disks import ram_per_disk, unplaced_files
+from stowline.analytics.disks import only_disks, ram_per_disk, unplaced_files
 from stowline.model import Inventory
 from stowline.operators.frames import explode_ranked, lookup, stack
 from stowline.operators.pairs import tiled_join
 from stowline.operators.thresholds import lowest_up_to, totals_up_to
 
 
-def highest_fitting_files(inventory: Inventory, count: int = 5) -> DataFrame:
+def highest_fitting_files(
+    inventory: Inventory, disk_ids: DataFrame | None = None, count: int = 5
+) -> DataFrame:
     """``(disk_id, file_ids)``: the highest ids of the files that fit each disk, descending."""
+    inventory = only_disks(inventory, disk_ids)
     limits = inventory.disks.select("free_space")
     best = lowest_up_to(inventory.files, "file_size", -F.col("file_id"), limits, count)
     best = best.select("free_space", F.transform("scores", F.negative).alias("file_ids"))
     return lookup(inventory.disks, best, "free_space").select("disk_id", "file_ids")
 
 
-def lowest_files_fitting_ram(inventory: Inventory, count: int = 5) -> DataFrame:
+def lowest_files_fitting_ram(
+    inventory: Inventory, disk_ids: DataFrame | None = None, count: int = 5
+) -> DataFrame:
     """``(disk_id, file_ids)``: the lowest ids that fit both the free space and the total RAM.
 
     A disk without modules has no row, since not even an empty file fits its RAM.
     """
+    inventory = only_disks(inventory, disk_ids)
     disks = inventory.disks.join(ram_per_disk(inventory), "disk_id")
     disks = disks.select("disk_id", F.least("free_space", "total_ram").alias("limit"))
     limits = disks.select("limit")

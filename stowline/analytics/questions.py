@@ -6,12 +6,15 @@ number sent for a file type is in ``file_id``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.analytics.closeness import close_files
 from stowline.analytics.costs import cost_by_type
-from stowline.analytics.disks import NO_RAM, memory_per_disk, only_disks, usage_per_disk
+from stowline.analytics.disks import NO_RAM, memory_per_disk, usage_per_disk
 from stowline.analytics.fitting import highest_fitting_files, lowest_files_fitting_ram
 from stowline.changes.calls import calls_of
 from stowline.functions.rules import is_kind
@@ -83,24 +86,16 @@ def answer_values(inventory: Inventory, reads: DataFrame) -> DataFrame:
 def answer_lists(inventory: Inventory, reads: DataFrame) -> DataFrame:
     """Answer the questions on fitting and close files. An unknown key gets an empty list."""
 
-    def asked(kind: str, key: str) -> DataFrame:
-        return reads.where(is_kind(kind)).select(key).distinct()
-
-    def answered(kind: str, key: str, lists: DataFrame) -> DataFrame:
-        return lookup(calls_of(reads, kind, "kind", key), lists, key)
-
-    def fitting(kind: str, lists_for) -> DataFrame:
-        return answered(kind, "disk_id", lists_for(only_disks(inventory, asked(kind, "disk_id"))))
-
-    def close(kind: str) -> DataFrame:
-        return answered(kind, "file_id", close_files(inventory, asked(kind, "file_id")))
+    def answered(kind: str, key: str, lists_for: Callable[..., DataFrame]) -> DataFrame:
+        asked = reads.where(is_kind(kind)).select(key).distinct()
+        return lookup(calls_of(reads, kind, "kind", key), lists_for(inventory, asked), key)
 
     answers = concurrently(
         reads.sparkSession,
         [
-            lambda: fitting("files_fitting_disk", highest_fitting_files),
-            lambda: fitting("files_fitting_disk_and_ram", lowest_files_fitting_ram),
-            lambda: close("close_files"),
+            partial(answered, "files_fitting_disk", "disk_id", highest_fitting_files),
+            partial(answered, "files_fitting_disk_and_ram", "disk_id", lowest_files_fitting_ram),
+            partial(answered, "close_files", "file_id", close_files),
         ],
     )
     file_ids = F.coalesce("file_ids", F.array().cast("array<long>"))

@@ -29,7 +29,7 @@ from stowline.model import (
     Inventory,
 )
 from stowline.operators import kernels
-from stowline.operators.frames import flag_matches, lookup, stack
+from stowline.operators.frames import flag_matches, lookup
 from stowline.operators.ledger import settle
 from stowline.operators.matching import greedy_matching
 from stowline.operators.ordered import OrderedGroups
@@ -100,22 +100,25 @@ def place_files(inventory: Inventory, requests: DataFrame) -> BatchResult:
     ``BAD_PARAMS`` rather than ``ALREADY_EXISTS``.
     """
     batch = Batch.of(requests, PLACEMENTS.schema)
-    openings = inventory.disks.select("disk_id", F.col("free_space").alias("opening"))
-    sizes = inventory.files.select("file_id", F.col("file_size").alias("amount"))
-    entries = lookup(lookup(batch.calls, openings, "disk_id", "inner"), sizes, "file_id")
-    entries = flag_matches(entries, inventory.placements, PLACEMENTS.key, "held").withColumns(
+    calls = lookup(batch.calls, inventory.disks.select("disk_id", "free_space"), "disk_id")
+    calls = lookup(calls, inventory.files.select("file_id", "file_size"), "file_id")
+    has_disk = F.col("free_space").isNotNull()
+    is_claim = has_disk & F.col("file_size").isNotNull()
+    entries = flag_matches(calls, inventory.placements, PLACEMENTS.key, "held").withColumns(
         {
-            "role": F.when(F.col("amount").isNull(), kernels.READING).otherwise(kernels.CLAIM),
+            "opening": F.zeroifnull("free_space"),
+            "role": F.when(is_claim, kernels.CLAIM).otherwise(kernels.READING),
             "item": F.col("file_id"),
             "until": F.lit(None).cast("long"),
         }
     )
-    accounts = OrderedGroups.plan(batch.calls, ["disk_id"], ["seq"], requests.count())
-    settled = settle(entries, accounts)
-    outcomes = stack([settled, lookup(batch.calls, openings, "disk_id", "left_anti")]).select(
+    asked = requests.select("seq", F.col("disk_id").try_cast("long"))
+    accounts = OrderedGroups.plan(asked, ["disk_id"], ["seq"])
+    settled = settle(entries.withColumnRenamed("file_size", "amount"), accounts)
+    outcomes = settled.select(
         *batch.calls.columns,
         F.coalesce(claim_status(), unclaimed_status()).alias("status"),
-        F.col("balance").alias("free_space_after"),
+        F.when(has_disk, F.col("balance")).alias("free_space_after"),
     )
     granted = settled.where(F.col("verdict") == kernels.GRANTED)
     return batch.result(

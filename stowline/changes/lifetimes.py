@@ -22,7 +22,9 @@ from stowline.scratch import materialize_all
 PAIRED_INSERT = "add_disk_and_file"
 
 
-def _trace(table: DataFrame, spec: TableSpec, calls: DataFrame, timeline: OrderedGroups):
+def _trace(
+    table: DataFrame, spec: TableSpec, calls: DataFrame, timeline: OrderedGroups
+) -> DataFrame:
     """A paired insert only looks at this point, since it may still fail on its other half."""
     inserts = is_kind(*kinds_inserting(spec)) & is_valid(spec)
     deletes, paired = is_kind(DELETE_KINDS[spec]), is_kind(PAIRED_INSERT)

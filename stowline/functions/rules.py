@@ -22,18 +22,20 @@ def is_kind(*kinds: str) -> Column:
 
 
 def lacks_value(spec: TableSpec) -> Column:
-    return any_of(F.col(column).isNull() for column in spec.required)
+    return _any_holds(f"`{column}` IS NULL" for column in spec.required)
 
 
 def below_minimum(spec: TableSpec) -> Column:
-    return any_of(
-        F.col(column).isNotNull() & (F.col(column) < least)
-        for column, least in spec.minimums.items()
-    )
+    minimums = spec.minimums.items()
+    return _any_holds(f"(`{column}` < {least:d}) IS TRUE" for column, least in minimums)
 
 
 def is_valid(spec: TableSpec) -> Column:
-    return ~lacks_value(spec) & ~below_minimum(spec)
+    return ~(lacks_value(spec) | below_minimum(spec))
+
+
+def _any_holds(conditions: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(conditions) or "false")
 
 
 def differs(columns: Iterable[str], other: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.analytics import closeness, costs, disks, fitting, questions
@@ -16,7 +18,9 @@ def _known_and_asked(known: DataFrame, reads: DataFrame, kind: str, argument: st
     return known.union(reads.where(is_kind(kind)).select(argument).dropna()).distinct()
 
 
-def _for_known_and_asked_disks(spark: SparkSession, data_dir: str, kind: str, answer) -> DataFrame:
+def _for_known_and_asked_disks(
+    spark: SparkSession, data_dir: str, kind: str, answer: Callable[..., DataFrame]
+) -> DataFrame:
     inventory = read_inventory(spark, data_dir)
     known = inventory.disks.select("disk_id")
     return answer(inventory, _known_and_asked(known, read_log(spark, data_dir), kind, "disk_id"))

@@ -18,7 +18,7 @@ parsed AS (
               WHEN bool_or(NOT is_link AND n < lowest) THEN 'range' END AS flaw
   FROM numbers GROUP BY line_no, table_name, is_link),
 records AS (SELECT DISTINCT table_name, id FROM parsed WHERE flaw IS NULL AND NOT is_link),
-judged AS (
+decided AS (
   SELECT p.line_no,
          CASE WHEN flaw IS NOT NULL THEN flaw
               WHEN is_link AND (m.id IS NULL OR d.id IS NULL) THEN 'orphan'
@@ -30,7 +30,7 @@ judged AS (
   LEFT JOIN records d ON d.id = p.disk_id AND d.table_name = 'disks'),
 reasons AS (
   SELECT l.line_no, table_name, if(j.line_no IS NULL, 'shape', reason) AS reason
-  FROM lines l LEFT JOIN judged j ON j.line_no = l.line_no)
+  FROM lines l LEFT JOIN decided j ON j.line_no = l.line_no)
 SELECT line_no, table_name,
        CASE WHEN reason IS NULL THEN 'OK'
             WHEN reason = 'orphan' THEN 'NOT_EXISTS'

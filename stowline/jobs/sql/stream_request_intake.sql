@@ -12,9 +12,9 @@ WITH calls AS (
               WHEN kind IN ('delete_file', 'delete_disk', 'delete_ram', 'unplace_file', 'detach_ram') THEN []
          END AS margins
   FROM change_requests),
-judged AS (
+decided AS (
   SELECT *, CASE WHEN margins IS NULL THEN 'unknown_kind'
                  WHEN list_count(margins) < len(margins) THEN 'missing'
                  WHEN list_min(margins) < 0 THEN 'range' END AS reason
   FROM calls)
-SELECT seq, kind, if(reason IS NULL, 'accepted', 'quarantine') AS route, reason FROM judged
+SELECT seq, kind, if(reason IS NULL, 'accepted', 'quarantine') AS route, reason FROM decided

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 GROUP_ROWS_SETTING = "spark.stowline.groupRows"
 DEFAULT_GROUP_ROWS = 500_000
 
@@ -40,7 +41,14 @@ def build_session(
     builder = SparkSession.builder.appName("stowline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_single_process(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -49,7 +57,7 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.model import INVENTORY_TABLES, Inventory, TableSpec
-from stowline.session import concurrently
+from stowline.session import concurrently, is_single_process
 
 SETTINGS_PREFIX = "spark.stowline.jdbc."
 EXPORT_ATTEMPTS = 3
@@ -76,7 +76,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     Executors in other processes cannot see it, so it serves local sessions only.
     """
-    if not spark.sparkContext._jsc.isLocal():
+    if not is_single_process(spark):
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
     java = spark._jvm.java
     no_log_file = "java.io.OutputStream.nullOutputStream"

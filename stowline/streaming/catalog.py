@@ -29,7 +29,7 @@ def follow_catalog(
     events = requests.where(deletes | (is_kind("add_file") & is_valid(FILES)))
     events = events.select("seq", *FILES.columns, deletes.alias("deletes"))
     catalog = files.withColumn("added_seq", F.lit(None).cast("long"))
-    seed(store, {CATALOG: catalog}, **{CANDIDATES: events.schema})
+    seed(store, {CATALOG: catalog, CANDIDATES: events.schema})
     return maintain(store, events, _update, every)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from stowline.changes.checks import rejection_reason
 from stowline.model import CHANGE_REQUESTS
 from stowline.operators.frames import stack
-from stowline.streaming.runner import paced
+from stowline.streaming.runner import start
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -23,13 +23,12 @@ def take_in(requests: DataFrame, root: str, every: str | None = None) -> list[St
     """
     checked = requests.withColumn("reason", rejection_reason())
 
-    def start(route: str, condition: str, *folders: str) -> StreamingQuery:
+    def append(route: str, condition: str, *split_by: str) -> StreamingQuery:
         writer = checked.where(condition).dropDuplicates(["seq"]).writeStream.format("parquet")
-        return paced(writer.partitionBy(*folders), every).start(
-            f"{root}/{route}", checkpointLocation=f"{root}/progress/{route}"
-        )
+        writer = writer.partitionBy(*split_by).option("path", f"{root}/{route}")
+        return start(requests.sparkSession, writer, f"{root}/progress/{route}", every)
 
-    return [start(ACCEPTED, "reason IS NULL", "kind"), start(QUARANTINE, "reason IS NOT NULL")]
+    return [append(ACCEPTED, "reason IS NULL", "kind"), append(QUARANTINE, "reason IS NOT NULL")]
 
 
 def read_intake(spark: SparkSession, root: str) -> DataFrame:

@@ -55,12 +55,15 @@ def follow_placements(
     """Apply the requests of ``kinds``, some of ``ALL_KINDS``, to ``inventory`` in ``seq`` order."""
     calls = requests.where(is_kind(*kinds)).select("seq", "kind", "file_id", "disk_id")
     counters = [F.lit(0).cast("long").alias(name) for name in COUNTERS]
-    filled = {
+    tables = {
         BALANCES: inventory.disks.select("disk_id", *counters, "free_space"),
         PLACEMENTS.name: inventory.placements,
         TYPE_COSTS: bill_per_type(inventory),
+        CALLS: calls.schema,
+        DELETIONS: calls.schema,
+        MOVES: MOVE_SCHEMA,
     }
-    seed(store, filled, **{CALLS: calls.schema, DELETIONS: calls.schema, MOVES: MOVE_SCHEMA})
+    seed(store, tables)
     return maintain(store, calls, partial(_update, inventory), every)
 
 

@@ -17,7 +17,7 @@ from stowline.functions.times import micros, period_number, utc_hour
 from stowline.model import INSTANT, LONG, Change, schema
 from stowline.operators.frames import lookup, stack
 from stowline.sources.store import Snapshot, Store
-from stowline.streaming.runner import maintain, paced, seed
+from stowline.streaming.runner import maintain, seed, start
 
 HOURLY_TRAFFIC = "hourly_traffic"
 HOUR_KEY = ("hour_start", "log_name", "kind")
@@ -47,7 +47,7 @@ def follow_hourly_traffic(
             F.max("seq").alias("last_seq"),
         )
     )
-    seed(store, {}, **{HOURLY_TRAFFIC: counts.schema})
+    seed(store, {HOURLY_TRAFFIC: counts.schema})
     return maintain(
         store, counts, lambda hours, _: {HOURLY_TRAFFIC: Change.upsert(hours, *HOUR_KEY)}, every
     )
@@ -62,7 +62,7 @@ def follow_bursts(
 ) -> StreamingQuery:
     """Group each disk's placement requests into bursts, which a pause longer than ``gap`` ends."""
     requests = _timed_calls(changes, "place_file", "disk_id", "file_id")
-    seed(store, {}, **{BURSTS: BURST_SCHEMA})
+    seed(store, {BURSTS: BURST_SCHEMA})
     return maintain(store, requests, partial(_merge_bursts, files, gap), every)
 
 
@@ -131,8 +131,8 @@ def follow_reads_after_delete(
         .where(F.col("delay_micros").between(0, micros(within)))
         .select(*MATCH_SCHEMA.fieldNames())
     )
-    writer = paced(matches.writeStream.format("parquet"), every)
-    return writer.start(f"{root}/matches", checkpointLocation=f"{root}/progress")
+    writer = matches.writeStream.format("parquet").option("path", f"{root}/matches")
+    return start(matches.sparkSession, writer, f"{root}/progress", every)
 
 
 def read_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,13 +39,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "run" and options.out:
         if "out_dir" not in inspect.signature(all_jobs()[options.job]).parameters:
             parser.error(f"{options.job} keeps no tables; use --save for its result")
-    result = options.action(SparkSession.getActiveSession() or build_session(), options)
-    if isinstance(result, str):
-        print(result)
-    elif options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.rows)
+    running = SparkSession.getActiveSession()
+    with nullcontext(running) if running else build_session() as spark:
+        result = options.action(spark, options)
+        if isinstance(result, str):
+            print(result)
+        elif options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.rows)
 
 
 def _parser() -> argparse.ArgumentParser:

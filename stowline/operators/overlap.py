@@ -25,7 +25,7 @@ from stowline.operators.ordered import count_before, scan_groups
 from stowline.operators.pairs import tiled_join
 from stowline.operators.sets import as_other, with_commoner, with_frequency, with_shared
 from stowline.scratch import materialize
-from stowline.session import concurrently
+from stowline.session import concurrently, shuffle_partitions
 
 SUBSET_LIMIT = 4
 SMALL_LIMIT = 2 * SUBSET_LIMIT
@@ -92,7 +92,8 @@ def _search_lowest(
             )
             if seekers.isEmpty():
                 break
-        met = tiled_join(seekers, holders.where(F.col("depth").between(start, stop - 1)), place)
+        tried = holders.where(F.col("depth").between(start, stop - 1))
+        met = tiled_join(seekers, tried, place) if start else lookup(seekers, tried, place, "inner")
         candidates = met.where("other_id != set_id AND other_size >= half")
         candidates = candidates.select("set_id", "other_id", "half").distinct()
         proven = with_shared(candidates, members).where("shared >= half")
@@ -130,8 +131,9 @@ def half_overlap_groups(members: DataFrame) -> DataFrame:
 def _meet_other_groups(
     seekers: DataFrame, holders: DataFrame, components: DataFrame | None
 ) -> DataFrame:
+    """The first step has few holders per element. Later ones skip those in the seeker's group."""
     if components is None:
-        return tiled_join(seekers, holders, ["element"]).where("set_id != other_id")
+        return lookup(seekers, holders, "element", "inner").where("set_id != other_id")
     seekers = with_component(seekers, "set_id", components, "own_group")
     holders = materialize(with_component(holders, "other_id", components, "other_group"))
     groups = holders.select("element", "other_group").distinct()
@@ -165,6 +167,7 @@ def _subsets(members: DataFrame) -> DataFrame:
     shapes = small_table(members.sparkSession, shapes, layout)
     small_sets = (
         members.where(F.col("set_size") <= SMALL_LIMIT)
+        .repartition(shuffle_partitions(members.sparkSession), "set_id")
         .groupBy("set_id", "set_size", "half")
         .agg(F.sort_array(F.collect_list("element")).alias("elements"))
     )

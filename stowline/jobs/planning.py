@@ -43,7 +43,7 @@ def backup_disk_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance_disks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the moves that bring disks over 90% full down to 80%, onto cheap disks with room."""
+    """Plan the moves that take disks over 90% full towards 80%, onto cheap disks with room."""
     return rebalance(read_inventory(spark, data_dir))
 
 

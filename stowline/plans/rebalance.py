@@ -1,62 +1,81 @@
 """Move copies from nearly full disks to roomy ones.
 
-A disk filled beyond ``full`` sheds copies until it is down to ``target``, and a disk below
-``target`` takes copies up to it. Space that a move frees is not counted on, so the moves can be
-made in any order.
+Space that a move frees is not counted on, so the moves can be made in any order, or only in part.
 
 - Little data: a disk sheds either a run of copies that are each smaller than its excess, or the
-  smallest single copy that covers it, whichever is less.
-- Low cost: copies go to the cheapest disks that have room.
+  smallest single copy that covers it, whichever is less. A copy that takes up most of its disk
+  stays, since moving it would only move the problem.
+- Low cost: copies go to the cheapest disks that have room, and stay if even those cost too much.
 - Close files: the copies that leave a disk travel to one disk together, so they keep sharing as
   many disks as before. They are split up only where no disk can take them all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.analytics.disks import usage_per_disk
 from stowline.model import Inventory
-from stowline.operators.frames import lookup, stack
+from stowline.operators.frames import lookup
 from stowline.operators.ordered import scan_groups, sum_before
 from stowline.operators.packing import pack_cheapest, room_left
-from stowline.plans.placement import COPY, find_targets
 from stowline.scratch import materialize
 
 
-def rebalance(inventory: Inventory, full: float = 0.9, target: float = 0.8) -> DataFrame:
+@dataclass(frozen=True)
+class RebalancePolicy:
+    """The fill levels that start and end a move, and what a move may cost.
+
+    A disk filled beyond ``full`` sheds copies down to ``target``, but none that alone would take
+    it below ``floor``. Other disks take copies up to ``target``, at no more than ``price_ratio``
+    times the price that those were stored at.
+    """
+
+    full: float = 0.9
+    target: float = 0.8
+    floor: float = 0.5
+    price_ratio: float = 2.0
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.floor <= self.target <= self.full <= 1:
+            raise ValueError("Fill levels must satisfy 0 <= floor <= target <= full <= 1")
+
+
+def rebalance(inventory: Inventory, policy: RebalancePolicy = RebalancePolicy()) -> DataFrame:
     """Each move with its ``cost_change``, and both disks' fill before and after all moves."""
-    if not 0 < target <= full <= 1:
-        raise ValueError("Fill levels must satisfy 0 < target <= full <= 1")
+    used, capacity = F.col("used_space"), F.col("capacity")
     disks = inventory.disks.join(usage_per_disk(inventory), "disk_id", "left").fillna(0)
-    disks = disks.withColumn("capacity", F.col("used_space") + F.col("free_space"))
-    room = F.floor(F.col("capacity") * target) - F.col("used_space")
     disks = materialize(
-        disks.select("disk_id", "unit_cost", "used_space", "capacity", room.alias("room"))
-    )
-    donors = disks.where(F.col("used_space") > full * F.col("capacity"))
-    receivers = disks.where("room > 0")
-    receivers = receivers.selectExpr("disk_id AS bin_id", "room", "unit_cost AS price")
-
-    leaving = materialize(_copies_to_shed(inventory, donors, receivers.agg(F.max("room")).scalar()))
-    together = materialize(_move_together(leaving, receivers, inventory.placements))
-    sent = together.selectExpr("file_id", "target_disk_id AS bin_id", "file_size AS size")
-    apart = find_targets(
-        leaving.join(together, COPY, "left_anti"),
-        room_left(receivers, sent).select("bin_id", "room"),
-        inventory.placements.select("file_id", "disk_id").union(sent.drop("size")),
+        disks.select("disk_id", "unit_cost", used, (used + F.col("free_space")).alias("capacity"))
     )
-    return _with_effects(materialize(stack([together, apart.join(leaving, COPY)])), disks)
+    receivers = disks.select("disk_id", F.floor(capacity * policy.target) - used, "unit_cost")
+    receivers = receivers.toDF("bin_id", "room", "price").where("room > 0")
+    leaving = materialize(_copies_to_shed(inventory, disks, policy))
 
+    together = _send(leaving, "from_disk_id", receivers, inventory.placements)
+    # The rest go singly: one copy of each file that has not moved yet, so that no two can meet.
+    first_copy = F.min(F.struct("from_disk_id", "file_size", "price_limit")).alias("copy")
+    left = lookup(leaving, together.select("file_id").distinct(), "file_id", "left_anti")
+    left = left.groupBy("file_id").agg(first_copy).select("file_id", "copy.*")
+    sent = together.selectExpr("target_disk_id AS bin_id", "file_size AS size")
+    singly = _send(left, "file_id", room_left(receivers, sent), inventory.placements)
+    return _with_effects(together.unionByName(singly), disks)
 
-def _copies_to_shed(inventory: Inventory, donors: DataFrame, largest_room: Column) -> DataFrame:
-    size = F.col("file_size")
-    excesses = donors.select("disk_id", (-F.col("room")).alias("excess"))
-    on_donors = lookup(inventory.placements, excesses, "disk_id", "inner")
-    copies = lookup(on_donors, inventory.files, "file_id", "inner")
-    copies = copies.where((size > 0) & (size <= largest_room))
-    copies = copies.select("disk_id", "file_id", size, "excess", (-size).alias("smaller"))
+
+def _copies_to_shed(inventory: Inventory, disks: DataFrame, policy: RebalancePolicy) -> DataFrame:
+    size, used, capacity = F.col("file_size"), F.col("used_space"), F.col("capacity")
+    donors = disks.where(used > capacity * policy.full).select(
+        "disk_id",
+        (used - F.floor(capacity * policy.target)).alias("excess"),
+        (used - capacity * policy.floor).alias("size_limit"),
+        (F.col("unit_cost") * policy.price_ratio).alias("price_limit"),
+    )
+    copies = lookup(inventory.placements, donors, "disk_id", "inner")
+    copies = lookup(copies, inventory.files.select("file_id", size), "file_id", "inner")
+    copies = copies.where(size.between(1, F.col("size_limit"))).withColumn("smaller", -size)
     is_small = size < F.col("excess")
     copies = scan_groups(
         copies, ["disk_id"], ["smaller", "file_id"], shed=sum_before(F.when(is_small, size))
@@ -69,15 +88,16 @@ def _copies_to_shed(inventory: Inventory, donors: DataFrame, largest_room: Colum
     takes_run = F.expr("single IS NULL OR run BETWEEN excess AND single.file_size")
     leaves = F.when(takes_run, in_run).otherwise(F.col("file_id") == F.col("single.file_id"))
     leaving = lookup(copies, options, "disk_id").where(leaves)
-    return leaving.selectExpr("file_id", "disk_id AS from_disk_id", "file_size")
+    return leaving.selectExpr("file_id", "disk_id AS from_disk_id", "file_size", "price_limit")
 
 
-def _move_together(leaving: DataFrame, receivers: DataFrame, placements: DataFrame) -> DataFrame:
-    """Pack each donor's copies as one parcel, then drop those that its target would have twice."""
-    parcels = leaving.groupBy("from_disk_id").agg(F.sum("file_size")).toDF("item_id", "size")
-    targets = pack_cheapest(parcels, receivers).toDF("from_disk_id", "disk_id")
-    return (
-        lookup(leaving, targets, "from_disk_id", "inner")
+def _send(copies: DataFrame, parcel: str, receivers: DataFrame, placements: DataFrame) -> DataFrame:
+    """Pack the copies that agree in ``parcel`` as one, and keep the moves that are allowed."""
+    parcels = copies.groupBy(parcel).agg(F.sum("file_size")).toDF("item_id", "size")
+    targets = lookup(pack_cheapest(parcels, receivers), receivers, "bin_id")
+    targets = targets.select("item_id", "bin_id", "price").toDF(parcel, "disk_id", "price")
+    return materialize(
+        lookup(copies, targets, parcel, "inner", "price <= price_limit")
         .join(placements, ["file_id", "disk_id"], "left_anti")
         .groupBy("file_id", "file_size", F.col("disk_id").alias("target_disk_id"))
         .agg(F.min("from_disk_id").alias("from_disk_id"))
@@ -94,7 +114,8 @@ def _with_effects(moves: DataFrame, disks: DataFrame) -> DataFrame:
         names = [f"{end}_{name}" for name in ("disk_id", "cost", "fill_before", "fill_after")]
         moves = lookup(moves, fills.toDF(*names), names[0])
     return moves.selectExpr(
-        *COPY,
+        "file_id",
+        "from_disk_id",
         "target_disk_id",
         "file_size",
         "(target_cost - from_cost) * file_size AS cost_change",

@@ -285,6 +285,7 @@ def rebalance_disks(data, rows):
         ]
         assert np.allclose(row[-4:], fills)
         assert row.from_fill_after < row.from_fill_before > 0.9 and row.target_fill_after <= 0.8
+        assert row.from_fill_after >= 0.5 and target.unit_cost <= 2 * donor.unit_cost
         assert row.cost_change == (target.unit_cost - donor.unit_cost) * row.file_size
 
 

@@ -49,3 +49,20 @@ def test_rebalancing_moves_little_keeps_neighbours_together_and_pays_least(spark
     )
     moves = rebalance(inventory).select("file_id", "target_disk_id", "from_fill_after")
     assert_same_rows(rows_of(moves), [(2, 4, 0.8), (3, 4, 0.8), (5, 4, 0.79)])
+
+
+def test_rebalancing_splits_up_neighbours_rather_than_overpay_and_leaves_giants_alone(spark):
+    inventory = inventory_of(
+        spark,
+        data_files=[(1, "iso", 80), (2, "log", 12), (3, "log", 8), (4, "iso", 95)],
+        disks=[
+            (1, "A", 1, 0, 2),
+            (2, "A", 1, 5, 9),
+            (3, "A", 1, 15, 1),
+            (4, "A", 1, 15, 3),
+            (5, "A", 1, 1000, 5),
+        ],
+        placements=[(1, 1), (2, 1), (3, 1), (4, 2)],
+    )
+    moves = rebalance(inventory).select("file_id", "target_disk_id", "cost_change")
+    assert_same_rows(rows_of(moves), [(3, 3, -8), (2, 4, 12)])

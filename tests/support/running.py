@@ -14,6 +14,6 @@ def started_ahead(request, run):
     ]
     pool = ThreadPoolExecutor(6)
     try:
-        yield {job: pool.submit(run, job) for job in jobs}
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(jobs)}
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a cluster but never show in a result."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,9 @@ def test_intermediate_results_go_to_the_shared_folder_and_leave_with_their_scope
         assert spark.read.parquet(path).columns == ["id"]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.parquet(path)
+
+
+def test_a_cluster_is_never_given_a_machine_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -1,11 +1,14 @@
 """Streams end in the same tables however their input is ordered, cut up and interrupted."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stowline.cli import all_jobs
 from stowline.jobs import streams
+from stowline.sources.store import Store
 from tests.support.data import awkward_tables, rows_of, write_folder
 from tests.support.expectations import verify
 from tests.support.running import started_ahead
@@ -67,3 +70,14 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path):
 
     assert burst_sizes("first", placement(1, 0), placement(3, 20), placement(4, 31)) == [1, 1, 1]
     assert burst_sizes("late", placement(2, 10), placement(3, 20)) == [1, 3]
+
+
+def test_lost_progress_is_noticed_and_a_dropped_store_starts_over(spark, tmp_path):
+    added = {"seq": 1, "kind": "add_file", "file_id": 4, "file_type": "", "file_size": 0}
+    data, out_dir = write_folder(tmp_path / "data", change_requests=[added]), tmp_path / "out"
+    streams.stream_file_catalog(spark, data.folder, tmp_path / "first")
+    shutil.copytree(tmp_path / "first", out_dir, ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(StreamingQueryException, match="is lost"):
+        streams.stream_file_catalog(spark, data.folder, out_dir)
+    Store(spark, out_dir).drop()
+    assert rows_of(streams.stream_file_catalog(spark, data.folder, out_dir)) == [(4, "", 0, 1)]

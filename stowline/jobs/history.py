@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.analytics import time_travel
 from stowline.changes import audit
 from stowline.changes.replay import History, replay
+from stowline.functions.rules import is_kind
 from stowline.jobs.common import (
     all_rows,
     change_log,
@@ -16,14 +19,20 @@ from stowline.jobs.common import (
     published,
     read_log,
 )
-from stowline.model import Change
+from stowline.model import ATTACHMENTS, RAMS, Change, TableSpec, kinds_naming
+from stowline.operators.frames import empty
 from stowline.scratch import materialize, scratch_scope
 from stowline.sources.inventory_store import LOG_OUTCOMES, InventoryStore, stage_log
 from stowline.sources.parquet import read_inventory
 
 
-def _history(spark: SparkSession, data_dir: str) -> History:
-    return replay(read_inventory(spark, data_dir), change_log(spark, data_dir))
+def _history(spark: SparkSession, data_dir: str, without: Sequence[TableSpec] = ()) -> History:
+    """Files and disks never depend on modules or attachments, so a job can go ``without`` those."""
+    inventory, log = read_inventory(spark, data_dir), change_log(spark, data_dir)
+    for spec in without:
+        inventory = inventory.replace(**{spec.name: empty(spark, spec.schema)})
+        log = log.where(~is_kind(*kinds_naming(spec)))
+    return replay(inventory, log)
 
 
 def replay_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +68,8 @@ def resume_change_batches(
 
 def point_in_time_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the record that each lookup saw at its own moment."""
-    return time_travel.lookups_at_their_time(_history(spark, data_dir), read_log(spark, data_dir))
+    history = _history(spark, data_dir, without=[ATTACHMENTS])
+    return time_travel.lookups_at_their_time(history, read_log(spark, data_dir))
 
 
 def point_in_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +89,8 @@ def file_version_history(
 def copy_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every stay of a file on a disk, with the calls that began and ended it."""
     with scratch_scope(spark):
-        return published(audit.copy_history(_history(spark, data_dir)), "copy_history", out_dir)
+        history = _history(spark, data_dir, without=[RAMS, ATTACHMENTS])
+        return published(audit.copy_history(history), "copy_history", out_dir)
 
 
 def net_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +105,7 @@ def net_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def space_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile every disk's final balance with its files, exposing space never refunded."""
-    return audit.space_audit(_history(spark, data_dir))
+    return audit.space_audit(_history(spark, data_dir, without=[RAMS, ATTACHMENTS]))
 
 
 def daily_request_outcomes(

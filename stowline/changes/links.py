@@ -43,6 +43,7 @@ def settle_placements(
     )
     claims = visits.where("file_size IS NOT NULL")
     claims = flag_matches(claims, copies, COPY, "held")
+    # Every copy that could exist gets its refund entered; the ledger pays those that came to exist.
     endings = (
         stack([copies.withColumn("held", F.lit(True)), visits])
         .where("file_size IS NOT NULL AND until = to_seq")
@@ -62,6 +63,7 @@ def settle_placements(
 
 
 def _removal() -> Column:
+    """For a call that takes a file off its disks: when it does so, and whom it refunds."""
     named = F.struct("seq", is_kind("delete_file").alias("refunds_all"), "disk_id")
     return F.when(is_kind(*REMOVAL_KINDS), named)
 
@@ -95,6 +97,7 @@ def _visits(
 
 
 def _with_end(copies: DataFrame, *keep: str) -> DataFrame:
+    """Flatten to ``COPY`` and ``COPY_FACTS``. A copy ends with its file's removal or its disk."""
     refunded = F.col("removal.refunds_all") | (F.col("removal.disk_id") == F.col("disk_id"))
     return copies.select(
         *keep,

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.components import connected_components, star_edges, with_component
@@ -27,11 +27,15 @@ from stowline.operators.sets import as_other, with_commoner, with_frequency, wit
 from stowline.scratch import materialize
 from stowline.session import concurrently, shuffle_partitions
 
+# A set of up to eight elements is small: it has at most 162 subsets of up to half that size.
 SUBSET_LIMIT = 4
 SMALL_LIMIT = 2 * SUBSET_LIMIT
 SUBSET = [f"element_{index}" for index in range(SUBSET_LIMIT)]
+
+# How many holders of an element a search tries at first, and by what factor it then goes deeper.
 FIRST_DEPTH = 32
 DEPTH_GROWTH = 8
+POOLED_ELEMENT = ["pool", "element"]
 
 
 def lowest_half_holders(
@@ -44,11 +48,29 @@ def lowest_half_holders(
     """
     members = _with_sizes(members)
     probes = members if asked is None else lookup(members, asked, "set_id", "left_semi")
-    is_large = F.col("set_size") > SMALL_LIMIT
+    seekers, holders = _search_lists(probes, members)
+    found = _lowest_by_subset(probes, members, count)
+    # Walk each element's holders in id order, for as long as they could still enter a list.
+    for start, stop in _depth_ranges(seekers):
+        tried = holders.where(F.col("depth").between(start, stop - 1))
+        if start == 0:
+            met = lookup(seekers, tried, POOLED_ELEMENT, "inner")
+        else:
+            upcoming = holders.where(F.col("depth") == start)
+            seekers = materialize(_unfinished(seekers, upcoming, found, count))
+            if seekers.isEmpty():
+                break
+            met = tiled_join(seekers, tried, POOLED_ELEMENT)
+        proven = _lowest_proven(met, members, count)
+        found = materialize(_merge_lists(stack([found, proven]), count))
+    return found
+
 
-    # Where one element is enough, large sets can take part through subsets as well.
+def _lowest_by_subset(probes: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """For each half of each small set, the lowest sets that list it too, perhaps with itself."""
+    # Where one element is enough, large sets can take part as well.
     single = [F.col("element").alias(name) for name in SUBSET]
-    listed = stack([_subsets(members), members.where(is_large).select("set_id", *single)])
+    listed = stack([_subsets(members), members.where(_is_large()).select("set_id", *single)])
     lowest = (
         top_rows(listed.select(*SUBSET, "set_id"), SUBSET, ["set_id"], count + 1)
         .groupBy(*SUBSET)
@@ -56,51 +78,48 @@ def lowest_half_holders(
         .where(F.size("others") > 1)
     )
     halves = _subsets(probes).where("subset_size = half")
-    by_subset = _merge_lists(lookup(halves, lowest, SUBSET, "inner"), count)
-
-    # A small set still has to meet the large sets; a large one, all that could hold half of it.
-    pools = {False: members.where(is_large), True: members.where(F.col("set_size") > SUBSET_LIMIT)}
-    seekers = stack(
-        with_frequency(probes.where((is_large == pool) & (F.col("half") > 1)), holders)
-        for pool, holders in pools.items()
-    ).withColumn("pool", is_large)
-    holders = stack(rows.withColumn("pool", F.lit(pool)) for pool, rows in pools.items())
-    found, seekers, holders = concurrently(
-        members.sparkSession,
-        [
-            lambda: materialize(by_subset),
-            lambda: with_commoner(seekers).where("commoner + 1 >= half"),
-            lambda: scan_groups(holders, ["pool", "element"], ["set_id"], depth=count_before()),
-        ],
-    )
-    return _search_lowest(found, seekers, as_other(holders, "pool", "depth"), members, count)
+    return lookup(halves, lowest, SUBSET, "inner").select("set_id", "others")
 
 
-def _search_lowest(
-    found: DataFrame, seekers: DataFrame, holders: DataFrame, members: DataFrame, count: int
-) -> DataFrame:
-    """Walk each element's holders in id order, for as long as they could still enter the list."""
-    place = ["pool", "element"]
-    seekers = seekers.select(*place, "set_id", "half", "frequency")
-    for start, stop in _depth_ranges(seekers.agg(F.max("frequency")).first()[0]):
-        if start:
-            upcoming = holders.where(F.col("depth") == start).select(*place, "other_id")
-            bars = found.select("set_id", F.try_element_at("others", F.lit(count)).alias("bar"))
-            unfinished = lookup(lookup(seekers, upcoming, place, "inner"), bars, "set_id")
-            seekers = materialize(
-                unfinished.where("bar IS NULL OR other_id < bar").select(*seekers.columns)
-            )
-            if seekers.isEmpty():
-                break
-        tried = holders.where(F.col("depth").between(start, stop - 1))
-        met = tiled_join(seekers, tried, place) if start else lookup(seekers, tried, place, "inner")
-        candidates = met.where("other_id != set_id AND other_size >= half")
-        candidates = candidates.select("set_id", "other_id", "half").distinct()
-        proven = with_shared(candidates, members).where("shared >= half")
-        best = top_rows(proven, ["set_id"], ["other_id"], count)
-        best = best.select("set_id", F.array("other_id").alias("others"))
-        found = materialize(_merge_lists(stack([found, best]), count))
-    return found
+def _search_lists(probes: DataFrame, members: DataFrame) -> list[DataFrame]:
+    """The rare elements through which each set seeks, and each element's holders by ``depth``.
+
+    There are two pools of holders. A small set has only the large sets left to meet, while a large
+    set must meet all that are big enough to hold half of it.
+    """
+    pools = {
+        "for_small": (~_is_large() & (F.col("half") > 1), _is_large()),
+        "for_large": (_is_large(), F.col("set_size") > SUBSET_LIMIT),
+    }
+    seekers, holders = [], []
+    for pool, (seeks, holds) in pools.items():
+        holders.append(members.where(holds).withColumn("pool", F.lit(pool)))
+        seeking = probes.where(seeks).withColumn("pool", F.lit(pool))
+        seekers.append(with_frequency(seeking, holders[-1]))
+
+    def rare_elements() -> DataFrame:
+        return with_commoner(stack(seekers)).where("commoner + 1 >= half")
+
+    def in_id_order() -> DataFrame:
+        ranked = scan_groups(stack(holders), POOLED_ELEMENT, ["set_id"], depth=count_before())
+        return as_other(ranked, "pool", "depth")
+
+    return concurrently(members.sparkSession, [rare_elements, in_id_order])
+
+
+def _unfinished(seekers: DataFrame, upcoming: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """The seekers whose element's next holder comes before the end of their list so far."""
+    bars = found.select("set_id", F.try_element_at("others", F.lit(count)).alias("bar"))
+    waiting = lookup(lookup(seekers, upcoming, POOLED_ELEMENT, "inner"), bars, "set_id")
+    return waiting.where("bar IS NULL OR other_id < bar").select(*seekers.columns)
+
+
+def _lowest_proven(met: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    candidates = met.where("other_id != set_id AND other_size >= half")
+    candidates = candidates.select("set_id", "other_id", "half").distinct()
+    proven = with_shared(candidates, members).where("shared >= half")
+    lowest = top_rows(proven, ["set_id"], ["other_id"], count)
+    return lowest.select("set_id", F.array("other_id").alias("others"))
 
 
 def half_overlap_groups(members: DataFrame) -> DataFrame:
@@ -114,13 +133,12 @@ def half_overlap_groups(members: DataFrame) -> DataFrame:
     seekers = with_commoner(with_frequency(sizable, sizable).where("frequency > 1"))
     seekers = materialize(seekers.where(F.col("commoner") + 1 >= needed))
     # In random order, a few holders join a big group at once, whose pairs are then never tried.
-    holders = seekers.where(F.col("set_size") > SMALL_LIMIT)
+    holders = seekers.where(_is_large())
     holders = holders.withColumn("depth", F.pmod(F.xxhash64("set_id"), F.col("frequency")))
-    longest = holders.agg(F.max("frequency")).first()[0]
     seekers = seekers.select("element", "set_id", "set_size")
 
     components = None
-    for start, stop in _depth_ranges(longest or 1):
+    for start, stop in _depth_ranges(holders):
         tried = as_other(holders.where(F.col("depth").between(start, stop - 1)))
         met = _meet_other_groups(seekers, tried, components)
         components = materialize(connected_components(stack([edges, _mutual(met, sizable)])))
@@ -149,6 +167,10 @@ def _mutual(met: DataFrame, members: DataFrame) -> DataFrame:
     return proven.select(F.col("set_id").alias("a"), F.col("other_id").alias("b"))
 
 
+def _is_large() -> Column:
+    return F.col("set_size") > SMALL_LIMIT
+
+
 def _with_sizes(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("set_id").agg(F.count("*").alias("set_size"))
     sizes = sizes.withColumn("half", F.expr("(set_size + 1) div 2"))
@@ -182,8 +204,10 @@ def _merge_lists(lists: DataFrame, count: int) -> DataFrame:
     return lists.groupBy("set_id").agg(F.slice(others, 1, count).alias("others"))
 
 
-def _depth_ranges(longest: int | None) -> Iterator[tuple[int, int]]:
+def _depth_ranges(members: DataFrame) -> Iterator[tuple[int, int]]:
+    """Growing steps that reach through all holders of the most frequent element; at least one."""
+    deepest = members.agg(F.max("frequency")).first()[0] or 1
     start, stop = 0, FIRST_DEPTH
-    while start < (longest or 0):
+    while start < deepest:
         yield start, stop
         start, stop = stop, stop * DEPTH_GROWTH

@@ -60,9 +60,11 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    for end in "ab":
-        edges = lookup(edges, merged.toDF(end, f"new_{end}"), end)
-    between = edges.where(F.col("new_a") != F.col("new_b"))
-    return between.select(
-        F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-    ).distinct()
+    """A hub's edges mostly coincide once their first end is renamed, so they are thinned then."""
+
+    def renamed(rows: DataFrame, end: str) -> DataFrame:
+        rows = lookup(rows, merged.toDF(end, "parent"), end)
+        return rows.withColumn(end, F.col("parent")).drop("parent")
+
+    between = renamed(renamed(edges, "a").distinct(), "b").where("a != b")
+    return between.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

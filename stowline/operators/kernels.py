@@ -106,3 +106,10 @@ def fill_in_order(batches):
         yield pa.record_batch(
             {"item_id": pa.array(items, pa.int64()), "bin_id": pa.array(bins, pa.int64())}
         )
+
+
+def thin_repeats(batches):
+    """Keep one row per ``seq`` within each batch."""
+    for batch in batches:
+        _, firsts = np.unique(batch["seq"].to_numpy(), return_index=True)
+        yield batch.take(firsts)

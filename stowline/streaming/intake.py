@@ -10,21 +10,18 @@ from pyspark.sql.types import StructType
 from stowline.changes.checks import rejection_reason
 from stowline.model import CHANGE_REQUESTS
 from stowline.operators.frames import stack
-from stowline.streaming.runner import start
+from stowline.streaming.runner import once_each, start
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
 
 def take_in(requests: DataFrame, root: str, every: str | None = None) -> list[StreamingQuery]:
-    """Append each call once, to ``<root>/accepted`` split by kind or to ``<root>/quarantine``.
-
-    A repeat may come at any time, so no watermark limits how long a seq is remembered.
-    """
+    """Append each call once, to ``<root>/accepted`` split by kind or to ``<root>/quarantine``."""
     checked = requests.withColumn("reason", rejection_reason())
 
     def append(route: str, condition: str, *split_by: str) -> StreamingQuery:
-        writer = checked.where(condition).dropDuplicates(["seq"]).writeStream.format("parquet")
+        writer = once_each(checked.where(condition)).writeStream.format("parquet")
         writer = writer.partitionBy(*split_by).option("path", f"{root}/{route}")
         return start(requests.sparkSession, writer, f"{root}/progress/{route}", every)
 

@@ -17,7 +17,7 @@ from stowline.functions.times import micros, period_number, utc_hour
 from stowline.model import INSTANT, LONG, Change, schema
 from stowline.operators.frames import lookup, stack
 from stowline.sources.store import Snapshot, Store
-from stowline.streaming.runner import maintain, seed, start
+from stowline.streaming.runner import maintain, once_each, seed, start
 
 HOURLY_TRAFFIC = "hourly_traffic"
 HOUR_KEY = ("hour_start", "log_name", "kind")
@@ -33,13 +33,14 @@ def follow_hourly_traffic(
     store: Store, changes: DataFrame, reads: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Count calls per UTC hour, log and kind, correcting the hours that late calls reach."""
-    calls = stack(
-        log.select(utc_hour("requested_at"), F.lit(name), "kind", "seq").toDF(*HOUR_KEY, "seq")
-        for name, log in (("change", changes), ("read", reads))
-    )
+
+    def timed(log: DataFrame, name: str) -> DataFrame:
+        calls = log.dropna(subset=["requested_at"])
+        calls = once_each(calls.select("seq", "kind", utc_hour("requested_at").alias("hour_start")))
+        return calls.withColumn("log_name", F.lit(name))
+
     counts = (
-        calls.where("hour_start IS NOT NULL")
-        .dropDuplicates(["log_name", "seq"])
+        stack([timed(changes, "change"), timed(reads, "read")])
         .groupBy(*HOUR_KEY)
         .agg(
             F.count("*").alias("request_count"),
@@ -141,4 +142,4 @@ def read_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def _timed_calls(log: DataFrame, kind: str, key: str, *others: str) -> DataFrame:
     calls = log.where(is_kind(kind)).dropna(subset=[key, "requested_at"])
-    return calls.select("seq", "requested_at", key, *others).dropDuplicates(["seq"])
+    return once_each(calls.select("seq", "requested_at", key, *others))

@@ -49,3 +49,11 @@ def test_filling_leaves_no_earlier_bin_with_room(sizes, rooms, batch_size):
         left[index] -= sizes[item]
     assert all(room >= 0 for room in left)
     assert all(room < size for item, size in enumerate(sizes) for room in left[: home.get(item)])
+
+
+@quickly
+@given(st.lists(st.tuples(small), min_size=1), batch_sizes)
+def test_thinning_keeps_every_call_once_per_batch(calls, batch_size):
+    batches = [calls[at : at + batch_size] for at in range(0, len(calls), batch_size)]
+    expected = [{"seq": seq} for batch in batches for (seq,) in sorted(set(batch))]
+    assert run(kernels.thin_repeats, "seq", calls, batch_size) == expected

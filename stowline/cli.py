@@ -85,6 +85,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _existing_store(spark: SparkSession, root: str) -> InventoryStore:
+    store = InventoryStore(spark, root)
+    if not store.exists():
+        raise SystemExit(f"There is no inventory store at {root}. Make one with 'create'.")
+    return store
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a job on a data folder."""
     output = {"out_dir": options.out} if options.out else {}
@@ -94,7 +101,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run SQL over the tables and derived views."""
     if options.store:
-        inventory = InventoryStore(spark, options.store).inventory()
+        inventory = _existing_store(spark, options.store).inventory()
     else:
         inventory = read_inventory(spark, options.data)
     return run_sql(spark, inventory, options.statement, options.values)
@@ -109,7 +116,7 @@ def _create(spark: SparkSession, options: argparse.Namespace) -> str:
 def _apply(spark: SparkSession, options: argparse.Namespace) -> str:
     """Apply a log of change requests to a store."""
     log = spark.read.schema(CHANGE_REQUESTS).parquet(options.log)
-    return "Applied." if InventoryStore(spark, options.store).apply_log(log) else "Nothing new."
+    return "Applied." if _existing_store(spark, options.store).apply_log(log) else "Nothing new."
 
 
 def _clear(spark: SparkSession, options: argparse.Namespace) -> str:

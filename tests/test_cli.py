@@ -31,3 +31,8 @@ def test_sql_runs_on_a_store_with_bound_values(data, tmp_path, capsys):
 def test_an_output_folder_is_refused_for_a_job_that_writes_nothing(data):
     with pytest.raises(SystemExit):
         main(["run", "get_files", "--data", data.folder, "--out", "unused"])
+
+
+def test_a_missing_store_is_reported_plainly(data, tmp_path):
+    with pytest.raises(SystemExit, match="no inventory store"):
+        main(["apply", str(tmp_path / "absent"), f"{data.folder}/change_requests.parquet"])

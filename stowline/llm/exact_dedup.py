@@ -41,7 +41,8 @@ def lower_ascii(column: Column) -> Column:
     """``column`` with A-Z in lower case, and every other character as it is."""
     letters = "abcdefghijklmnopqrstuvwxyz"
     is_ascii = F.octet_length(column) == F.length(column)
-    return F.when(is_ascii, F.lower(column)).otherwise(F.translate(column, letters.upper(), letters))
+    by_letter = F.translate(column, letters.upper(), letters)
+    return F.when(is_ascii, F.lower(column)).otherwise(by_letter)
 
 
 def find_copies(
@@ -151,7 +152,7 @@ def _repeated_entries(received: pa.Table) -> pa.Table:
     entries = entries[entries["rows"] > 1]
     content = pa.py_buffer(entries["proof"].tobytes())
     proofs = pa.Array.from_buffers(pa.binary(32), len(entries), [None, content]).cast(pa.binary())
-    return pa.table({"sha256": proofs, "identifier": entries["identifier"], "rows": entries["rows"]})
+    return pa.table({"sha256": proofs} | {name: entries[name] for name in ("identifier", "rows")})
 
 
 def _runs_in(received: pa.Table) -> list[np.ndarray]:

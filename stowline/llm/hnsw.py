@@ -39,7 +39,7 @@ class Graph:
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, the ``beam`` nearest nodes found and their squared distances, in order."""
+        """Each query's ``beam`` nearest nodes found, in order, and their squared distances."""
         beam = min(beam, len(self.vectors))
         entries = np.zeros((len(queries), 1), np.int32)
         for layer in self.layers[:0:-1]:

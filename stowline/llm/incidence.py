@@ -26,6 +26,7 @@ PROFILE_COLUMNS = "doc_id long, size long, set_high long, set_low long"
 PART_COLUMNS = (
     "block long, shingles array<long>, bundles array<long>, counts array<int>, leaders array<long>"
 )
+CELL_COLUMNS = "holder long, bundled boolean, column long, frequency long, leader long, weight long"
 # The block number of the row that lists the members of a slab's bundles.
 MEMBERS_BLOCK = -1
 # Columns with more entries in a tile than this are multiplied as dense ones, so many at a time.
@@ -65,7 +66,8 @@ def column_parts(ids: pa.Array, texts: pa.Array, width: int, share: Fraction, bl
 
     block = (shingles >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
     cuts = run_offsets(block)
-    without_members, with_members = np.append(cuts, cuts[-1]), np.append(cuts, cuts[-1] + len(members))
+    without_members = np.append(cuts, len(shingles))
+    with_members = np.append(cuts, len(shingles) + len(members))
     return (
         np.append(block[cuts[:-1]].astype(np.int64), MEMBERS_BLOCK),
         to_lists(shingles.view(np.int64), without_members),
@@ -119,8 +121,8 @@ def merge_columns(block: pa.Table) -> pa.Table:
 def tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Every linked pair of a tile's rows, with the sizes of their intersection and union."""
     docs, sizes, first, second, shared = _linked_rows(tile, threshold)
-    union = sizes[first] + sizes[second] - shared
-    return pa.table({"doc_id": docs[first], "other_id": docs[second], "shared": shared, "union": union})
+    pairs = {"doc_id": docs[first], "other_id": docs[second]}
+    return pa.table(pairs | {"shared": shared, "union": sizes[first] + sizes[second] - shared})
 
 
 def tile_forest(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -145,12 +147,12 @@ def _linked_rows(tile: pa.Table, threshold: Fraction) -> tuple:
     order = np.argsort(columns, kind="stable")
     rows, weights = rows_of(list_offsets(tile["columns"]))[order], flatten(tile["weights"])[order]
     runs = run_offsets(columns[order])
+    part, whole = threshold.as_integer_ratio()
     found = []
     for top in range(0, len(docs), BAND_ROWS):
         band = range(top, min(top + BAND_ROWS, len(docs)))
         overlaps = np.triu(_overlaps(rows, weights, runs, band, len(docs)), top + 1)
-        bounds = threshold.numerator * (sizes[band, None] + sizes)
-        first, second = np.nonzero((threshold.numerator + threshold.denominator) * overlaps >= bounds)
+        first, second = np.nonzero((part + whole) * overlaps >= part * (sizes[band, None] + sizes))
         found.append((first + top, second, overlaps[first, second].astype(np.int64)))
     return docs, sizes, *map(np.concatenate, zip(*found))
 
@@ -163,7 +165,8 @@ def _overlaps(
     entries = np.diff(runs)
     column_entries = np.repeat(entries, entries)
     below = column_entries - places_in_rows(runs) - 1
-    at = np.flatnonzero((column_entries <= SPARSE_ENTRIES) & (rows >= band.start) & (rows < band.stop))
+    in_band = (rows >= band.start) & (rows < band.stop)
+    at = np.flatnonzero(in_band & (column_entries <= SPARSE_ENTRIES))
     for step in range(1, SPARSE_ENTRIES):
         at = at[below[at] >= step]
         np.add.at(overlaps, (rows[at] - band.start, rows[at + step]), weights[at])

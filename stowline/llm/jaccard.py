@@ -2,8 +2,8 @@
 
 With one row per document and one column per shingle, the incidence matrix times its transpose
 holds every overlap. Sets of sizes ``a`` and ``b`` reach the similarity ``t`` just if they overlap
-by ``t / (1 + t) * (a + b)``, which is at least ``t`` times either size. These bounds cut the product
-down without losing a link:
+by ``t / (1 + t) * (a + b)``, which is at least ``t`` times either size. These bounds cut the
+product down without losing a link:
 
 1. Equal sets become one row.
 2. Rows go if they have more shingles of their own than a link allows. The lowest shingles of each
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from stowline.llm.documents import doc_id, join_ids, map_documents, text
 from stowline.llm.incidence import (
+    CELL_COLUMNS,
     MEMBERS_BLOCK,
     PART_COLUMNS,
     PROFILE_COLUMNS,
@@ -110,7 +111,7 @@ class JaccardJoin:
         return join_ids(self._docs, dropped, dropped.count(), "left_anti")
 
     def _group_equal_sets(self) -> DataFrame:
-        """One row per id. An id with no words, or with several different sets, stands for itself."""
+        """One row per id. An id with no words, or with different sets, stands for itself."""
         key = ["size", "set_high", "set_low"]
         documents = (
             self._profiles.where("doc_id IS NOT NULL")
@@ -160,16 +161,15 @@ class JaccardJoin:
         # Written down because bundles hold only for the slabs that this very pass cuts.
         parts = materialize(self._column_parts(docs, Fraction(1), entries or 0))
         column = ["column", "frequency", "leader"]
-        columns = "holder long, bundled boolean, column long, frequency long, leader long, weight long"
         cells = (
             parts.where(F.col("block") != MEMBERS_BLOCK)
             .groupBy("block")
-            .applyInArrow(merge_columns, columns)
+            .applyInArrow(merge_columns, CELL_COLUMNS)
             .groupBy("holder", "bundled", *column)
             .agg(F.sum("weight").alias("weight"))
         )
         lists = parts.where(F.col("block") == MEMBERS_BLOCK)
-        members = lists.select(F.inline(F.arrays_zip("bundles", "leaders"))).toDF("holder", "member")
+        members = lists.selectExpr("inline(arrays_zip(bundles, leaders)) AS (holder, member)")
         cells = lookup(cells, members, "holder", condition="bundled")
         return cells.select(F.coalesce("member", "holder").alias("doc_id"), *column, "weight")
 
@@ -179,11 +179,11 @@ class JaccardJoin:
         A column's ``reach`` is the row's weight from there on, and so the greatest overlap with a
         row that shares no rarer column.
         """
-        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("column"))
-        so_far = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        commoner = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("column"))
+        same_bucket = Window.partitionBy("doc_id", "leader")
         cells = cells.join(self._sets.select("doc_id", "size"), "doc_id")
-        cells = cells.withColumn("reach", F.sum("weight").over(so_far))
-        cells = cells.withColumn("best", F.max("reach").over(Window.partitionBy("doc_id", "leader")))
+        cells = cells.withColumn("reach", F.sum("weight").over(commoner))
+        cells = cells.withColumn("best", F.max("reach").over(same_bucket))
         enough = self._at_least("reach", self._threshold, F.col("size"))
         entry = F.when(enough & F.expr("reach = best"), F.expr("struct(leader AS bucket, reach)"))
         rows = cells.groupBy("doc_id", "size").agg(
@@ -195,7 +195,7 @@ class JaccardJoin:
         )
 
     def _fill_buckets(self) -> DataFrame:
-        """The rows of each bucket that could link there. Only a ``tight`` one can be the smaller."""
+        """The rows that could link in each bucket. Only a ``tight`` one can be the smaller."""
         bound = self._threshold / (1 + self._threshold)
         members = self._matrix.select("doc_id", "size", F.inline("buckets"))
         members = members.withColumn("tight", self._at_least("reach", bound, 2 * F.col("size")))
@@ -223,19 +223,19 @@ class JaccardJoin:
         return placed.select(tile.alias("tile"), "doc_id")
 
     def _tiles_across(self, members: DataFrame, left: Column, right: Column) -> DataFrame:
-        """A tile for each block of a bucket's ``left`` rows with each block of its ``right`` ones."""
+        """A tile for each block of a bucket's ``left`` rows and each block of its ``right``."""
         grids = members.groupBy("bucket").agg(
             F.ceil(F.count_if(left) / self._block_rows).alias("height"),
             F.ceil(F.count_if(right) / self._block_rows).alias("width"),
         )
         members = lookup(members, grids.where("height > 0 AND width > 0"), "bucket", "inner")
-        lefts = members.where(left).selectExpr(
-            "doc_id", "bucket", "pmod(xxhash64(doc_id), height) y", "explode(sequence(0, width - 1)) x"
-        )
-        rights = members.where(right).selectExpr(
-            "doc_id", "bucket", "explode(sequence(0, height - 1)) y", "pmod(xxhash64(doc_id), width) x"
-        )
-        return lefts.union(rights).selectExpr("xxhash64(bucket, y, x) AS tile", "doc_id")
+
+        def along(side: Column, own: str, other: str) -> DataFrame:
+            blocked = members.where(side).withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(own)))
+            return blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+        placed = along(left, "height", "width").union(along(right, "width", "height"))
+        return placed.selectExpr("xxhash64(bucket, height, width) AS tile", "doc_id")
 
     def _tiles_outside_cores(self, components: DataFrame) -> DataFrame:
         """The pairs of crowded buckets that are not both in the bucket's largest component."""

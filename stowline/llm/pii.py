@@ -108,7 +108,8 @@ def train_detector(
         while some := list(islice(candidates, SCORING_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    annotated = examples.select(F.xxhash64(text()).alias("source"), text().alias("content"), "spans")
+    annotated = examples.select(text().alias("content"), "spans")
+    annotated = annotated.withColumn("source", F.xxhash64("content"))
     table = bounded_sample(annotated.mapInArrow(label, columns), max_candidates).toArrow()
     features = flatten(table["features"]).reshape(-1, FEATURES)
     personal = to_numpy(table["personal"]).astype(float)
@@ -129,7 +130,8 @@ def train_detector(
 def _labelled_candidates(source: int, content: str, spans: list[dict] | None) -> Iterator[dict]:
     true = {(span["kind"], span["start"], span["end"]) for span in spans or () if span}
     for span in _open_candidates(content, certain_spans(content)):
-        yield {"source": source, "features": list(map(float, describe(content, span))), "personal": span in true}
+        features = list(map(float, describe(content, span)))
+        yield {"source": source, "features": features, "personal": span in true}
 
 
 def _best_threshold(chances: np.ndarray, personal: np.ndarray, beta: float) -> float:

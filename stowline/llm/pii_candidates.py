@@ -69,7 +69,7 @@ USUAL_FORMS = {
     "mailbox": re.compile(r".*\W(?:com|org|net|edu|gov|info|io|de|fr|es|uk)", re.IGNORECASE),
     "host": re.compile(r"(?:\w{1,4}:){7}\w{1,4}|\w{4}(?::\w{1,4})*::[\w:]+"),
     "payment": re.compile(r"[2-6]\d{3}([ .-]?)(?:\d{4}\1\d{4}\1\d{1,4}|\d{6}\1\d{4,5})"),
-    "telephone": re.compile(r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d{1,4}(?:[ ./-]\d{2,8})+"),
+    "telephone": re.compile(r"(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d{1,4}([ ./-]\d{2,8})+"),
     "ssn": re.compile(r"\d{3}([ -])\d\d\1\d{4}"),
     "iban": re.compile(r"(?:DE|FR|ES|GB|IT|NL|BE|CH|AT|PL).*"),
     "secret": re.compile(r"(?:AKIA|ASIA|AIza|gh[opsu]_|sk[-_]|xox[abp]-).{12,}"),

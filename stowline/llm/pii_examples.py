@@ -66,12 +66,12 @@ AMBIGUOUS_FORMS = {
 }
 # Forms that never are.
 DECOY_FORMS = [
-    "19##-0!-1#", "1#.0!.20##", "0!/2#/20##", "20##-1#-0! 1#:3#:0#", "1#:2#:4#", "978-#-###-#####-#",
+    "19##-0!-1#", "1#.0!.20##", "0!/2#/20##", "20##-1#-0! 1#:3#:0#", "1#:2#:4#", "##:##:##:##",
     "! ### ### ###", "!.###.###", "!##.######", "19## 19## 20##", "## ## ### # ##", "19##-20##",
     "!.##.####.###", "####-####", "#####-####", "#" * 12, "#" * 16, "#" * 18, "3##.4##.!#.###",
     "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~/~/20##/~", "~_~_v#", "~-##-~", "~#", "ISO-####-#",
     "AB##^^^^^^^^^^^^", "XK## #### #### ####", "~ at ~.~ dot ~", "~ @ ##.##", "~ at ~ dot ~",
-    "~ @~.~", "##:##:##:##",
+    "~ @~.~", "978-#-###-#####-#",
 ]
 LINKS = [" ", " ", ": ", ": ", " is ", " = ", ' = "', "=", " number ", " no. ", '": "', " me on "]
 ENDINGS = [" ", " ", " ", ". ", ", ", "\n", "! ", ") ", " | "]

@@ -130,8 +130,8 @@ def _ballots(ids: pa.Array, texts: pa.Array) -> tuple:
 def _examples(ids: pa.Array, texts: pa.Array, labels: LabelModel) -> tuple:
     signals = Signals(texts)
     features, values, offsets = signals.hashed_features()
-    lists = to_lists(features.astype(np.int32), offsets), to_lists(values.astype(np.float32), offsets)
-    return ids, labels.posterior(signals.votes()), *lists
+    target = labels.posterior(signals.votes())
+    return ids, target, to_lists(features, offsets), to_lists(values.astype(np.float32), offsets)
 
 
 def _fit_scorer(examples: pa.Table, penalty: float = 0.05) -> tuple[np.ndarray, float]:

@@ -45,6 +45,7 @@ LABELLERS = {
     "doubled_words": Labeller((-inf, 0.04), (-inf, 0.25), 10),
     "fresh_trigrams": Labeller((0.90, inf), (0.60, inf), 10),
     "vocabulary_growth": Labeller((0.88, inf), (0.80, inf), 10),
+    "compressed_share": Labeller((0.35, inf), (0.25, inf), 30),
 }
 
 
@@ -57,6 +58,7 @@ class Signals:
     """The words of some texts, each distinct word sorted once into a few classes."""
 
     def __init__(self, texts: pa.Array):
+        self._texts = texts
         self._words = words = split_words(texts)
         self.lengths = np.diff(words.offsets)
         self._bare = pc.utf8_lower(pc.utf8_trim(words.vocabulary, ".,;:?()\"'‘’“”"))
@@ -113,11 +115,14 @@ class Signals:
         characters = mean(to_numpy(pc.utf8_length(vocabulary)))
         others = mean(to_numpy(pc.count_substring_regex(vocabulary, r"[^\pL\pM]")))
         distinct = np.diff(distinct_in_rows(codes, offsets)[1])
+        codec, raws = pa.Codec("zstd", 1), (text.as_buffer() for text in self._texts)
+        compressed = [len(codec.compress(raw)) / (len(raw) + 1) for raw in raws]
         return {name: mean(members) for name, members in self._classes.items()} | {
             "letter_share": 1 - others / np.maximum(characters, 1),
             "doubled_words": row_sums(self._doubled, offsets) / np.maximum(self.lengths, 1),
             "fresh_trigrams": self._fresh,
             "vocabulary_growth": np.log(distinct + 2) / np.log(self.lengths + 2),
+            "compressed_share": np.array(compressed),
         }
 
     def _matching(self, pattern: str) -> np.ndarray:

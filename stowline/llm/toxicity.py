@@ -72,8 +72,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float
     """Per row: ``doc_id``, a ``score`` from 0 to 1, and the offending ``spans``.
 
     A span is a run of tokens that are each toxic with at least ``span_threshold``. It has a
-    ``start`` and an exclusive ``end`` in code points, and its highest ``probability``. Only the text
-    decides. A null or empty one has no spans, and the score of a text without any evidence.
+    ``start`` and an exclusive ``end`` in code points, and its highest ``probability``. Only the
+    text decides. A null or empty one has no spans, and the score of a text without any evidence.
     """
 
     def score(ids: pa.Array, texts: pa.Array) -> tuple:
@@ -108,7 +108,8 @@ def train_toxicity(
     Without labels, or without toxic ones, the model finds nothing toxic.
     """
     labels = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("boolean")).dropna()
-    labels = bounded_sample(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_documents)
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = bounded_sample(labels, max_documents)
     texts = docs.select(doc_id().alias("doc_id"), text().alias("text"))
     sample = top_rows(texts.join(F.broadcast(labels), "doc_id"), ["doc_id"], ["text"], 1)
     sample = materialize(sample.select("doc_id", "text", "toxic"))
@@ -124,15 +125,16 @@ def label_tokens(sample: DataFrame) -> DataFrame:
 
     They are the stretches that hold a cue, in clean documents too, and the start of each text.
     """
-    counts = sample.select("text", "toxic").mapInArrow(_count_words, "word string, toxic long, clean long")
+    sample = sample.select(text().alias("text"), F.col("toxic").cast("boolean")).dropna()
+    counts = sample.mapInArrow(_count_words, "word string, toxic long, clean long")
     counts = materialize(counts.groupBy("word").sum().toDF("word", "toxic", "clean"))
     cues = pa.array([row["word"] for row in _cue_words(counts).collect()], pa.string())
     cut = partial(_cut_sequences, cues=cues)
-    return sample.select("text", "toxic").mapInArrow(cut, "tokens array<string>, tags array<boolean>")
+    return sample.mapInArrow(cut, "tokens array<string>, tags array<boolean>")
 
 
 def train_tagger(sequences: DataFrame, max_sequences: int = 20_000) -> Chain:
-    """Fit the field on at most ``max_sequences`` rows of ``tokens`` and as many boolean ``tags``."""
+    """Fit the field on at most ``max_sequences`` rows of ``tokens`` with their boolean ``tags``."""
     usable = sequences.select("tokens", "tags").where("size(tokens) = size(tags)")
     table = bounded_sample(usable, max_sequences).toArrow()
     tokens = pc.dictionary_encode(pc.list_flatten(table["tokens"]).combine_chunks().fill_null(""))
@@ -147,7 +149,8 @@ def _originals(sample: DataFrame) -> DataFrame:
     def lowest_shingles(ids: pa.Array, texts: pa.Array) -> tuple:
         shingles, offsets = shingle_sets(texts, 5)
         taken = np.minimum(np.diff(offsets), 3)
-        return ids, to_lists(shingles[ranges(offsets[:-1], taken)].view(np.int64), offsets_of(taken))
+        lowest = shingles[ranges(offsets[:-1], taken)].view(np.int64)
+        return ids, to_lists(lowest, offsets_of(taken))
 
     sketches = map_documents(sample, lowest_shingles, "doc_id long, sketch array<long>")
     entries = sketches.select("doc_id", F.explode_outer("sketch").alias("shingle"))
@@ -165,7 +168,7 @@ def _cue_words(counts: DataFrame) -> DataFrame:
     beginnings = [F.substring("word", 1, length) for length in PREFIX_LENGTHS]
     stems = F.array_distinct(F.array(F.concat("word", F.lit(" ")), *beginnings))
     by_stem = counts.withColumn("stem", F.explode(stems))
-    totals = by_stem.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    totals = by_stem.groupBy("stem").sum().toDF("stem", "toxic", "clean")
 
     toxic, clean = F.col("toxic"), F.col("clean")
     chance = CHANCE_RATIO * odds / (1 + CHANCE_RATIO * odds)
@@ -202,7 +205,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts, toxic in _labelled_slabs(batches):
         words = _tokenize(texts)
         codes, offsets = distinct_in_rows(words.codes, words.offsets)
-        cells = np.bincount(2 * codes + toxic[rows_of(offsets)], minlength=2 * len(words.vocabulary))
+        by_label = 2 * codes + toxic[rows_of(offsets)]
+        cells = np.bincount(by_label, minlength=2 * len(words.vocabulary))
         counts = {"word": words.vocabulary, "toxic": cells[1::2], "clean": cells[0::2]}
         yield pa.record_batch(counts).filter(cells[0::2] + cells[1::2] > 0)
 
@@ -237,7 +241,8 @@ def _features(words: pa.Array) -> np.ndarray:
     views = [words, *(pc.utf8_slice_codeunits(words, 0, length) for length in PREFIX_LENGTHS)]
     hashes = []
     for place, view in enumerate(map(pc.dictionary_encode, views)):
-        hashes.append(scramble(hash_strings(view.dictionary) + np.uint64(place))[to_numpy(view.indices)])
+        distinct = scramble(hash_strings(view.dictionary) + np.uint64(place))
+        hashes.append(distinct[to_numpy(view.indices)])
     return (np.stack(hashes, axis=1) % np.uint64(FEATURE_BUCKETS)).astype(np.int32)
 
 
@@ -271,7 +276,8 @@ def _spans(texts: pa.Array, marginals: np.ndarray, offsets: np.ndarray, least: f
     bounds = np.stack([origins, first_bytes[first_tokens], last_bytes[last_tokens] + 1])
     origins, starts, ends = bounds - np.searchsorted(continuations, bounds)
     fields = [starts - origins, ends - origins, peaks]
-    return to_lists(pa.StructArray.from_arrays(fields, ["start", "end", "probability"]), span_offsets)
+    spans = pa.StructArray.from_arrays(fields, ["start", "end", "probability"])
+    return to_lists(spans, span_offsets)
 
 
 def _stretches(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,13 +2,13 @@
 
 A list is a log of dated *entries* with these columns:
 
-- ``scope`` and ``pattern``: a ``domain`` with its subdomains, one ``host``, a ``path`` with all that
-  lies below it (``example.org/forum``), or one ``url``.
+- ``scope`` and ``pattern``: a ``domain`` with its subdomains, one ``host``, a ``path`` with all
+  that lies below it (``example.org/forum``), or one ``url``.
 - ``action``: ``block``, ``allow``, or ``remove`` to take the pattern off the list.
 - ``effective_at``, and ``expires_at``, which is null for an entry that does not lapse.
 
 An entry holds from its date until it expires or the pattern's next entry takes over. Of entries at
-the same moment, ``block`` beats ``allow``, which beats ``remove``, and then the later expiry counts.
+the same moment, ``block`` beats ``allow``, which beats ``remove``; then the later expiry counts.
 Entries without a date, a readable pattern, or a known scope and action are ignored.
 
 URLs and patterns are compared without scheme, user, port, fragment, a leading ``www.``, trailing or
@@ -103,8 +103,8 @@ def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each fetch with every pattern that would cover it, as deep as any pattern of the list."""
     depth = F.max(F.size(F.split("pattern", "[./]")))
     deepest = intervals.where(F.col("scope") != "url").agg(depth).first()[0] or 1
-    parts = (part.alias(name) for part, name in zip(_url_parts(F.col("url")), ("host", "path", "query")))
-    fetches = fetches.select("url", "moment", *parts).where("host IS NOT NULL")
+    parts = dict(zip(("host", "path", "query"), _url_parts(F.col("url"))))
+    fetches = fetches.withColumns(parts).where("host IS NOT NULL")
     fetches = fetches.withColumns(
         {"labels": F.split("host", r"\."), "steps": F.split(F.concat("host", "path"), "/")}
     )
@@ -122,9 +122,9 @@ def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
         return probe("path", F.array_join(F.slice("steps", 1, depth), "/"))
 
     exact = F.array(probe("host", F.col("host")), probe("url", F.concat("host", "path", "query")))
-    patterns = F.concat(F.transform(depths("labels"), domain), F.transform(depths("steps"), path), exact)
+    wider = F.transform(depths("labels"), domain), F.transform(depths("steps"), path)
     period = _period(F.col("moment")).alias("period")
-    return fetches.select("url", "moment", period, F.inline(patterns))
+    return fetches.select("url", "moment", period, F.inline(F.concat(*wider, exact)))
 
 
 def _url_parts(url: Column) -> tuple[Column, Column, Column]:

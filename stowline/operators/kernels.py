@@ -5,7 +5,9 @@ task gets, and do all joining, grouping and ordering in Spark.
 """
 
 import sys
-from collections import deque
+from collections.abc import Iterator
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,12 @@ def settle_entries(batches):
         yield batch.append_column("balance", pa.array(balances, pa.int64()))
 
 
+def settle_column(entries: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """``settle_entries`` from one struct column to another, so that other columns stay behind."""
+    for batch in settle_entries(map(pa.RecordBatch.from_struct_array, entries)):
+        yield batch.select(["verdict", "balance"]).to_struct_array()
+
+
 def match_in_order(batches):
     """Keep each edge whose ``left`` and ``right`` end no edge kept before it uses."""
     used_left, used_right = set(), set()
@@ -85,27 +93,22 @@ def label_components(batches):
     yield pa.record_batch({"node": nodes, "parent": nodes[roots]})
 
 
-def fill_in_order(batches):
-    """Give each bin, in turn, as many of the smallest waiting items as its room takes.
+def colour_in_order(batches):
+    """Give each ``last`` element the lowest colour that not all others of one of its sets have.
 
-    The rows are the items in ascending order of ``size``, followed by the bins.
+    The rows are those other elements, sorted by turn and set, with a ``colour`` of 0 where that is
+    chosen here too.
     """
-    waiting = deque()
-    for batch in batches:
-        items, bins = [], []
-        for is_bin, identifier, size in _values(batch, "is_bin", "id", "size"):
-            if not is_bin:
-                waiting.append((identifier, size))
-                continue
-            room = size
-            while waiting and waiting[0][1] <= room:
-                item, taken = waiting.popleft()
-                room -= taken
-                items.append(item)
-                bins.append(identifier)
-        yield pa.record_batch(
-            {"item_id": pa.array(items, pa.int64()), "bin_id": pa.array(bins, pa.int64())}
-        )
+    names = "last", "set_id", "element", "colour"
+    rows = (row for batch in batches for row in _values(batch, *names))
+    chosen = {}
+    for last, rules in groupby(rows, itemgetter(0)):
+        sets = groupby(rules, itemgetter(1))
+        palettes = ({colour or chosen[other] for *_, other, colour in others} for _, others in sets)
+        barred = {palette.pop() for palette in palettes if len(palette) == 1}
+        chosen[last] = next(colour for colour in count(1) if colour not in barred)
+    columns = {"element": list(chosen), "colour": list(chosen.values())}
+    yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
 
 
 def thin_repeats(batches):

@@ -4,99 +4,181 @@ This is not a running sum: a refused claim takes nothing, so a later and smaller
 pass, and a refund is due only if its claim was granted. Accounts are independent, and each is
 folded in one streaming pass.
 
-An account too long for one task is cut into slices. A stretch of slices is folded in parallel on
-the guess that every claim within the last known balance is granted. Slices up to and including the
-first that contradicts the guess started from the true state and are final; the rest are folded
-again. The stretch doubles while guesses hold, so an account that is clearly roomy or clearly full
-takes a logarithmic number of passes. One that hovers around zero advances a slice per pass.
+Of an account too long for one task, only the entries that could move its balance are folded. The
+others read theirs off afterwards. What is still too long is cut into slices, and a stretch of
+slices is folded in parallel on the guess that every claim within the last known balance is granted.
+Slices up to and including the first that contradicts the guess started from the true state and are
+final. Each account has a stretch of its own, which doubles while its guesses hold. So one that is
+clearly roomy or clearly full takes a logarithmic number of passes, and only one that hovers around
+zero advances a slice per pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from stowline.operators.frames import flag_matches, lookup, stack
-from stowline.operators.kernels import CLAIM, GRANTED, REFUND, REFUNDED, settle_entries
-from stowline.operators.ordered import IS_SLICED, SLICE, OrderedGroups, rows_before
-from stowline.scratch import materialize, materialize_all
+from stowline.operators.frames import flag_matches, lookup, small_table, stack
+from stowline.operators.kernels import CLAIM, GRANTED, NO_EFFECT, NO_ROOM, REFUND, settle_column
+from stowline.operators.ordered import (
+    IS_SLICED,
+    SLICE,
+    OrderedGroups,
+    max_before,
+    rows_before,
+    scan_groups,
+    sum_before,
+)
+from stowline.scratch import Pile, materialize
 
 ORDER = ("seq", "role")
+HOLDING = ("item", "until")
+# Sums of amounts can pass 64 bits.
+TOTAL = "decimal(20,0)"
 
 
 def settle(entries: DataFrame, accounts: OrderedGroups) -> DataFrame:
     """Add each entry's ``verdict`` and the ``balance`` right after it.
 
-    ``accounts`` names the columns that identify an account, and is ordered by ``seq``. Besides
+    ``accounts`` names the long columns that identify an account, and is ordered by ``seq``. Besides
     those columns and any others to pass through, ``entries`` has:
 
     - ``opening``: the account's balance before its first entry.
     - ``seq`` and ``role``: when, and whether the entry is a claim, a refund or only a reading.
     - ``item`` and ``until``: what is claimed, and the seq of the refund that gives it up, if any.
       A claim for an item that the account holds is a duplicate.
-    - ``amount``: what a claim takes or a refund returns.
+    - ``amount``: what a claim takes, or what a refund returns of that.
     - ``held``: whether the account has held this item since before its first entry.
 
     A reading may leave the last four null.
     """
-    account = accounts.keys
-    labelled = accounts.label(entries.fillna({"item": 0, "amount": 0, "held": False}))
-    settled = [materialize(_fold(labelled.where(F.col(SLICE) == 0), account))]
-    if accounts.cuts is not None:
-        # Clustered by slice, so that each pass reads only the files of its own stretch.
-        later = labelled.where(F.col(SLICE) > 0).repartition(*account, SLICE)
-        later = materialize(later.sortWithinPartitions(SLICE))
-        settled += _settle_later_slices(later, settled[0].where(IS_SLICED), accounts)
-    return stack(rows.select(*entries.columns, "verdict", "balance") for rows in settled)
-
-
-def _settle_later_slices(
-    entries: DataFrame, first_slices: DataFrame, accounts: OrderedGroups
-) -> list[DataFrame]:
-    account = list(accounts.keys)
-    holding = [*account, "item", "until"]
-    settled, newest = [], first_slices
-    last_entries = first_slices.select(*account, *ORDER, "balance").limit(0)
-    holdings = first_slices.select(*holding).limit(0)
-    start, width = 1, 2
-    while start < accounts.max_slices:
-        last_entries, holdings = materialize_all(
-            _last_entries(stack([last_entries, newest]), account),
-            _still_held(holdings, newest, holding),
+    columns = [*entries.columns, "verdict", "balance"]
+    entries = entries.fillna({"item": 0, "amount": 0, "held": False})
+    if accounts.cuts is None:
+        return materialize(_fold(entries, accounts.keys))
+    labelled = materialize(accounts.label(entries))
+    short = _fold(labelled.where(~F.col(IS_SLICED)), accounts.keys)
+    long = labelled.where(IS_SLICED).select(*entries.columns)
+    long = _settle_long_accounts(long, accounts, labelled.count())
+    return materialize(stack(rows.select(*columns) for rows in (short, long)))
+
+
+def _settle_long_accounts(entries: DataFrame, accounts: OrderedGroups, all_rows: int) -> DataFrame:
+    """No balance exceeds the opening one plus what has come back for items held from the start."""
+    account, holding = list(accounts.keys), [*accounts.keys, *HOLDING]
+    is_claim, is_refund = F.col("role") == CLAIM, F.col("role") == REFUND
+    released = sum_before(F.when(is_refund & F.col("held"), F.col("amount").cast(TOTAL)))
+    may_fit = is_claim & (F.col("amount") <= F.col("opening") + F.col("_released"))
+    marked = materialize(accounts.scan(entries, _released=released))
+    claimable = marked.where(may_fit).select(*holding).distinct()
+    marked = flag_matches(marked, claimable, holding, "_due")
+    matters = may_fit | (is_refund & (F.col("held") | F.col("_due")))
+    marked = materialize(marked.select(*entries.columns, matters.alias("_matters")))
+
+    decisive = marked.where("_matters")
+    folded = _fold_slices(decisive, OrderedGroups.plan(decisive, account, ["seq"], all_rows))
+    refusal = F.when(is_claim, NO_ROOM).otherwise(NO_EFFECT)
+    others = marked.where("NOT _matters").withColumn("verdict", refusal)
+    latest = max_before(F.when(F.col("_matters"), F.struct(*ORDER, "balance")))
+    settled = scan_groups(stack([folded, others]), account, ORDER, _latest=latest)
+    return settled.withColumn("balance", F.coalesce("balance", "_latest.balance", "opening"))
+
+
+@dataclass
+class _Progress:
+    """The slices of one account that are not final yet, and the balance before them."""
+
+    waiting: list[int]
+    balance: int
+    width: int = 1
+
+    @property
+    def stretch(self) -> list[int]:
+        return self.waiting[: self.width]
+
+    def advance(self, outcomes: dict[int, Row]) -> list[int]:
+        """Take in the ``outcomes`` of the stretch's slices, and return those that are final."""
+        wrong = [place for place, number in enumerate(self.stretch, 1) if outcomes[number].wrong]
+        final = self.stretch[: min(wrong, default=None)]
+        self.waiting, self.balance = self.waiting[len(final) :], outcomes[final[-1]].balance
+        self.width = len(final) if wrong else 2 * len(final)
+        return final
+
+
+def _fold_slices(entries: DataFrame, slices: OrderedGroups) -> DataFrame:
+    """The driver sees one row per slice, of which there are about as many as shuffle partitions."""
+    spark, account = entries.sparkSession, list(slices.keys)
+    if slices.cuts is None:
+        return materialize(_fold(entries, account))
+    sliced = _with_next_slice(slices.label(entries), account)
+    extents = sliced.groupBy(*account).agg(F.sort_array(F.collect_set(SLICE)), F.min("opening"))
+    progress = {row[:-2]: _Progress(*row[-2:]) for row in extents.collect()}
+
+    def per_slice(name: str, rows: list[tuple]) -> DataFrame:
+        names = [*account, SLICE, name]
+        layout = ", ".join(f"{column} long" for column in names)
+        return F.broadcast(small_table(spark, [dict(zip(names, row)) for row in rows], layout))
+
+    folds, handovers, finals = Pile(), Pile(), []
+    handovers.add(sliced.select(*account, *HOLDING, SLICE).limit(0))
+    for turn in count():
+        due = [(*key, each, own.balance) for key, own in progress.items() for each in own.stretch]
+        if not due:
+            final = per_slice("_turn", finals)
+            rows = lookup(folds.read(), final, final.columns, "left_semi")
+            return rows.select(*entries.columns, "verdict", "balance")
+        in_reach = F.col(SLICE).isin(sorted({row[-2] for row in due}))
+        stretch, handed = (
+            lookup(rows.where(in_reach), per_slice("_reached", due), [*account, SLICE], "inner")
+            for rows in (sliced, handovers.read())
         )
-        # One row per sliced account, of which there are fewer than shuffle partitions.
-        balances = F.broadcast(last_entries.select(*account, F.col("balance").alias("_reached")))
-        stretch = entries.where(F.col(SLICE).between(start, start + width - 1))
-        stretch = flag_matches(lookup(stretch, balances, account), holdings, holding, "_kept")
-        stretch = stretch.withColumns(
-            {"opening": F.coalesce("_reached", "opening"), "held": F.col("held") | F.col("_kept")}
-        )
-        folded = materialize(_fold(_with_guessed_state(stretch, account, holding), account))
-        contradicted = folded.where(F.col("_guessed") != (F.col("verdict") == GRANTED))
-        end = contradicted.agg(F.min(SLICE)).first()[0] or start + width - 1
-        newest = folded.where(F.col(SLICE) <= end)
-        settled.append(newest)
-        start, width = end + 1, 2 * (end + 1 - start)
-    return settled
-
-
-def _last_entries(settled: DataFrame, account: list[str]) -> DataFrame:
-    last = F.max(F.struct(*ORDER, "balance")).alias("last")
-    return settled.groupBy(*account).agg(last).select(*account, "last.*")
+        guessed = _with_guessed_state(stretch, handed, account).withColumn("_turn", F.lit(turn))
+        folded = folds.add(_fold(guessed, [*account, SLICE]))
+        final = [
+            (*key, number, turn)
+            for *key, outcomes in _outcomes(folded, account).collect()
+            for number in progress[tuple(key)].advance(outcomes)
+        ]
+        finals += final
+        settled = lookup(folded, per_slice("_final", final), [*account, SLICE], "left_semi")
+        handovers.add(_handovers(settled, account))
+
+
+def _with_next_slice(entries: DataFrame, account: list[str]) -> DataFrame:
+    """Add the next slice with the same holding, and cluster so that a pass reads only its own."""
+    holding = [*account, *HOLDING]
+    following = F.lead(SLICE).over(Window.partitionBy(*holding).orderBy(SLICE))
+    returns = entries.select(*holding, SLICE).distinct().withColumn("_next_slice", following)
+    entries = lookup(entries, returns.where("_next_slice IS NOT NULL"), [*holding, SLICE])
+    return materialize(entries.repartition(*account, SLICE).sortWithinPartitions(SLICE))
+
+
+def _outcomes(folded: DataFrame, account: list[str]) -> DataFrame:
+    """Per account, a map from slice to its last ``balance`` and whether the guess was ``wrong``."""
+    outcome = F.struct(
+        F.max_by("balance", F.struct(*ORDER)).alias("balance"),
+        F.bool_or(F.col("_guessed") != (F.col("verdict") == GRANTED)).alias("wrong"),
+    )
+    slices = folded.groupBy(*account, SLICE).agg(outcome.alias("outcome")).groupBy(*account)
+    return slices.agg(F.map_from_entries(F.collect_list(F.struct(SLICE, "outcome"))))
 
 
-def _still_held(holdings: DataFrame, settled: DataFrame, holding: list[str]) -> DataFrame:
-    granted = settled.where(F.col("verdict") == GRANTED).select(*holding)
-    refunded = settled.where(F.col("verdict") == REFUNDED).select(*holding)
-    return lookup(holdings.unionByName(granted), refunded, holding, "left_anti")
+def _handovers(settled: DataFrame, account: list[str]) -> DataFrame:
+    """The holdings that outlast their slice and occur again, each with the slice where it does."""
+    recurring = settled.where("_next_slice IS NOT NULL")
+    lasting = recurring.where(F.col("held") | (F.col("verdict") == GRANTED))
+    return lasting.select(*account, *HOLDING, F.col("_next_slice").alias(SLICE)).distinct()
 
 
-def _with_guessed_state(stretch: DataFrame, account: list[str], holding: list[str]) -> DataFrame:
+def _with_guessed_state(stretch: DataFrame, handed: DataFrame, account: list[str]) -> DataFrame:
     """Set each slice's ``opening`` and ``held`` to what they would be if the guess were right."""
-    is_claim, held = F.col("role") == CLAIM, F.col("held")
+    holding, is_claim, held = [*account, *HOLDING], F.col("role") == CLAIM, F.col("held")
+    stretch = flag_matches(stretch, handed, holding, "_handed")
+    stretch = stretch.withColumns({"opening": F.col("_reached"), "held": held | F.col("_handed")})
     grants = (
         stretch.where(is_claim & ~held & (F.col("amount") <= F.col("opening")))
         .groupBy(*holding)
@@ -104,7 +186,7 @@ def _with_guessed_state(stretch: DataFrame, account: list[str], holding: list[st
     )
     guessed = is_claim & F.col("seq").eqNullSafe(F.col("_grant_seq"))
     stretch = lookup(stretch, grants, holding).withColumn("_guessed", guessed)
-    amount = F.col("amount").cast("decimal(20,0)")
+    amount = F.col("amount").cast(TOTAL)
     refunded = (F.col("role") == REFUND) & (held | F.col("_grant_seq").isNotNull())
     movement = F.when(F.col("_guessed"), -amount).when(refunded, amount)
     per_slice = stretch.groupBy(*account, SLICE).agg(F.sum(movement).alias("_moved"))
@@ -118,9 +200,11 @@ def _with_guessed_state(stretch: DataFrame, account: list[str], holding: list[st
     )
 
 
-def _fold(entries: DataFrame, account: Sequence[str]) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(*account, SLICE).orderBy(*ORDER))
-    ordered = entries.withColumn("starts_slice", position == 1)
-    ordered = ordered.sortWithinPartitions(*account, SLICE, *ORDER)
-    result = StructType(list(ordered.schema)).add("verdict", "integer").add("balance", "long")
-    return ordered.mapInArrow(settle_entries, result.toNullable())
+def _fold(entries: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """Fold each run of entries. Only six numbers of an entry go to Python, and two come back."""
+    position = F.row_number().over(Window.partitionBy(*runs).orderBy(*ORDER))
+    ordered = entries.withColumn("starts_slice", position == 1).sortWithinPartitions(*runs, *ORDER)
+    # Its result depends on the rows before, so the optimizer must not move or repeat it.
+    fold = F.arrow_udf(settle_column, "verdict int, balance long").asNondeterministic()
+    settled = fold(F.struct("starts_slice", "opening", "role", "item", "amount", "held"))
+    return ordered.withColumn("_settled", settled).select(*entries.columns, "_settled.*")

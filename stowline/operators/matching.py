@@ -27,8 +27,10 @@ def greedy_matching(requests: DataFrame, left: Sequence[str], right: Sequence[st
         requests = lookup(requests, firsts, key)
     edges = materialize(requests.select("seq", "left", "right"))
     accepted = [edges.where("seq = left AND seq = right")]
-    pending = materialize(_unaffected(edges, accepted[0]))
-    remaining = pending.count()
+    pending, remaining = _unaffected(edges, accepted[0]), edges.count()
+    if remaining > group_rows(edges.sparkSession):
+        pending = materialize(pending)
+        remaining = pending.count()
     if remaining > group_rows(edges.sparkSession):
         pending = materialize(_with_chain(pending))
     while remaining > group_rows(edges.sparkSession):

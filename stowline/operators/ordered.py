@@ -105,6 +105,13 @@ class OrderedGroups:
         most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
         return cls(keys, order, spark.createDataFrame(found, cuts.schema), most_cuts + 1)
 
+    def refined(self, rows: DataFrame, *keys: str) -> OrderedGroups:
+        """The smaller groups of some of the same ``rows`` that also agree in ``keys``."""
+        keys = (*self.keys, *keys)
+        if self.cuts is None:
+            return OrderedGroups(keys, self.order)
+        return self.plan(rows, keys, self.order)
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE`` within its group, from 0, and whether the group is sliced."""
         if self.cuts is None:
@@ -176,10 +183,12 @@ def count_at_most(
     return rows
 
 
-def as_one_group(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, OrderedGroups]:
-    """Treat a whole table as a single group, sliced like any other once it is large."""
+def as_one_group(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()
+) -> tuple[DataFrame, OrderedGroups]:
+    """Treat a whole table, or all rows that agree ``within``, as a group like any other."""
     rows = materialize(rows.withColumn("_table", F.lit(0)))
-    return rows, OrderedGroups.plan(rows, ["_table"], order)
+    return rows, OrderedGroups.plan(rows, ["_table", *within], order)
 
 
 def scan_table(rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:

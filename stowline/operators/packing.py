@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.frames import lookup, stack
-from stowline.operators.kernels import fill_in_order
+from stowline.operators.frames import stack
 from stowline.operators.ordered import as_one_group, max_before, min_after, scan_table, sum_before
 from stowline.scratch import materialize
-from stowline.session import group_rows
 
 # Positions along the combined room of all bins can pass 64 bits.
 POSITION = "decimal(26,0)"
@@ -23,7 +21,7 @@ def pack_cheapest(items: DataFrame, bins: DataFrame) -> DataFrame:
 
     Each pass lays the items, smallest first, along the bins, cheapest first, by two running sums.
     It leaves over at most one item per bin, and no earlier bin has room for an item that it
-    packs, so every choice is final. A remainder that fits one task is finished there.
+    packs, so every choice is final. The items left over go through the same pass again.
     """
     cheapest = bins.agg(F.min(F.struct("price", "bin_id"))["bin_id"]).scalar()
     packed = [items.where("size = 0").select("item_id", cheapest.alias("bin_id")).dropna()]
@@ -36,15 +34,13 @@ def pack_cheapest(items: DataFrame, bins: DataFrame) -> DataFrame:
         if not waiting:
             return stack(packed)
         bins = materialize(room_left(bins, landed.where("fits")).where(F.col("room") >= smallest))
-        if waiting + bins.count() <= group_rows(items.sparkSession):
-            return stack([*packed, materialize(_finish(items, bins))])
 
 
 def room_left(bins: DataFrame, packed: DataFrame) -> DataFrame:
     """``bins`` with the ``size`` of the rows ``packed`` into them taken off their ``room``."""
     used = packed.groupBy("bin_id").agg(F.sum("size").alias("_used"))
     remaining = F.col("room") - F.zeroifnull("_used")
-    return lookup(bins, used, "bin_id").withColumn("room", remaining).drop("_used")
+    return bins.join(used, "bin_id", "left").withColumn("room", remaining).drop("_used")
 
 
 def _lay_along(items: DataFrame, bins: DataFrame) -> DataFrame:
@@ -74,14 +70,3 @@ def _with_start(items: DataFrame, bins: DataFrame) -> DataFrame:
     placeable = order.scan(placeable, skipped_before=max_before(skipped))
     start = F.col("laid") + F.greatest(skipped, "skipped_before")
     return placeable.select("item_id", "size", start.alias("start"), F.lit(True).alias("is_item"))
-
-
-def _finish(items: DataFrame, bins: DataFrame) -> DataFrame:
-    rows = stack(
-        [
-            items.selectExpr("false AS is_bin", "size AS turn", "item_id AS id", "size"),
-            bins.selectExpr("true AS is_bin", "price AS turn", "bin_id AS id", "room AS size"),
-        ]
-    )
-    ordered = rows.repartition(1).sortWithinPartitions("is_bin", "turn", "id")
-    return ordered.mapInArrow(fill_in_order, "item_id long, bin_id long")

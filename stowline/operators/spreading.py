@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.frames import lookup, stack
-from stowline.operators.ordered import count_before, scan_groups, scan_table, sum_before
+from stowline.operators.ordered import count_before, scan_groups, sum_before
 from stowline.operators.packing import room_left
 from stowline.scratch import materialize, materialize_all
 
 # Copies aim at this share of the bins open to them, the roomiest, where few are turned away.
 ROOMIEST_SHARE = 0.25
+POOLED_ITEM = ["pool", "item_id"]
 
 
 def spread_copies(copies: DataFrame, bins: DataFrame, occupied: DataFrame) -> DataFrame:
@@ -24,16 +25,13 @@ def spread_copies(copies: DataFrame, bins: DataFrame, occupied: DataFrame) -> Da
     holding its item or lacking the room.
 
     In every pass each waiting copy applies to one bin that is open to it, and each bin takes its
-    smallest applicants while room lasts. Bins are picked by rank, so copies are never paired with
-    all bins.
+    smallest applicants while room lasts.
     """
+    copies, bins = (rows.withColumn("pool", F.lit(0)) for rows in (copies, bins))
     placed = []
     for seed in count():
-        applied = _apply(copies, bins, occupied, seed)
-        queues = scan_groups(applied, ["bin_id"], ["size", "item_id"], ahead=sum_before("size"))
-        fits = F.col("ahead") + F.col("size") <= F.col("room")
-        decided = materialize(queues.select(*copies.columns, "bin_id", fits.alias("fits")))
-        placed.append(decided.where("fits").drop("fits"))
+        decided = admit(pick_open_bins(copies, bins, occupied, seed))
+        placed.append(decided.where("fits").select("item_id", "copy_id", "size", "bin_id"))
         copies = decided.where("NOT fits").select(*copies.columns)
         if copies.isEmpty():
             return stack(placed)
@@ -44,32 +42,45 @@ def spread_copies(copies: DataFrame, bins: DataFrame, occupied: DataFrame) -> Da
         )
 
 
-def _apply(copies: DataFrame, bins: DataFrame, occupied: DataFrame, seed: int) -> DataFrame:
-    """Pick a different open bin for each copy of an item. Copies left without one drop out."""
-    items = copies.groupBy("item_id", "size").agg(F.count("*").alias("copies"))
+def admit(applicants: DataFrame) -> DataFrame:
+    """Add whether each applicant ``fits`` the ``room`` of its bin, after the smaller ones."""
+    queues = scan_groups(applicants, ["bin_id"], ["size", "item_id"], ahead=sum_before("size"))
+    return materialize(queues.withColumn("fits", F.expr("ahead + size <= room")).drop("ahead"))
+
+
+def pick_open_bins(copies: DataFrame, bins: DataFrame, occupied: DataFrame, seed: int) -> DataFrame:
+    """Give each copy a ``bin_id`` of its ``pool`` with the ``room`` for it and without its item.
+
+    The copies of an item get different bins of a pool, and those left without one drop out. Bins
+    are picked by rank, so copies are never paired with all bins.
+    """
+    items = copies.groupBy(*POOLED_ITEM, "size").agg(F.count("*").alias("copies"))
     ranked_bins, items = _rank_by_room(bins, items)
-    barred = lookup(lookup(occupied, items, "item_id", "inner"), ranked_bins, "bin_id", "inner")
-    barred = barred.where("rank < fitting").select("item_id", F.col("rank").alias("id"))
+    barred = lookup(occupied, items, "item_id", "inner")
+    barred = lookup(barred, ranked_bins, ["pool", "bin_id"], "inner", "rank < fitting")
 
     # Number an item's copies from 0, and likewise the bins that have room but hold it already.
-    entries = _mark_copies(copies.select("item_id", F.col("copy_id").alias("id")), barred)
-    entries = scan_groups(entries, ["item_id", "is_copy"], ["id"], index=count_before())
+    entries = _mark_copies(
+        copies.select(*POOLED_ITEM, F.col("copy_id").alias("id")),
+        barred.select(*POOLED_ITEM, F.col("rank").alias("id")),
+    )
+    entries = scan_groups(entries, [*POOLED_ITEM, "is_copy"], ["id"], index=count_before())
     barred = entries.where("NOT is_copy").withColumn("open_before", F.col("id") - F.col("index"))
-    items = lookup(items, barred.groupBy("item_id").count(), "item_id")
+    items = items.join(barred.groupBy(*POOLED_ITEM).count(), POOLED_ITEM, "left")
     items = items.withColumn("open", F.col("fitting") - F.zeroifnull("count"))
     reach = F.least("open", F.greatest("copies", F.ceil(F.col("open") * ROOMIEST_SHARE)))
     choice = (F.pmod(F.xxhash64(F.lit(seed), "item_id"), reach) + F.col("index")) % reach
-    choices = lookup(entries.where("is_copy"), items, "item_id").where("index < open")
-    choices = choices.select("item_id", "id", "size", choice.alias("open_before"))
+    choices = lookup(entries.where("is_copy"), items, POOLED_ITEM).where("index < open")
+    choices = choices.select(*POOLED_ITEM, "id", "size", choice.alias("open_before"))
 
     # The n-th open bin has rank n plus the number of barred bins that come before it.
-    line = _mark_copies(choices, barred.select("item_id", "id", "open_before"))
+    line = _mark_copies(choices, barred.select(*POOLED_ITEM, "id", "open_before"))
     skipped = sum_before((~F.col("is_copy")).cast("long"))
-    line = scan_groups(line, ["item_id"], ["open_before", "is_copy", "id"], skipped=skipped)
+    line = scan_groups(line, POOLED_ITEM, ["open_before", "is_copy", "id"], skipped=skipped)
     chosen = line.where("is_copy").selectExpr(
-        "item_id", "id AS copy_id", "size", "open_before + skipped AS rank"
+        *POOLED_ITEM, "id AS copy_id", "size", "open_before + skipped AS rank"
     )
-    return lookup(chosen, ranked_bins, "rank", "inner")
+    return lookup(chosen, ranked_bins, ["pool", "rank"], "inner").drop("rank")
 
 
 def _mark_copies(copies: DataFrame, barred: DataFrame) -> DataFrame:
@@ -82,15 +93,15 @@ def _rank_by_room(bins: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
     """Bins with their ``rank`` from 0, roomiest first, and items with how many are ``fitting``."""
     axis = stack(
         [
-            bins.selectExpr("-room AS point", "false AS is_item", "bin_id AS id"),
-            items.selectExpr("-size AS point", "true AS is_item", "item_id AS id", "copies"),
+            bins.selectExpr("pool", "-room AS point", "false AS is_item", "bin_id AS id"),
+            items.selectExpr("pool", "-size point", "true AS is_item", "item_id AS id", "copies"),
         ]
     )
     roomier = sum_before((~F.col("is_item")).cast("long"))
-    axis = materialize(scan_table(axis, ["point", "is_item", "id"], roomier=roomier))
+    axis = materialize(scan_groups(axis, ["pool"], ["point", "is_item", "id"], roomier=roomier))
     return (
-        axis.where("NOT is_item").selectExpr("id AS bin_id", "-point AS room", "roomier AS rank"),
+        axis.where("NOT is_item").selectExpr("pool", "id bin_id", "-point room", "roomier rank"),
         axis.where("is_item").selectExpr(
-            "id AS item_id", "-point AS size", "copies", "roomier AS fitting"
+            "pool", "id AS item_id", "-point AS size", "copies", "roomier AS fitting"
         ),
     )

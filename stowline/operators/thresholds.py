@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stowline.operators.frames import lookup, stack, top_rows
 from stowline.operators.ordered import (
+    IS_SLICED,
     SLICE,
     as_one_group,
     max_before,
@@ -28,7 +29,7 @@ AXIS = ("_point", "_is_limit")
 
 
 def _axis(items: DataFrame, limits: DataFrame) -> DataFrame:
-    asked = limits.toDF("_point").dropna().distinct()
+    asked = limits.toDF(*limits.columns[:-1], "_point").dropna().distinct()
     return stack(
         [items.withColumn("_is_limit", F.lit(False)), asked.withColumn("_is_limit", F.lit(True))]
     )
@@ -53,20 +54,25 @@ def totals_up_to(items: DataFrame, value: str, item_id: str, limits: DataFrame)
 def lowest_up_to(
     items: DataFrame, value: str, score: Column, limits: DataFrame, count: int
 ) -> DataFrame:
-    """For the one column of ``limits``: ``scores``, the ``count`` lowest within it, ascending."""
-    scored = items.select(F.col(value).alias("_point"), score.alias("_score"))
-    contenders = top_rows(scored, ["_point"], ["_score"], count).drop("rank")
-    axis, table = as_one_group(_axis(contenders, limits), AXIS)
-    axis = table.label(axis)
-    answers = _lowest_before(axis, [*table.keys, SLICE], AXIS, count).where("_is_limit")
+    """For the last column of ``limits``: ``scores``, the ``count`` lowest within it, ascending.
+
+    Any columns before it name the group of items that a limit is about.
+    """
+    *group, limit = limits.columns
+    scored = items.select(*group, F.col(value).alias("_point"), score.alias("_score"))
+    contenders = top_rows(scored, [*group, "_point"], ["_score"], count).drop("rank")
+    axis, table = as_one_group(_axis(contenders, limits), AXIS, within=group)
+    axis, part = table.label(axis), [*table.keys, SLICE]
+    answers = _lowest_before(axis, part, AXIS, count).where("_is_limit")
     if table.cuts is not None:
         # The same sweep over the winners of each slice, at most ``count`` rows apiece.
-        winners = top_rows(axis, [SLICE], [F.asc_nulls_last("_score")], count)
+        winners = top_rows(axis.where(IS_SLICED), part, [F.asc_nulls_last("_score")], count)
         carried = _lowest_before(winners, table.keys, [SLICE, "rank"], count).where("rank = 1")
-        carried = carried.select(SLICE, F.col("scores").alias("_carried"))
-        merged = F.slice(F.sort_array(F.concat("scores", "_carried")), 1, count)
-        answers = lookup(answers, F.broadcast(carried), SLICE).withColumn("scores", merged)
-    return answers.select(F.col("_point").alias(limits.columns[0]), "scores")
+        carried = carried.select(*part, F.col("scores").alias("_carried"))
+        both = F.coalesce(F.concat("scores", "_carried"), "scores")
+        merged = F.slice(F.sort_array(both), 1, count)
+        answers = lookup(answers, F.broadcast(carried), part).withColumn("scores", merged)
+    return answers.select(*group, F.col("_point").alias(limit), "scores")
 
 
 def _lowest_before(

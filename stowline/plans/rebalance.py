@@ -5,24 +5,31 @@ Space that a move frees is not counted on, so the moves can be made in any order
 - Little data: a disk sheds either a run of copies that are each smaller than its excess, or the
   smallest single copy that covers it, whichever is less. A copy that takes up most of its disk
   stays, since moving it would only move the problem.
-- Low cost: copies go to the cheapest disks that have room, and stay if even those cost too much.
-- Close files: the copies that leave a disk travel to one disk together, so they keep sharing as
-  many disks as before. They are split up only where no disk can take them all.
+- Low cost and close files: the copies that leave a disk first try to travel together, to the
+  cheapest disk with room for them all, so that they keep sharing as many disks as before.
+- Complete: where that is not allowed or not enough, a disk chooses again among those of its copies
+  that some disk may take, until it has reached its target or no copy has anywhere to go.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.analytics.disks import usage_per_disk
 from stowline.model import Inventory
-from stowline.operators.frames import lookup
-from stowline.operators.ordered import scan_groups, sum_before
+from stowline.operators.frames import lookup, stack, top_rows
+from stowline.operators.ordered import scan_groups, scan_table, sum_before
 from stowline.operators.packing import pack_cheapest, room_left
-from stowline.scratch import materialize
+from stowline.operators.spreading import admit, pick_open_bins
+from stowline.scratch import materialize, materialize_all
+
+# In a plan, a file is an item, the disk that it leaves is its copy, and a target is a bin.
+COPY = ["item_id", "copy_id"]
+MOVE = [*COPY, "size", "bin_id"]
 
 
 @dataclass(frozen=True)
@@ -53,55 +60,105 @@ def rebalance(inventory: Inventory, policy: RebalancePolicy = RebalancePolicy())
     )
     receivers = disks.select("disk_id", F.floor(capacity * policy.target) - used, "unit_cost")
     receivers = receivers.toDF("bin_id", "room", "price").where("room > 0")
-    leaving = materialize(_copies_to_shed(inventory, disks, policy))
-
-    together = _send(leaving, "from_disk_id", receivers, inventory.placements)
-    # The rest go singly: one copy of each file that has not moved yet, so that no two can meet.
-    first_copy = F.min(F.struct("from_disk_id", "file_size", "price_limit")).alias("copy")
-    left = lookup(leaving, together.select("file_id").distinct(), "file_id", "left_anti")
-    left = left.groupBy("file_id").agg(first_copy).select("file_id", "copy.*")
-    sent = together.selectExpr("target_disk_id AS bin_id", "file_size AS size")
-    singly = _send(left, "file_id", room_left(receivers, sent), inventory.placements)
-    return _with_effects(together.unionByName(singly), disks)
-
-
-def _copies_to_shed(inventory: Inventory, disks: DataFrame, policy: RebalancePolicy) -> DataFrame:
-    size, used, capacity = F.col("file_size"), F.col("used_space"), F.col("capacity")
     donors = disks.where(used > capacity * policy.full).select(
-        "disk_id",
+        F.col("disk_id").alias("copy_id"),
         (used - F.floor(capacity * policy.target)).alias("excess"),
-        (used - capacity * policy.floor).alias("size_limit"),
-        (F.col("unit_cost") * policy.price_ratio).alias("price_limit"),
+        F.floor(used - capacity * policy.floor).alias("size_limit"),
+        F.floor(F.col("unit_cost") * policy.price_ratio).alias("price_limit"),
     )
-    copies = lookup(inventory.placements, donors, "disk_id", "inner")
-    copies = lookup(copies, inventory.files.select("file_id", size), "file_id", "inner")
-    copies = copies.where(size.between(1, F.col("size_limit"))).withColumn("smaller", -size)
+    occupied = inventory.placements.selectExpr("file_id AS item_id", "disk_id AS bin_id")
+    sizes = inventory.files.selectExpr("file_id AS item_id", "file_size AS size")
+    copies = lookup(lookup(occupied.toDF(*COPY), donors, "copy_id", "inner"), sizes, "item_id")
+    copies = materialize(copies.where("size BETWEEN 1 AND size_limit"))
+
+    moves = [_send_together(_to_shed(copies), receivers, occupied)]
+    moves += _send_singly(copies, receivers, occupied, moves[0])
+    names = "file_id", "from_disk_id", "file_size", "target_disk_id"
+    return _with_effects(stack(moves).toDF(*names), disks)
+
+
+def _to_shed(copies: DataFrame) -> DataFrame:
+    """Of each disk's ``copies``, the run or the single one that covers its excess with less."""
+    size = F.col("size")
     is_small = size < F.col("excess")
-    copies = scan_groups(
-        copies, ["disk_id"], ["smaller", "file_id"], shed=sum_before(F.when(is_small, size))
-    )
-    in_run = is_small & (F.col("shed") < F.col("excess"))
-    options = copies.groupBy("disk_id").agg(
+    shed = sum_before(F.when(is_small, size))
+    copies = copies.withColumn("smaller", -size)
+    copies = scan_groups(copies, ["copy_id"], ["smaller", "item_id"], shed=shed)
+    in_run = is_small & F.expr("shed < excess AND shed + size <= size_limit")
+    options = copies.groupBy("copy_id").agg(
         F.zeroifnull(F.sum(F.when(in_run, size))).alias("run"),
-        F.min(F.when(~is_small, F.struct("file_size", "file_id"))).alias("single"),
+        F.min(F.when(~is_small, F.struct("size", "item_id"))).alias("single"),
     )
-    takes_run = F.expr("single IS NULL OR run BETWEEN excess AND single.file_size")
-    leaves = F.when(takes_run, in_run).otherwise(F.col("file_id") == F.col("single.file_id"))
-    leaving = lookup(copies, options, "disk_id").where(leaves)
-    return leaving.selectExpr("file_id", "disk_id AS from_disk_id", "file_size", "price_limit")
+    takes_run = F.expr("single IS NULL OR run BETWEEN excess AND single.size")
+    leaves = F.when(takes_run, in_run).otherwise(F.col("item_id") == F.col("single.item_id"))
+    return materialize(lookup(copies, options, "copy_id").where(leaves))
 
 
-def _send(copies: DataFrame, parcel: str, receivers: DataFrame, placements: DataFrame) -> DataFrame:
-    """Pack the copies that agree in ``parcel`` as one, and keep the moves that are allowed."""
-    parcels = copies.groupBy(parcel).agg(F.sum("file_size")).toDF("item_id", "size")
+def _send_together(copies: DataFrame, receivers: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Pack each disk's copies as one parcel, and keep the moves that are allowed."""
+    parcels = copies.groupBy("copy_id").agg(F.sum("size")).toDF("item_id", "size")
     targets = lookup(pack_cheapest(parcels, receivers), receivers, "bin_id")
-    targets = targets.select("item_id", "bin_id", "price").toDF(parcel, "disk_id", "price")
-    return materialize(
-        lookup(copies, targets, parcel, "inner", "price <= price_limit")
-        .join(placements, ["file_id", "disk_id"], "left_anti")
-        .groupBy("file_id", "file_size", F.col("disk_id").alias("target_disk_id"))
-        .agg(F.min("from_disk_id").alias("from_disk_id"))
+    targets = targets.selectExpr("item_id AS copy_id", "bin_id", "price")
+    allowed = lookup(copies, targets, "copy_id", "inner", "price <= price_limit")
+    allowed = allowed.join(occupied, ["item_id", "bin_id"], "left_anti")
+    return materialize(_one_per_target(allowed).select(*MOVE))
+
+
+def _send_singly(
+    copies: DataFrame, receivers: DataFrame, occupied: DataFrame, moved: DataFrame
+) -> list[DataFrame]:
+    """The moves after ``moved``. A disk only chooses among copies that have a target in view."""
+    by_price, by_limit = _price_pools(receivers, copies)
+    passes = []
+    for seed in count():
+        taken = occupied.union(moved.select("item_id", "bin_id"))
+        occupied, receivers, copies = materialize_all(
+            lookup(taken, copies.select("item_id").distinct(), "item_id", "left_semi"),
+            room_left(receivers, moved),
+            _still_movable(copies, moved),
+        )
+        seeking = lookup(copies, by_limit, "price_limit", "inner")
+        offers = pick_open_bins(seeking, lookup(receivers, by_price, "price"), occupied, seed)
+        offers = top_rows(offers, COPY, ["pool"], 1)
+        offers = materialize(offers.select(*COPY, "bin_id", "room").join(copies, COPY))
+        if offers.isEmpty():
+            return passes
+        moved = admit(_one_per_target(_to_shed(offers))).where("fits").select(*MOVE)
+        passes.append(moved)
+
+
+def _still_movable(copies: DataFrame, moved: DataFrame) -> DataFrame:
+    shed = moved.groupBy("copy_id").agg(F.sum("size").alias("shed"))
+    staying = lookup(copies.join(moved, COPY, "left_anti"), shed, "copy_id")
+    left = {name: F.col(name) - F.zeroifnull("shed") for name in ("excess", "size_limit")}
+    return staying.withColumns(left).drop("shed").where("excess > 0 AND size <= size_limit")
+
+
+def _one_per_target(moves: DataFrame) -> DataFrame:
+    return top_rows(moves, ["item_id", "bin_id"], ["copy_id"], 1).drop("rank")
+
+
+def _price_pools(receivers: DataFrame, copies: DataFrame) -> list[DataFrame]:
+    """The pools of each ``price``, and those that together hold the prices up to a ``price_limit``.
+
+    Prices are numbered from the lowest. As in a Fenwick tree, pool ``n`` ends before price ``n``
+    and is as long as the lowest bit of ``n``, so either side has logarithmically many. Of a limit's
+    pools, the lowest is the cheapest.
+    """
+    axis = stack(
+        [
+            receivers.selectExpr("price", "0 AS is_limit").distinct(),
+            copies.selectExpr("price_limit AS price", "1 AS is_limit").distinct(),
+        ]
     )
+    axis = materialize(scan_table(axis, ["price", "is_limit"], n=sum_before(1 - F.col("is_limit"))))
+    bits = F.explode(F.sequence(F.lit(0), F.lit(axis.count().bit_length())))
+    pools = axis.withColumn("bit", bits).where("bit_get(n, bit) = is_limit")
+    pools = pools.withColumn("pool", F.expr("shiftleft(shiftright(n, bit) | 1, bit)"))
+    return [
+        pools.where("is_limit = 0").select("price", "pool"),
+        pools.where("is_limit = 1").selectExpr("price AS price_limit", "pool"),
+    ]
 
 
 def _with_effects(moves: DataFrame, disks: DataFrame) -> DataFrame:

@@ -46,16 +46,36 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The copy lasts until the enclosing ``scratch_scope`` or the application ends.
     """
     spark = spark or rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(_write(rows, spark))
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
+class Pile:
+    """An intermediate result that grows by appending, and is read in one scan."""
+
+    def __init__(self):
+        self._paths: list[str] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which have the same columns every time, as a further part."""
+        self._paths.append(_write(rows, rows.sparkSession))
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+        return self._reader.parquet(self._paths[-1])
+
+    def read(self) -> DataFrame:
+        return self._reader.parquet(*self._paths)
+
+
+def _write(rows: DataFrame, spark: SparkSession) -> str:
     scope = _scope.get()
     path = scope.child(uuid.uuid4().hex).path if scope else new_path(spark, "scratch")
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     if scope is None:
         Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+    return path
 
 
 @contextmanager

@@ -38,19 +38,6 @@ def test_a_ledger_conserves_space_and_never_overdraws(steps, opening, batch_size
         assert 0 <= entry["balance"] == opening - sum(held)
 
 
-@quickly
-@given(st.lists(small, min_size=1), st.lists(st.integers(0, 30)), batch_sizes)
-def test_filling_leaves_no_earlier_bin_with_room(sizes, rooms, batch_size):
-    sizes = sorted(sizes)
-    rows = [(False, *item) for item in enumerate(sizes)] + [(True, *at) for at in enumerate(rooms)]
-    packed = run(kernels.fill_in_order, "is_bin id size", rows, batch_size)
-    home, left = {row["item_id"]: row["bin_id"] for row in packed}, list(rooms)
-    for item, index in home.items():
-        left[index] -= sizes[item]
-    assert all(room >= 0 for room in left)
-    assert all(room < size for item, size in enumerate(sizes) for room in left[: home.get(item)])
-
-
 @quickly
 @given(st.lists(st.tuples(small), min_size=1), batch_sizes)
 def test_thinning_keeps_every_call_once_per_batch(calls, batch_size):

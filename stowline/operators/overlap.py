@@ -1,41 +1,21 @@
-"""Find sets that hold at least half of another set, without pairing all holders of an element.
+"""Find the sets that hold at least half of another set. Sets are rows ``(set_id, element)``.
 
-Sets are rows ``(set_id, element)``, and are treated by size (Deng, Tao and Li, SIGMOD 2018):
-
-- A *small* set lists its few subsets. Two small sets overlap enough exactly when they list the
-  same subset, so grouping by subset answers for all of them in time linear in the input, however
-  popular their elements are.
-- A pair that involves a *large* set is searched for through the set's rarest elements. Holders of
-  those are tried a few at a time, in growing steps, until nothing further can change the answer.
-
-Both ways are exact.
+Sets meet only through shared subsets of their rare elements, and equal ones are folded first. The
+holders of a subset are tried a few at a time, so a large group of alike sets is never paired up
+either. All results are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.operators import search
 from stowline.operators.components import connected_components, star_edges, with_component
-from stowline.operators.frames import lookup, small_table, stack, top_rows
-from stowline.operators.ordered import count_before, scan_groups
+from stowline.operators.frames import lookup, stack
 from stowline.operators.pairs import tiled_join
-from stowline.operators.sets import as_other, with_commoner, with_frequency, with_shared
-from stowline.scratch import materialize
-from stowline.session import concurrently, shuffle_partitions
-
-# A set of up to eight elements is small: it has at most 162 subsets of up to half that size.
-SUBSET_LIMIT = 4
-SMALL_LIMIT = 2 * SUBSET_LIMIT
-SUBSET = [f"element_{index}" for index in range(SUBSET_LIMIT)]
-
-# How many holders of an element a search tries at first, and by what factor it then goes deeper.
-FIRST_DEPTH = 32
-DEPTH_GROWTH = 8
-POOLED_ELEMENT = ["pool", "element"]
+from stowline.operators.subsets import SubsetIndex
+from stowline.scratch import materialize, materialize_all
 
 
 def lowest_half_holders(
@@ -43,171 +23,63 @@ def lowest_half_holders(
 ) -> DataFrame:
     """``(set_id, others)``: the ``count`` lowest other sets that hold at least half of the set.
 
-    ``asked`` limits the answer to some ``set_id`` values. A set that no other qualifies for has
-    an empty list or no row.
-    """
-    members = _with_sizes(members)
-    probes = members if asked is None else lookup(members, asked, "set_id", "left_semi")
-    seekers, holders = _search_lists(probes, members)
-    found = _lowest_by_subset(probes, members, count)
-    # Walk each element's holders in id order, for as long as they could still enter a list.
-    for start, stop in _depth_ranges(seekers):
-        tried = holders.where(F.col("depth").between(start, stop - 1))
-        if start == 0:
-            met = lookup(seekers, tried, POOLED_ELEMENT, "inner")
-        else:
-            upcoming = holders.where(F.col("depth") == start)
-            seekers = materialize(_unfinished(seekers, upcoming, found, count))
-            if seekers.isEmpty():
-                break
-            met = tiled_join(seekers, tried, POOLED_ELEMENT)
-        proven = _lowest_proven(met, members, count)
-        found = materialize(_merge_lists(stack([found, proven]), count))
-    return found
-
-
-def _lowest_by_subset(probes: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """For each half of each small set, the lowest sets that list it too, perhaps with itself."""
-    # Where one element is enough, large sets can take part as well.
-    single = [F.col("element").alias(name) for name in SUBSET]
-    listed = stack([_subsets(members), members.where(_is_large()).select("set_id", *single)])
-    lowest = (
-        top_rows(listed.select(*SUBSET, "set_id"), SUBSET, ["set_id"], count + 1)
-        .groupBy(*SUBSET)
-        .agg(F.collect_list("set_id").alias("others"))
-        .where(F.size("others") > 1)
-    )
-    halves = _subsets(probes).where("subset_size = half")
-    return lookup(halves, lowest, SUBSET, "inner").select("set_id", "others")
-
-
-def _search_lists(probes: DataFrame, members: DataFrame) -> list[DataFrame]:
-    """The rare elements through which each set seeks, and each element's holders by ``depth``.
-
-    There are two pools of holders. A small set has only the large sets left to meet, while a large
-    set must meet all that are big enough to hold half of it.
+    ``asked`` limits the answer, and the work, to some distinct ``set_id`` values. A set that no
+    other qualifies for has an empty list or no row.
     """
-    pools = {
-        "for_small": (~_is_large() & (F.col("half") > 1), _is_large()),
-        "for_large": (_is_large(), F.col("set_size") > SUBSET_LIMIT),
-    }
-    seekers, holders = [], []
-    for pool, (seeks, holds) in pools.items():
-        holders.append(members.where(holds).withColumn("pool", F.lit(pool)))
-        seeking = probes.where(seeks).withColumn("pool", F.lit(pool))
-        seekers.append(with_frequency(seeking, holders[-1]))
-
-    def rare_elements() -> DataFrame:
-        return with_commoner(stack(seekers)).where("commoner + 1 >= half")
-
-    def in_id_order() -> DataFrame:
-        ranked = scan_groups(stack(holders), POOLED_ELEMENT, ["set_id"], depth=count_before())
-        return as_other(ranked, "pool", "depth")
-
-    return concurrently(members.sparkSession, [rare_elements, in_id_order])
-
-
-def _unfinished(seekers: DataFrame, upcoming: DataFrame, found: DataFrame, count: int) -> DataFrame:
-    """The seekers whose element's next holder comes before the end of their list so far."""
-    bars = found.select("set_id", F.try_element_at("others", F.lit(count)).alias("bar"))
-    waiting = lookup(lookup(seekers, upcoming, POOLED_ELEMENT, "inner"), bars, "set_id")
-    return waiting.where("bar IS NULL OR other_id < bar").select(*seekers.columns)
-
-
-def _lowest_proven(met: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    candidates = met.where("other_id != set_id AND other_size >= half")
-    candidates = candidates.select("set_id", "other_id", "half").distinct()
-    proven = with_shared(candidates, members).where("shared >= half")
-    lowest = top_rows(proven, ["set_id"], ["other_id"], count)
-    return lowest.select("set_id", F.array("other_id").alias("others"))
+    if asked is not None:
+        elements = lookup(members, asked, "set_id", "left_semi").select("element").distinct()
+        members = materialize(lookup(members, elements, "element", "left_semi"))
+    index = SubsetIndex.of(members, equals_kept=count + 1)
+    (seekers, holders), followers = index.meetings(), index.followers
+    if asked is not None:
+        followers = followers.join(asked, "set_id", "left_semi")
+        leaders = asked.union(followers.select("leader").distinct())
+        seekers = lookup(seekers, leaders, "set_id", "left_semi")
+    seekers = seekers.withColumn("own_id", F.col("set_id"))
+    found = search.lowest_matches(seekers, holders, count + 1, index.proven)
+    found = stack([found, lookup(followers, found.toDF("leader", "others"), "leader", "inner")])
+    if asked is not None:
+        found = found.join(asked, "set_id", "left_semi")
+    others = F.slice(F.array_remove("others", F.col("set_id")), 1, count)
+    return found.select("set_id", others.alias("others"))
 
 
 def half_overlap_groups(members: DataFrame) -> DataFrame:
     """``(set_id, group_id)``: chains of sets in which neighbours each hold half of the other."""
-    members = _with_sizes(members)
-    # All small sets that list a subset of at least half their size overlap each other enough.
-    edges = star_edges(_subsets(members).where("subset_size >= half"), SUBSET, "set_id")
-
-    sizable = members.where(F.col("set_size") > SUBSET_LIMIT)
-    needed = F.greatest("half", F.lit(SUBSET_LIMIT + 1))
-    seekers = with_commoner(with_frequency(sizable, sizable).where("frequency > 1"))
-    seekers = materialize(seekers.where(F.col("commoner") + 1 >= needed))
-    # In random order, a few holders join a big group at once, whose pairs are then never tried.
-    holders = seekers.where(_is_large())
-    holders = holders.withColumn("depth", F.pmod(F.xxhash64("set_id"), F.col("frequency")))
-    seekers = seekers.select("element", "set_id", "set_size")
-
-    components = None
-    for start, stop in _depth_ranges(holders):
-        tried = as_other(holders.where(F.col("depth").between(start, stop - 1)))
-        met = _meet_other_groups(seekers, tried, components)
-        components = materialize(connected_components(stack([edges, _mutual(met, sizable)])))
-        edges = components.toDF("a", "b")
+    index = SubsetIndex.of(members, equals_kept=1)
+    larger, smaller = index.meetings(larger_holders=False)
+    # All sets that list a subset of at least half their size overlap each other enough.
+    sure = star_edges(smaller.where("certain IS NOT NULL"), search.SIGNATURE, "other_id")
+    edges = sure.union(index.followers)
+
+    larger, smaller = (rows.where("certain IS NULL").drop("certain") for rows in (larger, smaller))
+    crowds = stack([larger, smaller]).groupBy("signature").agg(
+        F.count("set_id").alias("crowd"), F.count("other_id").alias("others")
+    )
+    # In random order, a few sets join a big group at once, whose pairs are then never tried.
+    larger = lookup(larger, crowds.where("others > 0"), "signature", "inner")
+    larger = larger.withColumn("depth", F.pmod(F.xxhash64("set_id"), F.col("crowd")))
+    larger, smaller = materialize_all(larger.drop("crowd", "others"), smaller)
+    deepest = larger.agg(F.max("depth")).first()[0] or 0
+    start, stop, components = 0, search.FIRST_DEPTH, None
+    while start <= deepest:
+        tried = larger.where(F.col("depth").between(start, stop - 1))
+        met = _meet_other_groups(smaller, tried, components)
+        met = met.where("other_size <= set_size AND reach >= needed")
+        links = index.proven(met.select("set_id", "other_id", "needed").distinct())
+        edges = components = materialize(connected_components(edges.union(links.drop("needed"))))
+        start, stop = stop, stop * search.DEPTH_GROWTH
     return with_component(members.select("set_id").distinct(), "set_id", components, "group_id")
 
 
 def _meet_other_groups(
-    seekers: DataFrame, holders: DataFrame, components: DataFrame | None
+    others: DataFrame, tried: DataFrame, components: DataFrame | None
 ) -> DataFrame:
-    """The first step has few holders per element. Later ones skip those in the seeker's group."""
+    """The first step tries few sets per signature. Later ones skip the pairs within a group."""
     if components is None:
-        return lookup(seekers, holders, "element", "inner").where("set_id != other_id")
-    seekers = with_component(seekers, "set_id", components, "own_group")
-    holders = materialize(with_component(holders, "other_id", components, "other_group"))
-    groups = holders.select("element", "other_group").distinct()
-    strangers = tiled_join(seekers, groups, ["element"]).where("own_group != other_group")
-    return tiled_join(materialize(strangers), holders, ["element", "other_group"])
-
-
-def _mutual(met: DataFrame, members: DataFrame) -> DataFrame:
-    larger = F.greatest("set_size", "other_size")
-    candidates = met.where(2 * F.least("set_size", "other_size") >= larger)
-    candidates = candidates.select("set_id", "other_id", larger.alias("larger")).distinct()
-    proven = with_shared(candidates, members).where("2 * shared >= larger")
-    return proven.select(F.col("set_id").alias("a"), F.col("other_id").alias("b"))
-
-
-def _is_large() -> Column:
-    return F.col("set_size") > SMALL_LIMIT
-
-
-def _with_sizes(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("set_size"))
-    sizes = sizes.withColumn("half", F.expr("(set_size + 1) div 2"))
-    return materialize(lookup(members, sizes, "set_id"))
-
-
-def _subsets(members: DataFrame) -> DataFrame:
-    """Every subset of up to ``SUBSET_LIMIT`` elements of each small set, padded with its last."""
-    shapes = [
-        {"set_size": size, "subset_size": length, "at": [*at, *at[-1:] * (SUBSET_LIMIT - length)]}
-        for size in range(1, SMALL_LIMIT + 1)
-        for length in range(1, SUBSET_LIMIT + 1)
-        for at in combinations(range(size), length)
-    ]
-    layout = "set_size long, subset_size long, at array<int>"
-    shapes = small_table(members.sparkSession, shapes, layout)
-    small_sets = (
-        members.where(F.col("set_size") <= SMALL_LIMIT)
-        .repartition(shuffle_partitions(members.sparkSession), "set_id")
-        .groupBy("set_id", "set_size", "half")
-        .agg(F.sort_array(F.collect_list("element")).alias("elements"))
-    )
-    picks = [f"elements[at[{index}]] AS {name}" for index, name in enumerate(SUBSET)]
-    subsets = small_sets.join(F.broadcast(shapes), "set_size")
-    return subsets.selectExpr("set_id", "half", "subset_size", *picks)
-
-
-def _merge_lists(lists: DataFrame, count: int) -> DataFrame:
-    merged = F.array_distinct(F.flatten(F.collect_list("others")))
-    others = F.sort_array(F.array_remove(merged, F.col("set_id")))
-    return lists.groupBy("set_id").agg(F.slice(others, 1, count).alias("others"))
-
-
-def _depth_ranges(members: DataFrame) -> Iterator[tuple[int, int]]:
-    """Growing steps that reach through all holders of the most frequent element; at least one."""
-    deepest = members.agg(F.max("frequency")).first()[0] or 1
-    start, stop = 0, FIRST_DEPTH
-    while start < deepest:
-        yield start, stop
-        start, stop = stop, stop * DEPTH_GROWTH
+        return lookup(others, tried, "signature", "inner").where("set_id != other_id")
+    others = with_component(others, "other_id", components, "other_group")
+    tried = materialize(with_component(tried, "set_id", components, "group"))
+    groups = tried.select("signature", "group").distinct()
+    strangers = tiled_join(others, groups, ["signature"]).where("group != other_group")
+    return tiled_join(materialize(strangers), tried, ["signature", "group"])

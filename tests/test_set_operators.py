@@ -6,11 +6,12 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.operators import overlap
+from stowline.operators import overlap, search
 from stowline.operators.components import connected_components
 from stowline.operators.cover import minimal_cover
 from stowline.operators.pairs import tiled_join
 from stowline.operators.sets import contained_sets, equal_sets, similar_sets
+from stowline.operators.subsets import SubsetIndex
 from tests.support.data import assert_same_rows, longs, rows_of
 from tests.support.expectations import components
 
@@ -24,7 +25,7 @@ def members_of(spark, sets):
 def sets():
     rng = random.Random(4)
     drawn = []
-    for size in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 16, 21) * 2:
+    for size in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 16, 21, 48, 70) * 2:
         original = {0, *rng.sample(range(1, 150), size - 1)}
         for _ in range(rng.randint(1, 9)):
             kept = {element for element in original if rng.random() < rng.choice([0.6, 1, 1])}
@@ -35,15 +36,44 @@ def sets():
 @pytest.fixture
 def shallow_steps(monkeypatch):
     """Start the searches so shallow that they need several steps."""
-    monkeypatch.setattr(overlap, "FIRST_DEPTH", 1)
-    monkeypatch.setattr(overlap, "DEPTH_GROWTH", 6)
+    monkeypatch.setattr(search, "FIRST_DEPTH", 1)
+    monkeypatch.setattr(search, "DEPTH_GROWTH", 6)
+
+
+def assert_lowest_half_holders(found, sets, asked, count):
+    found = dict(rows_of(found))
+    assert found.keys() <= set(asked)
+    for own in asked:
+        close = [other for other in sets if 2 * len(sets[own] & sets[other]) >= len(sets[own])]
+        assert found.get(own, []) == sorted(set(close) - {own})[:count]
 
 
 def test_lowest_half_holders(slicing_spark, sets, shallow_steps):
-    found = dict(rows_of(overlap.lowest_half_holders(members_of(slicing_spark, sets), 3)))
-    for own, elements in sets.items():
-        close = [other for other in sets if 2 * len(elements & sets[other]) >= len(elements)]
-        assert found.get(own, []) == sorted(set(close) - {own})[:3]
+    found = overlap.lowest_half_holders(members_of(slicing_spark, sets), 3)
+    assert_lowest_half_holders(found, sets, sets, 3)
+
+
+def test_lowest_half_holders_of_some_sets_among_many_equal_ones(spark, sets):
+    sets = sets | {set_id: set(range(20, 34)) for set_id in range(1000, 1030)}
+    asked = sorted(sets)[3::7]
+    ids = longs(spark, "set_id", [(set_id,) for set_id in asked])
+    found = overlap.lowest_half_holders(members_of(spark, sets), 2, ids)
+    assert_lowest_half_holders(found, sets, asked, 2)
+
+
+def test_sets_of_twelve_on_few_elements_are_not_paired_up(spark, monkeypatch):
+    rng = random.Random(1)
+    sets = {set_id: set(rng.sample(range(200), 12)) for set_id in range(2000)}
+    tried, proven = [], SubsetIndex.proven
+
+    def counting(index, pairs):
+        tried.append(pairs.count())
+        return proven(index, pairs)
+
+    monkeypatch.setattr(SubsetIndex, "proven", counting)
+    found = overlap.lowest_half_holders(members_of(spark, sets), 10)
+    assert_lowest_half_holders(found, sets, sets, 10)
+    assert sum(tried) < 5 * len(sets)
 
 
 def test_half_overlap_groups(spark, sets, shallow_steps):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.analytics.disks import copies_per_file, unplaced_files
+from stowline.functions.keys import typed_keys
 from stowline.model import Inventory
 from stowline.operators.frames import lookup, stack
 from stowline.operators.overlap import half_overlap_groups, lowest_half_holders
@@ -28,21 +29,25 @@ def colocated_files(inventory: Inventory) -> DataFrame:
 
 
 def shared_disk_counts(inventory: Inventory) -> DataFrame:
-    pairs = colocated_files(inventory).groupBy("file_id", "other_file_id")
-    return pairs.agg(F.count("*").alias("shared_disks"))
+    copies = inventory.placements.withColumn("total_disks", F.lit(0))
+    return _shared_disks(copies).drop("total_disks")
 
 
 def shared_vs_total_disks(inventory: Inventory) -> DataFrame:
     """``shared_disk_counts`` with ``total_disks``, the number of disks that hold the first file."""
     totals = copies_per_file(inventory.placements).toDF("file_id", "total_disks")
-    firsts = lookup(inventory.placements, totals, "file_id")
-    others = inventory.placements.withColumnRenamed("file_id", "other_file_id")
-    return (
-        tiled_join(firsts, others, ["disk_id"])
-        .where("file_id != other_file_id")
-        .groupBy("file_id", "other_file_id", "total_disks")
-        .agg(F.count("*").alias("shared_disks"))
-        .select("file_id", "other_file_id", "shared_disks", "total_disks")
+    return _shared_disks(lookup(inventory.placements, totals, "file_id"))
+
+
+def _shared_disks(copies: DataFrame) -> DataFrame:
+    """Each pair is shuffled and counted in one order only, and then mirrored."""
+    others = copies.selectExpr("disk_id", "file_id AS other_file_id", "total_disks AS other_total")
+    pairs = tiled_join(copies, others, ["disk_id"]).where("file_id < other_file_id")
+    counted = pairs.groupBy("file_id", "other_file_id", "total_disks", "other_total").count()
+    return counted.selectExpr(
+        """stack(2, file_id, other_file_id, count, total_disks,
+                    other_file_id, file_id, count, other_total)
+        AS (file_id, other_file_id, shared_disks, total_disks)"""
     )
 
 
@@ -61,17 +66,18 @@ def close_files(
 ) -> DataFrame:
     """``(file_id, file_ids)``: the lowest ids of the files close to each file, or to those given.
 
-    An unknown file has no row, and one that nothing is close to may have none.
+    An unknown or mistyped id has no row, and a file that nothing is close to may have none.
     """
-    unplaced, asked = unplaced_files(inventory), None
+    own, asked = inventory, None
     if file_ids is not None:
-        unplaced = unplaced.join(file_ids.distinct(), "file_id", "left_semi")
-        asked = file_ids.distinct().toDF("set_id")
+        ids = typed_keys(file_ids, "file_id")
+        own = inventory.map_tables(lambda table: lookup(table, ids, "file_id", "left_semi"))
+        asked = ids.toDF("set_id")
     placed = lowest_half_holders(as_sets(inventory.placements, "file_id", "disk_id"), count, asked)
     first_files = inventory.files.select("file_id").orderBy("file_id").limit(count + 1)
     first_ids = first_files.agg(F.sort_array(F.collect_list("file_id"))).scalar()
     anyone = F.slice(F.array_remove(first_ids, F.col("file_id")), 1, count)
-    return placed.toDF("file_id", "file_ids").union(unplaced.select("file_id", anyone))
+    return placed.toDF("file_id", "file_ids").union(unplaced_files(own).select("file_id", anyone))
 
 
 def close_file_groups(placements: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.analytics.disks import MISTYPED
 from stowline.analytics.fitting import disk_preference
-from stowline.model import Inventory
+from stowline.functions.keys import answer_each, typed_keys
+from stowline.model import TEXT, Inventory
 from stowline.operators.frames import lookup
 
 
@@ -30,9 +32,18 @@ def bill_per_type(inventory: Inventory) -> DataFrame:
 
 
 def cost_by_type(inventory: Inventory, file_types: DataFrame | None = None) -> DataFrame:
-    """``total_cost`` of every stored type, or of the given ``file_types``; 0 for an unknown one."""
-    costs = bill_per_type(inventory).drop("copy_count")
-    return costs if file_types is None else lookup(file_types, costs, "file_type").fillna(0)
+    """``total_cost`` of every stored type, or of the given ``file_types`` from their files alone.
+
+    It is 0 for an unknown type, and -1 for a key that is no text.
+    """
+    if file_types is None:
+        return bill_per_type(inventory).drop("copy_count")
+    asked = typed_keys(file_types, "file_type", TEXT)
+    files = lookup(inventory.files, asked, "file_type", "left_semi")
+    copies = lookup(inventory.placements, files, "file_id", "inner")
+    copies = _priced_copies(inventory.replace(placements=copies)).groupBy("file_type")
+    costs = copies.agg(F.sum(F.col("unit_cost") * F.col("file_size")).alias("total_cost"))
+    return answer_each(file_types, costs, unknown=0, mistyped=MISTYPED)
 
 
 def cost_rollup(inventory: Inventory) -> DataFrame:

@@ -1,7 +1,8 @@
 """What each disk holds and has attached.
 
 Where a function takes ``disk_ids``, a DataFrame with that one column, it answers for those ids,
-known or not. Without it, it answers for every disk.
+known or not, and aggregates only their rows. Without it, it answers for every disk. An id of the
+wrong type, such as a word, gets a set answer and is no error.
 """
 
 from __future__ import annotations
@@ -9,18 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.keys import answer_each, typed_keys
 from stowline.model import Inventory
 from stowline.operators.frames import lookup, stack
 from stowline.operators.thresholds import totals_up_to
 
 # The total RAM reported for a disk that has no modules or does not exist.
 NO_RAM = -1
+# The answer to a numeric question whose key has the wrong type.
+MISTYPED = -1
 
 
 def only_disks(inventory: Inventory, disk_ids: DataFrame | None) -> Inventory:
     """The inventory without the other disks and their links."""
     if disk_ids is None:
         return inventory
+    disk_ids = typed_keys(disk_ids, "disk_id")
 
     def narrowed(table: DataFrame) -> DataFrame:
         names_disks = "disk_id" in table.columns
@@ -72,32 +77,37 @@ def memory_per_disk(inventory: Inventory) -> DataFrame:
     )
 
 
-def _for_each(
-    inventory: Inventory, disk_ids: DataFrame | None, answers: DataFrame, default: float | bool
-) -> DataFrame:
-    asked = inventory.disks.select("disk_id") if disk_ids is None else disk_ids
-    return lookup(asked, answers, "disk_id").fillna(default, answers.columns[1:])
+def _for_every_disk(inventory: Inventory, answers: DataFrame, default: float) -> DataFrame:
+    disks = inventory.disks.select("disk_id")
+    return disks.join(answers, "disk_id", "left").fillna(default, answers.columns[1:])
 
 
 def average_file_size(inventory: Inventory, disk_ids: DataFrame | None = None) -> DataFrame:
-    """The mean size of each disk's files; 0 for an empty or unknown disk."""
-    means = sized_copies(inventory).groupBy("disk_id").agg(F.avg("file_size").alias("avg_size"))
-    return _for_each(inventory, disk_ids, means, 0.0)
+    """The mean size of each disk's files; 0 for an empty or unknown disk, -1 for a mistyped id."""
+    copies = sized_copies(only_disks(inventory, disk_ids))
+    means = copies.groupBy("disk_id").agg(F.avg("file_size").alias("avg_size"))
+    if disk_ids is None:
+        return _for_every_disk(inventory, means, 0.0)
+    return answer_each(disk_ids, means, unknown=0, mistyped=MISTYPED)
 
 
 def total_ram(
     inventory: Inventory, disk_ids: DataFrame | None = None, missing: int = NO_RAM
 ) -> DataFrame:
     """Each disk's attached RAM; ``missing`` for a disk that has none or is unknown."""
-    return _for_each(inventory, disk_ids, ram_per_disk(inventory), missing)
+    totals = ram_per_disk(only_disks(inventory, disk_ids))
+    if disk_ids is None:
+        return _for_every_disk(inventory, totals, missing)
+    return answer_each(disk_ids, totals, unknown=missing, mistyped=MISTYPED)
 
 
 def company_exclusive(inventory: Inventory, disk_ids: DataFrame | None = None) -> DataFrame:
     """Whether all of a disk's modules are its own maker's: true without any, false if unknown."""
+    inventory = only_disks(inventory, disk_ids)
     exclusive = inventory.disks.join(memory_per_disk(inventory), "disk_id", "left").select(
         "disk_id", (F.zeroifnull("foreign_modules") == 0).alias("is_exclusive")
     )
-    return exclusive if disk_ids is None else _for_each(inventory, disk_ids, exclusive, False)
+    return exclusive if disk_ids is None else answer_each(disk_ids, exclusive, False, False)
 
 
 def conflicting_disks(placements: DataFrame) -> DataFrame:

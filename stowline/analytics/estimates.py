@@ -1,52 +1,64 @@
-"""One-pass estimates from mergeable sketches, whose size does not depend on the data."""
+"""One-pass estimates from mergeable sketches, whose size does not depend on the data.
+
+Every task of the scan sketches its own rows. The sketches of a group are merged in two levels, so
+that no task receives one from every other.
+"""
 
 from __future__ import annotations
 
 from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stowline.functions.rules import is_kind
 from stowline.functions.times import utc_day
 from stowline.model import Inventory
 from stowline.operators.ordered import count_at_most
-from stowline.session import shuffle_partitions
 
-# Quantiles are off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 2_000
+# Quantile sketches of this size misplace a value by under 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4_000
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # The size distribution is summarized by this many equally likely steps.
 SIZE_STEPS = 500
+# The sketches that the second level merges per group. The first merges as many for a million tasks.
+FIRST_LEVEL_PARTS = 1_000
+
 
+def _sketched_in_parts(rows: DataFrame, keys: list[str], sketch: Column) -> GroupedData:
+    """Each group's parts, with their ``sketch`` and number of ``rows``, ready to be merged."""
+    part = F.spark_partition_id() % FIRST_LEVEL_PARTS
+    parts = rows.withColumn("part", part).groupBy(*keys, "part")
+    return parts.agg(sketch.alias("sketch"), F.count("*").alias("rows")).groupBy(*keys)
 
-def _in_few_parts(rows: DataFrame) -> DataFrame:
-    """One task merges a group's sketches, so make one per shuffle partition, not per input file."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+def _size_sketches(files: DataFrame, keys: list[str]) -> DataFrame:
+    size = F.lit(QUANTILE_SKETCH_SIZE)
+    return _sketched_in_parts(files, keys, F.kll_sketch_agg_bigint("file_size", size)).agg(
+        F.kll_merge_agg_bigint("sketch", size).alias("sketch"), F.sum("rows").alias("file_count")
+    )
 
 
 def size_quantiles(files: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Each type's number of files, and its size percentiles as ``p50`` and so on."""
-    shares = [percent / 100 for percent in percents]
-    per_type = _in_few_parts(files).groupBy("file_type").agg(
-        F.count("*").alias("file_count"),
-        F.percentile_approx("file_size", shares, QUANTILE_ACCURACY).alias("sizes"),
-    )
-    columns = [F.col("sizes")[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
-    return per_type.select("file_type", "file_count", *columns)
+    columns = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in percents
+    ]
+    return _size_sketches(files, ["file_type"]).select("file_type", "file_count", *columns)
 
 
 def distinct_files_placed(log: DataFrame, days: int = 7) -> DataFrame:
     """How many different files were asked to be placed on each day, and in the days up to it."""
     placements = log.where(is_kind("place_file")).dropna(subset=["file_id", "requested_at"])
-    daily = _in_few_parts(placements).groupBy(utc_day("requested_at").alias("day")).agg(
-        F.hll_sketch_agg("file_id", DISTINCT_SKETCH_BITS).alias("files")
-    )
+    dated = placements.withColumn("day", utc_day("requested_at"))
+    parts = _sketched_in_parts(dated, ["day"], F.hll_sketch_agg("file_id", DISTINCT_SKETCH_BITS))
     own_day = F.when(F.col("age") == 0, F.hll_sketch_estimate("files"))
     return (
-        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        parts.agg(F.hll_union_agg("sketch").alias("files"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("day", "age").alias("request_day"))
         .agg(
             F.max(own_day).alias("files_that_day"),
@@ -62,25 +74,25 @@ def busiest_disks(log: DataFrame, share: float = 0.001) -> DataFrame:
     A frequent-items sketch that tracks ``n`` items miscounts by at most ``3.5 / n`` of the rows,
     which is here under a quarter of ``share``. The cut lies halfway between the two guarantees.
     """
-    tracked, reported = F.lit(ceil(16 / share)), F.lit(ceil(2 / share))
-    traffic = _in_few_parts(log.where("disk_id IS NOT NULL")).agg(
-        F.count("*").alias("all_rows"),
-        F.call_function("approx_top_k", F.col("disk_id"), reported, tracked).alias("top"),
+    tracked, reported = ceil(16 / share), ceil(2 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(disk_id, {tracked})")
+    # With a key, no rows make no group. An empty sketch cannot be read.
+    named = log.where("disk_id IS NOT NULL").withColumn("all", F.lit(0))
+    traffic = _sketched_in_parts(named, ["all"], sketch).agg(
+        F.sum("rows").alias("all_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) top"),
     )
     disks = traffic.select("all_rows", F.inline("top").alias("disk_id", "estimated_rows"))
     return disks.where(F.col("estimated_rows") >= 0.75 * share * F.col("all_rows")).drop("all_rows")
 
 
 def fitting_counts(inventory: Inventory) -> DataFrame:
-    """How many files would fit each disk, read off a summary of sizes without any shuffle."""
+    """How many files would fit each disk, read off a summary of sizes. No disk is shuffled."""
     midpoints = F.lit((np.arange(SIZE_STEPS) + 0.5) / SIZE_STEPS)
-    summary = _in_few_parts(inventory.files).agg(
-        F.struct(
-            F.count("*").alias("files"),
-            F.percentile_approx("file_size", midpoints, QUANTILE_ACCURACY).alias("sizes"),
-        )
-    )
-    disks = inventory.disks.withColumn("summary", summary.scalar())
-    disks = count_at_most(disks, F.col("summary.sizes"), F.col("free_space"), SIZE_STEPS, "steps")
-    estimate = F.rint(F.col("steps") / SIZE_STEPS * F.col("summary.files")).cast("long")
+    sketch = _size_sketches(inventory.files, []).where("file_count > 0")
+    summary = sketch.select("file_count", F.kll_sketch_get_quantile_bigint("sketch", midpoints))
+    files, sizes = summary.first() or (0, [0])
+    sizes = F.lit(np.array(sizes, np.int64))
+    disks = count_at_most(inventory.disks, sizes, F.col("free_space"), SIZE_STEPS, "steps")
+    estimate = F.rint(F.col("steps") / SIZE_STEPS * files).cast("long")
     return disks.select("disk_id", "free_space", estimate.alias("estimated_files"))

@@ -6,7 +6,7 @@ number sent for a file type is in ``file_id``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +14,29 @@ from pyspark.sql import functions as F
 
 from stowline.analytics.closeness import close_files
 from stowline.analytics.costs import cost_by_type
-from stowline.analytics.disks import NO_RAM, memory_per_disk, usage_per_disk
+from stowline.analytics.disks import MISTYPED, NO_RAM, memory_per_disk, only_disks, usage_per_disk
 from stowline.analytics.fitting import highest_fitting_files, lowest_files_fitting_ram
 from stowline.changes.calls import calls_of
 from stowline.functions.rules import is_kind
-from stowline.model import DISKS, FILES, RAMS, Inventory, TableSpec
-from stowline.operators.frames import lookup, stack
+from stowline.functions.text import parse_integer
+from stowline.model import DISKS, FILES, RAMS, READ_REQUESTS, Inventory, TableSpec
+from stowline.operators.frames import empty, lookup, small_table, stack
 from stowline.session import concurrently
 
 LOOKUP_KINDS = {FILES: "get_file", DISKS: "get_disk", RAMS: "get_ram"}
 DISK_VALUE_KINDS = ("avg_file_size", "disk_total_ram", "company_exclusive")
-
-# The answer to a numeric question whose key has the wrong type.
-MISTYPED = -1
+LIST_KINDS = ("files_fitting_disk", "files_fitting_disk_and_ram", "close_files")
+# The argument of each kind of question.
+READ_KINDS = {
+    **{kind: spec.key[0] for spec, kind in LOOKUP_KINDS.items()},
+    **dict.fromkeys((*DISK_VALUE_KINDS, *LIST_KINDS), "disk_id"),
+    "close_files": "file_id",
+    "cost_by_type": "text_arg",
+}
+# What a lookup reports as its ``amount`` among answers of all kinds.
+AMOUNTS = {FILES: "file_size", DISKS: "free_space", RAMS: "ram_size"}
+ANSWERS = """seq long, kind string, found boolean, avg_size double, amount long,
+    is_exclusive boolean, file_ids array<long>"""
 
 
 def look_up(table: DataFrame, spec: TableSpec, keys: DataFrame) -> DataFrame:
@@ -72,31 +82,71 @@ def value_answers(about_disks: DataFrame, about_types: DataFrame) -> DataFrame:
 
 def answer_values(inventory: Inventory, reads: DataFrame) -> DataFrame:
     """Answer the questions on mean file size, total RAM, cost and exclusivity."""
+    asked = only_disks(inventory, reads.where(is_kind(*DISK_VALUE_KINDS)).select("disk_id"))
     figures = (
-        inventory.disks.select("disk_id", F.lit(1).alias("disk_count"))
-        .join(usage_per_disk(inventory), "disk_id", "left")
-        .join(memory_per_disk(inventory), "disk_id", "left")
+        asked.disks.select("disk_id", F.lit(1).alias("disk_count"))
+        .join(usage_per_disk(asked), "disk_id", "left")
+        .join(memory_per_disk(asked), "disk_id", "left")
     )
+    types = reads.where(is_kind("cost_by_type")).selectExpr("text_arg AS file_type").distinct()
     return value_answers(
         lookup(disk_questions(reads), figures, "disk_id"),
-        lookup(type_questions(reads), cost_by_type(inventory), "file_type"),
+        lookup(type_questions(reads), cost_by_type(inventory, types), "file_type"),
     )
 
 
-def answer_lists(inventory: Inventory, reads: DataFrame) -> DataFrame:
+def answer_lists(
+    inventory: Inventory, reads: DataFrame, kinds: Sequence[str] = LIST_KINDS
+) -> DataFrame:
     """Answer the questions on fitting and close files. An unknown key gets an empty list."""
+    listers = dict(zip(LIST_KINDS, (highest_fitting_files, lowest_files_fitting_ram, close_files)))
 
-    def answered(kind: str, key: str, lists_for: Callable[..., DataFrame]) -> DataFrame:
-        asked = reads.where(is_kind(kind)).select(key).distinct()
-        return lookup(calls_of(reads, kind, "kind", key), lists_for(inventory, asked), key)
-
-    answers = concurrently(
-        reads.sparkSession,
-        [
-            partial(answered, "files_fitting_disk", "disk_id", highest_fitting_files),
-            partial(answered, "files_fitting_disk_and_ram", "disk_id", lowest_files_fitting_ram),
-            partial(answered, "close_files", "file_id", close_files),
-        ],
-    )
+    def answered(kind: str) -> DataFrame:
+        key = READ_KINDS[kind]
+        lists = listers[kind](inventory, reads.where(is_kind(kind)).select(key))
+        return lookup(calls_of(reads, kind, "kind", key), lists, key)
+
+    answers = concurrently(reads.sparkSession, [partial(answered, kind) for kind in kinds])
+    return with_lists(stack(answers))
+
+
+def with_lists(questions: DataFrame) -> DataFrame:
+    """Shape the answers, given the questions with their ``file_ids``, null where there are none."""
     file_ids = F.coalesce("file_ids", F.array().cast("array<long>"))
-    return stack(answers).select("seq", "kind", file_ids.alias("file_ids"))
+    return questions.select("seq", "kind", file_ids.alias("file_ids"))
+
+
+def answer_reads(
+    inventory: Inventory, reads: DataFrame, kinds: Sequence[str] = tuple(READ_KINDS)
+) -> DataFrame:
+    """Answer the requests of ``kinds``, each in the columns of ``ANSWERS`` that its kind fills."""
+    answers = [small_table(reads.sparkSession, [], ANSWERS)]
+    for spec, kind in LOOKUP_KINDS.items():
+        if kind in kinds:
+            reported = {"kind": F.lit(kind), "amount": F.col(AMOUNTS[spec])}
+            answers.append(answer_lookups(inventory, spec, reads).withColumns(reported))
+    if {*DISK_VALUE_KINDS, "cost_by_type"} & set(kinds):
+        answers.append(answer_values(inventory, reads.where(is_kind(*kinds))))
+    if list_kinds := [kind for kind in kinds if kind in LIST_KINDS]:
+        answers.append(answer_lists(inventory, reads, list_kinds))
+    return stack(answers).select(*answers[0].columns)
+
+
+def ask(inventory: Inventory, kind: str, keys: Sequence[object]) -> DataFrame:
+    """Answer one kind of question for a few ``keys`` of any type, numbered by ``seq`` from 0."""
+    if kind not in READ_KINDS:
+        raise ValueError(f"There is no question {kind!r}")
+    spark, argument = inventory.files.sparkSession, READ_KINDS[kind]
+    rows = [
+        {"seq": seq, "given": None if key is None else str(key), "is_text": isinstance(key, str)}
+        for seq, key in enumerate(keys)
+    ]
+    given = F.col("given")
+    if argument == "text_arg":
+        some_number = F.when(given.isNotNull(), 0)
+        placed = {"text_arg": F.when(F.col("is_text"), given), "file_id": some_number}
+    else:
+        placed = {"text_arg": given, argument: parse_integer(given)}
+    reads = small_table(spark, rows, "seq long, given string, is_text boolean")
+    reads = reads.withColumns({"kind": F.lit(kind), **placed})
+    return answer_reads(inventory, stack([empty(spark, READ_REQUESTS), reads]), [kind])

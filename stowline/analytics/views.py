@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +28,9 @@ def relation(inventory: Inventory, name: str) -> DataFrame:
     return inventory.table(_TABLES[name]) if name in _TABLES else DERIVED_VIEWS[name](inventory)
 
 
-def register(inventory: Inventory, names: Iterable[str] = RELATION_NAMES) -> None:
-    """Make tables and views available to the session's SQL, as temporary views."""
-    for name in names:
+def register(inventory: Inventory) -> None:
+    """Make all tables and views available to the session's SQL, replacing earlier ones."""
+    for name in RELATION_NAMES:
         relation(inventory, name).createOrReplaceTempView(name)
 
 
@@ -46,5 +46,5 @@ def run_sql(
     values: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Run ``statement`` over the inventory. ``values`` fill its ``:name`` markers, as data only."""
-    register(inventory, [name for name in RELATION_NAMES if name in statement.lower()])
+    register(inventory)
     return spark.sql(statement, args=dict(values or {}))

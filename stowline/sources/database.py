@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -45,30 +46,52 @@ class Database:
         concurrently(spark, steps)
 
     def import_inventory(self, spark: SparkSession) -> Inventory:
-        return Inventory.of(**{spec.name: self._read(spark, spec) for spec in INVENTORY_TABLES})
+        steps = {spec.name: partial(self._read, spark, spec) for spec in INVENTORY_TABLES}
+        return Inventory.of(**dict(zip(steps, concurrently(spark, list(steps.values())))))
 
     def _write(self, rows: DataFrame, spec: TableSpec) -> None:
         """A task lost just after its commit runs again and inserts twice, hence the check."""
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
-        counted = f"(SELECT COUNT(*) AS row_count FROM {spec.name}) counted"
         expected = rows.count()
         for _ in range(EXPORT_ATTEMPTS):
             rows.to(spec.schema).write.jdbc(self.url, spec.name, "overwrite", options)
-            stored = rows.sparkSession.read.jdbc(self.url, counted, properties=self.properties)
-            if stored.first()[0] == expected:
+            if self._row_count(rows.sparkSession, spec) == expected:
+                self._index(rows.sparkSession, spec)
                 return
         raise RuntimeError(f"The database table {spec.name} does not hold {expected} rows")
 
+    def _index(self, spark: SparkSession, spec: TableSpec) -> None:
+        """Spark writes no index, and reading a range of ids needs one."""
+        java, columns = spark._jvm.java, ", ".join(f'"{column}"' for column in spec.key)
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            statement = f"CREATE INDEX {spec.name}_key ON {spec.name} ({columns})"
+            connection.createStatement().execute(statement)
+
     def _read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """Split by remainder: ids have wide gaps, so equal ranges would hold unequal shares."""
-        remainders = " + ".join(f'MOD("{column}", {self.connections})' for column in spec.key)
-        shares = [
-            f"ABS(MOD({remainders}, {self.connections})) = {share}"
-            for share in range(self.connections)
+        """Ids have wide gaps, so the ranges are cut at equal shares of the index."""
+        key, total = f'"{spec.key[0]}"', self._row_count(spark, spec)
+        in_order = f"SELECT {key} FROM {spec.name} WHERE {key} IS NOT NULL ORDER BY {key}"
+        skips = {total * share // self.connections for share in range(1, self.connections)}
+        probes = (f"{in_order} OFFSET {skip} ROWS FETCH NEXT 1 ROW ONLY" for skip in skips)
+        bounds = sorted({self._value(spark, probe) for probe in probes} - {None}) or [0]
+        ranges = [
+            f"{key} < {bounds[0]} OR {key} IS NULL",
+            *(f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)),
+            f"{key} >= {bounds[-1]}",
         ]
-        rows = spark.read.jdbc(self.url, spec.name, predicates=shares, properties=self.properties)
+        rows = spark.read.jdbc(self.url, spec.name, predicates=ranges, properties=self.properties)
         return rows.select(*spec.columns).to(spec.schema)
 
+    def _row_count(self, spark: SparkSession, spec: TableSpec) -> int:
+        return self._value(spark, f"SELECT COUNT(*) AS row_count FROM {spec.name}")
+
+    def _value(self, spark: SparkSession, query: str) -> int | None:
+        row = spark.read.jdbc(self.url, f"({query}) answer", properties=self.properties).first()
+        return row[0] if row else None
+
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import ArithmeticException
 
 from stowline.analytics import closeness, costs, disks, fitting
+from stowline.analytics.questions import ask
 from stowline.analytics.views import run_sql
+from stowline.operators.frames import small_table
 from tests.support.data import assert_same_rows, inventory_of, longs, rows_of
 
 
@@ -80,3 +82,30 @@ def test_a_bound_value_is_only_ever_data(spark, fleet):
     # An injection attempt, made up for this test.
     nothing = run_sql(spark, fleet, statement, {"maker": "x' OR '1' = '1"})
     assert (nothing.columns, nothing.count()) == (["disk_id", "speed"], 0)
+
+
+def test_sql_never_reads_the_inventory_of_an_earlier_call(spark, fleet):
+    assert run_sql(spark, fleet, "SELECT * FROM disks").count() == 6
+    named = run_sql(spark, inventory_of(spark), "SELECT * FROM IDENTIFIER(:t)", {"t": "disks"})
+    assert named.isEmpty()
+
+
+def test_a_mistyped_key_gets_its_set_answer(spark, fleet):
+    words = small_table(spark, [{"disk_id": key} for key in ("SIX", "1", None)], "disk_id string")
+    assert dict(rows_of(disks.average_file_size(fleet, words))) == {"SIX": -1, "1": 5, None: 0}
+    assert dict(rows_of(disks.total_ram(fleet, words, 0))) == {"SIX": -1, "1": 2, None: 0}
+    exclusive = dict(rows_of(disks.company_exclusive(fleet, words)))
+    assert exclusive == {"SIX": False, "1": True, None: False}
+    assert rows_of(fitting.highest_fitting_files(fleet, words)) == [(1, [5, 2, 1])]
+    assert rows_of(closeness.close_files(fleet, words.toDF("file_id"))) == [(1, [2, 4])]
+    assert rows_of(costs.cost_by_type(fleet, longs(spark, "file_type", [(1,)]))) == [(1, -1)]
+
+
+def test_a_few_keys_of_any_type_can_be_asked_about(fleet):
+    def answers(kind, column, *keys):
+        return [value for _, value in sorted(rows_of(ask(fleet, kind, keys).select("seq", column)))]
+
+    assert answers("cost_by_type", "amount", "log", 1, "1", None) == [29, -1, 0, 0]
+    assert answers("avg_file_size", "avg_size", 2, "2", "two", 2.5, 2**70) == [2.5, 2.5, -1, -1, -1]
+    assert answers("get_ram", "found", 1, 9, "one") == [True, False, False]
+    assert answers("files_fitting_disk", "file_ids", 5, "five") == [[5], []]

@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter on a cluster but never show in a result."""
 
 import re
+from itertools import takewhile
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from stowline.analytics import costs, disks
 from stowline.analytics.views import DERIVED_VIEWS
 from stowline.jobs import questions, reports
 from stowline.operators.frames import lookup, top_rows
@@ -59,6 +61,27 @@ def test_fitting_counts_are_estimated_without_shuffling_the_disks(spark, sample_
     assert "hashpartitioning" not in plan_of(reports.approx_fitting_counts(spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [reports.approx_size_quantiles, reports.approx_distinct_files, reports.approx_busiest_disks],
+)
+def test_estimates_are_sketched_by_every_task_of_the_scan(spark, sample_dir, plan_of, job):
+    assert "Coalesce" not in plan_of(job(spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "question",
+    [disks.average_file_size, disks.total_ram, disks.company_exclusive, costs.cost_by_type],
+)
+def test_the_keys_of_a_question_narrow_the_rows_before_they_are_summed(spark, sample_dir, question):
+    answers = question(read_inventory(spark, sample_dir), spark.range(3).selectExpr("string(id)"))
+    steps = answers._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    summing = next(at for at, step in enumerate(steps) if re.search(r"Aggregate.*\w\(", step))
+    depth = [re.search(r"\w", step).start() for step in steps]
+    below = takewhile(lambda at: depth[at] > depth[summing], range(summing + 1, len(steps)))
+    assert any("Join LeftSemi" in steps[at] for at in below)
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_leave_with_their_scope(spark):
     assert shared_folder(spark) == spark.conf.get(CHECKPOINT_SETTING, shared_folder(spark))
     with scratch_scope(spark):

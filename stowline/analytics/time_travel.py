@@ -22,22 +22,31 @@ from stowline.session import concurrently
 
 def lookups_at_their_time(history: History, reads: DataFrame) -> DataFrame:
     """The file, disk or module that each lookup saw."""
-    # Each movement of a balance begins a further version of its disk.
-    lives = history.disks.drop("free_space").withColumnRenamed("from_seq", "life")
-    moved = lookup(history.movements, lives, ["disk_id", "life"], "inner")
-    moved = moved.withColumnsRenamed({"seq": "from_seq", "balance": "free_space"}).drop("life")
-    versions = {FILES: history.files, DISKS: history.disks.unionByName(moved), RAMS: history.rams}
+    versions = {FILES: history.files, DISKS: disk_states(history), RAMS: history.rams}
     steps = [partial(_records_seen, spec, rows, reads) for spec, rows in versions.items()]
     values = [column for column in RECORD_COLUMNS if not column.endswith("_id")]
     seen = stack(concurrently(reads.sparkSession, steps))
     return seen.select("seq", "kind", "asked_id", "found", *values)
 
 
+def disk_states(history: History) -> DataFrame:
+    """The versions of disks, with a further one for each movement of a balance."""
+    lives = history.disks.drop("free_space").withColumnRenamed("from_seq", "life")
+    moved = lookup(history.movements, lives, ["disk_id", "life"], "inner")
+    moved = moved.withColumnsRenamed({"seq": "from_seq", "balance": "free_space"})
+    return history.disks.union(moved.select(*history.disks.columns))
+
+
+def with_record(questions: DataFrame, versions: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add ``record``: the version of its key that each question saw, or null."""
+    moments = stack([questions, versions.withColumnRenamed("from_seq", "seq")])
+    timeline = OrderedGroups.plan(moments, spec.key, ["seq"])
+    return with_version(questions, versions, timeline, "record")
+
+
 def _records_seen(spec: TableSpec, versions: DataFrame, reads: DataFrame) -> DataFrame:
     lookups = calls_of(reads, LOOKUP_KINDS[spec], "kind", *spec.key)
-    moments = stack([lookups, versions.withColumnRenamed("from_seq", "seq")])
-    timeline = OrderedGroups.plan(moments, spec.key, ["seq"])
-    return with_version(lookups, versions, timeline, "record").select(
+    return with_record(lookups, versions, spec).select(
         "seq",
         "kind",
         F.col(*spec.key).alias("asked_id"),
@@ -50,9 +59,9 @@ def values_at_their_time(history: History, reads: DataFrame) -> DataFrame:
     """The mean file size, total RAM, cost or exclusivity that each question saw."""
     one, size = F.lit(1), F.col("file_size")
     disk_steps = [
-        _steps(history.disks, "disk_id", disk_count=one),
-        _steps(history.copies, "disk_id", file_count=one, used_space=size),
-        _steps(
+        figure_steps(history.disks, "disk_id", disk_count=one),
+        figure_steps(history.copies, "disk_id", file_count=one, used_space=size),
+        figure_steps(
             history.attachments,
             "disk_id",
             module_count=one,
@@ -60,18 +69,18 @@ def values_at_their_time(history: History, reads: DataFrame) -> DataFrame:
             foreign_modules=F.col("is_foreign").cast("long"),
         ),
     ]
-    type_steps = _steps(history.copies, "file_type", total_cost=size * F.col("unit_cost"))
+    type_steps = figure_steps(history.copies, "file_type", total_cost=size * F.col("unit_cost"))
     figures = concurrently(
         reads.sparkSession,
         [
-            lambda: _sums_at(disk_questions(reads), stack(disk_steps), "disk_id"),
-            lambda: _sums_at(type_questions(reads), type_steps, "file_type"),
+            lambda: sums_at(disk_questions(reads), stack(disk_steps), "disk_id"),
+            lambda: sums_at(type_questions(reads), type_steps, "file_type"),
         ],
     )
     return value_answers(*figures)
 
 
-def _steps(versions: DataFrame, key: str, **figures: Column) -> DataFrame:
+def figure_steps(versions: DataFrame, *key: str, **figures: Column) -> DataFrame:
     """By how much each figure of a key moves at each seq; at a null seq, its initial value."""
     bounds = F.inline(
         F.array(
@@ -81,9 +90,10 @@ def _steps(versions: DataFrame, key: str, **figures: Column) -> DataFrame:
     )
     signed = versions.select("*", bounds).where("sign = 1 OR seq IS NOT NULL")
     moves = [F.sum(F.col("sign") * figure).alias(name) for name, figure in figures.items()]
-    return signed.groupBy(key, "seq").agg(*moves)
+    return signed.groupBy(*key, "seq").agg(*moves)
 
 
-def _sums_at(questions: DataFrame, steps: DataFrame, key: str) -> DataFrame:
+def sums_at(questions: DataFrame, steps: DataFrame, key: str) -> DataFrame:
+    """Each question with the figures that the ``steps`` of its key had reached by then."""
     sums = {name: sum_before(name) for name in steps.columns if name not in (key, "seq")}
     return scan_groups(stack([questions, steps]), [key], ["seq"], **sums).where("kind IS NOT NULL")

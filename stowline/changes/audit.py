@@ -104,21 +104,20 @@ def daily_outcomes(outcomes: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("request_count") / total)
 
 
-def removals_per_disk(before: Inventory, after: Inventory) -> DataFrame:
-    """For every disk, the copies that left it between two states, and the space it got back."""
-
-    def state(inventory: Inventory) -> DataFrame:
-        # Counted apart from the sizes, so that files are joined only if ``lost_space`` is read.
-        counts = inventory.placements.groupBy("disk_id").count()
-        disks = inventory.disks.join(counts, "disk_id", "left")
-        return disks.join(usage_per_disk(inventory), "disk_id", "left").fillna(0)
-
-    states = state(before).alias("old").join(state(after).alias("new"), "disk_id")
-    return states.selectExpr(
+def removals_per_disk(before: Inventory, removed: DataFrame, disks_after: DataFrame) -> DataFrame:
+    """For every disk, the copies that it lost to the keys ``removed``, and what it got back."""
+    gone = lookup(before.placements, removed, removed.columns, "left_semi")
+    disks = (
+        before.disks.selectExpr("disk_id", "free_space AS opening")
+        .join(disks_after, "disk_id")
+        .join(before.placements.groupBy("disk_id").count(), "disk_id", "left")
+        .join(usage_per_disk(before.replace(placements=gone)), "disk_id", "left")
+    )
+    return disks.fillna(0).selectExpr(
         "disk_id",
-        "old.count - new.count AS files_removed",
-        "new.count AS files_left",
-        "new.free_space - old.free_space AS refunded",
-        "(old.used_space - new.used_space) - (new.free_space - old.free_space) AS lost_space",
-        "new.free_space",
+        "file_count AS files_removed",
+        "count - file_count AS files_left",
+        "free_space - opening AS refunded",
+        "used_space - (free_space - opening) AS lost_space",
+        "free_space",
     )

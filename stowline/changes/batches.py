@@ -198,3 +198,19 @@ def _refund_copies(inventory: Inventory, pairs: DataFrame) -> Change:
 
 def _all_ok(batch: Batch) -> DataFrame:
     return batch.calls.withColumn("status", F.lit(OK))
+
+
+# The operation for each kind of request: records come first and go last, with their links between.
+OPERATIONS = {
+    "add_file": add_files,
+    "add_disk": add_disks,
+    "add_ram": add_rams,
+    "add_disk_and_file": add_disks_and_files,
+    "attach_ram": attach_rams,
+    "place_file": place_files,
+    "detach_ram": detach_rams,
+    "unplace_file": unplace_files,
+    "delete_file": delete_files,
+    "delete_ram": delete_rams,
+    "delete_disk": delete_disks,
+}

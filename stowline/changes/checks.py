@@ -120,7 +120,7 @@ def cascade_preview(inventory: Inventory, log: DataFrame) -> DataFrame:
 
 
 def integrity_report(inventory: Inventory) -> DataFrame:
-    """Per table, its rows and how many of them break each kind of rule.
+    """Per table, empty or not, its rows and how many of them break each kind of rule.
 
     Parquet files and database exports enforce nothing, so run this on an inventory from elsewhere.
     """
@@ -138,8 +138,45 @@ def integrity_report(inventory: Inventory) -> DataFrame:
             below_minimum(spec).cast("int").alias("out_of_range"),
             is_orphan.cast("int").alias("orphans"),
         )
-        return stack([marks, repeats]).withColumn("table_name", F.lit(spec.name))
+        tallies = ("row_count", "missing_values", "out_of_range", "duplicate_keys", "orphans")
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in tallies)
+        return stack([marks, repeats]).agg(F.lit(spec.name).alias("table_name"), *totals)
 
-    tallies = ("row_count", "missing_values", "out_of_range", "duplicate_keys", "orphans")
-    marked = stack(map(flaws, INVENTORY_TABLES))
-    return marked.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in tallies))
+    return stack(map(flaws, INVENTORY_TABLES))
+
+
+def reconcile(original: Inventory, restored: Inventory) -> DataFrame:
+    """Every key that a ``restored`` copy is missing, or has extra, changed or repeated.
+
+    The first of those that applies is the ``finding``. Null is a value like any other, in keys too.
+    The restored rows of a key are reduced to their extremes first, however many there are.
+    """
+
+    def findings(spec: TableSpec) -> DataFrame:
+        values = sorted(spec.values)
+        sides = [original.table(spec).withColumn("is_copy", F.lit(False))]
+        sides.append(restored.table(spec).withColumn("is_copy", F.lit(True)))
+        varies = [(F.min(name) != F.max(name)) | (F.count(name) < F.count("*")) for name in values]
+        changed = F.array_compact(F.array(*map(F.when, varies, values)).cast("array<string>"))
+        keys = stack(sides).groupBy(*spec.key).agg(
+            F.bool_and("is_copy").alias("is_extra"),
+            F.count_if("is_copy").alias("restored_rows"),
+            changed.alias("differences"),
+        )
+        return keys.withColumn("table_name", F.lit(spec.name))
+
+    finding = (
+        F.when(F.col("restored_rows") == 0, "missing")
+        .when(F.col("is_extra"), "extra")
+        .when(F.size("differences") > 0, "changed")
+        .when(F.col("restored_rows") > 1, "repeated")
+    )
+    changed = F.when(finding == "changed", F.col("differences")).otherwise(F.array())
+    keys = stack(map(findings, INVENTORY_TABLES)).where(finding.isNotNull())
+    return keys.select(
+        "table_name",
+        *(spec.key[0] for spec in RECORD_TABLES),
+        finding.alias("finding"),
+        "restored_rows",
+        changed.alias("changed_columns"),
+    )

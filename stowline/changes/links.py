@@ -33,12 +33,13 @@ def settle_placements(
 ) -> tuple[DataFrame, DataFrame]:
     """The initial copies with their ends, and every disk's ledger of claims and refunds.
 
-    ``files`` and ``disks`` are versions. A removal takes the file off every disk whatever the
-    balances are, so the end of each copy, and whether it is refunded, is known beforehand. That
-    leaves the disks independent of each other.
+    ``files`` and ``disks`` are versions. If ``placements`` has a ``seq``, each copy is held right
+    after that call, and earlier ones do not concern it. A removal takes the file off every disk
+    whatever the balances are, so the end of each copy, and whether it is refunded, is known
+    beforehand. That leaves the disks independent of each other.
     """
     copies, visits = materialize_all(
-        _with_end(_initial_copies(placements, files, disks, calls)),
+        _with_end(_initial_copies(placements, files, disks, calls, by_file)),
         _with_end(_visits(files, disks, calls, by_file, by_disk), "seq"),
     )
     claims = visits.where("file_size IS NOT NULL")
@@ -69,13 +70,18 @@ def _removal() -> Column:
 
 
 def _initial_copies(
-    placements: DataFrame, files: DataFrame, disks: DataFrame, calls: DataFrame
+    copies: DataFrame, files: DataFrame, disks: DataFrame, calls: DataFrame, by_file: OrderedGroups
 ) -> DataFrame:
     removals = calls.where(is_kind(*REMOVAL_KINDS))
-    first_removals = removals.groupBy("file_id").agg(F.min(_removal()).alias("removal"))
     files = initial(files).select("file_id", F.struct("file_type", "file_size").alias("file"))
+    if "seq" in copies.columns:
+        copies = by_file.scan(stack([copies, removals]), removal=min_after(_removal()))
+        copies = copies.where("kind IS NULL")
+    else:
+        first_removals = removals.groupBy("file_id").agg(F.min(_removal()).alias("removal"))
+        files = files.join(first_removals, "file_id", "left")
     disk = F.struct("from_seq", "to_seq", "free_space", "unit_cost")
-    copies = lookup(placements, files.join(first_removals, "file_id", "left"), "file_id", "inner")
+    copies = lookup(copies, files, "file_id", "inner")
     return lookup(copies, initial(disks).select("disk_id", disk.alias("disk")), "disk_id", "inner")
 
 
@@ -143,7 +149,9 @@ def trace_attachments(
         "ram.ram_size",
         (F.col("ram.company") != F.col("disk.company")).alias("is_foreign"),
     ]
-    events = materialize(events.select("seq", "leaves_present", *facts))
-    by_link = OrderedGroups.plan(events, ["ram_id", "disk_id", "life"], ["seq"])
+    events = events.select("seq", "leaves_present", *facts)
+    if by_ram.cuts is not None:
+        events = materialize(events)
+    by_link = by_ram.refined(events, "disk_id", "life")
     traced = trace_presence(attachments.select(*facts), events, by_link)
     return materialize(traced.withColumn("to_seq", F.least("to_seq", "life_ends")))

@@ -10,7 +10,7 @@ The log is settled in layers, each depending only on those before it:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +46,15 @@ from stowline.model import (
     TableSpec,
     kinds_naming,
 )
-from stowline.operators.frames import flag_matches, lookup, stack
+from stowline.operators.frames import estimated_bytes, flag_matches, lookup, stack
 from stowline.operators.kernels import GRANTED, REFUND, REFUNDED
 from stowline.operators.ordered import OrderedGroups, with_version
 from stowline.scratch import materialize, materialize_all
 from stowline.session import concurrently
 
+# Picking out what a log reaches pays once the inventory is this many times as large.
+NARROWING_RATIO = 8
+
 
 @dataclass(frozen=True)
 class History:
@@ -87,17 +90,23 @@ class History:
     @property
     def movements(self) -> DataFrame:
         moved = self.ledger.where(F.col("verdict").isin(GRANTED, REFUNDED))
-        return moved.select(*ACCOUNT, "seq", "balance")
+        taken = F.when(F.col("verdict") == GRANTED, F.col("amount")).otherwise(-F.col("amount"))
+        return moved.select(*ACCOUNT, "seq", "balance", (F.col("balance") + taken).alias("earlier"))
 
     def final_disks(self) -> DataFrame:
-        """The disks at the end, with their ``opening`` and ``lowest`` balances as well."""
+        return final(self.closed_disks)
+
+    @cached_property
+    def closed_disks(self) -> DataFrame:
+        """Each life of a disk with its last balance, and its ``opening`` and ``lowest`` ones."""
         balances = self.movements.groupBy(*ACCOUNT).agg(
             F.max_by("balance", "seq").alias("closing"), F.min("balance").alias("lowest")
         )
-        disks = final(self.disks).withColumnsRenamed({"from_seq": "life", "free_space": "opening"})
-        return lookup(disks, balances, ACCOUNT).withColumns(
+        disks = self.disks.withColumnsRenamed({"from_seq": "life", "free_space": "opening"})
+        disks = lookup(disks, balances, ACCOUNT).withColumns(
             {"free_space": F.coalesce("closing", "opening"), "lowest": F.least("lowest", "opening")}
         )
+        return materialize(disks)
 
     def changes(self) -> dict[str, Change]:
         altered = self.final_disks().where("life IS NOT NULL OR free_space != opening")
@@ -170,9 +179,9 @@ def _spoiled_pairs(calls: DataFrame, files: DataFrame, by_file: OrderedGroups) -
     return found.where("file IS NULL").select("seq")
 
 
-def replay(inventory: Inventory, log: DataFrame) -> History:
-    """Settle every change request in ``log``. Redelivered rows count once."""
-    spark, row_count = log.sparkSession, log.count()
+def replay(inventory: Inventory, log: DataFrame, row_count: int | None = None) -> History:
+    """Settle every change request in ``log``, of ``row_count`` rows. Redeliveries count once."""
+    spark, row_count = log.sparkSession, row_count or log.count()
 
     def plan_timeline(spec: TableSpec) -> OrderedGroups:
         naming = log.where(is_kind(*kinds_naming(spec)))
@@ -210,7 +219,11 @@ def within_reach(inventory: Inventory, log: DataFrame) -> Inventory:
 
     Replaying on it gives the same outcomes and edits, at a cost that follows the size of the log.
     It has the links of every file and module named and of every disk deleted, and all their ends.
+    A log that is not much smaller than the inventory reaches most of it, and is given all.
     """
+    stored_bytes = sum(map(estimated_bytes, inventory.tables().values()))
+    if NARROWING_RATIO * estimated_bytes(log) > stored_bytes:
+        return inventory
     deleted_disks = log.where(is_kind("delete_disk")).select("disk_id").distinct()
 
     def links_reached(spec: TableSpec) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line: run a job, look after a store, or run SQL."""
+"""The command line: run a job, look after a store, ask it questions, or run SQL."""
 
 from __future__ import annotations
 
@@ -10,8 +10,10 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowline.analytics.questions import READ_KINDS
 from stowline.analytics.views import run_sql
 from stowline.jobs import batches, checks, history, planning, questions, reports, storage, streams
+from stowline.jobs.common import OnStore
 from stowline.model import CHANGE_REQUESTS
 from stowline.session import build_session
 from stowline.sources.inventory_store import InventoryStore
@@ -36,6 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "run" and not (options.data or options.store):
+        parser.error("run needs --data, --store or both")
     if options.command == "run" and options.out:
         if "out_dir" not in inspect.signature(all_jobs()[options.job]).parameters:
             parser.error(f"{options.job} keeps no tables; use --save for its result")
@@ -66,7 +70,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, result)
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="the folder of input tables")
+    run.add_argument("--data", help="the folder of input tables")
+    run.add_argument("--store", help="a store to read and change instead of the folder's inventory")
     run.add_argument("--out", help="where a job that writes keeps its tables")
 
     sql = command("sql", _sql, result)
@@ -80,6 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("store", help="the store's folder")
     command("create", _create, store).add_argument("--data", help="a folder of tables to load")
     command("apply", _apply, store).add_argument("log", help="Parquet change requests")
+    ask = command("ask", _ask, store, result)
+    ask.add_argument("kind", choices=READ_KINDS)
+    ask.add_argument("keys", nargs="+", help="the ids or file types to answer for")
     command("clear", _clear, store)
     command("drop", _drop, store)
     return parser
@@ -93,9 +101,16 @@ def _existing_store(spark: SparkSession, root: str) -> InventoryStore:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a job on a data folder."""
-    output = {"out_dir": options.out} if options.out else {}
-    return all_jobs()[options.job](spark, options.data, **output)
+    """Run a job on a data folder or a store."""
+    source, output = options.data, {"out_dir": options.out} if options.out else {}
+    if options.store:
+        source = OnStore(_existing_store(spark, options.store).root, options.data)
+    return all_jobs()[options.job](spark, source, **output)
+
+
+def _ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Ask a store one kind of question about some keys."""
+    return _existing_store(spark, options.store).ask(options.kind, *options.keys).orderBy("seq")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ready-made jobs over a data folder, each a function ``(spark, data_dir) -> DataFrame``.
 
 A job that writes also takes ``out_dir``. Without one it writes to a new folder under
-``spark.checkpoint.dir``. No job changes its data folder.
+``spark.checkpoint.dir``. No job changes its data folder. To run a job on the current state of a
+store, pass ``common.OnStore`` for the folder.
 
 ``sql/`` states the results of many jobs in plain DuckDB SQL, written for clarity and not for
 scale. The tests compare the jobs with these definitions.

@@ -1,6 +1,7 @@
-"""Jobs that apply one kind of change request to the snapshot.
+"""Jobs that apply one kind of change request to a store, which starts from the snapshot if new.
 
-Each commits the changed tables and the outcomes together, and reports from what it wrote.
+Each commits just its edits and its outcomes, together, and reports from what it wrote. Jobs that
+are given the same store build on each other, and none applies a request twice.
 """
 
 from __future__ import annotations
@@ -10,34 +11,39 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.analytics.questions import answer_reads
 from stowline.changes import batches
 from stowline.changes.audit import removals_per_disk
 from stowline.changes.keyed import upsert_rows
-from stowline.jobs.common import change_log, output_store
+from stowline.jobs.common import change_log, inventory_in, output_store, read_log, store_to_change
 from stowline.model import ATTACHMENTS, DISKS, LINK_TABLES, OK, USERS, Inventory, TableSpec
 from stowline.operators.frames import lookup
-from stowline.scratch import materialize, scratch_scope
+from stowline.scratch import materialize, materialize_all
 from stowline.sources.inventory_store import Operation
 from stowline.sources.keyed_table import KeyedTable
-from stowline.sources.parquet import read_inventory, read_table
+from stowline.sources.parquet import read_table
+from stowline.sources.store import Snapshot
 
 
 class _Applied(NamedTuple):
     before: Inventory
-    after: Inventory
+    saved: Snapshot
     outcomes: DataFrame
 
 
 def _apply(
     spark: SparkSession, data_dir: str, out_dir: str | None, kind: str, operation: Operation
 ) -> _Applied:
-    before = read_inventory(spark, data_dir)
-    with scratch_scope(spark):
-        result = operation(before, change_log(spark, data_dir, kind))
-        tables = before.changed_tables(result.changes)
-        saved = output_store(spark, out_dir).publish({**tables, "outcomes": result.outcomes})
-    after = before.replace(**{name: saved.read(name) for name in tables})
-    return _Applied(before, after, saved.read("outcomes"))
+    store = store_to_change(spark, data_dir, out_dir)
+    store.create_over(data_dir)
+    before = store.inventory()
+    outcomes = store.apply(operation, change_log(spark, data_dir, kind))
+    return _Applied(before, store.snapshot(), outcomes)
+
+
+def _removals(applied: _Applied) -> DataFrame:
+    before, saved, _ = applied
+    return removals_per_disk(before, saved.last_removed("placements"), saved.read("disks"))
 
 
 def _with_stored(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -56,21 +62,23 @@ def _with_links_removed(applied: _Applied, key: str, links: tuple[TableSpec, ...
 
 def add_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert files, giving each request's status and the values finally stored under its id."""
-    _, after, outcomes = _apply(spark, data_dir, out_dir, "add_file", batches.add_files)
-    return _with_stored(outcomes, after.files.toDF("file_id", "stored_type", "stored_size"))
+    _, saved, outcomes = _apply(spark, data_dir, out_dir, "add_file", batches.add_files)
+    stored = saved.read("data_files").toDF("file_id", "stored_type", "stored_size")
+    return _with_stored(outcomes, stored)
 
 
 def add_disks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert disks, giving each request's status and the values finally stored under its id."""
-    _, after, outcomes = _apply(spark, data_dir, out_dir, "add_disk", batches.add_disks)
-    stored = after.disks.withColumnsRenamed({name: f"stored_{name}" for name in DISKS.values})
+    _, saved, outcomes = _apply(spark, data_dir, out_dir, "add_disk", batches.add_disks)
+    stored = saved.read("disks").toDF("disk_id", *(f"stored_{name}" for name in DISKS.values))
     return _with_stored(outcomes, stored)
 
 
 def add_rams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert modules, giving each request's status and the values finally stored under its id."""
-    _, after, outcomes = _apply(spark, data_dir, out_dir, "add_ram", batches.add_rams)
-    return _with_stored(outcomes, after.rams.toDF("ram_id", "stored_company", "stored_size"))
+    _, saved, outcomes = _apply(spark, data_dir, out_dir, "add_ram", batches.add_rams)
+    stored = saved.read("rams").toDF("ram_id", "stored_company", "stored_size")
+    return _with_stored(outcomes, stored)
 
 
 def add_disks_and_files(
@@ -83,8 +91,8 @@ def add_disks_and_files(
 
 def delete_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete files with all their copies, showing what each disk lost and got back."""
-    before, after, _ = _apply(spark, data_dir, out_dir, "delete_file", batches.delete_files)
-    return removals_per_disk(before, after).drop("lost_space")
+    applied = _apply(spark, data_dir, out_dir, "delete_file", batches.delete_files)
+    return _removals(applied).drop("lost_space")
 
 
 def delete_disks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,8 +114,8 @@ def place_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def unplace_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take files off all their disks, showing the space that each disk got back or lost."""
-    before, after, _ = _apply(spark, data_dir, out_dir, "unplace_file", batches.unplace_files)
-    return removals_per_disk(before, after).drop("files_left")
+    applied = _apply(spark, data_dir, out_dir, "unplace_file", batches.unplace_files)
+    return _removals(applied).drop("files_left")
 
 
 def unplace_single_copies(
@@ -115,7 +123,7 @@ def unplace_single_copies(
 ) -> DataFrame:
     """Remove only the named copies, showing what each disk lost and got back."""
     applied = _apply(spark, data_dir, out_dir, "unplace_file", batches.unplace_single_copies)
-    return removals_per_disk(applied.before, applied.after).drop("lost_space")
+    return _removals(applied).drop("lost_space")
 
 
 def attach_rams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,7 +139,7 @@ def detach_rams(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def upsert_disks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge in the latest valid registration of each disk, and quarantine the invalid ones."""
-    disks = read_table(spark, data_dir, DISKS.name)
+    disks = inventory_in(spark, data_dir).disks
     merge = upsert_rows(disks, DISKS, change_log(spark, data_dir, "add_disk"))
     merged = materialize(merge.rows)
     tables = {DISKS.name: merged.select(*DISKS.columns), "quarantine": merge.rejected}
@@ -139,6 +147,18 @@ def upsert_disks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return merged
 
 
+def change_then_ask(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the eleven kinds of change in turn on one store, then answer every question from it."""
+    store = store_to_change(spark, data_dir, out_dir)
+    store.create(inventory_in(spark, data_dir))
+    for kind, operation in batches.OPERATIONS.items():
+        store.apply(operation, change_log(spark, data_dir, kind))
+    # Ten kinds of question read these tables, so their edits are merged once.
+    tables = store.inventory().tables()
+    inventory = Inventory.of(**dict(zip(tables, materialize_all(*tables.values()))))
+    return answer_reads(inventory, read_log(spark, data_dir))
+
+
 def _users_after_requests(spark: SparkSession, data_dir: str, out_dir: str | None) -> KeyedTable:
     users = KeyedTable(output_store(spark, out_dir), USERS)
     users.create(read_table(spark, data_dir, USERS.name))

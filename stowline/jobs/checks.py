@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.changes import checks
-from stowline.jobs.common import change_log
+from stowline.jobs.common import change_log, inventory_in
 from stowline.sources.dump import unreadable_fields
-from stowline.sources.parquet import read_inventory, read_table
+from stowline.sources.parquet import read_restored, read_table
 
 
 def check_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,19 +22,29 @@ def check_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that inserts claim more than once, or that the inventory already holds."""
-    return checks.duplicate_keys(read_inventory(spark, data_dir), change_log(spark, data_dir))
+    return checks.duplicate_keys(inventory_in(spark, data_dir), change_log(spark, data_dir))
 
 
 def check_link_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the link requests that name a file, module or disk that the inventory lacks."""
-    return checks.missing_parents(read_inventory(spark, data_dir), change_log(spark, data_dir))
+    return checks.missing_parents(inventory_in(spark, data_dir), change_log(spark, data_dir))
 
 
 def preview_cascade_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the placements and attachments that the requested deletes would take with them."""
-    return checks.cascade_preview(read_inventory(spark, data_dir), change_log(spark, data_dir))
+    return checks.cascade_preview(inventory_in(spark, data_dir), change_log(spark, data_dir))
 
 
 def check_inventory_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that lack a value, are out of range, repeat a key or are orphans."""
-    return checks.integrity_report(read_inventory(spark, data_dir))
+    return checks.integrity_report(inventory_in(spark, data_dir))
+
+
+def check_restored_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of a restored backup that break a rule, to tell whether it is fit to load."""
+    return checks.integrity_report(read_restored(spark, data_dir))
+
+
+def reconcile_restored_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every key that a restored backup is missing, or has extra, changed or repeated."""
+    return checks.reconcile(inventory_in(spark, data_dir), read_restored(spark, data_dir))

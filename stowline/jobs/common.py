@@ -1,7 +1,8 @@
-"""What the jobs share: their logs, their output folder and their SQL definitions."""
+"""What the jobs share: their input, their output folder and their SQL definitions."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,48 @@ from pyspark.sql import functions as F
 
 from stowline.functions.rules import is_kind
 from stowline.model import RECORD_COLUMNS, Inventory
-from stowline.operators.frames import stack
+from stowline.operators.frames import empty, stack
 from stowline.scratch import new_path
 from stowline.sources.inventory_store import InventoryStore
-from stowline.sources.parquet import read_table
+from stowline.sources.parquet import SCHEMAS, read_inventory, read_table
 from stowline.sources.store import Store
 
 
+@dataclass(frozen=True)
+class OnStore:
+    """Stands in for a data folder: the inventory is that of ``store``, which change jobs edit.
+
+    All other tables come from ``folder``. Without one, the request logs are empty.
+    """
+
+    store: str
+    folder: str | None = None
+
+    def __str__(self) -> str:
+        if self.folder is None:
+            raise ValueError("This job needs a data folder besides the store")
+        return str(self.folder)
+
+
+def inventory_in(spark: SparkSession, data_dir: str | OnStore) -> Inventory:
+    if isinstance(data_dir, OnStore):
+        return InventoryStore(spark, data_dir.store).inventory()
+    return read_inventory(spark, data_dir)
+
+
+def _log(spark: SparkSession, data_dir: str | OnStore, name: str) -> DataFrame:
+    if isinstance(data_dir, OnStore) and data_dir.folder is None:
+        return empty(spark, SCHEMAS[name])
+    return read_table(spark, data_dir, name)
+
+
 def change_log(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
-    log = read_table(spark, data_dir, "change_requests")
+    log = _log(spark, data_dir, "change_requests")
     return log.where(is_kind(kind)) if kind else log
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "read_requests")
+    return _log(spark, data_dir, "read_requests")
 
 
 def output_path(spark: SparkSession, out_dir: str | None) -> str:
@@ -37,6 +66,13 @@ def inventory_store(spark: SparkSession, out_dir: str | None) -> InventoryStore:
     return InventoryStore(spark, output_path(spark, out_dir))
 
 
+def store_to_change(
+    spark: SparkSession, data_dir: str | OnStore, out_dir: str | None
+) -> InventoryStore:
+    """The store that the job runs on, or else the one at ``out_dir``, which may not exist yet."""
+    return inventory_store(spark, data_dir.store if isinstance(data_dir, OnStore) else out_dir)
+
+
 def published(rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     """Write ``rows`` as a table that a rerun replaces, and read it back."""
     return output_store(rows.sparkSession, out_dir).publish({name: rows}).read(name)

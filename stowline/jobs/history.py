@@ -7,28 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.analytics import time_travel
+from stowline.analytics import billing, past_lists, time_travel
 from stowline.changes import audit
 from stowline.changes.replay import History, replay
 from stowline.functions.rules import is_kind
 from stowline.jobs.common import (
     all_rows,
     change_log,
+    inventory_in,
     inventory_store,
     output_store,
     published,
     read_log,
+    store_to_change,
 )
 from stowline.model import ATTACHMENTS, RAMS, Change, TableSpec, kinds_naming
 from stowline.operators.frames import empty
 from stowline.scratch import materialize, scratch_scope
 from stowline.sources.inventory_store import LOG_OUTCOMES, InventoryStore, stage_log
-from stowline.sources.parquet import read_inventory
 
 
 def _history(spark: SparkSession, data_dir: str, without: Sequence[TableSpec] = ()) -> History:
     """Files and disks never depend on modules or attachments, so a job can go ``without`` those."""
-    inventory, log = read_inventory(spark, data_dir), change_log(spark, data_dir)
+    inventory, log = inventory_in(spark, data_dir), change_log(spark, data_dir)
     for spec in without:
         inventory = inventory.replace(**{spec.name: empty(spark, spec.schema)})
         log = log.where(~is_kind(*kinds_naming(spec)))
@@ -37,8 +38,8 @@ def _history(spark: SparkSession, data_dir: str, without: Sequence[TableSpec] =
 
 def replay_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the log to the store at ``out_dir``, created from the snapshot if it is new."""
-    store = inventory_store(spark, out_dir)
-    store.create(read_inventory(spark, data_dir))
+    store = store_to_change(spark, data_dir, out_dir)
+    store.create(inventory_in(spark, data_dir))
     store.apply_log(change_log(spark, data_dir))
     return store.read(LOG_OUTCOMES).select("seq", "kind", "status", "free_space_after")
 
@@ -56,7 +57,7 @@ def resume_change_batches(
     batches = [log.where(seq <= low), log.where((seq > low) & (seq <= high)), log.where(seq > high)]
 
     store = inventory_store(spark, out_dir)
-    store.create(read_inventory(spark, data_dir))
+    store.create(inventory_in(spark, data_dir))
     store.apply_log(batches[0])
     stage_log(store.transaction(), batches[1])
 
@@ -77,11 +78,24 @@ def point_in_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_travel.values_at_their_time(_history(spark, data_dir), read_log(spark, data_dir))
 
 
+def point_in_time_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct the list of fitting or close files that each question saw at its own moment."""
+    return past_lists.lists_at_their_time(_history(spark, data_dir), read_log(spark, data_dir))
+
+
+def daily_storage_bill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish for every day and file type what was stored at the day's close, and what it cost."""
+    with scratch_scope(spark):
+        history = _history(spark, data_dir, without=[RAMS, ATTACHMENTS])
+        bill = billing.daily_bill(history, change_log(spark, data_dir))
+        return published(bill, "daily_bill", out_dir)
+
+
 def file_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish each version of each file id, with the calls that began and ended it."""
-    files = read_inventory(spark, data_dir).files
+    files = inventory_in(spark, data_dir).files
     versions = audit.file_version_history(files, change_log(spark, data_dir))
     return published(versions, "file_versions", out_dir)
 
@@ -97,7 +111,7 @@ def net_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Publish the log's net inserts, updates and deletes, in one folder per table."""
     with scratch_scope(spark), output_store(spark, out_dir).transaction() as transaction:
         changes = _history(spark, data_dir).changes()
-        feed = audit.net_changes(read_inventory(spark, data_dir), changes)
+        feed = audit.net_changes(inventory_in(spark, data_dir), changes)
         transaction.declare("feed", feed.schema, split_by=["table_name"])
         transaction.write({"feed": Change(added=feed)})
     return transaction.pending.read("feed")

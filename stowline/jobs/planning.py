@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowline.jobs.common import change_log, output_store
+from stowline.jobs.common import change_log, inventory_in, output_store
 from stowline.models.affinity import type_affinity
 from stowline.models.deletion import DeletionModel, area_under_roc, labelled_files
 from stowline.models.forecast import fill_forecast
@@ -15,41 +15,46 @@ from stowline.models.tiers import TierModel
 from stowline.plans import placement
 from stowline.plans.backup import backup_cover
 from stowline.plans.rebalance import rebalance
+from stowline.plans.waves import maintenance_waves
 from stowline.scratch import materialize
-from stowline.sources.parquet import read_inventory
 
 logger = logging.getLogger(__name__)
 
 
 def assign_unplaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a cheap disk for every unplaced file at once, without overfilling any."""
-    return placement.assign_unplaced_files(read_inventory(spark, data_dir))
+    return placement.assign_unplaced_files(inventory_in(spark, data_dir))
 
 
 def evacuate_retiring_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a new disk for every copy on the disks that the log asks to delete."""
     retiring = change_log(spark, data_dir, "delete_disk").select("disk_id")
-    return placement.evacuate_disks(read_inventory(spark, data_dir), retiring)
+    return placement.evacuate_disks(inventory_in(spark, data_dir), retiring)
 
 
 def plan_second_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a second disk for every file that one disk failure would lose."""
-    return placement.plan_second_copies(read_inventory(spark, data_dir))
+    return placement.plan_second_copies(inventory_in(spark, data_dir))
 
 
 def backup_disk_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose disks for a full backup, so that every placed file is read and no disk needlessly."""
-    return backup_cover(read_inventory(spark, data_dir).placements)
+    return backup_cover(inventory_in(spark, data_dir).placements)
 
 
 def rebalance_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the moves that take disks over 90% full towards 80%, onto cheap disks with room."""
-    return rebalance(read_inventory(spark, data_dir))
+    return rebalance(inventory_in(spark, data_dir))
+
+
+def plan_maintenance_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule all disks for service in waves, so that every replicated file stays readable."""
+    return maintenance_waves(inventory_in(spark, data_dir))
 
 
 def disk_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save a price by speed and company, and show how far each disk is from it."""
-    disks = read_inventory(spark, data_dir).disks
+    disks = inventory_in(spark, data_dir).disks
     model = PriceModel.fit(disks)
     model.save(output_store(spark, out_dir))
     return model.price(disks)
@@ -57,7 +62,7 @@ def disk_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def disk_tier_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save four tiers of speed and price, and assign every disk to one."""
-    disks = read_inventory(spark, data_dir).disks
+    disks = inventory_in(spark, data_dir).disks
     model = TierModel.fit(disks)
     model.save(output_store(spark, out_dir))
     return model.assign(disks)
@@ -67,7 +72,7 @@ def file_deletion_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Learn each file's chance of being deleted, and save the model with its held-out quality."""
-    inventory = read_inventory(spark, data_dir)
+    inventory = inventory_in(spark, data_dir)
     files = materialize(labelled_files(inventory, change_log(spark, data_dir)))
     model = DeletionModel.fit(files.where("NOT held_out"))
     scored = model.score(files)
@@ -79,9 +84,9 @@ def file_deletion_model(
 
 def disk_fill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast in how many days each disk's free space runs out."""
-    return fill_forecast(read_inventory(spark, data_dir), change_log(spark, data_dir))
+    return fill_forecast(inventory_in(spark, data_dir), change_log(spark, data_dir))
 
 
 def file_type_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine rules about which file types tend to be stored on the same disks."""
-    return type_affinity(read_inventory(spark, data_dir))
+    return type_affinity(inventory_in(spark, data_dir))

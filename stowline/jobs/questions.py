@@ -8,98 +8,92 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline.analytics import closeness, costs, disks, fitting, questions
 from stowline.functions.rules import is_kind
-from stowline.jobs.common import read_log
+from stowline.jobs.common import inventory_in, read_log
 from stowline.model import DISKS, FILES, RAMS
 from stowline.operators.frames import explode_ranked
-from stowline.sources.parquet import read_inventory
 
 
-def _known_and_asked(known: DataFrame, reads: DataFrame, kind: str, argument: str) -> DataFrame:
-    return known.union(reads.where(is_kind(kind)).select(argument).dropna()).distinct()
-
-
-def _for_known_and_asked_disks(
-    spark: SparkSession, data_dir: str, kind: str, answer: Callable[..., DataFrame]
+def _with_unknown_keys(
+    spark: SparkSession, data_dir: str, kind: str, answer: Callable[..., DataFrame], unknown: object
 ) -> DataFrame:
-    inventory = read_inventory(spark, data_dir)
-    known = inventory.disks.select("disk_id")
-    return answer(inventory, _known_and_asked(known, read_log(spark, data_dir), kind, "disk_id"))
+    """The answers for all stored keys, and ``unknown`` for the other keys that are asked about."""
+    answers = answer(inventory_in(spark, data_dir))
+    key, value = answers.columns
+    asked = read_log(spark, data_dir).where(is_kind(kind)).select(questions.READ_KINDS[kind])
+    return answers.join(asked.toDF(key).dropna().distinct(), key, "full").fillna(unknown, value)
 
 
 def get_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each lookup of a file, with an empty record for an unknown id."""
-    inventory = read_inventory(spark, data_dir)
+    inventory = inventory_in(spark, data_dir)
     return questions.answer_lookups(inventory, FILES, read_log(spark, data_dir))
 
 
 def get_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each lookup of a disk, with an empty record for an unknown id."""
-    inventory = read_inventory(spark, data_dir)
+    inventory = inventory_in(spark, data_dir)
     return questions.answer_lookups(inventory, DISKS, read_log(spark, data_dir))
 
 
 def get_rams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each lookup of a module, with an empty record for an unknown id."""
-    inventory = read_inventory(spark, data_dir)
+    inventory = inventory_in(spark, data_dir)
     return questions.answer_lookups(inventory, RAMS, read_log(spark, data_dir))
 
 
 def avg_file_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean file size on every disk, stored or asked about; 0 if empty or unknown."""
-    return _for_known_and_asked_disks(spark, data_dir, "avg_file_size", disks.average_file_size)
+    return _with_unknown_keys(spark, data_dir, "avg_file_size", disks.average_file_size, 0.0)
 
 
 def disk_total_ram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the RAM attached to every disk, stored or asked about; -1 if none or unknown."""
-    return _for_known_and_asked_disks(spark, data_dir, "disk_total_ram", disks.total_ram)
+    return _with_unknown_keys(spark, data_dir, "disk_total_ram", disks.total_ram, disks.NO_RAM)
 
 
 def company_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every disk, stored or asked about, whether all its RAM is from its own company."""
-    return _for_known_and_asked_disks(spark, data_dir, "company_exclusive", disks.company_exclusive)
+    return _with_unknown_keys(spark, data_dir, "company_exclusive", disks.company_exclusive, False)
 
 
 def cost_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the storage bill of every file type, stored or asked about."""
-    inventory = read_inventory(spark, data_dir)
-    known = inventory.files.select("file_type")
-    file_types = _known_and_asked(known, read_log(spark, data_dir), "cost_by_type", "text_arg")
-    return costs.cost_by_type(inventory, file_types)
+    return _with_unknown_keys(spark, data_dir, "cost_by_type", costs.cost_by_type, 0)
 
 
 def files_fitting_disk(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every disk the five highest file ids that fit its free space."""
-    lists = fitting.highest_fitting_files(read_inventory(spark, data_dir))
+    lists = fitting.highest_fitting_files(inventory_in(spark, data_dir))
     return explode_ranked(lists, ["disk_id"], "file_ids", "file_id")
 
 
 def files_fitting_disk_and_ram(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every disk the five lowest file ids that fit both its free space and its RAM."""
-    lists = fitting.lowest_files_fitting_ram(read_inventory(spark, data_dir))
+    lists = fitting.lowest_files_fitting_ram(inventory_in(spark, data_dir))
     return explode_ranked(lists, ["disk_id"], "file_ids", "file_id")
 
 
 def conflicting_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, in id order, the disks that hold a file which is also on another disk."""
-    return disks.conflicting_disks(read_inventory(spark, data_dir).placements).orderBy("disk_id")
+    return disks.conflicting_disks(inventory_in(spark, data_dir).placements).orderBy("disk_id")
 
 
 def most_available_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five disks that the most files would each fit."""
-    return fitting.most_available_disks(read_inventory(spark, data_dir))
+    return fitting.most_available_disks(inventory_in(spark, data_dir))
 
 
 def close_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every file the ten lowest ids of files that are on at least half of its disks."""
-    lists = closeness.close_files(read_inventory(spark, data_dir))
+    lists = closeness.close_files(inventory_in(spark, data_dir))
     return explode_ranked(lists, ["file_id"], "file_ids", "other_file_id")
 
 
 def answer_value_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request for a mean file size, total RAM, cost or exclusivity."""
-    return questions.answer_values(read_inventory(spark, data_dir), read_log(spark, data_dir))
+    return questions.answer_values(inventory_in(spark, data_dir), read_log(spark, data_dir))
 
 
 def answer_list_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request for fitting files or close files with its ordered list of ids."""
-    return questions.answer_lists(read_inventory(spark, data_dir), read_log(spark, data_dir))
+    return questions.answer_lists(inventory_in(spark, data_dir), read_log(spark, data_dir))

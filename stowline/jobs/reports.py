@@ -5,108 +5,107 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.analytics import closeness, costs, disks, estimates, fitting, redundancy, vendors
-from stowline.jobs.common import change_log, published
-from stowline.sources.parquet import read_inventory
+from stowline.jobs.common import change_log, inventory_in, published
 
 
 def disk_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every disk's usage, cost, RAM, exclusivity, conflicts and room for more files."""
-    return published(disks.disk_report(read_inventory(spark, data_dir)), "disk_report", out_dir)
+    return published(disks.disk_report(inventory_in(spark, data_dir)), "disk_report", out_dir)
 
 
 def ram_per_disk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the attached RAM of every disk that has modules."""
-    return disks.ram_per_disk(read_inventory(spark, data_dir))
+    return disks.ram_per_disk(inventory_in(spark, data_dir))
 
 
 def idle_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List unplaced files, empty disks, and modules that serve no stored file."""
-    return disks.idle_assets(read_inventory(spark, data_dir))
+    return disks.idle_assets(inventory_in(spark, data_dir))
 
 
 def company_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the attachments that look foreign only because a company is spelled in two ways."""
-    return vendors.spelling_variants(read_inventory(spark, data_dir))
+    return vendors.spelling_variants(inventory_in(spark, data_dir))
 
 
 def cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the storage bill down by company and file type, with subtotals and a total."""
-    return costs.cost_rollup(read_inventory(spark, data_dir))
+    return costs.cost_rollup(inventory_in(spark, data_dir))
 
 
 def surplus_copy_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the copies beyond each file's cheapest, with the space and money that they take."""
-    return costs.surplus_copies(read_inventory(spark, data_dir))
+    return costs.surplus_copies(inventory_in(spark, data_dir))
 
 
 def fitting_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the files that fit each disk, and the disks that each file fits."""
-    return fitting.fitting_pair_summary(read_inventory(spark, data_dir))
+    return fitting.fitting_pair_summary(inventory_in(spark, data_dir))
 
 
 def cheapest_disks_for_unplaced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the five cheapest disks with room for each file that is on no disk."""
-    return fitting.cheapest_disks_for_unplaced(read_inventory(spark, data_dir))
+    return fitting.cheapest_disks_for_unplaced(inventory_in(spark, data_dir))
 
 
 def colocated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every pair of files that lie on the same disk."""
-    return closeness.colocated_files(read_inventory(spark, data_dir))
+    return closeness.colocated_files(inventory_in(spark, data_dir))
 
 
 def shared_disk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the disks that each pair of files has in common."""
-    return closeness.shared_disk_counts(read_inventory(spark, data_dir))
+    return closeness.shared_disk_counts(inventory_in(spark, data_dir))
 
 
 def file_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each pair of files that share a disk whether the second is close to the first."""
-    return closeness.file_closeness(read_inventory(spark, data_dir))
+    return closeness.file_closeness(inventory_in(spark, data_dir))
 
 
 def close_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the files that are stored together into groups, by mutual closeness."""
-    return closeness.close_file_groups(read_inventory(spark, data_dir).placements)
+    return closeness.close_file_groups(inventory_in(spark, data_dir).placements)
 
 
 def replication_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each file type how many files have each number of copies, and their space."""
-    return redundancy.replication_profile(read_inventory(spark, data_dir))
+    return redundancy.replication_profile(inventory_in(spark, data_dir))
 
 
 def disk_loss_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every disk what its failure would lose, or leave with one copy."""
-    return redundancy.disk_loss_exposure(read_inventory(spark, data_dir))
+    return redundancy.disk_loss_exposure(inventory_in(spark, data_dir))
 
 
 def company_loss_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every company what a recall of its disks and modules would cost."""
-    return redundancy.company_loss_exposure(read_inventory(spark, data_dir))
+    return redundancy.company_loss_exposure(inventory_in(spark, data_dir))
 
 
 def mirror_disk_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of disks that hold exactly the same files."""
-    return redundancy.mirror_groups(read_inventory(spark, data_dir).placements)
+    return redundancy.mirror_groups(inventory_in(spark, data_dir).placements)
 
 
 def covered_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the disks that one other disk could stand in for."""
-    return redundancy.covered_disks(read_inventory(spark, data_dir).placements)
+    return redundancy.covered_disks(inventory_in(spark, data_dir).placements)
 
 
 def similar_disk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of disks that share at least half of their files, such as drifted mirrors."""
-    return redundancy.similar_disks(read_inventory(spark, data_dir).placements)
+    return redundancy.similar_disks(inventory_in(spark, data_dir).placements)
 
 
 def disk_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the fleet into groups that share no file or module, and can be serviced apart."""
-    return redundancy.dependency_groups(read_inventory(spark, data_dir))
+    return redundancy.dependency_groups(inventory_in(spark, data_dir))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of file size for every type."""
-    return estimates.size_quantiles(read_inventory(spark, data_dir).files)
+    return estimates.size_quantiles(inventory_in(spark, data_dir).files)
 
 
 def approx_distinct_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +120,4 @@ def approx_busiest_disks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_fitting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for every disk how many files would fit its free space."""
-    return estimates.fitting_counts(read_inventory(spark, data_dir))
+    return estimates.fitting_counts(inventory_in(spark, data_dir))

@@ -17,7 +17,9 @@ WITH marked(table_name, id, lacking, too_low, orphan) AS (
   SELECT 'attachments', [ram_id, disk_id], ram_id IS NULL OR disk_id IS NULL, false,
          (ram_id IN (SELECT ram_id FROM rams) AND disk_id IN (SELECT disk_id FROM disks)) IS NOT TRUE
   FROM attachments)
-SELECT table_name, count(*) AS row_count, count(*) FILTER (lacking) AS missing_values,
-       count(*) FILTER (too_low) AS out_of_range, count(*) - count(DISTINCT id) AS duplicate_keys,
+SELECT table_name, count(id) AS row_count, count(*) FILTER (lacking) AS missing_values,
+       count(*) FILTER (too_low) AS out_of_range, count(id) - count(DISTINCT id) AS duplicate_keys,
        count(*) FILTER (orphan AND NOT lacking) AS orphans
-FROM marked GROUP BY table_name
+FROM (VALUES ('data_files'), ('disks'), ('rams'), ('placements'), ('attachments')) tables(table_name)
+LEFT JOIN marked USING (table_name)
+GROUP BY table_name

@@ -15,7 +15,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from stowline.operators.frames import lookup
+from stowline.operators.frames import lookup, stack
 
 LONG, TEXT, FLAG, INSTANT = T.LongType(), T.StringType(), T.BooleanType(), T.TimestampType()
 
@@ -169,6 +169,12 @@ class Change:
             table = table.unionByName(self.added.select(*table.columns))
         return table
 
+    def then(self, later: Change) -> Change:
+        """This edit and a ``later`` one as a single edit. Both must remove by the same columns."""
+        removals = [edit.removed for edit in (self, later) if edit.removed is not None]
+        added = later.added if self.added is None else later.apply_to(self.added)
+        return Change(stack(removals) if removals else None, added)
+
 
 class Inventory:
     """The five tables at one moment. Each is opened when it is first used."""

@@ -28,6 +28,11 @@ def small_table(spark: SparkSession, rows: Sequence[dict], columns: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``, which costs no Spark job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

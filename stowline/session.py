@@ -51,6 +51,22 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """The session to start a stream in. ``spark`` itself is never changed.
+
+    Every micro-batch commits a state store per shuffle partition, however few rows it has, and the
+    number is fixed at the first start. In a single process, more than one per core only costs time.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if not is_single_process(spark) or shuffle_partitions(spark) <= cores:
+        return spark
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | {PARTITIONS_SETTING: cores}).items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def group_rows(spark: SparkSession) -> int:
     """The number of rows that one task can always be given, and below which nothing is split."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))

@@ -20,6 +20,10 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop.Path(self._location, name)
 
+    def uri(self) -> str:
+        """The path with its file system, as any process would read it."""
+        return self._files.makeQualified(self._location).toString()
+
     def child(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 

@@ -1,4 +1,7 @@
-"""A durable inventory: five tables and their views, changed a batch at a time."""
+"""A durable inventory: five tables and their views, changed a batch at a time.
+
+The store keeps the outcome of every request, and never applies a ``seq`` twice.
+"""
 
 from __future__ import annotations
 
@@ -7,23 +10,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.analytics import views
+from stowline.analytics import questions, views
 from stowline.changes.replay import replay, within_reach
-from stowline.model import CHANGE_OUTCOMES, INVENTORY_TABLES, BatchResult, Change, Inventory
-from stowline.scratch import scratch_scope
-from stowline.sources.store import Store, Transaction
+from stowline.changes.undo import UNDO_ENTRIES, undo, undo_entries
+from stowline.model import (
+    CHANGE_OUTCOMES,
+    CHANGE_REQUESTS,
+    INVENTORY_TABLES,
+    BatchResult,
+    Change,
+    Inventory,
+)
+from stowline.operators.frames import stack
+from stowline.scratch import materialize, scratch_scope
+from stowline.sources.parquet import table_path
+from stowline.sources.store import Snapshot, Store, Transaction
 
 Operation = Callable[[Inventory, DataFrame], BatchResult]
 
 LOG_OUTCOMES = "outcomes"
+UNDO = "undo"
 LAST_SEQ = "last_seq"
 VIEWS = "views"
 
 
-class LateRequests(ValueError):
-    """A log holds requests that were never applied, yet come before some that were."""
-
-
 class InventoryStore(Store):
     def exists(self) -> bool:
         return VIEWS in self.snapshot().properties
@@ -36,6 +46,16 @@ class InventoryStore(Store):
             stage_inventory(transaction, initial)
         return True
 
+    def create_over(self, data_dir: str) -> bool:
+        """Like ``create``, but read the first rows where they lie. That folder must not change."""
+        with self.transaction() as transaction:
+            if VIEWS in transaction.base.properties:
+                return False
+            stage_inventory(transaction, None)
+            for spec in INVENTORY_TABLES:
+                transaction.link(spec.name, table_path(data_dir, spec.name))
+        return True
+
     def load(self, inventory: Inventory | None) -> None:
         """Start over from ``inventory``, forgetting all earlier rows and requests."""
         with self.transaction() as transaction:
@@ -60,21 +80,40 @@ class InventoryStore(Store):
             raise KeyError(f"The store at {self.root} has no view {name!r}")
         return views.relation(Inventory(snapshot.read), name)
 
-    def apply(self, operation: Operation, requests: DataFrame, outcomes: str) -> DataFrame:
-        """Commit a batch operation, replacing the table ``outcomes`` with its statuses."""
+    def ask(self, kind: str, *keys: object) -> DataFrame:
+        """Answer one kind of question for just these keys, numbered by ``seq`` from 0."""
+        return questions.ask(self.inventory(), kind, keys)
+
+    def apply(self, operation: Operation, requests: DataFrame) -> DataFrame:
+        """Commit the edits and outcomes of a batch operation, and return all its outcomes so far.
+
+        The batch meets the inventory as it is, whatever its seqs, and so it also seals the store.
+        """
         with self.transaction() as transaction:
-            stage_batch(transaction, operation, requests, outcomes)
+            outcomes = stage_batch(transaction, operation, requests)
         return transaction.pending.read(outcomes)
 
     def apply_log(self, log: DataFrame) -> bool:
-        """Commit the requests of a mixed log that are not applied yet, if there are any."""
+        """Commit the requests of a mixed log that are not applied yet, if there are any.
+
+        Logs may come in any order. A late request takes effect at its place, and the requests that
+        overtook it are settled again, back to the last seal at most.
+        """
         with self.transaction() as transaction:
             return stage_log(transaction, log)
 
+    def seal(self) -> None:
+        """Declare all outcomes so far final, and stop keeping what it takes to revise them."""
+        with self.transaction() as transaction:
+            transaction.declare(UNDO, UNDO_ENTRIES)
+
 
 def stage_inventory(transaction: Transaction, inventory: Inventory | None) -> None:
     """Declare the tables and views afresh, and fill the tables from ``inventory``."""
+    for name in _outcome_tables(transaction.pending):
+        del transaction.pending.tables[name]
     transaction.declare(LOG_OUTCOMES, CHANGE_OUTCOMES)
+    transaction.declare(UNDO, UNDO_ENTRIES)
     transaction.pending.properties.pop(LAST_SEQ, None)
     transaction.pending.properties[VIEWS] = list(views.DERIVED_VIEWS)
     for spec in INVENTORY_TABLES:
@@ -83,33 +122,64 @@ def stage_inventory(transaction: Transaction, inventory: Inventory | None) -> No
         transaction.write({name: Change(added=rows) for name, rows in inventory.tables().items()})
 
 
-def stage_batch(
-    transaction: Transaction, operation: Operation, requests: DataFrame, outcomes: str
-) -> None:
+def stage_batch(transaction: Transaction, operation: Operation, requests: DataFrame) -> str:
+    """Stage a batch's edits, and append its outcomes to the table whose name is returned."""
+    pending, outcomes = transaction.pending, f"{LOG_OUTCOMES}_of_{operation.__name__}"
     with scratch_scope(requests.sparkSession):
-        result = operation(Inventory(transaction.pending.read), requests)
-        transaction.write({**result.changes, outcomes: result.outcomes})
+        fresh = requests.join(_applied_seqs(pending), "seq", "left_anti")
+        result = operation(Inventory(pending.read), fresh)
+        if outcomes not in pending:
+            transaction.declare(outcomes, result.outcomes.schema)
+        transaction.declare(UNDO, UNDO_ENTRIES)
+        transaction.write({**result.changes, outcomes: Change(added=result.outcomes)})
+    return outcomes
 
 
 def stage_log(transaction: Transaction, log: DataFrame) -> bool:
     """Stage a log's edits, its outcomes and its last seq, so that they are committed together."""
-    pending = transaction.pending
-    applied = F.lit(False)
-    if LAST_SEQ in pending.properties:
-        applied = F.col("seq") <= pending.properties[LAST_SEQ]
-    first_old, last_new = log.agg(
-        F.min(F.when(applied, F.col("seq"))), F.max(F.when(~applied, F.col("seq")))
-    ).first()
-    if first_old is not None:
-        known = pending.read(LOG_OUTCOMES).where(F.col("seq") >= first_old)
-        late = log.where(applied).select("seq").distinct().join(known, "seq", "left_anti").first()
-        if late:
-            raise LateRequests(f"Request {late.seq} comes before requests that are applied already")
-    if last_new is None:
-        return False
-    fresh = log.where(~applied)
     with scratch_scope(log.sparkSession):
-        result = replay(within_reach(Inventory(pending.read), fresh), fresh).result()
-        transaction.write({**result.changes, LOG_OUTCOMES: Change(added=result.outcomes)})
-    pending.properties[LAST_SEQ] = last_new
-    return True
+        changes = log_changes(log, transaction.pending)
+        transaction.write(changes)
+    return bool(changes)
+
+
+def log_changes(log: DataFrame, pending: Snapshot) -> dict[str, Change]:
+    """The edits for the new requests of ``log``. Notes their last seq in ``pending``."""
+    log, applied_up_to = log.select(*CHANGE_REQUESTS.names), pending.properties.get(LAST_SEQ)
+
+    def extent(rows: DataFrame) -> tuple[int, int, int]:
+        return rows.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+
+    first, last, row_count = extent(log)
+    if row_count and (applied_up_to is not None or len(_outcome_tables(pending)) > 1):
+        known = _applied_seqs(pending).where(F.col("seq").between(first, last))
+        log = materialize(log.distinct().join(known, "seq", "left_anti"))
+        first, last, row_count = extent(log)
+    if not row_count:
+        return {}
+
+    inventory, undone = Inventory(pending.read), {}
+    if applied_up_to is not None and first < applied_up_to:
+        entries = materialize(pending.read(UNDO).where(F.col("seq") > first))
+        overtaking = Change(removed=entries.where("table_name IS NULL").select("seq"))
+        later = pending.read(LOG_OUTCOMES).where(F.col("seq") > first).select(*log.columns)
+        log = log.union(later.join(overtaking.removed, "seq", "left_semi"))
+        last, row_count = max(last, applied_up_to), row_count + overtaking.removed.count()
+        undone = undo(inventory, entries)
+        inventory = inventory.after(undone)
+        undone |= {LOG_OUTCOMES: overtaking, UNDO: overtaking}
+
+    history = replay(within_reach(inventory, log), log, row_count)
+    records = {LOG_OUTCOMES: history.outcomes(), UNDO: undo_entries(history)}
+    changes = history.changes() | {name: Change(added=rows) for name, rows in records.items()}
+    pending.properties[LAST_SEQ] = last
+    return changes | {name: change.then(changes[name]) for name, change in undone.items()}
+
+
+def _outcome_tables(snapshot: Snapshot) -> list[str]:
+    """The outcomes of logs and of each batch operation."""
+    return [name for name in snapshot.tables if name.partition("_of_")[0] == LOG_OUTCOMES]
+
+
+def _applied_seqs(snapshot: Snapshot) -> DataFrame:
+    return stack(snapshot.read(name).select("seq") for name in _outcome_tables(snapshot))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stowline.changes.keyed import replay_keyed_log
 from stowline.model import Change, TableSpec
-from stowline.scratch import scratch_scope
-from stowline.sources.store import Store
+from stowline.operators.frames import lookup
+from stowline.scratch import materialize, scratch_scope
+from stowline.sources.store import Snapshot, Store
 
 
 @dataclass(frozen=True)
@@ -21,26 +23,58 @@ class KeyedTable:
     def _outcomes_name(self) -> str:
         return f"{self.spec.name}_outcomes"
 
+    @property
+    def _initial_name(self) -> str:
+        return f"{self.spec.name}_initial"
+
     def create(self, rows: DataFrame | None = None) -> None:
-        """Declare the table afresh, and fill it with ``rows``."""
+        """Declare the table afresh, forgetting all earlier requests, and fill it with ``rows``."""
         with self.store.transaction() as transaction:
             transaction.declare(self.spec.name, self.spec.schema)
             transaction.write({self.spec.name: Change(added=rows)})
+            tables = transaction.pending.tables
+            tables[self._initial_name] = dict(tables[self.spec.name])
+            tables.pop(self._outcomes_name, None)
 
     def apply_log(self, log: DataFrame, add_kind: str, delete_kind: str) -> None:
-        """Commit the log's accepted inserts and real deletes, together with every outcome."""
+        """Commit the log's accepted inserts and real deletes, together with every outcome.
+
+        A request that was applied before changes nothing, and a late one takes effect at its place.
+        """
+        name, outcomes = self.spec.name, self._outcomes_name
         with scratch_scope(self.store.spark), self.store.transaction() as transaction:
-            table = transaction.base.read(self.spec.name)
+            table, undone = transaction.base.read(name), {}
+            if outcomes in transaction.base:
+                log, undone = self._with_overtakers(log, transaction.base)
+                table = undone[name].apply_to(table)
             result = replay_keyed_log(table, self.spec, log, add_kind, delete_kind)
-            transaction.write({**result.changes, self._outcomes_name: result.outcomes})
+            if not undone:
+                transaction.declare(outcomes, result.outcomes.schema)
+            changes = {**result.changes, outcomes: Change(added=result.outcomes)}
+            transaction.write(changes | {key: undone[key].then(changes[key]) for key in undone})
 
     def read(self) -> DataFrame:
         return self.store.read(self.spec.name)
 
     def outcomes(self) -> DataFrame:
-        """The outcomes of the log that was applied last."""
+        """The outcomes of all requests so far."""
         return self.store.read(self._outcomes_name)
 
     def drop(self) -> None:
         """Drop the table and its outcomes. Safe to repeat."""
-        self.store.drop(self.spec.name, self._outcomes_name)
+        self.store.drop(self.spec.name, self._initial_name, self._outcomes_name)
+
+    def _with_overtakers(self, log: DataFrame, stored: Snapshot) -> tuple[DataFrame, dict]:
+        """The requests to settle, and the edits that first reset each key with a late request."""
+        key, applied = list(self.spec.key), stored.read(self._outcomes_name)
+        log = log.select("seq", "kind", *self.spec.columns, "dry_run").distinct()
+        fresh = materialize(log.join(applied, "seq", "left_anti"))
+        firsts = fresh.groupBy(*key).agg(F.min("seq").alias("_first"))
+        late_keys = lookup(applied, firsts, key, "left_semi", "seq > _first").select(*key)
+        late_keys = materialize(late_keys.distinct())
+        again = materialize(lookup(applied, late_keys, key, "left_semi").select(*log.columns))
+        initial = stored.read(self._initial_name).join(late_keys, key, "left_semi")
+        return fresh.union(again), {
+            self.spec.name: Change(removed=late_keys, added=initial),
+            self._outcomes_name: Change(removed=again.select("seq")),
+        }

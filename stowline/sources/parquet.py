@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline import model
 from stowline.model import Inventory
-from stowline.session import shuffle_partitions
+from stowline.session import shuffle_partitions, stream_session
 
 BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
+RESTORED = "restored_"
 
 SCHEMAS = {
     **{spec.name: spec.schema for spec in (*model.INVENTORY_TABLES, model.USERS)},
@@ -18,22 +19,33 @@ SCHEMAS = {
     "read_requests": model.READ_REQUESTS,
     "user_requests": model.USER_REQUESTS,
     "import_lines": model.DUMP_LINES,
+    **{f"{RESTORED}{spec.name}": spec.schema for spec in model.INVENTORY_TABLES},
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_inventory(spark: SparkSession, data_dir: str) -> Inventory:
     return Inventory(partial(read_table, spark, data_dir))
 
 
+def read_restored(spark: SparkSession, data_dir: str) -> Inventory:
+    """The folder's copy of the inventory from a backup, which need not keep any rule."""
+    return Inventory(lambda name: read_table(spark, data_dir, RESTORED + name))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream that picks up every file added to it.
 
     A backlog is taken in micro-batches sized to the session's shuffle partitions, each committed.
     """
+    spark = stream_session(spark)
     batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses a path to a single file, but accepts a glob that matches one.

@@ -65,8 +65,7 @@ class Snapshot:
         for edit in self.tables[name]["edits"]:
             if "removed" in edit:
                 epoch += 1
-                key_schema = StructType([schema[column] for column in edit["on"]])
-                keys = self._scan(key_schema, [edit["removed"]])
+                keys = self._removed_keys(schema, edit)
                 removals[tuple(edit["on"])].append(keys.withColumn("_removed_in", F.lit(epoch)))
             if "added" in edit:
                 added[epoch].append(edit["added"])
@@ -81,9 +80,16 @@ class Snapshot:
             rows = lookup(rows, stack(keys), key, "left_anti", "_removed_in > _added_in")
         return rows.select(*schema.fieldNames())
 
+    def last_removed(self, name: str) -> DataFrame:
+        """The keys that the table's latest edit removed."""
+        return self._removed_keys(self.schema(name), self.tables[name]["edits"][-1])
+
+    def _removed_keys(self, schema: StructType, edit: dict) -> DataFrame:
+        return self._scan(StructType([schema[column] for column in edit["on"]]), [edit["removed"]])
+
     def _scan(self, schema: StructType, folders: list[str], is_split: bool = False) -> DataFrame:
         """Spark finds partition folders under only one root at a time."""
-        paths = [f"{self.root}/data/{folder}" for folder in folders]
+        paths = [folder if "/" in folder else f"{self.root}/data/{folder}" for folder in folders]
         reader = self.spark.read.schema(schema)
         return stack(map(reader.parquet, paths)) if is_split else reader.parquet(*paths)
 
@@ -204,6 +210,10 @@ class Transaction:
         layout = {"schema": schema.toNullable().jsonValue(), "split_by": list(split_by)}
         self.pending.tables[name] = {**layout, "edits": []}
 
+    def link(self, name: str, path: str) -> None:
+        """Append the Parquet rows at ``path`` without copying them. They are never removed."""
+        self.pending.tables[name]["edits"].append({"added": Folder(self._store.spark, path).uri()})
+
     def write(self, tables: Mapping[str, DataFrame | Change]) -> None:
         """Replace each table given as a DataFrame, and edit each given as a ``Change``.
 
@@ -243,7 +253,7 @@ class Transaction:
         schema, table = self.pending.schema(name), self.pending.tables[name]
         edits, edit = table["edits"], {}
         if len(edits) >= MAX_EDITS or sum("removed" in each for each in edits) >= MAX_REMOVALS:
-            edits, change = [], Change(added=change.apply_to(self.pending.read(name)))
+            edits, change = [], Change(change.removed, change.apply_to(self.pending.read(name)))
         if change.removed is not None:
             keys = change.removed.to(StructType([schema[key] for key in change.removed.columns]))
             edit.update(on=keys.columns, removed=self._stage(name, keys))

@@ -23,7 +23,7 @@ def take_in(requests: DataFrame, root: str, every: str | None = None) -> list[St
     def append(route: str, condition: str, *split_by: str) -> StreamingQuery:
         writer = once_each(checked.where(condition)).writeStream.format("parquet")
         writer = writer.partitionBy(*split_by).option("path", f"{root}/{route}")
-        return start(requests.sparkSession, writer, f"{root}/progress/{route}", every)
+        return start(writer, f"{root}/progress/{route}", every)
 
     return [append(ACCEPTED, "reason IS NULL", "kind"), append(QUARANTINE, "reason IS NOT NULL")]
 

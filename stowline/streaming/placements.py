@@ -1,9 +1,9 @@
 """Balances, placements and the storage bill, kept current from requests in any order.
 
 Admission depends on order, so a late request can overturn decisions already made. Every decision
-is therefore kept as a move. A micro-batch undoes the moves since its earliest request, on the disks
-that it can affect, and settles that stretch again. The work follows how late requests are, not how
-long the history is.
+is therefore kept as a move. On each disk that it can affect, a micro-batch undoes the moves since
+its earliest request for that disk, and settles that stretch again. So a late request costs only the
+disks that it concerns, and only as far back as it is late.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from stowline.model import LONG, PLACEMENTS, TEXT, Change, Inventory, schema
 from stowline.operators import kernels
 from stowline.operators.frames import lookup, stack
 from stowline.operators.ordered import OrderedGroups
-from stowline.scratch import materialize
+from stowline.scratch import materialize, materialize_all
 from stowline.sources.store import Snapshot, Store
 from stowline.streaming.runner import maintain, seed
 from stowline.streaming.totals import add_to_totals
@@ -51,57 +51,77 @@ def follow_placements(
     requests: DataFrame,
     kinds: Sequence[str] = ALL_KINDS,
     every: str | None = None,
+    keeps_bill: bool = False,
 ) -> StreamingQuery:
-    """Apply the requests of ``kinds``, some of ``ALL_KINDS``, to ``inventory`` in ``seq`` order."""
+    """Apply the requests of ``kinds``, some of ``ALL_KINDS``, to ``inventory`` in ``seq`` order.
+
+    With ``keeps_bill``, the cost of every move and the total of every file type are kept as well.
+    """
     calls = requests.where(is_kind(*kinds)).select("seq", "kind", "file_id", "disk_id")
     counters = [F.lit(0).cast("long").alias(name) for name in COUNTERS]
     tables = {
         BALANCES: inventory.disks.select("disk_id", *counters, "free_space"),
         PLACEMENTS.name: inventory.placements,
-        TYPE_COSTS: bill_per_type(inventory),
         CALLS: calls.schema,
         DELETIONS: calls.schema,
         MOVES: MOVE_SCHEMA,
     }
-    seed(store, tables)
+    seed(store, tables | ({TYPE_COSTS: bill_per_type(inventory)} if keeps_bill else {}))
     return maintain(store, calls, partial(_update, inventory), every)
 
 
 def _update(inventory: Inventory, batch: DataFrame, tables: Snapshot) -> dict[str, Change]:
     seen = tables.read(CALLS).where(F.col("seq") >= batch.agg(F.min("seq")).first()[0])
     batch = materialize(batch.distinct().join(seen, "seq", "left_anti"))
-    since = batch.agg(F.min("seq")).first()[0]
-    if since is None:
+    earliest, removes = batch.agg(F.min("seq"), F.bool_or(is_kind(*REMOVAL_KINDS))).first()
+    if earliest is None:
         return {}
-    is_recent = F.col("seq") >= since
+    is_recent = F.col("seq") >= earliest
     placements, moves = tables.read(PLACEMENTS.name), tables.read(MOVES).where(is_recent)
-    affected = materialize(_affected_disks(batch, placements, moves))
-    undone = lookup(moves, affected, "disk_id", "left_semi").withColumn("sign", F.lit(-1))
+    concerns = [batch.where(is_kind("place_file")).selectExpr("disk_id", "seq AS since")]
+    if removes:
+        concerns.append(_holders_of_removed(batch, placements, moves))
+    affected = materialize(stack(concerns).groupBy("disk_id").agg(F.min("since").alias("since")))
+
+    def within_stretch(rows: DataFrame) -> DataFrame:
+        return lookup(rows, affected, "disk_id", "left_semi", "seq >= since")
+
+    recent, is_claim = tables.read(CALLS).where(is_recent), is_kind("place_file")
+    undone, calls = materialize_all(
+        within_stretch(moves).withColumn("sign", F.lit(-1)),
+        stack([batch, within_stretch(recent.where(is_claim)), recent.where(~is_claim)]),
+    )
     deletions = batch.where(is_kind("delete_file"))
     redone = _settle_again(
-        tables.read(CALLS).where(is_recent).unionByName(batch),
+        calls,
         _file_versions(inventory.files, tables.read(DELETIONS).unionByName(deletions)),
         _disks_before(inventory.disks.join(affected, "disk_id"), tables.read(BALANCES), undone),
-        stack([placements.withColumn("copies", F.lit(1)), _net_copies(undone)]),
+        _copies_before(placements, undone, calls, affected),
     )
-    difference = stack([undone, redone.withColumn("sign", F.lit(1))])
-    net, outcomes = _net_copies(difference), {name: _is(code) for name, code in COUNTERS.items()}
+    is_billed = F.lit(TYPE_COSTS in tables) & (_copies_gained() != 0)
+    cost = F.when(is_billed, F.col("file_size") * F.col("unit_cost"))
+    redone = redone.withColumn("cost", cost).to(MOVE_SCHEMA)
     return {
         CALLS: Change(added=batch),
         DELETIONS: Change(added=deletions),
         MOVES: Change(removed=undone.select("seq", "disk_id"), added=redone),
+        **_totals_after(stack([undone, redone.withColumn("sign", F.lit(1))]), tables),
+    }
+
+
+def _totals_after(difference: DataFrame, tables: Snapshot) -> dict[str, Change]:
+    net, outcomes = _net_copies(difference), {name: _is(code) for name, code in COUNTERS.items()}
+    changes = {
         PLACEMENTS.name: Change(net.where("copies < 0").drop("copies"), net.where("copies > 0")),
         BALANCES: add_to_totals(
             tables.read(BALANCES), "disk_id", difference, free_space=-_space_taken(), **outcomes
         ),
-        TYPE_COSTS: add_to_totals(
-            tables.read(TYPE_COSTS),
-            "file_type",
-            difference,
-            copy_count=_copies_gained(),
-            total_cost=_copies_gained() * F.col("cost"),
-        ),
     }
+    if TYPE_COSTS in tables:
+        bill = {"copy_count": _copies_gained(), "total_cost": _copies_gained() * F.col("cost")}
+        totals = tables.read(TYPE_COSTS)
+        changes[TYPE_COSTS] = add_to_totals(totals, "file_type", difference, **bill)
+    return changes
 
 
 def _is(verdict: int) -> Column:
@@ -121,12 +141,12 @@ def _net_copies(signed_moves: DataFrame) -> DataFrame:
     return signed_moves.groupBy(*PLACEMENTS.key).agg(gained.alias("copies"))
 
 
-def _affected_disks(batch: DataFrame, placements: DataFrame, recent_moves: DataFrame) -> DataFrame:
-    """The disks asked for space, and those that may have held a file when it was removed."""
-    removed = batch.where(is_kind(*REMOVAL_KINDS)).select("file_id").distinct()
-    holders = stack(rows.select(*PLACEMENTS.key) for rows in (placements, recent_moves))
-    holders = lookup(holders, removed, "file_id", "left_semi")
-    return stack([holders, batch.where(is_kind("place_file"))]).select("disk_id").distinct()
+def _holders_of_removed(batch: DataFrame, placements: DataFrame, moves: DataFrame) -> DataFrame:
+    """The disks that may have held a file ``since`` the batch first removes it."""
+    removals = batch.where(is_kind(*REMOVAL_KINDS))
+    removals = removals.groupBy("file_id").agg(F.min("seq").alias("since"))
+    holders = stack([placements, moves.select(*PLACEMENTS.key, "seq")])
+    return lookup(holders, removals, "file_id", "inner", "(seq IS NULL OR seq > since)")
 
 
 def _file_versions(files: DataFrame, deletions: DataFrame) -> DataFrame:
@@ -142,15 +162,21 @@ def _disks_before(disks: DataFrame, balances: DataFrame, undone: DataFrame) -> D
     return disks.withColumns({"free_space": balance, "from_seq": open_end, "to_seq": open_end})
 
 
+def _copies_before(
+    placements: DataFrame, undone: DataFrame, calls: DataFrame, affected: DataFrame
+) -> DataFrame:
+    """The copies of the files named that each disk held just before its stretch, at ``seq``."""
+    counts = stack([placements.withColumn("copies", F.lit(1)), _net_copies(undone)])
+    counts = lookup(counts, affected, "disk_id", "inner")
+    counts = lookup(counts, calls.select("file_id").distinct(), "file_id", "left_semi")
+    held = counts.groupBy(*PLACEMENTS.key, "since").agg(F.sum("copies").alias("copies"))
+    return held.where("copies > 0").selectExpr(*PLACEMENTS.key, "try_subtract(since, 1) AS seq")
+
+
 def _settle_again(
-    calls: DataFrame, files: DataFrame, disks: DataFrame, copy_counts: DataFrame
+    calls: DataFrame, files: DataFrame, disks: DataFrame, held: DataFrame
 ) -> DataFrame:
-    named = calls.select("file_id").distinct()
-    held = lookup(copy_counts, named, "file_id", "left_semi").groupBy(*PLACEMENTS.key)
-    held = held.agg(F.sum("copies").alias("copies")).where("copies > 0").drop("copies")
-    call_count = calls.count()
+    named, call_count = calls.select("file_id").distinct(), calls.count()
     timelines = [OrderedGroups.plan(calls, [key], ["seq"], call_count) for key in PLACEMENTS.key]
     _, ledger = settle_placements(held, files.join(named, "file_id"), disks, calls, *timelines)
-    cost = F.when(_copies_gained() != 0, F.col("file_size") * F.col("unit_cost"))
-    moves = ledger.where(F.col("verdict") != kernels.NO_EFFECT).withColumn("cost", cost)
-    return moves.to(MOVE_SCHEMA)
+    return ledger.where(F.col("verdict") != kernels.NO_EFFECT)

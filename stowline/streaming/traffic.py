@@ -133,7 +133,7 @@ def follow_reads_after_delete(
         .select(*MATCH_SCHEMA.fieldNames())
     )
     writer = matches.writeStream.format("parquet").option("path", f"{root}/matches")
-    return start(matches.sparkSession, writer, f"{root}/progress", every)
+    return start(writer, f"{root}/progress", every)
 
 
 def read_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from stowline.session import GROUP_ROWS_SETTING, build_session
+from stowline.session import build_session
+from tests.support.running import slicing_session
 
 # Tests run thousands of tiny queries, whose time goes into planning and compiling.
 QUICK_START = {
@@ -28,13 +29,10 @@ def spark():
 
 @pytest.fixture
 def slicing_spark(spark):
-    """A session in which a handful of rows is already too many for one task."""
-    session = spark.newSession()
-    session.conf.set(GROUP_ROWS_SETTING, 6)
-    session.conf.set("spark.sql.shuffle.partitions", 12)
-    return session
+    return slicing_session(spark)
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return Path(folder) / "sf0.001"

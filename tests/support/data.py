@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stowline.model import CHANGE_KINDS, Inventory
-from stowline.sources.parquet import SCHEMAS
+from stowline.model import CHANGE_KINDS, INVENTORY_TABLES, Inventory
+from stowline.sources.parquet import RESTORED, SCHEMAS
 
 
 def arrow_table(name, rows):
@@ -179,7 +179,7 @@ def awkward_tables(seed, calls=1500):
     }
     placements |= {(file, twin) for file, disk in placements if disk == 1 for twin in (17, 18)}
     placements |= {(3, 18), (3, 19), (3, 20)}
-    return {
+    tables = {
         "data_files": [(each, rng.choice(types), rng.randrange(12)) for each in stored_files],
         "disks": [
             (key, rng.choice(makers), rng.randint(1, 4), rng.choice([0, 1, 5, 9, 30]), key % 5 + 1)
@@ -194,3 +194,12 @@ def awkward_tables(seed, calls=1500):
         "app_users": [(0, ""), (1, "x"), (-2, "x")],
         "import_lines": delivered([dump_line(number) for number in range(300)]),
     }
+
+    def damaged(row):
+        spoiled = {int: [None, 0, 2, 77], str: [None, "log", "Acme"]}
+        return [rng.choice(spoiled[type(cell)]) if rng.random() < 0.1 else cell for cell in row]
+
+    for spec in INVENTORY_TABLES:
+        rows = tables[spec.name]
+        tables[RESTORED + spec.name] = [damaged(row) for row in rng.choices(rows, k=len(rows) + 9)]
+    return tables

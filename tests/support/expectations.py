@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 
+from stowline.analytics.questions import LIST_KINDS, READ_KINDS
 from stowline.jobs.common import sql_definitions
 from stowline.model import CHANGE_KINDS
 from tests.support.data import assert_same_rows, grouped, rows_of
@@ -99,6 +100,47 @@ def point_in_time_values(data):
     return _answers_in_time(data, Fleet.answer, *kinds)
 
 
+@brute_force
+def point_in_time_lists(data):
+    return _answers_in_time(data, Fleet.list_files, *LIST_KINDS)
+
+
+@brute_force
+def change_then_ask(data):
+    fleet = Fleet(data)
+    for kind in """add_file add_disk add_ram add_disk_and_file attach_ram place_file detach_ram
+        unplace_file delete_file delete_ram delete_disk""".split():
+        fleet.after(data.calls(CHANGES, kind))
+    amounts = {"get_file": "file_size", "get_disk": "free_space", "get_ram": "ram_size"}
+    for read in data.calls("read_requests", *READ_KINDS):
+        if read.kind in amounts:
+            noun = read.kind.removeprefix("get_")
+            record = fleet.record(noun, getattr(read, f"{noun}_id"))
+            answer = bool(record), None, record.get(amounts[read.kind]), None, None
+        elif read.kind in LIST_KINDS:
+            answer = None, None, None, None, *fleet.list_files(read)
+        else:
+            answer = None, *fleet.answer(read), None
+        yield read.seq, read.kind, *answer
+
+
+@brute_force
+def daily_storage_bill(data):
+    fleet, calls, done = Fleet(data), data.calls(CHANGES), 0
+    dated = [(call.requested_at.date(), at) for at, call in enumerate(calls) if call.requested_at]
+    firsts = dict(reversed(dated))
+    for day in sorted(firsts):
+        close = min((at for later, at in firsts.items() if later > day), default=len(calls))
+        yield from ((day, *row) for row in fleet.after(calls[done:close]).bill_rows())
+        done = close
+
+
+@brute_force
+def stream_inventory(data):
+    yield from ((*row, None, None) for row in resume_change_batches(data))
+    yield from (("outcomes", *[None] * 10, row[0], row[2]) for row in replay_change_log(data))
+
+
 @brute_force
 def copy_history(data):
     fleet = Fleet(data).after(data.calls(CHANGES))
@@ -267,7 +309,7 @@ def plan_second_copies(data, rows):
 @laws
 def rebalance_disks(data, rows):
     _room_left(data, rows)
-    _holders_after(data, rows)
+    holders = _holders_after(data, rows)
     moved = [(row.file_id, row.from_disk_id) for row in rows]
     assert len(set(moved) & set(data.placements)) == len(moved)
     used = Counter()
@@ -288,6 +330,30 @@ def rebalance_disks(data, rows):
         assert row.from_fill_after >= 0.5 and target.unit_cost <= 2 * donor.unit_cost
         assert row.cost_change == (target.unit_cost - donor.unit_cost) * row.file_size
 
+    # No disk that was too full, and is still above its target, has a legal move left.
+    capacity = {disk.disk_id: used[disk.disk_id] + disk.free_space for disk in data.disks}
+    rooms = {key: int(0.8 * whole) - max(used[key], after[key]) for key, whole in capacity.items()}
+    receivers = [(key, room) for key, room in rooms.items() if room > 0]
+    for file_id, key in set(data.placements) - set(moved):
+        size, whole = data.file[file_id].file_size, capacity[key]
+        must_shed = used[key] > 0.9 * whole and after[key] > 0.8 * whole
+        if must_shed and 0 < size <= after[key] - whole / 2:
+            roomy = {disk for disk, room in receivers if room >= size} - holders[file_id]
+            assert all(data.disk[disk].unit_cost > 2 * data.disk[key].unit_cost for disk in roomy)
+
+
+@laws
+def plan_maintenance_waves(data, rows):
+    assert sorted(row.disk_id for row in rows) == sorted(data.disk)
+    waves, blocked = dict(rows), defaultdict(set)
+    for disks in grouped(data.placements).values():
+        spread = Counter(waves[disk] for disk in disks)
+        assert len(spread) > 1 or len(disks) == 1
+        for disk in disks:
+            if len(spread) == 2 and spread[waves[disk]] == 1:
+                blocked[disk] |= spread.keys()
+    assert all(wave >= 1 and set(range(1, wave)) <= blocked[disk] for disk, wave in rows)
+
 
 @laws
 def backup_disk_cover(data, rows):

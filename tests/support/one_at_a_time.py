@@ -142,6 +142,11 @@ class Fleet:
             self._unlink(call.file_id, disk_id, refund=disk_id == call.disk_id)
         return "OK"
 
+    def on_unplace_single_copy(self, call):
+        if call.disk_id in self.holders[call.file_id]:
+            self._unlink(call.file_id, call.disk_id, refund=True)
+        return "OK"
+
     def on_attach_ram(self, call):
         if call.ram_id not in self.rams or call.disk_id not in self.disks:
             return "ERROR" if None in (call.ram_id, call.disk_id) else "NOT_EXISTS"
@@ -199,3 +204,24 @@ class Fleet:
         if read.disk_id is None and read.text_arg is not None:
             return -1.0, None, None
         return self.used_space(disk) / max(len(disk.files), 1), None, None
+
+    def list_files(self, read):
+        """``(file_ids,)``."""
+        if read.kind == "close_files":
+            own, exists = self.holders[read.file_id], read.file_id in self.files
+            others = sorted(self.files.keys() - {read.file_id}) if exists else []
+            return ([key for key in others if 2 * len(own & self.holders[key]) >= len(own)][:10],)
+        disk = self.disks.get(read.disk_id) or Disk("", 0, -1, 0)
+        limit, highest_first = disk.free_space, read.kind == "files_fitting_disk"
+        if not highest_first:
+            limit = min(limit, sum(self.rams[ram_id].ram_size for ram_id in disk.rams) or -1)
+        fitting = [key for key, file in self.files.items() if file.file_size <= limit]
+        return (sorted(fitting, reverse=highest_first)[:5],)
+
+    def bill_rows(self):
+        """Per type: its files, unplaced files, copies, stored size and cost."""
+        by_type = defaultdict(list)
+        for key, file in self.files.items():
+            copies = len(self.holders[key])
+            by_type[file.file_type].append((1, copies == 0, copies, copies * file.file_size))
+        return [(name, *map(sum, zip(*of)), self.bill[name]) for name, of in by_type.items()]

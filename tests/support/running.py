@@ -3,6 +3,16 @@
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from stowline.session import GROUP_ROWS_SETTING, PARTITIONS_SETTING
+
+
+def slicing_session(spark, partitions=12):
+    """A session in which a handful of rows is already too many for one task."""
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, 6)
+    session.conf.set(PARTITIONS_SETTING, partitions)
+    return session
+
 
 @contextmanager
 def started_ahead(request, run):

@@ -127,9 +127,11 @@ def test_the_integrity_report_counts_each_kind_of_flaw(spark):
         placements=[(1, 1), (1, 1), (3, 1), (None, 1)],
     )
     assert sorted(rows_of(integrity_report(broken))) == [
+        ("attachments", 0, 0, 0, 0, 0),
         ("data_files", 3, 1, 1, 1, 0),
         ("disks", 1, 0, 1, 0, 0),
         ("placements", 4, 1, 0, 1, 1),
+        ("rams", 0, 0, 0, 0, 0),
     ]
 
 

@@ -36,3 +36,21 @@ def test_an_output_folder_is_refused_for_a_job_that_writes_nothing(data):
 def test_a_missing_store_is_reported_plainly(data, tmp_path):
     with pytest.raises(SystemExit, match="no inventory store"):
         main(["apply", str(tmp_path / "absent"), f"{data.folder}/change_requests.parquet"])
+
+
+def test_jobs_build_on_each_other_in_a_store_that_then_answers(spark, data, tmp_path):
+    def saved(name, *arguments):
+        main([*arguments, "--save", str(tmp_path / name)])
+        return rows_of(spark.read.parquet(str(tmp_path / name)))
+
+    log = [
+        {"seq": 1, "kind": "place_file", "file_id": 7, "disk_id": 2},
+        {"seq": 2, "kind": "add_file", "file_id": 7, "file_type": "log", "file_size": 3},
+    ]
+    store, requests = str(tmp_path / "store"), write_folder(tmp_path / "new", change_requests=log)
+    main(["create", store, "--data", data.folder])
+    for job in ("add_files", "place_files"):
+        main(["run", job, "--data", requests.folder, "--store", store])
+    assert saved("bill", "run", "cost_by_type", "--store", store) == [("log", 6)]
+    means = saved("means", "ask", store, "avg_file_size", "2", "1", "two")
+    assert [row.avg_size for row in sorted(means)] == [3, 0, -1]

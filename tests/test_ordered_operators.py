@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from stowline.operators import kernels, ledger
 from stowline.operators.matching import greedy_matching
 from stowline.operators.ordered import (
     SLICE,
@@ -16,6 +18,7 @@ from stowline.operators.ordered import (
     sum_before,
     with_version,
 )
+from stowline.operators.periods import PERIOD, Periods
 from stowline.operators.thresholds import lowest_up_to, totals_up_to
 from tests.support.data import assert_same_rows, longs, rows_of
 
@@ -95,3 +98,48 @@ def test_matching_follows_long_chains_and_hot_keys(slicing_spark):
             expected.append(request)
     accepted = greedy_matching(longs(slicing_spark, "seq a b", requests), ["a"], ["b"])
     assert_same_rows(rows_of(accepted), [request[:1] for request in expected])
+
+
+def test_a_hovering_account_does_not_delay_a_roomy_or_a_full_one(slicing_spark, monkeypatch):
+    rng, entries, expected = random.Random(3), [], []
+    full, hovering, roomy = 0, 10, 10**6
+    for opening in (full, hovering, roomy):
+        balance, held = opening, {}
+        for item in range(120):
+            # Each item is claimed, and given up three claims later.
+            amount, until = rng.randint(3, 6), 2 * item + 7
+            entries.append((opening, opening, 2 * item, kernels.CLAIM, item, until, amount))
+            entries.append((opening, opening, until, kernels.REFUND, item, until, amount))
+            held[item] = amount if amount <= balance else 0
+            expected.append((opening, 2 * item, balance - held[item]))
+            balance += held.get(item - 3, 0) - held[item]
+    rows = longs(slicing_spark, "account opening seq role item until amount", entries)
+    passes, outcomes = Counter(), ledger._outcomes
+
+    def counting(folded, account):
+        passes.update(row.account for row in folded.select("account").distinct().collect())
+        return outcomes(folded, account)
+
+    monkeypatch.setattr(ledger, "_outcomes", counting)
+    slicing_spark.conf.set("spark.sql.shuffle.partitions", 21)
+    accounts = OrderedGroups.plan(rows, ["account"], ["seq"])
+    settled = ledger.settle(rows.withColumn("held", F.lit(False)), accounts)
+    claims = settled.where(F.col("role") == kernels.CLAIM).select("account", "seq", "balance")
+    assert_same_rows(rows_of(claims), expected)
+    assert passes[full] == 0 and passes[roomy] <= 4 < passes[hovering]
+
+
+@pytest.mark.parametrize("seqs", [range(-7, 20, 2), [-(2**63), -5, 0, 2**63 - 2, 2**63 - 1], [4]])
+def test_a_moment_shares_one_period_with_each_interval_that_it_lies_in(spark, seqs):
+    ends = [None, -(2**63), *range(-9, 22), 2**63 - 2, 2**63 - 1]
+    spans = [(at, *span) for at, span in enumerate(product(ends, repeat=2))]
+    moments = longs(spark, "seq", [(seq,) for seq in seqs])
+    periods = Periods.spanning(moments)
+    intervals = periods.of_intervals(longs(spark, "id from_seq to_seq", spans))
+    expected = [
+        (seq, at)
+        for seq, (at, start, end) in product(seqs, spans)
+        if (start is None or start < seq) and (end is None or seq <= end)
+    ]
+    met = periods.of_moments(moments).join(intervals, PERIOD)
+    assert_same_rows(rows_of(met.select("seq", "id")), expected)

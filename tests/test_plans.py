@@ -6,8 +6,10 @@ import pytest
 
 from stowline.jobs import planning
 from stowline.plans.rebalance import rebalance
+from stowline.session import concurrently
 from tests.support.data import assert_same_rows, inventory_of, rows_of, write_folder
 from tests.support.expectations import verify
+from tests.support.running import slicing_session, started_ahead
 
 
 @pytest.fixture(scope="module")
@@ -26,13 +28,47 @@ def tight_fleet(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def plans(request, spark, tight_fleet):
+    """Each job's plan when almost everything is sliced, and when nothing is."""
+
+    def run(job):
+        sessions = slicing_session(spark), spark.newSession()
+        steps = [lambda own=own: job(own, tight_fleet.folder).toArrow() for own in sessions]
+        return concurrently(spark, steps)
+
+    with started_ahead(request, run) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("job", [planning.assign_unplaced_files, planning.evacuate_retiring_disks])
-def test_a_plan_keeps_its_laws_when_not_everything_fits(slicing_spark, tight_fleet, job):
-    plan = job(slicing_spark, tight_fleet.folder).toArrow()
+def test_a_plan_keeps_its_laws_when_not_everything_fits(plans, tight_fleet, job):
+    plan, _ = plans[job].result()
     verify(job.__name__, tight_fleet, plan)
     assert 0 < plan["target_disk_id"].null_count < plan.num_rows
 
 
+@pytest.mark.parametrize(
+    "job",
+    [planning.assign_unplaced_files, planning.rebalance_disks, planning.plan_maintenance_waves],
+)
+def test_a_plan_is_the_same_however_few_rows_a_task_may_take(plans, tight_fleet, job):
+    sliced, whole = plans[job].result()
+    verify(job.__name__, tight_fleet, sliced)
+    assert sliced.num_rows > 5
+    assert_same_rows(rows_of(sliced), rows_of(whole))
+
+
+def test_rebalancing_passes_over_a_cheaper_disk_that_holds_the_file(spark):
+    inventory = inventory_of(
+        spark,
+        data_files=[(1, "iso", 80), (2, "log", 20)],
+        disks=[(1, "A", 1, 0, 5), (2, "A", 1, 980, 1), (3, "A", 1, 1000, 2)],
+        placements=[(1, 1), (2, 1), (2, 2)],
+    )
+    assert [move[:3] for move in rows_of(rebalance(inventory))] == [(2, 1, 3)]
+
+
 def test_rebalancing_moves_little_keeps_neighbours_together_and_pays_least(spark):
     sizes = {1: 80, 2: 12, 3: 8, 4: 54, 5: 21, 6: 14, 7: 11}
     inventory = inventory_of(

@@ -3,20 +3,23 @@
 import os
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stowline.analytics.views import DERIVED_VIEWS
+from stowline.changes import batches
 from stowline.jobs import history, storage
 from stowline.jobs.common import all_rows
-from stowline.model import USERS, Change
+from stowline.model import DISKS, OK, USERS, Change
 from stowline.sources import store as store_module
 from stowline.sources.database import SETTINGS_PREFIX, Database, embedded_database
-from stowline.sources.inventory_store import InventoryStore, LateRequests
+from stowline.sources.inventory_store import InventoryStore
 from stowline.sources.keyed_table import KeyedTable
 from stowline.sources.store import ConcurrentCommit, Store
 from tests.support.data import (
+    Data,
     assert_same_rows,
     frame,
     inventory_of,
@@ -104,20 +107,57 @@ def test_clearing_keeps_the_views_and_dropping_removes_them(spark, tmp_path, inv
         store.view("ram_per_disk")
 
 
-def test_a_log_is_applied_once_and_a_straggler_is_not_lost_silently(spark, tmp_path, inventory):
-    def deletes(*seqs):
-        calls = [{"seq": seq, "kind": "delete_disk", "disk_id": 1} for seq in seqs]
-        return frame(spark, "change_requests", calls)
+def disk_deletes(spark, *seqs):
+    calls = [{"seq": seq, "kind": "delete_disk", "disk_id": 1} for seq in seqs]
+    return frame(spark, "change_requests", calls)
 
+
+def successes(outcomes):
+    return {row.seq: row.status == OK for row in rows_of(outcomes)}
+
+
+def test_a_log_applies_once_and_a_straggler_has_its_place_until_a_seal(spark, tmp_path, inventory):
     store = InventoryStore(spark, tmp_path)
     store.create(inventory)
-    assert store.apply_log(deletes(1, 5))
+    assert store.apply_log(disk_deletes(spark, 3, 5))
     assert store.inventory().placements.isEmpty() and store.inventory().files.count() == 4
     version = store.snapshot().version
-    assert not store.apply_log(deletes(5, 1))
-    with pytest.raises(LateRequests):
-        store.apply_log(deletes(3, 9))
+    assert not store.apply_log(disk_deletes(spark, 5, 3))
     assert store.snapshot().version == version
+    assert store.apply_log(disk_deletes(spark, 2, 9))
+    store.seal()
+    assert store.apply_log(disk_deletes(spark, 1))
+    assert successes(store.read("outcomes")) == {1: False, 2: True, 3: False, 5: False, 9: False}
+
+
+def test_a_batch_writes_only_its_edits_and_is_not_applied_again(spark, tmp_path):
+    disks = [(disk_id, "A", 1, 0, 1) for disk_id in range(1, 500)]
+    store = InventoryStore(spark, tmp_path / "store")
+    store.create_over(write_folder(tmp_path / "data", disks=disks).folder)
+    store.apply(batches.delete_disks, disk_deletes(spark, 1))
+    assert sum(pq.read_metadata(part).num_rows for part in tmp_path.rglob("part-*.parquet")) == 4
+    again = frame(spark, "change_requests", [{"seq": 2, **dict(zip(DISKS.columns, disks[0]))}])
+    store.apply(batches.add_disks, again)
+    assert successes(store.apply(batches.delete_disks, disk_deletes(spark, 1))) == {1: True}
+    assert not store.apply_log(disk_deletes(spark, 1))
+    assert_same_rows(rows_of(store.inventory().disks), disks)
+    store.drop_inventory()
+    assert len(Data(tmp_path / "data").disks) == len(disks)
+
+
+def test_a_keyed_table_skips_a_redelivery_and_gives_a_late_request_its_place(spark, store):
+    def deliver(*calls):
+        rows = [dict(zip(("seq", "kind", "user_id", "user_name"), call)) for call in calls]
+        users.apply_log(frame(spark, "user_requests", rows), "add", "remove")
+        return sorted(rows_of(users.read()))
+
+    users = KeyedTable(store, USERS)
+    users.create(frame(spark, "app_users", [(2, "old")]))
+    assert deliver((1, "add", 1, "x"), (2, "remove", 1), (6, "add", 2, "new")) == [(2, "old")]
+    assert deliver((1, "add", 1, "x")) == [(2, "old")]
+    assert deliver((4, "remove", 2), (7, "add", 3, "y")) == [(2, "new"), (3, "y")]
+    assert successes(users.outcomes()) == dict.fromkeys([1, 2, 4, 6, 7], True)
+    assert users.outcomes().count() == 5
 
 
 def test_a_keyed_table_ignores_dry_runs_and_can_be_dropped_twice(spark, store):

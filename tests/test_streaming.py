@@ -1,4 +1,4 @@
-"""Streams end in the same tables however their input is ordered, cut up and interrupted."""
+"""Streams end in the same tables however their input is ordered, sliced and interrupted."""
 
 import shutil
 from datetime import UTC, datetime, timedelta
@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from stowline.cli import all_jobs
 from stowline.jobs import streams
+from stowline.session import PARTITIONS_SETTING, stream_session
 from stowline.sources.store import Store
 from tests.support.data import awkward_tables, rows_of, write_folder
 from tests.support.expectations import verify
-from tests.support.running import started_ahead
+from tests.support.running import slicing_session, started_ahead
 
 STREAM_JOBS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 LOGS = ("change_requests", "read_requests")
@@ -41,7 +42,8 @@ def interrupted_runs(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
     def run(job):
-        session, data_dir, out_dir = spark.newSession(), root / job / "data", root / job / "out"
+        session = slicing_session(spark, 6)
+        data_dir, out_dir = root / job / "data", root / job / "out"
         for number, delivery in enumerate(deliveries(awkward_tables(seed=3, calls=900))):
             data = write_folder(data_dir, part=str(number), **delivery)
             result = STREAM_JOBS[job](session, data.folder, str(out_dir))
@@ -81,3 +83,31 @@ def test_lost_progress_is_noticed_and_a_dropped_store_starts_over(spark, tmp_pat
         streams.stream_file_catalog(spark, data.folder, out_dir)
     Store(spark, out_dir).drop()
     assert rows_of(streams.stream_file_catalog(spark, data.folder, out_dir)) == [(4, "", 0, 1)]
+
+
+def test_a_late_placement_redoes_only_its_own_disk_and_no_bill_is_computed(spark, tmp_path):
+    def balances(part, *placements, **tables):
+        calls = [(seq, None, "place_file", *link) for seq, *link in placements]
+        data = write_folder(tmp_path / "data", part, change_requests=calls, **tables)
+        return sorted(rows_of(streams.stream_place_files(spark, data.folder, tmp_path / "out")))
+
+    # The cost of one such copy would not fit 64 bits.
+    files = [(file_id, "iso", 2**40) for file_id in (1, 2)]
+    disks = [(disk_id, "A", 1, 2**40, 2**24) for disk_id in (1, 2)]
+    first = balances("first", (5, 1, 1), (6, 1, 2), data_files=files, disks=disks)
+    assert first == [(1, 1, 0, 0, 0), (2, 1, 0, 0, 0)]
+    assert balances("second", (1, 2, 1), (9, 2, 2)) == [(1, 1, 1, 0, 0), (2, 1, 1, 0, 0)]
+    tables = Store(spark, tmp_path / "out").snapshot()
+    assert rows_of(tables.last_removed("moves")) == [(5, 1)]
+    assert sorted(rows_of(tables.read("placements"))) == [(1, 2), (2, 1)]
+
+
+def test_a_stream_gets_fewer_partitions_in_a_session_of_its_own(spark):
+    shared = spark.newSession()
+    settings = {PARTITIONS_SETTING: "5000", "spark.sql.session.timeZone": "+01:00"}
+    for name, value in settings.items():
+        shared.conf.set(name, value)
+    own = stream_session(shared)
+    assert [shared.conf.get(name) for name in settings] == ["5000", "+01:00"]
+    cores = str(spark.sparkContext.defaultParallelism)
+    assert [own.conf.get(name) for name in settings] == [cores, "+01:00"]

@@ -10,8 +10,8 @@ from stowline.operators.frames import small_table
 
 FUNCTION_WORDS = "the of and to in a is that it for on was".split()
 # Names that the operators use for their own columns.
-CLASHING_NAMES = """size group score spans ids length offset start piece kept rows row sha256 content
-    listed rank toxic shard position bucket component_id""".split()
+CLASHING_NAMES = """size group score spans ids length offset start piece kept rows row sha256
+    content listed rank toxic shard position bucket component_id""".split()
 
 
 def documents(spark, rows, partitions=3):
@@ -25,7 +25,8 @@ def with_clashing_columns(rows):
 
 
 def made_up_word(rng):
-    return "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(rng.randint(2, 4)))
+    syllables = range(rng.randint(2, 4))
+    return "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in syllables)
 
 
 def prose(rng, length):

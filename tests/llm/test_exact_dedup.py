@@ -39,8 +39,8 @@ def test_odd_rows_each_get_a_verdict(odd_docs, keep, pick):
 
 def test_only_the_case_of_ascii_letters_is_ignored(spark):
     docs = documents(spark, enumerate(["ÉTÉ Ab", "ÉtÉ aB", "été ab", "AB", "ab", "ab "]))
-    copies = exact_dedup.find_copies(docs, jobs.folded_text(), "largest").select("doc_id", "keep_id")
-    assert dict(rows_of(copies)) == {0: 1, 1: 1, 2: 2, 3: 4, 4: 4, 5: 5}
+    copies = exact_dedup.find_copies(docs, jobs.folded_text(), "largest")
+    assert dict(row[:2] for row in rows_of(copies)) == {0: 1, 1: 1, 2: 2, 3: 4, 4: 4, 5: 5}
 
 
 def test_one_row_per_text_stays_whatever_the_ids(spark, odd_docs, no_docs):
@@ -49,5 +49,6 @@ def test_one_row_per_text_stays_whatever_the_ids(spark, odd_docs, no_docs):
     assert_same_rows(rows_of(kept), [(1, "a"), (0, "b"), (2, "c"), (None, "d")])
     kept = exact_dedup.drop_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(row.text or "" for row in rows_of(kept)) == sorted({t or "" for _, t in odd_rows()})
+    distinct = {text or "" for _, text in odd_rows()}
+    assert sorted(row.text or "" for row in rows_of(kept)) == sorted(distinct)
     assert exact_dedup.drop_copies(no_docs).isEmpty()

@@ -91,7 +91,7 @@ def test_odd_rows_each_get_a_result(odd_docs, no_docs):
 
 
 def test_the_threshold_itself_links_and_a_repeated_id_goes_by_its_first_text(spark):
-    letters = [" ".join("abcdefghij"[:length]) for length in range(11)]
-    rows = [(1, letters[7]), (2, letters[8]), (3, letters[10]), (4, letters[10]), (4, "z"), (5, "z")]
+    texts = [" ".join("abcdefghij"[:length]) for length in (7, 8, 10, 10)]
+    rows = [*enumerate(texts, 1), (4, "z"), (5, "z")]
     found = rows_of(JaccardJoin(documents(spark, rows)).components())
     assert_same_rows(found, [(1, 3, 1), (2, 4, 1), (3, 6, 3), (4, 6, 3), (4, 1, 3), (5, 1, 5)])

@@ -12,7 +12,8 @@ from tests.support.data import assert_same_rows, rows_of
 
 def embeddings(spark, rows):
     records = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in rows]
-    return with_clashing_columns(small_table(spark, records, "vec_id long, embedding array<double>"))
+    table = small_table(spark, records, "vec_id long, embedding array<double>")
+    return with_clashing_columns(table)
 
 
 def brute_force(vectors, query_ids):
@@ -34,7 +35,8 @@ def test_recall_from_a_stored_index_with_a_tight_crowd_and_many_copies(spark, tm
 
     true = neighbours.search_exhaustively(index, queries)
     assert_same_rows(rows_of(true), list(brute_force(vectors, range(0, 4500, 20))))
-    assert neighbours.recall(neighbours.search(index, queries, beam=40, block_rows=100), true) > 0.97
+    found = neighbours.search(index, queries, beam=40, block_rows=100)
+    assert neighbours.recall(found, true) > 0.97
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):

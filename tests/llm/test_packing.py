@@ -66,11 +66,10 @@ def test_odd_documents_come_back_whole_from_their_sequences(odd_docs, tokenizer,
     for doc_id, text in odd_rows():
         ids = [*library_tokenizer.encode(text or "", add_special_tokens=False).ids, 7]
         expected += [(doc_id, ids[start : start + 100]) for start in range(0, len(ids), 100)]
-    found = [
-        (doc_id, part.tolist())
-        for row in rows_of(packing.assemble_sequences(placed))
-        for doc_id, part in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
-    ]
+    found = []
+    for row in rows_of(packing.assemble_sequences(placed)):
+        parts = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        found += zip(row.doc_ids, (part.tolist() for part in parts))
     assert_same_rows(found, expected)
 
 
@@ -90,5 +89,6 @@ def test_no_documents_give_no_pieces_and_a_piece_too_long_is_refused(spark, no_d
 
 
 def test_the_job_packs_the_sample_as_tightly_as_one_machine(spark, sample_dir, tokenizer_dir):
-    placed = rows_of(jobs.packed_pieces(spark, sample_dir).select("sequence_id", "offset", "length"))
+    pieces = jobs.packed_pieces(spark, sample_dir)
+    placed = rows_of(pieces.select("sequence_id", "offset", "length"))
     assert fills_of(placed, 2048) == one_at_a_time([row.length for row in placed], 2048)

@@ -22,7 +22,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a_@.+- ()1é٣😀\n", "a@b.c", "25", "256", "007", "1.2.", "4111", "1111", "+44 ", "0000"]
+FRAGMENTS = [*"a_@.+- ()1é٣😀\n", *"a@b.c 25 256 007 1.2. 4111 1111 0000".split(), "+44 "]
 
 
 def plain_spans(text):
@@ -86,8 +86,8 @@ def test_context_decides_what_is_redacted_beyond_the_certain_kinds(spark, detect
         "Your order 2025550142 left on 2021-03-14 for 1 299 euros": None,
     }
     docs = documents(spark, enumerate(cases)).withColumn("n_chars", F.lit(-1))
-    expected = [(at, new or old, len(new) if new else -1) for at, (old, new) in enumerate(cases.items())]
-    assert_same_rows(rows_of(pii.redact(docs, detector, "n_chars")), expected)
+    expected = [(new, len(new)) if new else (old, -1) for old, new in cases.items()]
+    assert [row[1:] for row in sorted(rows_of(pii.redact(docs, detector, "n_chars")))] == expected
 
 
 def test_odd_rows_pass_unchanged(detector, odd_docs, no_docs):

@@ -27,12 +27,13 @@ def test_each_stage_removes_or_changes_just_what_it_should(spark, tmp_path, libr
     write_corpus(spark, tmp_path, with_clashing_columns(docs), labels)
 
     docs = given = jobs.read(spark, tmp_path)
-    effects = [(range(30), {}), ([50, 202], {}), ([201], {}), ([], {204: "Write to [EMAIL] today."})]
+    redacted = {204: "Write to [EMAIL] today."}
+    effects = [(range(30), {}), ([50, 202], {}), ([201], {}), ([], redacted)]
     for (_, stage), (dropped, changed) in zip(corpus_pipeline.STAGES, effects):
         docs = materialize(stage(spark, docs, tmp_path))
         texts = {doc_id: text for doc_id, text in texts.items() if doc_id not in dropped} | changed
         assert docs.dtypes == given.dtypes
-        expected = [(doc_id, text, None if text is None else len(text)) for doc_id, text in texts.items()]
+        expected = [(at, text, None if text is None else len(text)) for at, text in texts.items()]
         assert_same_rows(rows_of(docs.select("doc_id", "text", "n_chars")), expected)
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, tmp_path)

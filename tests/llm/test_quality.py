@@ -24,7 +24,8 @@ def corpus(seed, count):
     """Every sixth document is spoiled."""
     rng = random.Random(seed)
     texts = [prose(rng, rng.randint(60, 300)) for _ in range(count)]
-    return [(at, text if at % 6 else rng.choice(SPOILERS)(text.split())) for at, text in enumerate(texts)]
+    texts[::6] = [rng.choice(SPOILERS)(text.split()) for text in texts[::6]]
+    return list(enumerate(texts))
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,7 @@ def test_odd_rows_can_be_learned_from_and_scored(model, odd_docs, no_docs):
 
 def test_the_job_agrees_with_labels_that_it_never_reads(spark, sample_dir):
     larger = sample_dir.with_name("sf0.01")
-    rows = rows_of(jobs.quality_scores(spark, larger).join(jobs.read(spark, larger, "labels"), "doc_id"))
+    labels = jobs.read(spark, larger, "labels")
+    rows = rows_of(jobs.quality_scores(spark, larger).join(labels, "doc_id"))
     for label in (0, 1):
         assert np.mean([row.keep == label for row in rows if row.quality == label]) >= 0.93

@@ -64,12 +64,13 @@ def test_written_shards_hold_every_record_once(spark, records, tmp_path):
     assert_same_rows(rows_of(spark.read.parquet(path).select(*expected.columns)), rows_of(expected))
 
 
-def test_the_job_places_odd_rows_without_python_and_reuses_its_map(spark, odd_docs, tmp_path, capsys):
+def test_the_job_places_odd_rows_natively_and_reuses_its_map(spark, odd_docs, tmp_path, capsys):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
     results = [jobs.document_shards(spark, tmp_path, tmp_path / "map") for _ in range(2)]
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in odd_rows()]
     rows = rows_of(results[0])
-    assert_same_rows([row[:3] for row in rows], [(i, len(raw) + 8, crc32(raw)) for i, raw in encoded])
+    expected = [(doc_id, len(raw) + 8, crc32(raw)) for doc_id, raw in encoded]
+    assert_same_rows([row[:3] for row in rows], expected)
     assert len({(row.shard, row.slot) for row in rows}) == len(rows)
     assert_same_rows(rows_of(results[1]), rows)
     results[0].explain()

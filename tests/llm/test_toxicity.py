@@ -77,7 +77,7 @@ def test_unseen_documents_are_told_apart(spark, model):
 def test_spans_count_code_points_and_stay_within_their_text(spark, model):
     texts = ["é😀 the QUÄXLING, wuzzock! of a zorkhead", "wuzzock of the 文字"]
     scored = rows_of(toxicity.score_toxicity(documents(spark, enumerate(texts), 1), model))
-    found = {row.doc_id: [texts[row.doc_id][s["start"] : s["end"]] for s in row.spans] for row in scored}
+    found = {at: [texts[at][x["start"] : x["end"]] for x in spans] for at, _, spans in scored}
     assert found == {0: ["QUÄXLING, wuzzock", "zorkhead"], 1: ["wuzzock"]}
 
 
@@ -94,7 +94,7 @@ def test_without_toxic_examples_nothing_is_rejected(spark, odd_docs, labels):
     assert toxicity.drop_toxic(odd_docs, blank, 0.3).count() == len(odd_rows())
 
 
-def test_the_job_is_accurate_on_held_out_rows_and_never_reads_their_labels(spark, sample_dir, tmp_path):
+def test_the_job_is_accurate_on_held_out_rows_whatever_their_labels_say(spark, sample_dir, tmp_path):
     larger = sample_dir.with_name("sf0.01")
     labels = jobs.read(spark, larger, "labels")
     flipped = labels.withColumn("toxic", F.abs(F.col("toxic") - jobs.held_out().cast("int")))

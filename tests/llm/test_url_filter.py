@@ -9,7 +9,8 @@ from stowline.llm.url_filter import ACTIONS, SCOPES, judge_captures, validity_in
 from stowline.operators.frames import small_table
 from tests.support.data import assert_same_rows, rows_of
 
-ENTRY_COLUMNS = "scope string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+ENTRY_COLUMNS = """scope string, pattern string, action string,
+    effective_at timestamp, expires_at timestamp"""
 
 
 def day(number):
@@ -59,7 +60,7 @@ def test_verdicts_equal_those_of_reading_the_list_at_each_fetch(spark):
         pattern = rng.choice(hosts) + (rng.choice(paths) if scope in ("path", "url") else "")
         end = rng.choice([None, start + rng.randrange(-10, 90, 10)])
         entries.append((scope, pattern, rng.choice(ACTIONS), start, end))
-    fetches = [(rng.choice(hosts), rng.choice(paths), rng.randrange(-5, 260, 5)) for _ in range(900)]
+    fetches = [tuple(map(rng.choice, (hosts, paths, range(-5, 260, 5)))) for _ in range(900)]
     captures = captures_of(spark, [(f"https://{host}{path}", at) for host, path, at in fetches])
     judged = judge_captures(captures, entries_of(spark, entries + entries[:9]))
     expected = [(f"https://{h}{p}", at, *verdict(entries, h, p, at)) for h, p, at in fetches]
@@ -68,7 +69,7 @@ def test_verdicts_equal_those_of_reading_the_list_at_each_fetch(spark):
 
 def test_entries_become_disjoint_intervals_and_unreadable_ones_are_ignored(spark):
     history = [("block", 0, None), ("remove", 5, None), ("allow", 90, None), ("block", 90, 95)]
-    unreadable = [("host", None, "block", 1), ("host", "a.test", "ban", 2), (None, "a.test", "block", 3)]
+    unreadable = [("host", None, "block", 1), ("host", "a.test", "ban", 2), (None, "a", "block", 3)]
     entries = [("host", "WWW.A.test.", *step) for step in history] + [("host", "a.test", "allow")]
     intervals = validity_intervals(entries_of(spark, entries + unreadable)).toArrow().to_pylist()
     expected = [("host", "a.test", "block", day(start), day(start + 5)) for start in (0, 90)]

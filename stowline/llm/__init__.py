@@ -1,7 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
 They read ``doc_id`` and ``text``, and take a null text as empty. Those that report on documents
-ignore all other columns; those that filter or rewrite documents pass them through untouched.
+ignore all other columns, whatever their names; those that filter or rewrite documents pass them
+through untouched. Texts are processed whole, in memory that grows only with the longest one. A
+repeated row gets its result each time, and no documents give no rows.
 """
 
 import sys

@@ -24,10 +24,15 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long")
 
 
-def text() -> Column:
+def stored_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text() -> Column:
+    """The text as it is read: bytes that are not UTF-8 become the replacement character."""
+    return F.make_valid_utf8(stored_text())
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 

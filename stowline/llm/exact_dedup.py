@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import run_offsets, to_numpy
-from stowline.llm.documents import doc_id, join_ids, text
+from stowline.llm.documents import doc_id, join_ids, stored_text
 from stowline.llm.words import utf8_bytes
 from stowline.operators.frames import lookup
 from stowline.scratch import materialize
@@ -119,7 +119,7 @@ def merge_digests(entries: DataFrame, fan_in: int) -> DataFrame:
 
 
 def _content(content: Column | None) -> Column:
-    return text() if content is None else F.coalesce(content, F.lit(""))
+    return stored_text() if content is None else F.coalesce(content, F.lit(""))
 
 
 def _proof(content: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.llm import bpe, exact_dedup, neighbours, packing, pii, quality, sharding, toxicity
-from stowline.llm.documents import text
+from stowline.llm.documents import stored_text
 from stowline.llm.jaccard import JaccardJoin
 from stowline.llm.pii_candidates import CERTAIN_KINDS
 from stowline.llm.pii_examples import made_up_examples
@@ -56,7 +56,7 @@ def document_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
     A map that is already there is rebalanced, and gains a version if any slot moves.
     """
     measured = sharding.measure(read(spark, data_dir))
-    checksum = F.crc32(text().cast("binary")).alias("text_crc32")
+    checksum = F.crc32(stored_text().cast("binary")).alias("text_crc32")
     records = materialize(measured.select("doc_id", "size", "group", checksum))
     path = out_dir or new_path(spark, "slot-map")
     stored = sharding.load_map(spark, path)
@@ -134,7 +134,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def folded_text() -> Column:
-    return exact_dedup.lower_ascii(text())
+    return exact_dedup.lower_ascii(stored_text())
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,5 +155,5 @@ def held_out() -> Column:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie together the documents whose sets of five-word shingles are at least 75% alike."""
+    """Tie together documents that have three quarters of their five-word shingles in common."""
     return JaccardJoin(read(spark, data_dir)).components()

@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.llm.documents import number_rows, text
+from stowline.llm.documents import number_rows, stored_text
 from stowline.sources.folders import Folder
 
 VIRTUAL_SLOTS = 8192
@@ -41,8 +41,8 @@ class SlotMap:
 
 def measure(docs: DataFrame) -> DataFrame:
     """Set each row's ``size``, its UTF-8 bytes plus 8, and ``group``, which equal texts share."""
-    size = F.octet_length(text()).cast("long") + RECORD_OVERHEAD
-    return docs.withColumns({"size": size, "group": F.xxhash64(text())})
+    size = F.octet_length(stored_text()).cast("long") + RECORD_OVERHEAD
+    return docs.withColumns({"size": size, "group": F.xxhash64(stored_text())})
 
 
 def plan_shards(records: DataFrame, shards: int, slots: int = VIRTUAL_SLOTS) -> SlotMap:

@@ -80,3 +80,10 @@ def test_the_job_gives_the_digests_of_the_library_results(spark, sample_dir, lib
         spelled = " ".join(map(str, ids)), library_tokenizer.decode(ids, False)
         expected.append((doc_id, len(ids), *(sha256(x.encode()).hexdigest() for x in spelled)))
     assert_same_rows(rows_of(jobs.token_round_trip(spark, sample_dir)), expected)
+
+
+def test_bytes_that_are_not_utf_8_are_read_as_the_replacement_character(spark, tokenizer):
+    # A text that is corrupted on purpose for this test.
+    broken = spark.sql("SELECT 1 AS doc_id, CAST(x'61FF62' AS string) AS text")
+    expected = tokenizer.encode(pa.array(["a\ufffdb"])).to_pylist()
+    assert rows_of(bpe.encode(broken, tokenizer)) == [(1, *expected)]

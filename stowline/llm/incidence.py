@@ -23,10 +23,13 @@ from stowline.llm.arrays import (
 from stowline.llm.words import shingle_sets
 
 PROFILE_COLUMNS = "doc_id long, size long, set_high long, set_low long"
-PART_COLUMNS = (
-    "block long, shingles array<long>, bundles array<long>, counts array<int>, leaders array<long>"
-)
-CELL_COLUMNS = "holder long, bundled boolean, column long, frequency long, leader long, weight long"
+PART_COLUMNS = """slab long, block long,
+    shingles array<long>, bundles array<long>, counts array<int>, leaders array<long>"""
+PRIVATE_COLUMNS = "slab long, docs array<long>, counts array<long>"
+CELL_COLUMNS = """slab long, bundles array<long>,
+    columns array<long>, frequencies array<long>, leaders array<long>, weights array<long>"""
+ROW_COLUMNS = """doc_id long, size long, columns array<long>, weights array<long>,
+    buckets array<struct<bucket: long, reach: long>>"""
 # The block number of the row that lists the members of a slab's bundles.
 MEMBERS_BLOCK = -1
 # Columns with more entries in a tile than this are multiplied as dense ones, so many at a time.
@@ -46,76 +49,142 @@ def column_parts(ids: pa.Array, texts: pa.Array, width: int, share: Fraction, bl
     """Cut a slab's rows of the matrix into column blocks, with one entry per shingle.
 
     Only the lowest ``share`` of each set takes part. An entry tells how many of the slab's
-    documents hold the shingle and which is the lowest, its *leader*. If they are several, it names
-    them by a *bundle*, the sum of their scrambled ids. So a shingle in any number of documents
-    costs its block one entry per slab. A last row lists the members of the bundles as leaders.
+    documents hold the shingle and which is the lowest, its *leader*. They are named by a *bundle*,
+    the sum of their scrambled ids, which is left out for just one. So a shingle in any number of
+    documents costs its block one entry per slab. A last row has an entry for each member of each
+    bundle, with the member's size as its count. The slab is named by its lowest id.
     """
     shingles, offsets = shingle_sets(texts, width)
-    taken = -(-np.diff(offsets) * share.numerator // share.denominator)
+    ids, sizes = to_numpy(ids), np.diff(offsets)
+    taken = -(-sizes * share.numerator // share.denominator)
     shingles = scramble(shingles[ranges(offsets[:-1], taken)])
     order = np.argsort(shingles)
-    shingles, docs = shingles[order], np.repeat(to_numpy(ids), taken)[order]
+    shingles, rows = shingles[order], rows_of(offsets_of(taken))[order]
 
     runs = run_offsets(shingles)
-    shingles, counts = shingles[runs[:-1]], np.diff(runs).astype(np.int32)
-    leaders = np.minimum.reduceat(docs, runs[:-1])
-    bundles = np.where(counts > 1, row_sums(scramble(docs), runs), 0).view(np.int64)
+    shingles, counts = shingles[runs[:-1]], np.diff(runs)
+    leaders = np.minimum.reduceat(ids[rows], runs[:-1])
+    bundles = np.where(counts > 1, row_sums(_bundle_of(ids)[rows], runs), 0)
     several = np.flatnonzero(counts > 1)
     examples = several[np.unique(bundles[several], return_index=True)[1]]
-    members = docs[ranges(runs[examples], counts[examples])]
+    members = np.append(rows[ranges(runs[examples], counts[examples])], np.arange(len(ids)))
+    member_bundles = np.append(np.repeat(bundles[examples], counts[examples]), _bundle_of(ids))
 
     block = (shingles >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
     cuts = run_offsets(block)
-    without_members = np.append(cuts, len(shingles))
     with_members = np.append(cuts, len(shingles) + len(members))
     return (
+        np.full(len(cuts), ids.min()),
         np.append(block[cuts[:-1]].astype(np.int64), MEMBERS_BLOCK),
-        to_lists(shingles.view(np.int64), without_members),
-        to_lists(np.append(bundles, np.repeat(bundles[examples], counts[examples])), with_members),
-        to_lists(counts, without_members),
-        to_lists(np.append(leaders, members), with_members),
+        to_lists(shingles.view(np.int64), np.append(cuts, len(shingles))),
+        to_lists(np.append(bundles, member_bundles), with_members),
+        to_lists(np.append(counts, sizes[members]), with_members),
+        to_lists(np.append(leaders, ids[members]), with_members),
     )
 
 
 def count_private(block: pa.Table) -> pa.Table:
-    """Per document, the number of the block's columns that no other document has an entry in."""
+    """For each slab, in how many of the block's columns each of its documents is alone."""
     shingles = flatten(block["shingles"])
     order = np.argsort(shingles)
     runs = run_offsets(shingles[order])
     alone = order[runs[:-1][np.diff(runs) == 1]]
     alone = alone[flatten(block["counts"])[alone] == 1]
-    docs, private = np.unique(flatten(block["leaders"])[alone], return_counts=True)
-    return pa.table({"doc_id": docs, "private": private})
+    slabs, docs = _slab_of_entries(block)[alone], flatten(block["leaders"])[alone]
+    order, groups = _grouped(slabs, docs)
+    first = order[groups[:-1]]
+    return _by_slab(slabs[first], docs=docs[first], counts=np.diff(groups))
+
+
+def total_private(slab: pa.Table) -> pa.Table:
+    """Add up what ``count_private`` found in all blocks for the documents of one slab."""
+    docs, counts = flatten(slab["docs"]), flatten(slab["counts"])
+    order, groups = _grouped(docs)
+    totals = row_sums(counts[order], groups)
+    return pa.table({"doc_id": docs[order[groups[:-1]]], "private": totals})
 
 
 def merge_columns(block: pa.Table) -> pa.Table:
     """Drop the block's columns with one entry, and fold equal columns into one with a weight.
 
-    A ``column`` is named by the sum of its documents' scrambled ids. There is a row for each of
-    its holders, a document or a bundle, with the column's ``frequency`` and ``leader``.
+    A column is named by the sum of its documents' scrambled ids. Each slab is sent a cell for each
+    of its bundles in a column, with the column's frequency and leader over all slabs.
     """
     shingles = flatten(block["shingles"])
     order = np.argsort(shingles)
     bundles, counts, leaders = (flatten(block[x])[order] for x in ("bundles", "counts", "leaders"))
-    runs = run_offsets(shingles[order])
-    summands = np.where(counts > 1, bundles, scramble(leaders).view(np.int64))
-    columns, frequencies = row_sums(summands, runs), row_sums(counts.astype(np.int64), runs)
-    run = rows_of(runs)
-
-    shared = np.flatnonzero(frequencies[run] > 1)
-    shared = shared[np.lexsort((summands[shared], columns[run[shared]]))]
-    cells = run_offsets(columns[run[shared]], summands[shared])
-    first = shared[cells[:-1]]
-    return pa.table(
-        {
-            "holder": np.where(counts[first] > 1, bundles[first], leaders[first]),
-            "bundled": counts[first] > 1,
-            "column": columns[run[first]],
-            "frequency": frequencies[run[first]],
-            "leader": np.minimum.reduceat(leaders, runs[:-1])[run[first]],
-            "weight": np.diff(cells),
-        }
+    runs, bundles = run_offsets(shingles[order]), np.where(counts > 1, bundles, _bundle_of(leaders))
+    columns, frequencies = row_sums(bundles, runs), row_sums(counts.astype(np.int64), runs)
+
+    shared = np.flatnonzero(frequencies[rows_of(runs)] > 1)
+    run, bundles = rows_of(runs)[shared], bundles[shared]
+    slabs = _slab_of_entries(block)[order[shared]]
+    order, cells = _grouped(slabs, columns[run])
+    first = order[cells[:-1]]
+    return _by_slab(
+        slabs[first],
+        bundles=bundles[first],
+        columns=columns[run[first]],
+        frequencies=frequencies[run[first]],
+        leaders=np.minimum.reduceat(leaders, runs[:-1])[run[first]],
+        weights=np.diff(cells),
+    )
+
+
+def reduce_rows(cells: pa.Table, members: pa.Table, threshold: Fraction) -> pa.Table:
+    """The rows of one slab that share enough for a link, with the buckets of their rarest columns.
+
+    A column's ``reach`` is the row's weight from there on, and so the greatest overlap with a row
+    that shares no rarer column.
+    """
+    bundles, columns = flatten(cells["bundles"]), flatten(cells["columns"])
+    order, groups = _grouped(bundles, columns)
+    distinct, weights = order[groups[:-1]], row_sums(flatten(cells["weights"])[order], groups)
+    starts, ends = (
+        np.searchsorted(bundles[distinct], flatten(members["bundles"]), side)
+        for side in ("left", "right")
     )
+    at = ranges(starts, ends - starts)
+    docs, sizes = (np.repeat(flatten(members[x]), ends - starts) for x in ("leaders", "counts"))
+    order = np.lexsort((columns[distinct[at]], flatten(cells["frequencies"])[distinct[at]], docs))
+    docs, sizes, at = docs[order], sizes[order].astype(np.int64), at[order]
+
+    rows, before = run_offsets(docs), offsets_of(weights[at])
+    reach = np.repeat(before[rows[1:]], np.diff(rows)) - before[:-1]
+    leaders = flatten(cells["leaders"])[distinct[at]]
+    rare = np.flatnonzero(reach * threshold.denominator >= sizes * threshold.numerator)
+    order, groups = _grouped(docs[rare], leaders[rare])
+    best = np.sort(rare[order[groups[:-1]]])
+    buckets = pa.StructArray.from_arrays([leaders[best], reach[best]], ["bucket", "reach"])
+    bucket_offsets = np.searchsorted(best, rows)
+    matrix = {
+        "doc_id": docs[rows[:-1]],
+        "size": sizes[rows[:-1]],
+        "columns": to_lists(columns[distinct[at]], rows),
+        "weights": to_lists(weights[at], rows),
+        "buckets": to_lists(buckets, bucket_offsets),
+    }
+    return pa.table(matrix).filter(np.diff(bucket_offsets) > 0)
+
+
+def _bundle_of(ids: np.ndarray) -> np.ndarray:
+    return scramble(ids).view(np.int64)
+
+
+def _slab_of_entries(block: pa.Table) -> np.ndarray:
+    return to_numpy(block["slab"])[rows_of(list_offsets(block["shingles"]))]
+
+
+def _grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts by ``keys``, and the offsets of the groups in it."""
+    order = np.lexsort(keys[::-1])
+    return order, run_offsets(*(key[order] for key in keys))
+
+
+def _by_slab(slabs: np.ndarray, **arrays: np.ndarray) -> pa.Table:
+    cuts = run_offsets(slabs)
+    lists = {name: to_lists(values, cuts) for name, values in arrays.items()}
+    return pa.table({"slab": slabs[cuts[:-1]]} | lists)
 
 
 def tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -9,7 +9,7 @@ product down without losing a link:
 2. Rows go if they have more shingles of their own than a link allows. The lowest shingles of each
    set are enough to show that, so most of the matrix is never shuffled.
 3. Column blocks of the rest drop the columns with one entry, and fold equal ones into one with a
-   weight. A shared passage becomes a single column.
+   weight, so that a shared passage becomes a single column. They answer to the row blocks.
 4. Linked rows share one of the rarest columns of each. Rows meet in a *bucket* for the lowest
    document of each such column.
 5. Buckets are packed or cut into *tiles* of bounded size. A task multiplies a tile, accumulates the
@@ -26,7 +26,7 @@ from fractions import Fraction
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.documents import doc_id, join_ids, map_documents, text
@@ -34,13 +34,17 @@ from stowline.llm.incidence import (
     CELL_COLUMNS,
     MEMBERS_BLOCK,
     PART_COLUMNS,
+    PRIVATE_COLUMNS,
     PROFILE_COLUMNS,
+    ROW_COLUMNS,
     column_parts,
     count_private,
     merge_columns,
     profile_sets,
+    reduce_rows,
     tile_forest,
     tile_links,
+    total_private,
 )
 from stowline.operators.components import connected_components, with_component
 from stowline.operators.frames import lookup, top_rows
@@ -72,7 +76,7 @@ class JaccardJoin:
             map_documents(docs, partial(profile_sets, width=width), PROFILE_COLUMNS)
         )
         self._sets = materialize(self._group_equal_sets())
-        self._matrix = materialize(self._reduced_rows(self._weighted_cells(self._screen())))
+        self._matrix = materialize(self._reduced_rows(self._screen()))
         self._members = materialize(self._fill_buckets())
 
     def membership(self) -> DataFrame:
@@ -137,13 +141,14 @@ class JaccardJoin:
         share = min(max(spare * Fraction(4, 3), Fraction(1, 10)), Fraction(1))
         entries = self._profiles.agg(F.sum("size")).first()[0] or 0
         parts = self._column_parts(self._docs.where("doc_id IS NOT NULL"), share, entries)
-        counted = (
+        private = (
             parts.where(F.col("block") != MEMBERS_BLOCK)
             .drop("bundles")
             .groupBy("block")
-            .applyInArrow(count_private, "doc_id long, private long")
+            .applyInArrow(count_private, PRIVATE_COLUMNS)
+            .groupBy("slab")
+            .applyInArrow(total_private, "doc_id long, private long")
         )
-        private = counted.groupBy("doc_id").agg(F.sum("private").alias("private"))
         rows = self._sets.where("doc_id = representative AND size > 0")
         few = (F.zeroifnull("private") - 1) * spare.denominator < F.col("size") * spare.numerator
         return materialize(rows.join(private, "doc_id", "left").where(few | F.col("ambiguous")))
@@ -153,46 +158,21 @@ class JaccardJoin:
         kernel = partial(column_parts, width=self._width, share=share, blocks=blocks)
         return map_documents(docs, kernel, PART_COLUMNS)
 
-    def _weighted_cells(self, screened: DataFrame) -> DataFrame:
+    def _reduced_rows(self, screened: DataFrame) -> DataFrame:
         """The matrix of the screened rows, with one weighted cell for all equal columns."""
         count, entries = screened.agg(F.count("*"), F.sum("size")).first()
         docs = self._docs.select(doc_id().alias("doc_id"), text().alias("text"))
         docs = top_rows(join_ids(docs, screened, count, "left_semi"), ["doc_id"], ["text"], 1)
         # Written down because bundles hold only for the slabs that this very pass cuts.
         parts = materialize(self._column_parts(docs, Fraction(1), entries or 0))
-        column = ["column", "frequency", "leader"]
-        cells = (
-            parts.where(F.col("block") != MEMBERS_BLOCK)
-            .groupBy("block")
-            .applyInArrow(merge_columns, CELL_COLUMNS)
-            .groupBy("holder", "bundled", *column)
-            .agg(F.sum("weight").alias("weight"))
-        )
-        lists = parts.where(F.col("block") == MEMBERS_BLOCK)
-        members = lists.selectExpr("inline(arrays_zip(bundles, leaders)) AS (holder, member)")
-        cells = lookup(cells, members, "holder", condition="bundled")
-        return cells.select(F.coalesce("member", "holder").alias("doc_id"), *column, "weight")
+        is_members, threshold = F.col("block") == MEMBERS_BLOCK, self._threshold
 
-    def _reduced_rows(self, cells: DataFrame) -> DataFrame:
-        """Rows that share enough for a link, with the buckets of their rarest columns.
+        def reduce(cells: pa.Table, members: pa.Table) -> pa.Table:
+            return reduce_rows(cells, members, threshold)
 
-        A column's ``reach`` is the row's weight from there on, and so the greatest overlap with a
-        row that shares no rarer column.
-        """
-        commoner = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("column"))
-        same_bucket = Window.partitionBy("doc_id", "leader")
-        cells = cells.join(self._sets.select("doc_id", "size"), "doc_id")
-        cells = cells.withColumn("reach", F.sum("weight").over(commoner))
-        cells = cells.withColumn("best", F.max("reach").over(same_bucket))
-        enough = self._at_least("reach", self._threshold, F.col("size"))
-        entry = F.when(enough & F.expr("reach = best"), F.expr("struct(leader AS bucket, reach)"))
-        rows = cells.groupBy("doc_id", "size").agg(
-            F.collect_list(F.struct("column", "weight")).alias("cells"),
-            F.collect_list(entry).alias("buckets"),
-        )
-        return rows.where("size(buckets) > 0").selectExpr(
-            "doc_id", "size", "cells.column AS columns", "cells.weight AS weights", "buckets"
-        )
+        cells = parts.where(~is_members).groupBy("block").applyInArrow(merge_columns, CELL_COLUMNS)
+        slabs = cells.groupBy("slab").cogroup(parts.where(is_members).groupBy("slab"))
+        return slabs.applyInArrow(reduce, ROW_COLUMNS)
 
     def _fill_buckets(self) -> DataFrame:
         """The rows that could link in each bucket. Only a ``tight`` one can be the smaller."""

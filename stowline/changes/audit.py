@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.analytics.disks import usage_per_disk
 from stowline.changes.calls import calls_of
 from stowline.changes.lifetimes import final, record_versions
 from stowline.changes.links import ACCOUNT, REMOVAL_KINDS
@@ -104,20 +103,26 @@ def daily_outcomes(outcomes: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("request_count") / total)
 
 
-def removals_per_disk(before: Inventory, removed: DataFrame, disks_after: DataFrame) -> DataFrame:
-    """For every disk, the copies that it lost to the keys ``removed``, and what it got back."""
-    gone = lookup(before.placements, removed, removed.columns, "left_semi")
-    disks = (
-        before.disks.selectExpr("disk_id", "free_space AS opening")
-        .join(disks_after, "disk_id")
-        .join(before.placements.groupBy("disk_id").count(), "disk_id", "left")
-        .join(usage_per_disk(before.replace(placements=gone)), "disk_id", "left")
+def removals_per_disk(before: Inventory, removed: DataFrame, credited: DataFrame) -> DataFrame:
+    """For every disk, the copies that it lost and the space that it got back.
+
+    ``removed`` has the distinct files or copies that went, and ``credited`` the new balances.
+    """
+    sizes = lookup(removed, before.files.select("file_id", "file_size"), "file_id", "inner")
+    copies = lookup(before.placements, sizes, removed.columns).groupBy("disk_id")
+    copies = copies.agg(
+        F.count("*").alias("held"),
+        F.count("file_size").alias("files_removed"),
+        F.sum("file_size").alias("freed"),
     )
+    disks = before.disks.selectExpr("disk_id", "free_space AS opening")
+    disks = disks.join(credited, "disk_id", "left").join(copies, "disk_id", "left")
+    disks = disks.withColumn("free_space", F.coalesce("free_space", "opening"))
     return disks.fillna(0).selectExpr(
         "disk_id",
-        "file_count AS files_removed",
-        "count - file_count AS files_left",
+        "files_removed",
+        "held - files_removed AS files_left",
         "free_space - opening AS refunded",
-        "used_space - (free_space - opening) AS lost_space",
+        "freed - (free_space - opening) AS lost_space",
         "free_space",
     )

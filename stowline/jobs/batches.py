@@ -42,8 +42,8 @@ def _apply(
 
 
 def _removals(applied: _Applied) -> DataFrame:
-    before, saved, _ = applied
-    return removals_per_disk(before, saved.last_removed("placements"), saved.read("disks"))
+    copies, disks = map(applied.saved.last_change, ("placements", "disks"))
+    return removals_per_disk(applied.before, copies.removed, disks.added)
 
 
 def _with_stored(outcomes: DataFrame, stored: DataFrame) -> DataFrame:

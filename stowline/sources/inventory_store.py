@@ -21,7 +21,7 @@ from stowline.model import (
     Change,
     Inventory,
 )
-from stowline.operators.frames import stack
+from stowline.operators.frames import lookup, stack
 from stowline.scratch import materialize, scratch_scope
 from stowline.sources.parquet import table_path
 from stowline.sources.store import Snapshot, Store, Transaction
@@ -126,8 +126,7 @@ def stage_batch(transaction: Transaction, operation: Operation, requests: DataFr
     """Stage a batch's edits, and append its outcomes to the table whose name is returned."""
     pending, outcomes = transaction.pending, f"{LOG_OUTCOMES}_of_{operation.__name__}"
     with scratch_scope(requests.sparkSession):
-        fresh = requests.join(_applied_seqs(pending), "seq", "left_anti")
-        result = operation(Inventory(pending.read), fresh)
+        result = operation(Inventory(pending.read), _unapplied(requests, pending))
         if outcomes not in pending:
             transaction.declare(outcomes, result.outcomes.schema)
         transaction.declare(UNDO, UNDO_ENTRIES)
@@ -145,21 +144,14 @@ def stage_log(transaction: Transaction, log: DataFrame) -> bool:
 
 def log_changes(log: DataFrame, pending: Snapshot) -> dict[str, Change]:
     """The edits for the new requests of ``log``. Notes their last seq in ``pending``."""
-    log, applied_up_to = log.select(*CHANGE_REQUESTS.names), pending.properties.get(LAST_SEQ)
-
-    def extent(rows: DataFrame) -> tuple[int, int, int]:
-        return rows.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
-
-    first, last, row_count = extent(log)
-    if row_count and (applied_up_to is not None or len(_outcome_tables(pending)) > 1):
-        known = _applied_seqs(pending).where(F.col("seq").between(first, last))
-        log = materialize(log.distinct().join(known, "seq", "left_anti"))
-        first, last, row_count = extent(log)
+    log = _unapplied(log.select(*CHANGE_REQUESTS.names), pending)
+    first, last, row_count = log.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
     if not row_count:
         return {}
 
     inventory, undone = Inventory(pending.read), {}
-    if applied_up_to is not None and first < applied_up_to:
+    applied_up_to = pending.properties.get(LAST_SEQ, first)
+    if first < applied_up_to:
         entries = materialize(pending.read(UNDO).where(F.col("seq") > first))
         overtaking = Change(removed=entries.where("table_name IS NULL").select("seq"))
         later = pending.read(LOG_OUTCOMES).where(F.col("seq") > first).select(*log.columns)
@@ -181,5 +173,11 @@ def _outcome_tables(snapshot: Snapshot) -> list[str]:
     return [name for name in snapshot.tables if name.partition("_of_")[0] == LOG_OUTCOMES]
 
 
-def _applied_seqs(snapshot: Snapshot) -> DataFrame:
-    return stack(snapshot.read(name).select("seq") for name in _outcome_tables(snapshot))
+def _unapplied(requests: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The requests that have no outcome yet. Only outcomes in their range of seqs are read."""
+    filled = [name for name in _outcome_tables(snapshot) if snapshot.tables[name]["edits"]]
+    if not filled:
+        return requests
+    in_range = F.col("seq").between(*requests.agg(F.min("seq"), F.max("seq")).first())
+    applied = stack(snapshot.read(name).where(in_range).select("seq") for name in filled)
+    return materialize(lookup(requests, applied, "seq", "left_anti"))

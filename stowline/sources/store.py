@@ -80,9 +80,13 @@ class Snapshot:
             rows = lookup(rows, stack(keys), key, "left_anti", "_removed_in > _added_in")
         return rows.select(*schema.fieldNames())
 
-    def last_removed(self, name: str) -> DataFrame:
-        """The keys that the table's latest edit removed."""
-        return self._removed_keys(self.schema(name), self.tables[name]["edits"][-1])
+    def last_change(self, name: str) -> Change:
+        """The table's latest edit, as it was written."""
+        schema, edit = self.schema(name), self.tables[name]["edits"][-1]
+        return Change(
+            self._removed_keys(schema, edit) if "removed" in edit else None,
+            self._scan(schema, [edit["added"]]) if "added" in edit else None,
+        )
 
     def _removed_keys(self, schema: StructType, edit: dict) -> DataFrame:
         return self._scan(StructType([schema[column] for column in edit["on"]]), [edit["removed"]])

@@ -98,7 +98,7 @@ def test_a_late_placement_redoes_only_its_own_disk_and_no_bill_is_computed(spark
     assert first == [(1, 1, 0, 0, 0), (2, 1, 0, 0, 0)]
     assert balances("second", (1, 2, 1), (9, 2, 2)) == [(1, 1, 1, 0, 0), (2, 1, 1, 0, 0)]
     tables = Store(spark, tmp_path / "out").snapshot()
-    assert rows_of(tables.last_removed("moves")) == [(5, 1)]
+    assert rows_of(tables.last_change("moves").removed) == [(5, 1)]
     assert sorted(rows_of(tables.read("placements"))) == [(1, 2), (2, 1)]
 
 

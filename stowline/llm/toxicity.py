@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import (
@@ -153,10 +153,10 @@ def _originals(sample: DataFrame) -> DataFrame:
         return ids, to_lists(lowest, offsets_of(taken))
 
     sketches = map_documents(sample, lowest_shingles, "doc_id long, sketch array<long>")
-    entries = sketches.select("doc_id", F.explode_outer("sketch").alias("shingle"))
-    first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("shingle"))
-    firsts = entries.withColumn("first", first).groupBy("doc_id").agg(F.min("first").alias("first"))
-    return firsts.where("first").select("doc_id")
+    entries = sketches.selectExpr("doc_id", "size(sketch) entries", "explode_outer(sketch) shingle")
+    firsts = entries.groupBy("shingle").agg(F.min(F.struct("doc_id", "entries")).alias("first"))
+    wins = firsts.groupBy("first").count()
+    return wins.where("count >= first.entries").select("first.doc_id")
 
 
 def _cue_words(counts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ calibrated function of the probabilities is the document's score. Scoring needs
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from functools import partial
@@ -52,8 +53,9 @@ FEATURE_BUCKETS = 1 << 20
 # Training sequences are stretches of this many tokens.
 SEQUENCE_TOKENS = 12
 # A cue is at least CUE_RATIO times as frequent in toxic documents as in clean ones. Against a ratio
-# of only CHANCE_RATIO, which topic or language could explain, it has a log-likelihood of CUE_PROOF.
-CUE_RATIO, CHANCE_RATIO, CUE_PROOF = 10, 3, 8.0
+# of only CHANCE_RATIO, which topic or language could explain, its counts are LEAST_ODDS times as
+# likely, or as many times as the commonest word has toxic documents: more texts, more accidents.
+CUE_RATIO, CHANCE_RATIO, LEAST_ODDS = 10, 3, 30
 MAX_CUES = 100_000
 # The weights of ``_evidence`` that hold where no labelled document says otherwise.
 CALIBRATION_PRIOR = np.array([-5.0, 3.0, 0.0, 3.0])
@@ -161,7 +163,8 @@ def _originals(sample: DataFrame) -> DataFrame:
 
 def _cue_words(counts: DataFrame) -> DataFrame:
     """The words that are a cue or begin with one, unless their own counts speak against it."""
-    toxic_total, clean_total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
+    summary = counts.agg(F.sum("toxic"), F.sum("clean"), F.max("toxic"))
+    toxic_total, clean_total, commonest = summary.first()
     if not toxic_total or not clean_total:
         return counts.limit(0)
     odds = toxic_total / clean_total
@@ -174,7 +177,8 @@ def _cue_words(counts: DataFrame) -> DataFrame:
     chance = CHANCE_RATIO * odds / (1 + CHANCE_RATIO * odds)
     proof = toxic * F.log(F.greatest(toxic, F.lit(1)) / (toxic + clean) / chance)
     proof += clean * F.log(F.greatest(clean, F.lit(1)) / (toxic + clean) / (1 - chance))
-    cues = totals.where((toxic >= CUE_RATIO * odds * clean) & (proof >= CUE_PROOF))
+    is_proven = proof >= math.log(max(LEAST_ODDS, commonest))
+    cues = totals.where((toxic >= CUE_RATIO * odds * clean) & is_proven)
     plausible = by_stem.where(toxic >= CHANCE_RATIO * odds * (clean - 2))
     words = plausible.join(cues, "stem", "left_semi").select("word", "toxic").distinct()
     return words.orderBy(F.desc("toxic"), "word").limit(MAX_CUES)

@@ -72,7 +72,7 @@ class History:
     initial_copies: DataFrame
     ledger: DataFrame
     attachment_trace: DataFrame
-    spoiled_pairs: DataFrame
+    record_decisions: DataFrame
 
     @property
     def copies(self) -> DataFrame:
@@ -130,8 +130,6 @@ class History:
 
     def _decisions(self) -> DataFrame:
         """What the three layers found out. All other calls have their ``_default_status``."""
-        bounds = F.explode(F.array_compact(F.array("from_seq", "to_seq"))).alias("seq")
-        effective = stack(rows.select(bounds) for rows in (self.files, self.disks, self.rams))
         link_status = (
             F.when(F.col("leaves_present") != F.col("was_present"), OK)
             .when(F.col("was_present"), ALREADY_EXISTS)
@@ -139,8 +137,7 @@ class History:
         )
         return stack(
             [
-                effective.distinct().withColumn("status", F.lit(OK)),
-                self.spoiled_pairs.withColumn("status", F.lit(ERROR)),
+                self.record_decisions,
                 self.attachment_trace.where("seq IS NOT NULL").select("seq", link_status),
                 self.ledger.where(F.col("role") != REFUND).select(
                     "seq",
@@ -170,6 +167,13 @@ def _default_status() -> Column:
     )
 
 
+def _record_decisions(spoiled_pairs: DataFrame, *versions: DataFrame) -> DataFrame:
+    """The status of each call that began or ended a version, or was a spoiled pair."""
+    ends = stack(rows.selectExpr("stack(2, from_seq, to_seq) AS seq") for rows in versions)
+    statuses = {OK: ends.dropna().distinct(), ERROR: spoiled_pairs}
+    return stack(rows.withColumn("status", F.lit(status)) for status, rows in statuses.items())
+
+
 def _spoiled_pairs(calls: DataFrame, files: DataFrame, by_file: OrderedGroups) -> DataFrame:
     """Paired inserts that get past their file, only to fail on an invalid disk."""
     suspects = calls.where(is_kind(PAIRED_INSERT) & is_valid(FILES) & ~is_valid(DISKS))
@@ -203,15 +207,16 @@ def replay(inventory: Inventory, log: DataFrame, row_count: int | None = None) -
         ],
     )
     placements, attachments = inventory.placements, inventory.attachments
-    (copies, ledger), trace = concurrently(
+    spoiled = partial(_spoiled_pairs, calls, files, by[FILES])
+    (copies, ledger), trace, decisions = concurrently(
         spark,
         [
             lambda: settle_placements(placements, files, disks, calls, by[FILES], by[DISKS]),
             lambda: trace_attachments(attachments, rams, disks, calls, by[RAMS], by[DISKS]),
+            lambda: materialize(_record_decisions(spoiled(), files, disks, rams)),
         ],
     )
-    spoiled = _spoiled_pairs(calls, files, by[FILES])
-    return History(calls, files, disks, rams, copies, ledger, trace, spoiled)
+    return History(calls, files, disks, rams, copies, ledger, trace, decisions)
 
 
 def within_reach(inventory: Inventory, log: DataFrame) -> Inventory:

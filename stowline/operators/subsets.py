@@ -24,8 +24,9 @@ from stowline.session import concurrently, shuffle_partitions
 
 # The length of the subsets that a set of up to so many elements lists, at most 1,140 of them.
 SUBSET_LENGTHS = {12: 4, 20: 3, 48: 2}
+LONGEST_SUBSET = max(SUBSET_LENGTHS.values())
 # Any half of a set of up to this size is a subset that it lists.
-SMALL = 2 * max(SUBSET_LENGTHS.values())
+SMALL = 2 * LONGEST_SUBSET
 WIDE = max(SUBSET_LENGTHS) + 1
 HALF = "(set_size + 1) DIV 2"
 
@@ -122,11 +123,11 @@ class SubsetIndex:
         layout = "capped_size long, pool long, is_certain boolean, places array<int>, skipped int"
         shapes = F.broadcast(small_table(listed.sparkSession, shapes, layout))
         sets = stack([listed, wide.withColumn("elements", F.array("element"))])
-        subset = F.transform("places", lambda place: F.get("elements", place))
+        subset = [F.get("elements", F.get("places", index)) for index in range(LONGEST_SUBSET)]
         return sets.join(shapes, F.least("set_size", F.lit(WIDE)) == F.col("capped_size")).select(
             "set_id",
             "set_size",
-            *signature(F.array_prepend(subset, F.col("pool")), F.col("is_certain")),
+            *signature(F.array("pool", *subset), F.col("is_certain")),
             (F.col("set_size") - F.col("skipped")).alias("reach"),
         )
 

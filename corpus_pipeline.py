@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowline.llm import exact_dedup, jobs, pii, toxicity
+from stowline.llm import exact_dedup, jobs, packing, pii, toxicity
 from stowline.llm.jaccard import JaccardJoin
 from stowline.scratch import materialize
 
@@ -35,8 +35,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    return jobs.pack(docs)
+    """Cut the documents into pieces of token ``ids``, each with its place in a sequence of 2048.
+
+    ``packing.assemble_sequences`` turns the result into one row per sequence.
+    """
+    return packing.place_pieces(jobs.token_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -39,15 +39,15 @@ def sql_definition(job: str) -> str:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, giving each piece's place and checksum."""
-    return pack(read(spark, data_dir))
+    # The checksum stands in for the tokens, which are then not shuffled.
+    return packing.place_pieces(token_pieces(read(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packing of ``docs``. A checksum stands in for the tokens, which are not shuffled."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` that are to be packed, with their ``ids`` and a checksum of those."""
     tokenizer = load_tokenizer(tokenizer_dir)
     pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(checked, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -83,7 +83,7 @@ def test_one_length_may_hold_most_pieces_and_other_columns_come_along(spark):
 
 
 def test_no_documents_give_no_pieces_and_a_piece_too_long_is_refused(spark, no_docs, tokenizer_dir):
-    assert jobs.pack(no_docs, tokenizer_dir).isEmpty()
+    assert packing.place_pieces(jobs.token_pieces(no_docs, tokenizer_dir), 2048).isEmpty()
     with pytest.raises(ValueError, match="1 pieces"):
         packing.place_pieces(longs(spark, "doc_id piece length", [(1, 0, 11)]), 10)
 

@@ -1,7 +1,9 @@
 """Every stage's decision takes effect. The insult and the address are made up for the test."""
 
 import random
+from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -37,8 +39,10 @@ def test_each_stage_removes_or_changes_just_what_it_should(spark, tmp_path, libr
         assert_same_rows(rows_of(docs.select("doc_id", "text", "n_chars")), expected)
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, tmp_path)
-    tokens = {doc_id: len(library_tokenizer.encode(text).ids) + 1 for doc_id, text in texts.items()}
-    assert dict(rows_of(pieces.groupBy("doc_id").sum("length"))) == tokens
+    tokens = defaultdict(list)
+    for doc_id, _, ids in sorted(rows_of(pieces.select("doc_id", "piece", "ids"))):
+        tokens[doc_id] += np.frombuffer(ids, "<u4").tolist()
+    assert tokens == {at: [*library_tokenizer.encode(text).ids, 0] for at, text in texts.items()}
 
 
 def test_odd_rows_pass_through_all_stages(spark, odd_docs, tmp_path, tokenizer_dir):

@@ -94,7 +94,7 @@ def test_without_toxic_examples_nothing_is_rejected(spark, odd_docs, labels):
     assert toxicity.drop_toxic(odd_docs, blank, 0.3).count() == len(odd_rows())
 
 
-def test_the_job_is_accurate_on_held_out_rows_whatever_their_labels_say(spark, sample_dir, tmp_path):
+def test_the_job_is_accurate_on_held_out_rows_whatever_their_labels(spark, sample_dir, tmp_path):
     larger = sample_dir.with_name("sf0.01")
     labels = jobs.read(spark, larger, "labels")
     flipped = labels.withColumn("toxic", F.abs(F.col("toxic") - jobs.held_out().cast("int")))

@@ -19,13 +19,15 @@ from stowline.model import DISKS
 from stowline.operators.frames import lookup, stack
 from stowline.operators.pairs import tiled_join
 from stowline.operators.periods import EXISTS_AT_SEQ, PERIOD, Periods
-from stowline.operators.search import lowest_matches, signature
+from stowline.operators.search import Search
 from stowline.operators.sets import with_commoner
 from stowline.operators.thresholds import lowest_up_to
 from stowline.scratch import materialize, materialize_all
 from stowline.session import concurrently
 
 HIGHEST_FIRST, WITHIN_RAM = "files_fitting_disk", "files_fitting_disk_and_ram"
+# Where a question looks for close files.
+PLACE = ["disk_id", "pool"]
 
 
 def lists_at_their_time(
@@ -90,7 +92,8 @@ def _close_lists(history: History, asked: DataFrame, periods: Periods, count: in
         return common.groupBy(*pairs.columns).count().where("count >= needed").drop("count")
 
     seekers, holders = _meetings(held, asked.where("needed = 0"), copies, history.files, periods)
-    found = lowest_matches(seekers, holders, count + 1, prove).withColumnRenamed("set_id", "seq")
+    search = Search(seekers, holders, [*PLACE, *PERIOD], prove, count + 1)
+    found = search.lowest_matches().withColumnRenamed("set_id", "seq")
     others = F.slice(F.array_remove("others", F.col("file_id")), 1, count)
     return asked.join(found, "seq").select("seq", others.alias("file_ids"))
 
@@ -104,23 +107,18 @@ def _meetings(
     been on enough disks, by powers of two. In pool 1 any of those is close. Unplaced files look in
     pool 0, which has all files on one imaginary disk.
     """
-    place = ["pool", "disk_id"]
     held = held.withColumn("pool", F.length(F.bin("needed")))
     copies = copies.withColumn("pool", F.explode(F.sequence(F.lit(1), F.length(F.bin("reach")))))
-    crowds = copies.groupBy(*place).agg(F.count("*").alias("frequency"))
-    held = lookup(held, crowds, place).selectExpr("*", "seq AS set_id", "disk_id AS element")
+    crowds = copies.groupBy(*PLACE).agg(F.count("*").alias("frequency"))
+    held = lookup(held, crowds, PLACE).selectExpr("*", "seq AS set_id", "disk_id AS element")
     rare = with_commoner(held).where("commoner + 1 >= needed")
-    seekers = stack([rare, unplaced]).fillna(0, place).select("seq", "file_id", "needed", *place)
-    seekers = materialize(seekers)
+    seekers = materialize(stack([rare, unplaced]).select("seq", "needed", *PLACE).fillna(0))
     holders = stack([copies, files.select("file_id", "from_seq", "to_seq")])
-    holders = holders.fillna(0, [*place, "reach"])
-    holders = lookup(holders, seekers.select(*place).distinct(), place, "left_semi")
-
-    signed = signature(F.array(*place, *PERIOD), F.col("pool") <= 1)
-    seekers = periods.of_moments(seekers).select(
-        F.col("seq").alias("set_id"), F.col("file_id").alias("own_id"), "needed", *signed
-    )
-    holders = periods.of_intervals(materialize(holders))
-    holders = holders.select(F.col("file_id").alias("other_id"), "reach", *signed)
-    sought = seekers.select("signature").distinct()
-    return [seekers, lookup(holders, sought, "signature", "left_semi")]
+    holders = holders.fillna(0, [*PLACE, "reach"]).withColumnRenamed("file_id", "other_id")
+    holders = materialize(lookup(holders, seekers.select(*PLACE).distinct(), PLACE, "left_semi"))
+
+    seekers = periods.of_moments(seekers).withColumnRenamed("seq", "set_id")
+    sought = seekers.select(*PLACE, *PERIOD).distinct()
+    holders = lookup(periods.of_intervals(holders), sought, sought.columns, "left_semi")
+    holders = holders.withColumn("holds_seekers", F.lit(False))
+    return [rows.withColumn("is_certain", F.col("pool") <= 1) for rows in (seekers, holders)]

@@ -110,7 +110,7 @@ class _Progress:
 
 
 def _fold_slices(entries: DataFrame, slices: OrderedGroups) -> DataFrame:
-    """The driver sees one row per slice, of which there are about as many as shuffle partitions."""
+    """One row per slice is collected, and there are about as many as shuffle partitions."""
     spark, account = entries.sparkSession, list(slices.keys)
     if slices.cuts is None:
         return materialize(_fold(entries, account))

@@ -14,7 +14,7 @@ from stowline.operators import search
 from stowline.operators.components import connected_components, star_edges, with_component
 from stowline.operators.frames import lookup, stack
 from stowline.operators.pairs import tiled_join
-from stowline.operators.subsets import SubsetIndex
+from stowline.operators.subsets import SIGNATURE, SubsetIndex
 from stowline.scratch import materialize, materialize_all
 
 
@@ -35,8 +35,7 @@ def lowest_half_holders(
         followers = followers.join(asked, "set_id", "left_semi")
         leaders = asked.union(followers.select("leader").distinct())
         seekers = lookup(seekers, leaders, "set_id", "left_semi")
-    seekers = seekers.withColumn("own_id", F.col("set_id"))
-    found = search.lowest_matches(seekers, holders, count + 1, index.proven)
+    found = search.Search(seekers, holders, SIGNATURE, index.proven, count + 1).lowest_matches()
     found = stack([found, lookup(followers, found.toDF("leader", "others"), "leader", "inner")])
     if asked is not None:
         found = found.join(asked, "set_id", "left_semi")
@@ -49,17 +48,17 @@ def half_overlap_groups(members: DataFrame) -> DataFrame:
     index = SubsetIndex.of(members, equals_kept=1)
     larger, smaller = index.meetings(larger_holders=False)
     # All sets that list a subset of at least half their size overlap each other enough.
-    sure = star_edges(smaller.where("certain IS NOT NULL"), search.SIGNATURE, "other_id")
+    sure = star_edges(smaller.where("is_certain"), SIGNATURE, "other_id")
     edges = sure.union(index.followers)
 
-    larger, smaller = (rows.where("certain IS NULL").drop("certain") for rows in (larger, smaller))
-    crowds = stack([larger, smaller]).groupBy("signature").agg(
+    larger, smaller = (rows.where("NOT is_certain") for rows in (larger, smaller))
+    crowds = stack([larger, smaller]).groupBy(*SIGNATURE).agg(
         F.count("set_id").alias("crowd"), F.count("other_id").alias("others")
     )
     # In random order, a few sets join a big group at once, whose pairs are then never tried.
-    larger = lookup(larger, crowds.where("others > 0"), "signature", "inner")
+    larger = lookup(larger, crowds.where("others > 0"), SIGNATURE, "inner")
     larger = larger.withColumn("depth", F.pmod(F.xxhash64("set_id"), F.col("crowd")))
-    larger, smaller = materialize_all(larger.drop("crowd", "others"), smaller)
+    larger, smaller = materialize_all(larger.drop("crowd", "others", "is_certain"), smaller)
     deepest = larger.agg(F.max("depth")).first()[0] or 0
     start, stop, components = 0, search.FIRST_DEPTH, None
     while start <= deepest:
@@ -77,9 +76,9 @@ def _meet_other_groups(
 ) -> DataFrame:
     """The first step tries few sets per signature. Later ones skip the pairs within a group."""
     if components is None:
-        return lookup(others, tried, "signature", "inner").where("set_id != other_id")
+        return lookup(others, tried, SIGNATURE, "inner").where("set_id != other_id")
     others = with_component(others, "other_id", components, "other_group")
     tried = materialize(with_component(tried, "set_id", components, "group"))
-    groups = tried.select("signature", "group").distinct()
-    strangers = tiled_join(others, groups, ["signature"]).where("group != other_group")
-    return tiled_join(materialize(strangers), tried, ["signature", "group"])
+    groups = tried.select(*SIGNATURE, "group").distinct()
+    strangers = tiled_join(others, groups, SIGNATURE).where("group != other_group")
+    return tiled_join(materialize(strangers), tried, [*SIGNATURE, "group"])

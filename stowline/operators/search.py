@@ -1,92 +1,103 @@
 """The lowest ids that match each seeker, found through shared signatures.
 
-A seeker and its match have a signature in common. Where sharing it is *certain* to be a match, the
+A seeker and its match have a signature in common. Where sharing it *is certain* to be a match, the
 signature's first few holders answer for every seeker at once. Otherwise the holders are tried in
 id order, in growing steps, for as long as they could still enter the seeker's list.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.frames import lookup, stack, top_rows
+from stowline.operators.frames import lookup, top_rows
 from stowline.operators.ordered import count_before, scan_groups
 from stowline.operators.pairs import tiled_join
 from stowline.scratch import materialize
+from stowline.session import concurrently
 
-SIGNATURE = ["signature", "certain"]
 # How many holders a search tries at first, and by what factor it then goes deeper.
 FIRST_DEPTH = 16
 DEPTH_GROWTH = 8
 
 
-def signature(parts: Column, is_certain: Column) -> list[Column]:
-    """The ``SIGNATURE`` of an array of longs. A hash will do where matches are proven anyway."""
-    return [F.xxhash64(parts).alias("signature"), F.when(is_certain, parts).alias("certain")]
+@dataclass(frozen=True)
+class Search:
+    """Both sides have the ``signature`` columns, and whether that ``is_certain``.
 
-
-def lowest_matches(
-    seekers: DataFrame, holders: DataFrame, count: int, prove: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``(set_id, others)``: the ``count`` lowest matches of each seeker. It may be one of them.
-
-    Besides a signature, ``seekers`` has ``set_id``, the overlap ``needed``, and the ``own_id``
-    that it has as a holder. ``holders`` has ``other_id`` and the greatest overlap within ``reach``.
-    ``prove`` keeps the matches among distinct rows of ``set_id``, ``other_id`` and ``needed``.
+    ``seekers`` also has ``set_id`` and the overlap ``needed``. ``holders`` has ``other_id``, the
+    greatest overlap within its ``reach``, and ``holds_seekers``: whether all who seek the signature
+    hold it too. ``prove`` keeps the matches among distinct ``set_id``, ``other_id`` and ``needed``.
     """
-    start = max(FIRST_DEPTH, count)
-    met = materialize(_first_holders(seekers, holders, start, count))
-    doubtful = met.where("NOT is_certain")
-    tried = doubtful.select("set_id", "needed", F.explode("others").alias("other_id"))
-    found = _with_proven(met.where("is_certain").select("set_id", "others"), tried, count, prove)
-
-    waiting = _unfinished(doubtful, found, count)
-    if waiting.isEmpty():
+
+    seekers: DataFrame
+    holders: DataFrame
+    signature: Sequence[str]
+    prove: Callable[[DataFrame], DataFrame]
+    count: int
+
+    def lowest_matches(self) -> DataFrame:
+        """``(set_id, others)``: each seeker's ``count`` lowest matches, perhaps with itself."""
+        steps = [self._certain_lists, self._first_step]
+        sure, (proven, waiting) = concurrently(self.seekers.sparkSession, steps)
+        found = self._merged(sure, proven)
+        return found if waiting.isEmpty() else self._deeper_steps(materialize(found), waiting)
+
+    def _certain_lists(self) -> DataFrame:
+        met = self._meet_first_holders(F.col("is_certain"), F.col("other_id"), self.count)
+        merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("listed"))))
+        return materialize(met.groupBy("set_id").agg(self._cut(merged)))
+
+    def _first_step(self) -> tuple[DataFrame, DataFrame]:
+        """The lists from the first holders, and the seekers of signatures with one ``upcoming``."""
+        holder = F.struct("other_id", "reach")
+        met = self._meet_first_holders(~F.col("is_certain"), holder, FIRST_DEPTH + 1)
+        met = materialize(met.withColumn("upcoming", F.get("listed.other_id", FIRST_DEPTH)))
+        tried = met.select("set_id", "needed", F.inline(F.slice("listed", 1, FIRST_DEPTH)))
+        return self._proven_lists(tried), met.where("upcoming IS NOT NULL")
+
+    def _deeper_steps(self, found: DataFrame, waiting: DataFrame) -> DataFrame:
+        waiting, start = self._unfinished(waiting, found), FIRST_DEPTH
+        sought = waiting.select(*self.signature).distinct()
+        holders = lookup(self.holders.where("NOT is_certain"), sought, self.signature, "left_semi")
+        holders = scan_groups(holders, self.signature, ["other_id"], depth=count_before())
+        holders = materialize(holders)
+        while not waiting.isEmpty():
+            stop = start * DEPTH_GROWTH
+            step = holders.where(F.col("depth").between(start, stop - 1))
+            proven = self._proven_lists(tiled_join(waiting, step, self.signature))
+            found = materialize(self._merged(found, proven))
+            upcoming = holders.where(F.col("depth") == stop).selectExpr("*", "other_id AS upcoming")
+            waiting = self._unfinished(lookup(waiting, upcoming, self.signature, "inner"), found)
+            start = stop
         return found
-    holders = lookup(holders, waiting.select("signature").distinct(), "signature", "left_semi")
-    holders = materialize(scan_groups(holders, ["signature"], ["other_id"], depth=count_before()))
-    while not waiting.isEmpty():
-        stop = start * DEPTH_GROWTH
-        step = holders.where(F.col("depth").between(start, stop - 1))
-        tried = tiled_join(waiting, step, ["signature"]).where("reach >= needed")
-        found = _with_proven(found, tried, count, prove)
-        upcoming = holders.where(F.col("depth") == stop).withColumnRenamed("other_id", "upcoming")
-        waiting = _unfinished(lookup(waiting, upcoming, "signature", "inner"), found, count)
-        start = stop
-    return found
-
-
-def _first_holders(seekers: DataFrame, holders: DataFrame, depth: int, count: int) -> DataFrame:
-    listed = F.sort_array(F.collect_list(F.struct("other_id", "reach"))).alias("listed")
-    firsts = top_rows(holders, SIGNATURE, ["other_id"], depth + 1).groupBy(*SIGNATURE).agg(listed)
-    met = lookup(seekers, firsts, SIGNATURE, "inner").where("listed.other_id != array(own_id)")
-    is_certain = F.col("certain").isNotNull()
-    possible = F.filter(F.slice("listed", 1, depth), lambda holder: holder.reach >= F.col("needed"))
-    others = F.when(is_certain, F.slice("listed", 1, count)).otherwise(possible)["other_id"]
-    return met.select(
-        "set_id",
-        "needed",
-        F.when(~is_certain, F.col("signature")).alias("signature"),
-        is_certain.alias("is_certain"),
-        others.alias("others"),
-        F.get("listed", depth)["other_id"].alias("upcoming"),
-    )
-
-
-def _with_proven(found: DataFrame, tried: DataFrame, count: int, prove: Callable) -> DataFrame:
-    proven = prove(tried.select("set_id", "other_id", "needed").distinct())
-    lowest = top_rows(proven, ["set_id"], ["other_id"], count)
-    lists = stack([found, lowest.select("set_id", F.array("other_id").alias("others"))])
-    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("others"))))
-    return materialize(lists.groupBy("set_id").agg(F.slice(merged, 1, count).alias("others")))
-
-
-def _unfinished(seekers: DataFrame, found: DataFrame, count: int) -> DataFrame:
-    """The seekers whose signature's ``upcoming`` holder comes before the end of their list."""
-    bars = found.select("set_id", F.get("others", count - 1).alias("bar"))
-    waiting = lookup(seekers.where("upcoming IS NOT NULL"), bars, "set_id")
-    waiting = waiting.where("bar IS NULL OR upcoming < bar")
-    return materialize(waiting.select("set_id", "needed", "signature"))
+
+    def _meet_first_holders(self, which: Column, holder: Column, depth: int) -> DataFrame:
+        """Seekers with the first holders ``listed``, unless there is none but themselves."""
+        firsts = top_rows(self.holders.where(which), self.signature, ["other_id"], depth)
+        lists = firsts.groupBy(*self.signature, "holds_seekers")
+        lists = lists.agg(F.sort_array(F.collect_list(holder)).alias("listed"))
+        lists = lists.where("size(listed) > 1 OR NOT holds_seekers")
+        return lookup(self.seekers.where(which), lists, self.signature, "inner")
+
+    def _proven_lists(self, tried: DataFrame) -> DataFrame:
+        pairs = tried.where("reach >= needed").select("set_id", "other_id", "needed").distinct()
+        lowest = top_rows(self.prove(pairs), ["set_id"], ["other_id"], self.count).groupBy("set_id")
+        return materialize(lowest.agg(self._cut(F.sort_array(F.collect_list("other_id")))))
+
+    def _merged(self, found: DataFrame, more: DataFrame) -> DataFrame:
+        both = F.coalesce(F.sort_array(F.array_union("others", "more")), "others", "more")
+        lists = found.join(more.toDF("set_id", "more"), "set_id", "full")
+        return lists.select("set_id", self._cut(both))
+
+    def _cut(self, ascending: Column) -> Column:
+        return F.slice(ascending, 1, self.count).alias("others")
+
+    def _unfinished(self, seekers: DataFrame, found: DataFrame) -> DataFrame:
+        """The seekers whose signature's ``upcoming`` holder comes before the end of their list."""
+        bars = found.select("set_id", F.get("others", self.count - 1).alias("bar"))
+        waiting = lookup(seekers, bars, "set_id").where("bar IS NULL OR upcoming < bar")
+        return materialize(waiting.select("set_id", "needed", *self.signature))

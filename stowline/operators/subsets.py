@@ -11,22 +11,23 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import combinations, product
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.operators.frames import lookup, small_table, stack, top_rows
-from stowline.operators.search import signature
 from stowline.operators.sets import with_frequency, with_shared
 from stowline.scratch import materialize
 from stowline.session import concurrently, shuffle_partitions
 
 # The length of the subsets that a set of up to so many elements lists, at most 1,140 of them.
 SUBSET_LENGTHS = {12: 4, 20: 3, 48: 2}
-LONGEST_SUBSET = max(SUBSET_LENGTHS.values())
+SUBSET = [f"element_{index}" for index in range(max(SUBSET_LENGTHS.values()))]
+SIGNATURE = [*SUBSET, "pool"]
 # Any half of a set of up to this size is a subset that it lists.
-SMALL = 2 * LONGEST_SUBSET
+SMALL = 2 * len(SUBSET)
 WIDE = max(SUBSET_LENGTHS) + 1
 HALF = "(set_size + 1) DIV 2"
 
@@ -48,23 +49,20 @@ class SubsetIndex:
     @classmethod
     def of(cls, members: DataFrame, equals_kept: int) -> SubsetIndex:
         """Of equal sets above ``SMALL``, only the ``equals_kept`` lowest are listed."""
-        spark, members = members.sparkSession, with_frequency(members, members)
-        rarest = top_rows(members, ["set_id"], ["frequency", "element"], WIDE)
-        elements = F.sort_array(F.collect_list(F.struct("rank", "element")))["element"]
-        sets = rarest.groupBy("set_id").agg(elements.alias("elements"))
-        sets = sets.withColumn("set_size", F.size("elements").cast("long"))
-        # Listing subsets multiplies the rows, so they are dealt out whatever their size in bytes.
-        sets = materialize(sets.repartition(shuffle_partitions(spark), "set_id", "set_size"))
+        sizes = members.groupBy("set_id").agg(F.count("*").alias("set_size"))
+        members = materialize(lookup(with_frequency(members, members), sizes, "set_id"))
         size = F.col("set_size")
-        sizes, larger, wide = concurrently(
-            spark,
+        census = members.select(F.least(size, F.lit(WIDE))).distinct()
+        sizes, small, larger, wide = concurrently(
+            members.sparkSession,
             [
-                lambda: sorted(row.set_size for row in sets.select(size).distinct().collect()),
-                lambda: _with_leaders(sets.where(size.between(SMALL + 1, WIDE - 1)), equals_kept),
-                lambda: _wide_members(members, sets.where(size == WIDE).select("set_id")),
+                lambda: sorted(row[0] for row in census.collect()),
+                lambda: materialize(_gathered(members.where(size <= SMALL))),
+                lambda: _with_leaders(members.where((size > SMALL) & (size < WIDE)), equals_kept),
+                lambda: _with_rarity(members.where(size >= WIDE)),
             ],
         )
-        small = sets.where(size <= SMALL).withColumn("leader", F.col("set_id"))
+        small = small.withColumn("leader", F.col("set_id"))
         listed = small.unionByName(larger.where("set_id <= last_kept").drop("last_kept"))
         followers = larger.where("set_id != leader").select("set_id", "leader")
         return cls(listed, followers, wide, sizes)
@@ -82,11 +80,11 @@ class SubsetIndex:
             if needed <= other_size and (larger_holders or other_size <= size):
                 wanted = min(needed, _affordable(size))
                 length = min(wanted, _affordable(other_size))
-                pool = (length, length == wanted, length == needed)
+                pool = _Pool(length, length == wanted, length == needed)
                 seeks[size, pool] = size - needed + length
                 holds[other_size, pool] = max(holds[other_size, pool], other_size - needed + length)
         leaders, rare = self.listed.where("set_id = leader"), self.wide.where("is_rare")
-        seekers = self._signatures(leaders, rare, seeks).drop("reach")
+        seekers = self._signatures(leaders, rare, seeks).drop("holds_seekers", "reach")
         holders = self._signatures(self.listed, self.wide, holds)
         return (
             seekers.withColumn("needed", F.expr(HALF)),
@@ -110,46 +108,63 @@ class SubsetIndex:
     def _signatures(listed: DataFrame, wide: DataFrame, prefixes: dict) -> DataFrame:
         """``prefixes`` tells for each size and pool how many elements the subsets come from."""
         shapes = [
-            {
-                "capped_size": size,
-                "pool": 4 * length + 2 * is_wanted + is_certain,
-                "is_certain": is_certain,
-                "places": places,
-                "skipped": places[-1] + 1 - length,
-            }
-            for (size, (length, is_wanted, is_certain)), prefix in prefixes.items()
-            for places in combinations(range(1 if size == WIDE else prefix), length)
+            {"capped_size": size, "pool": pool.number, "prefix": 1 if size == WIDE else prefix}
+            | pool._asdict()
+            for (size, pool), prefix in prefixes.items()
         ]
-        layout = "capped_size long, pool long, is_certain boolean, places array<int>, skipped int"
+        layout = """capped_size long, pool int, prefix int,
+            length int, holds_seekers boolean, is_certain boolean"""
         shapes = F.broadcast(small_table(listed.sparkSession, shapes, layout))
         sets = stack([listed, wide.withColumn("elements", F.array("element"))])
-        subset = [F.get("elements", F.get("places", index)) for index in range(LONGEST_SUBSET)]
-        return sets.join(shapes, F.least("set_size", F.lit(WIDE)) == F.col("capped_size")).select(
-            "set_id",
-            "set_size",
-            *signature(F.array("pool", *subset), F.col("is_certain")),
-            (F.col("set_size") - F.col("skipped")).alias("reach"),
-        )
+        rows = sets.join(shapes, F.least("set_size", F.lit(WIDE)) == F.col("capped_size"))
+        # Each element of a subset comes from a later place. A short subset repeats its last.
+        rows = rows.withColumn("place", F.lit(-1))
+        for index, name in enumerate(SUBSET):
+            later = f"sequence(place + 1, prefix - length + {index})"
+            place = F.explode(F.expr(f"if(length > {index}, {later}, array(place))"))
+            rows = rows.withColumn("place", place).withColumn(name, F.expr("elements[place]"))
+        rows = rows.withColumn("reach", F.expr("set_size - (place + 1 - length)"))
+        return rows.select(*SIGNATURE, "is_certain", "set_id", "set_size", "holds_seekers", "reach")
+
+
+class _Pool(NamedTuple):
+    """The sets that meet through subsets of one ``length``.
+
+    It ``holds_seekers`` unless the length is shortened for the sake of larger holders.
+    """
+
+    length: int
+    holds_seekers: bool
+    is_certain: bool
+
+    @property
+    def number(self) -> int:
+        return 4 * self.length + 2 * self.holds_seekers + self.is_certain
 
 
 def _affordable(size: int) -> int:
     return max((length for most, length in SUBSET_LENGTHS.items() if size <= most), default=1)
 
 
-def _with_leaders(sets: DataFrame, kept: int) -> DataFrame:
+def _gathered(members: DataFrame) -> DataFrame:
+    """Listing subsets multiplies the sets, so they are dealt out whatever their size in bytes."""
+    dealt = members.repartition(shuffle_partitions(members.sparkSession), "set_id")
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "element")))["element"]
+    return dealt.groupBy("set_id", "set_size").agg(rarest_first.alias("elements"))
+
+
+def _with_leaders(members: DataFrame, kept: int) -> DataFrame:
+    sets = _gathered(members)
     lowest = top_rows(sets, ["elements"], ["set_id"], kept).groupBy("elements")
     groups = lowest.agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last_kept"))
     return materialize(lookup(sets, groups, "elements"))
 
 
-def _wide_members(members: DataFrame, wide_ids: DataFrame) -> DataFrame:
-    """With ``set_size``, and ``is_rare`` for whole classes of frequency that make up over half."""
-    members = lookup(members, wide_ids, "set_id", "left_semi")
+def _with_rarity(members: DataFrame) -> DataFrame:
+    """Mark as rare a set's lowest classes of frequency, until they make up over half of it."""
     members = members.withColumn("class", F.floor(4 * F.log2("frequency")))
-    whole = Window.partitionBy("set_id")
-    rarer = F.sum("count").over(whole.orderBy("class")) - F.col("count")
-    classes = members.groupBy("set_id", "class").count()
-    classes = classes.withColumns({"rarer": rarer, "set_size": F.sum("count").over(whole)})
+    so_far = F.sum("count").over(Window.partitionBy("set_id").orderBy("class"))
+    classes = members.groupBy("set_id", "class").count().withColumn("so_far", so_far)
+    is_rare = f"so_far - count <= set_size - {HALF} AS is_rare"
     members = lookup(members, classes, ["set_id", "class"])
-    is_rare = f"rarer <= set_size - {HALF} AS is_rare"
     return materialize(members.selectExpr("set_id", "element", "set_size", is_rare))

@@ -17,7 +17,6 @@ from stowline.operators.frames import lookup, top_rows
 from stowline.operators.ordered import count_before, scan_groups
 from stowline.operators.pairs import tiled_join
 from stowline.scratch import materialize
-from stowline.session import concurrently
 
 # How many holders a search tries at first, and by what factor it then goes deeper.
 FIRST_DEPTH = 16
@@ -41,23 +40,13 @@ class Search:
 
     def lowest_matches(self) -> DataFrame:
         """``(set_id, others)``: each seeker's ``count`` lowest matches, perhaps with itself."""
-        steps = [self._certain_lists, self._first_step]
-        sure, (proven, waiting) = concurrently(self.seekers.sparkSession, steps)
-        found = self._merged(sure, proven)
-        return found if waiting.isEmpty() else self._deeper_steps(materialize(found), waiting)
-
-    def _certain_lists(self) -> DataFrame:
-        met = self._meet_first_holders(F.col("is_certain"), F.col("other_id"), self.count)
-        merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("listed"))))
-        return materialize(met.groupBy("set_id").agg(self._cut(merged)))
-
-    def _first_step(self) -> tuple[DataFrame, DataFrame]:
-        """The lists from the first holders, and the seekers of signatures with one ``upcoming``."""
         holder = F.struct("other_id", "reach")
         met = self._meet_first_holders(~F.col("is_certain"), holder, FIRST_DEPTH + 1)
-        met = materialize(met.withColumn("upcoming", F.get("listed.other_id", FIRST_DEPTH)))
-        tried = met.select("set_id", "needed", F.inline(F.slice("listed", 1, FIRST_DEPTH)))
-        return self._proven_lists(tried), met.where("upcoming IS NOT NULL")
+        met = materialize(met.withColumn("upcoming", F.get("others.other_id", FIRST_DEPTH)))
+        tried = met.select("set_id", "needed", F.inline(F.slice("others", 1, FIRST_DEPTH)))
+        sure = self._meet_first_holders(F.col("is_certain"), F.col("other_id"), self.count)
+        found, waiting = self._with_proven(sure, tried), met.where("upcoming IS NOT NULL")
+        return found if waiting.isEmpty() else self._deeper_steps(materialize(found), waiting)
 
     def _deeper_steps(self, found: DataFrame, waiting: DataFrame) -> DataFrame:
         waiting, start = self._unfinished(waiting, found), FIRST_DEPTH
@@ -68,33 +57,26 @@ class Search:
         while not waiting.isEmpty():
             stop = start * DEPTH_GROWTH
             step = holders.where(F.col("depth").between(start, stop - 1))
-            proven = self._proven_lists(tiled_join(waiting, step, self.signature))
-            found = materialize(self._merged(found, proven))
+            found = materialize(self._with_proven(found, tiled_join(waiting, step, self.signature)))
             upcoming = holders.where(F.col("depth") == stop).selectExpr("*", "other_id AS upcoming")
             waiting = self._unfinished(lookup(waiting, upcoming, self.signature, "inner"), found)
             start = stop
         return found
 
     def _meet_first_holders(self, which: Column, holder: Column, depth: int) -> DataFrame:
-        """Seekers with the first holders ``listed``, unless there is none but themselves."""
+        """Seekers with the first holders as ``others``, unless there is none but themselves."""
         firsts = top_rows(self.holders.where(which), self.signature, ["other_id"], depth)
         lists = firsts.groupBy(*self.signature, "holds_seekers")
-        lists = lists.agg(F.sort_array(F.collect_list(holder)).alias("listed"))
-        lists = lists.where("size(listed) > 1 OR NOT holds_seekers")
+        lists = lists.agg(F.sort_array(F.collect_list(holder)).alias("others"))
+        lists = lists.where("size(others) > 1 OR NOT holds_seekers")
         return lookup(self.seekers.where(which), lists, self.signature, "inner")
 
-    def _proven_lists(self, tried: DataFrame) -> DataFrame:
+    def _with_proven(self, found: DataFrame, tried: DataFrame) -> DataFrame:
         pairs = tried.where("reach >= needed").select("set_id", "other_id", "needed").distinct()
-        lowest = top_rows(self.prove(pairs), ["set_id"], ["other_id"], self.count).groupBy("set_id")
-        return materialize(lowest.agg(self._cut(F.sort_array(F.collect_list("other_id")))))
-
-    def _merged(self, found: DataFrame, more: DataFrame) -> DataFrame:
-        both = F.coalesce(F.sort_array(F.array_union("others", "more")), "others", "more")
-        lists = found.join(more.toDF("set_id", "more"), "set_id", "full")
-        return lists.select("set_id", self._cut(both))
-
-    def _cut(self, ascending: Column) -> Column:
-        return F.slice(ascending, 1, self.count).alias("others")
+        lowest = top_rows(self.prove(pairs), ["set_id"], ["other_id"], self.count)
+        lists = found.select("set_id", "others").union(lowest.select("set_id", F.array("other_id")))
+        merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("others"))))
+        return lists.groupBy("set_id").agg(F.slice(merged, 1, self.count).alias("others"))
 
     def _unfinished(self, seekers: DataFrame, found: DataFrame) -> DataFrame:
         """The seekers whose signature's ``upcoming`` holder comes before the end of their list."""

@@ -9,6 +9,7 @@ elements, and they are never gathered into an array.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import product
@@ -17,9 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.operators.frames import lookup, small_table, stack, top_rows
+from stowline.operators import search
+from stowline.operators.frames import lookup, stack, top_rows
 from stowline.operators.sets import with_frequency, with_shared
-from stowline.scratch import materialize
+from stowline.scratch import materialize, materialize_all
 from stowline.session import concurrently, shuffle_partitions
 
 # The length of the subsets that a set of up to so many elements lists, at most 1,140 of them.
@@ -37,35 +39,37 @@ class SubsetIndex:
     """Sets stored as rows ``(set_id, element)``, prepared for meeting.
 
     ``listed`` has the sets that are not wide, with their ``elements`` rarest first. ``followers``
-    maps those above ``SMALL`` that equal a lower one to that ``leader``. ``wide`` has the members
-    of the others.
+    maps those above ``SMALL`` that equal a lower one to that ``leader``. ``rare`` has the members
+    through which the wide sets seek.
     """
 
+    members: DataFrame
     listed: DataFrame
     followers: DataFrame
-    wide: DataFrame
+    rare: DataFrame
     sizes: list[int]
 
     @classmethod
     def of(cls, members: DataFrame, equals_kept: int) -> SubsetIndex:
-        """Of equal sets above ``SMALL``, only the ``equals_kept`` lowest are listed."""
+        """Of equal sets above ``SMALL``, only the ``equals_kept`` lowest need to be listed."""
         sizes = members.groupBy("set_id").agg(F.count("*").alias("set_size"))
         members = materialize(lookup(with_frequency(members, members), sizes, "set_id"))
         size = F.col("set_size")
-        census = members.select(F.least(size, F.lit(WIDE))).distinct()
-        sizes, small, larger, wide = concurrently(
+        tally = members.groupBy(F.least(size, F.lit(WIDE))).agg(F.round(F.sum(1 / size)))
+        census, listed = concurrently(
             members.sparkSession,
-            [
-                lambda: sorted(row[0] for row in census.collect()),
-                lambda: materialize(_gathered(members.where(size <= SMALL))),
-                lambda: _with_leaders(members.where((size > SMALL) & (size < WIDE)), equals_kept),
-                lambda: _with_rarity(members.where(size >= WIDE)),
-            ],
+            [lambda: dict(tally.collect()), lambda: _gathered(members.where(size < WIDE))],
         )
-        small = small.withColumn("leader", F.col("set_id"))
-        listed = small.unionByName(larger.where("set_id <= last_kept").drop("last_kept"))
-        followers = larger.where("set_id != leader").select("set_id", "leader")
-        return cls(listed, followers, wide, sizes)
+        followers, rare = listed.select("set_id", "leader").limit(0), members.where(size >= WIDE)
+        # So few larger sets that a search tries them all at once are not worth thinning.
+        if sum(sets for held, sets in census.items() if held > SMALL) > search.FIRST_DEPTH:
+            folded, rare = materialize_all(
+                _with_leaders(listed.where(size > SMALL), equals_kept), _rarer_half(rare)
+            )
+            followers = folded.where("set_id != leader").select("set_id", "leader")
+            kept = folded.where("set_id <= last_kept").drop("last_kept")
+            listed = listed.where(size <= SMALL).unionByName(kept)
+        return cls(members, listed, followers, rare, sorted(census))
 
     def meetings(self, larger_holders: bool = True) -> tuple[DataFrame, DataFrame]:
         """The signatures by which each leader seeks, and those by which each listed set is found.
@@ -83,9 +87,9 @@ class SubsetIndex:
                 pool = _Pool(length, length == wanted, length == needed)
                 seeks[size, pool] = size - needed + length
                 holds[other_size, pool] = max(holds[other_size, pool], other_size - needed + length)
-        leaders, rare = self.listed.where("set_id = leader"), self.wide.where("is_rare")
-        seekers = self._signatures(leaders, rare, seeks).drop("holds_seekers", "reach")
-        holders = self._signatures(self.listed, self.wide, holds)
+        leaders = self.listed.where("set_id = leader")
+        seekers = self._signatures(leaders, self.rare, seeks).drop("holds_seekers", "reach")
+        holders = self._signatures(self.listed, self.members.where(f"set_size >= {WIDE}"), holds)
         return (
             seekers.withColumn("needed", F.expr(HALF)),
             holders.withColumnsRenamed({"set_id": "other_id", "set_size": "other_size"}),
@@ -99,24 +103,21 @@ class SubsetIndex:
         pairs = pairs.select("set_id", "other_id", "needed", shared.alias("shared"))
         if WIDE in self.sizes:
             pairs = materialize(pairs.where("shared IS NULL OR shared >= needed"))
-            members = stack([arrays.withColumn("element", F.explode("elements")), self.wide])
             unlisted = pairs.where("shared IS NULL").drop("shared")
-            pairs = stack([pairs, with_shared(unlisted, members)])
+            pairs = stack([pairs, with_shared(unlisted, self.members)])
         return pairs.where("shared >= needed").drop("shared")
 
     @staticmethod
     def _signatures(listed: DataFrame, wide: DataFrame, prefixes: dict) -> DataFrame:
         """``prefixes`` tells for each size and pool how many elements the subsets come from."""
-        shapes = [
-            {"capped_size": size, "pool": pool.number, "prefix": 1 if size == WIDE else prefix}
-            | pool._asdict()
-            for (size, pool), prefix in prefixes.items()
-        ]
-        layout = """capped_size long, pool int, prefix int,
-            length int, holds_seekers boolean, is_certain boolean"""
-        shapes = F.broadcast(small_table(listed.sparkSession, shapes, layout))
+        shapes = [[] for _ in range(WIDE + 1)]
+        for (size, pool), prefix in prefixes.items():
+            drawn = {"pool": pool.number, "prefix": 1 if size == WIDE else prefix}
+            shapes[size].append(drawn | pool._asdict())
+        layout = "pool int, prefix int, length int, holds_seekers boolean, is_certain boolean"
+        shapes = F.from_json(F.lit(json.dumps(shapes)), f"array<array<struct<{layout}>>>")
         sets = stack([listed, wide.withColumn("elements", F.array("element"))])
-        rows = sets.join(shapes, F.least("set_size", F.lit(WIDE)) == F.col("capped_size"))
+        rows = sets.select("*", F.inline(shapes[F.least("set_size", F.lit(WIDE))]))
         # Each element of a subset comes from a later place. A short subset repeats its last.
         rows = rows.withColumn("place", F.lit(-1))
         for index, name in enumerate(SUBSET):
@@ -150,21 +151,20 @@ def _gathered(members: DataFrame) -> DataFrame:
     """Listing subsets multiplies the sets, so they are dealt out whatever their size in bytes."""
     dealt = members.repartition(shuffle_partitions(members.sparkSession), "set_id")
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "element")))["element"]
-    return dealt.groupBy("set_id", "set_size").agg(rarest_first.alias("elements"))
+    sets = dealt.groupBy("set_id", "set_size").agg(rarest_first.alias("elements"))
+    return materialize(sets).withColumn("leader", F.col("set_id"))
 
 
-def _with_leaders(members: DataFrame, kept: int) -> DataFrame:
-    sets = _gathered(members)
+def _with_leaders(sets: DataFrame, kept: int) -> DataFrame:
     lowest = top_rows(sets, ["elements"], ["set_id"], kept).groupBy("elements")
     groups = lowest.agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last_kept"))
-    return materialize(lookup(sets, groups, "elements"))
+    return lookup(sets.drop("leader"), groups, "elements")
 
 
-def _with_rarity(members: DataFrame) -> DataFrame:
-    """Mark as rare a set's lowest classes of frequency, until they make up over half of it."""
+def _rarer_half(members: DataFrame) -> DataFrame:
+    """Each set's lowest classes of frequency, as many as make up over half of it."""
     members = members.withColumn("class", F.floor(4 * F.log2("frequency")))
     so_far = F.sum("count").over(Window.partitionBy("set_id").orderBy("class"))
     classes = members.groupBy("set_id", "class").count().withColumn("so_far", so_far)
-    is_rare = f"so_far - count <= set_size - {HALF} AS is_rare"
-    members = lookup(members, classes, ["set_id", "class"])
-    return materialize(members.selectExpr("set_id", "element", "set_size", is_rare))
+    is_rare = f"so_far - count <= set_size - {HALF}"
+    return lookup(members, classes, ["set_id", "class"], "left_semi", is_rare)

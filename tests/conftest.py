@@ -1,14 +1,24 @@
+"""The shared Spark session, and running tests side by side in it.
+
+A small Spark job spends most of its time waiting on the planner. So every test that needs no more
+than a session, a folder and its parameters is started in a thread when the run begins, with a
+session and a folder of its own, and reports when its turn comes. Tests that patch the library run
+last, when the threads are done.
+"""
+
+import inspect
 import os
+from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from stowline.session import build_session
-from tests.support.running import slicing_session
+from stowline.session import GROUP_ROWS_SETTING, PARTITIONS_SETTING, build_session
 
 # Tests run thousands of tiny queries, whose time goes into planning and compiling.
 QUICK_START = {
-    "spark.sql.shuffle.partitions": "4",
+    PARTITIONS_SETTING: "4",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +27,10 @@ QUICK_START = {
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
 }
+THREADS = 7
+DATA_DIR = os.environ.get("TEST_DATA_DIR")
+SESSIONS = {"spark", "slicing_spark"}
+STARTED = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +43,59 @@ def spark():
 
 @pytest.fixture
 def slicing_spark(spark):
-    return slicing_session(spark)
+    """A session in which a handful of rows is already too many for one task."""
+    return _slicing_session(spark)
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
-    return Path(folder) / "sf0.001"
+    return Path(DATA_DIR or pytest.skip("TEST_DATA_DIR is not set")) / "sf0.001"
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_independent_tests(request, tmp_path_factory):
+    makers = {
+        "spark": lambda: request.getfixturevalue("spark").newSession(),
+        "slicing_spark": lambda: _slicing_session(request.getfixturevalue("spark")),
+        "sample_dir": lambda: request.getfixturevalue("sample_dir"),
+        "tmp_path": lambda: tmp_path_factory.mktemp("case"),
+    }
+    items = list(filter(_is_independent, request.session.items))
+    # Tests with few cases tend to be the long ones, so they start first.
+    cases, pool = Counter(item.function for item in items), ThreadPoolExecutor(THREADS)
+    for item in sorted(items, key=lambda item: cases[item.function]):
+        fixtures = {name: makers[name]() for name in _fixtures(item)}
+        item.stash[STARTED] = pool.submit(item.function, **fixtures, **_parameters(item))
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, _is_independent(item)))
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[STARTED].result()
+    return True
+
+
+def _slicing_session(spark):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, 6)
+    session.conf.set(PARTITIONS_SETTING, 12)
+    return session
+
+
+def _parameters(item):
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _fixtures(item):
+    return inspect.signature(item.function).parameters.keys() - _parameters(item).keys()
+
+
+def _is_independent(item):
+    offered = SESSIONS | {"tmp_path"} | ({"sample_dir"} if DATA_DIR else set())
+    return bool(_fixtures(item) & SESSIONS) and _fixtures(item) <= offered

@@ -2,63 +2,46 @@
 
 import pytest
 
-from stowline.changes import replay
+from stowline.changes.replay import within_reach
 from stowline.jobs import history
 from stowline.jobs.common import all_rows
 from stowline.sources.inventory_store import InventoryStore
 from stowline.sources.parquet import read_inventory
 from tests.support.data import awkward_tables, frame, write_folder
 from tests.support.expectations import verify
-from tests.support.running import slicing_session, started_ahead
 
 TABLES = awkward_tables(seed=4, calls=800)
 
 
-def ten_batches(spark, data, root):
-    """Apply the log in ten batches, some of which bring requests up to two batches late."""
-    store, batches = InventoryStore(spark, root), [[] for _ in range(10)]
+def test_ten_batches_with_requests_up_to_two_batches_late_end_as_one_replay(spark, tmp_path):
+    # Files that no request names, so that a batch is small and replays only what it reaches.
+    bystanders = [(file_id, str(file_id**3), 1) for file_id in range(1000, 20_000)]
+    tables = TABLES | {"data_files": TABLES["data_files"] + bystanders}
+    data = write_folder(tmp_path / "data", **tables)
+    store, batches = InventoryStore(spark, tmp_path / "store"), [[] for _ in range(10)]
     store.create(read_inventory(spark, data.folder))
     calls = sorted(TABLES["change_requests"], key=lambda call: call["seq"])
     for at, call in enumerate(calls):
         due = 10 * at // len(calls)
         batches[due if at % 15 else min(due // 3 * 3 + 2, 9)].append(call)
-    for batch in batches:
-        assert store.apply_log(frame(spark, "change_requests", batch))
-    outcomes = store.read("outcomes").select("seq", "kind", "status", "free_space_after")
-    return {"replay_change_log": outcomes, "resume_change_batches": all_rows(store.inventory())}
-
-
-@pytest.fixture(scope="module")
-def data(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("history"), **TABLES)
+    logs = [frame(spark, "change_requests", batch) for batch in batches]
+    assert within_reach(store.inventory(), logs[0]).files.count() < 100
+    assert all(store.apply_log(log) for log in logs)
 
-
-@pytest.fixture(scope="module")
-def results(request, spark, data, tmp_path_factory):
-    def run(job):
-        if job is ten_batches:
-            tables = job(spark.newSession(), data, tmp_path_factory.mktemp("store"))
-        else:
-            tables = {job.__name__: job(slicing_session(spark, 6), data.folder)}
-        return {name: rows.toArrow() for name, rows in tables.items()}
-
-    # Every batch counts as small, so that only what it reaches is replayed.
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(replay, "NARROWING_RATIO", 0)
-        with started_ahead(request, run) as futures:
-            yield futures
+    outcomes = store.read("outcomes").select("seq", "kind", "status", "free_space_after")
+    verify("replay_change_log", data, outcomes.toArrow())
+    verify("resume_change_batches", data, all_rows(store.inventory()).toArrow())
 
 
 @pytest.mark.parametrize(
     "job",
     [
-        ten_batches,
         history.point_in_time_lists,
         history.point_in_time_lookups,
         history.point_in_time_values,
         history.daily_storage_bill,
     ],
 )
-def test_the_result_is_that_of_one_request_at_a_time(job, data, results):
-    for name, table in results[job].result().items():
-        verify(name, data, table)
+def test_the_past_is_the_same_when_every_busy_key_is_sliced(slicing_spark, tmp_path, job):
+    data = write_folder(tmp_path, **TABLES)
+    verify(job.__name__, data, job(slicing_spark, data.folder).toArrow())

@@ -6,21 +6,18 @@ import pytest
 
 from stowline.jobs import planning
 from stowline.plans.rebalance import rebalance
-from stowline.session import concurrently
 from tests.support.data import assert_same_rows, inventory_of, rows_of, write_folder
 from tests.support.expectations import verify
-from tests.support.running import slicing_session, started_ahead
 
 
-@pytest.fixture(scope="module")
-def tight_fleet(tmp_path_factory):
+def tight_fleet(folder):
     rng = random.Random(7)
     files = [(each, "log", int(rng.paretovariate(0.8)) - 1) for each in range(2, 200)]
     disks = [(each, "A", 1, rng.choice([0, 2, 9, 30]), rng.randint(1, 5)) for each in range(1, 25)]
     placements = {(file, rng.choice([1, rng.randint(1, 24)])) for file in [*range(2, 90)] * 2}
     everywhere = {(1, disk) for disk in range(1, 21)}
     return write_folder(
-        tmp_path_factory.mktemp("tight"),
+        folder,
         data_files=[(1, "iso", 1), *files],
         disks=disks,
         placements=placements | everywhere,
@@ -28,23 +25,11 @@ def tight_fleet(tmp_path_factory):
     )
 
 
-@pytest.fixture(scope="module")
-def plans(request, spark, tight_fleet):
-    """Each job's plan when almost everything is sliced, and when nothing is."""
-
-    def run(job):
-        sessions = slicing_session(spark), spark.newSession()
-        steps = [lambda own=own: job(own, tight_fleet.folder).toArrow() for own in sessions]
-        return concurrently(spark, steps)
-
-    with started_ahead(request, run) as futures:
-        yield futures
-
-
 @pytest.mark.parametrize("job", [planning.assign_unplaced_files, planning.evacuate_retiring_disks])
-def test_a_plan_keeps_its_laws_when_not_everything_fits(plans, tight_fleet, job):
-    plan, _ = plans[job].result()
-    verify(job.__name__, tight_fleet, plan)
+def test_a_plan_keeps_its_laws_when_not_everything_fits(slicing_spark, tmp_path, job):
+    data = tight_fleet(tmp_path)
+    plan = job(slicing_spark, data.folder).toArrow()
+    verify(job.__name__, data, plan)
     assert 0 < plan["target_disk_id"].null_count < plan.num_rows
 
 
@@ -52,9 +37,10 @@ def test_a_plan_keeps_its_laws_when_not_everything_fits(plans, tight_fleet, job)
     "job",
     [planning.assign_unplaced_files, planning.rebalance_disks, planning.plan_maintenance_waves],
 )
-def test_a_plan_is_the_same_however_few_rows_a_task_may_take(plans, tight_fleet, job):
-    sliced, whole = plans[job].result()
-    verify(job.__name__, tight_fleet, sliced)
+def test_a_plan_is_the_same_however_few_rows_a_task_may_take(spark, slicing_spark, tmp_path, job):
+    data = tight_fleet(tmp_path)
+    sliced, whole = (job(session, data.folder).toArrow() for session in (slicing_spark, spark))
+    verify(job.__name__, data, sliced)
     assert sliced.num_rows > 5
     assert_same_rows(rows_of(sliced), rows_of(whole))
 

@@ -6,7 +6,6 @@ import pytest
 
 from stowline.cli import all_jobs
 from tests.support.data import assert_same_rows, rows_of, write_folder
-from tests.support.running import started_ahead
 
 
 def call(seq, day, kind, **arguments):
@@ -109,13 +108,7 @@ EXPECTED = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, tmp_path_factory):
-    folder = write_folder(tmp_path_factory.mktemp("by_hand"), **FLEET).folder
-    with started_ahead(request, lambda job: rows_of(all_jobs()[job](spark, folder))) as futures:
-        yield futures
-
-
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_gives_the_rows_worked_out_by_hand(job, results):
-    assert_same_rows(results[job].result(), EXPECTED[job])
+def test_job_gives_the_rows_worked_out_by_hand(spark, tmp_path, job):
+    result = all_jobs()[job](spark, write_folder(tmp_path, **FLEET).folder)
+    assert_same_rows(rows_of(result), EXPECTED[job])

@@ -12,7 +12,6 @@ from stowline.session import PARTITIONS_SETTING, stream_session
 from stowline.sources.store import Store
 from tests.support.data import awkward_tables, rows_of, write_folder
 from tests.support.expectations import verify
-from tests.support.running import slicing_session, started_ahead
 
 STREAM_JOBS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 LOGS = ("change_requests", "read_requests")
@@ -37,27 +36,15 @@ def forget_last_batch(out_dir):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.fixture(scope="module")
-def interrupted_runs(request, spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("streams")
-
-    def run(job):
-        session = slicing_session(spark, 6)
-        data_dir, out_dir = root / job / "data", root / job / "out"
-        for number, delivery in enumerate(deliveries(awkward_tables(seed=3, calls=900))):
-            data = write_folder(data_dir, part=str(number), **delivery)
-            result = STREAM_JOBS[job](session, data.folder, str(out_dir))
-            if number == 1:
-                forget_last_batch(out_dir)
-        return data, result.toArrow()
-
-    with started_ahead(request, run) as futures:
-        yield futures
-
-
 @pytest.mark.parametrize("job", STREAM_JOBS)
-def test_late_rows_repeats_and_restarts_do_not_change_the_result(job, interrupted_runs):
-    verify(job, *interrupted_runs[job].result())
+def test_late_rows_repeats_and_restarts_do_not_change_the_result(slicing_spark, tmp_path, job):
+    slicing_spark.conf.set(PARTITIONS_SETTING, 6)
+    for number, delivery in enumerate(deliveries(awkward_tables(seed=3, calls=900))):
+        data = write_folder(tmp_path / "data", part=str(number), **delivery)
+        result = STREAM_JOBS[job](slicing_spark, data.folder, str(tmp_path / "out"))
+        if number == 1:
+            forget_last_batch(tmp_path / "out")
+    verify(job, data, result.toArrow())
 
 
 def test_a_late_request_joins_two_bursts(spark, tmp_path):

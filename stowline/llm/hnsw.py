@@ -13,6 +13,8 @@ from stowline.llm.arrays import places_in_rows, rows_of, run_offsets
 
 # The most queries or new nodes that walk the graph at once.
 WAVE = 256
+# The open nodes that a walk expands in one step, before it sorts its beam again.
+STRIDE = 4
 
 
 class Graph:
@@ -20,6 +22,7 @@ class Graph:
 
     def __init__(self, vectors: np.ndarray, degree: int, neighbours: np.ndarray | None = None):
         self.vectors, self.degree = vectors, degree
+        self._points = _in_least_precision(vectors)
         shapes = [(len(vectors), 2 * degree)]
         while shapes[-1][0] > degree:
             shapes.append((-(-shapes[-1][0] // degree), degree))
@@ -40,20 +43,24 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``beam`` nearest nodes found, in order, and their squared distances."""
-        beam = min(beam, len(self.vectors))
+        beam, points = min(beam, len(self.vectors)), _in_least_precision(queries)
         entries = np.zeros((len(queries), 1), np.int32)
         for layer in self.layers[:0:-1]:
-            entries, _ = self._walk(layer, queries, entries, 1)
+            entries = self._walk(layer, points, entries, 1)
         # The first nodes fill the beam, so that a poorly connected graph still gives enough.
         others = np.arange(beam, dtype=np.int32)
         entries = np.hstack([entries, np.where(others == entries, -1, others)])
-        return self._walk(self.layers[0], queries, entries, beam)
+        nodes = self._walk(self.layers[0], points, entries, beam)
+        squares = ((self.vectors[nodes] - queries[:, None]) ** 2).sum(axis=2)
+        squares[nodes < 0] = np.inf
+        order = np.arange(len(queries))[:, None], np.argsort(squares)
+        return nodes[order], squares[order]
 
     def _insert(self, nodes: np.ndarray, beam: int) -> None:
         found = np.zeros((len(nodes), 1), np.int32)
         for layer in reversed(self.layers):
             belongs = nodes[0] < len(layer)
-            found, _ = self._walk(layer, self.vectors[nodes], found, beam if belongs else 1)
+            found = self._walk(layer, self._points[nodes], found, beam if belongs else 1)
             if belongs:
                 chosen = self._diverse(nodes, found, self.degree)
                 layer[nodes, : chosen.shape[1]] = chosen
@@ -61,38 +68,44 @@ class Graph:
 
     def _walk(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Beam search: visit the neighbours of the nearest open node, until none is open."""
-        nodes = np.full((len(queries), beam), -1, np.int32)
-        distances, is_open = np.full(nodes.shape, np.inf), np.zeros(nodes.shape, bool)
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, -1] = True
+    ) -> np.ndarray:
+        """Beam search: visit the neighbours of the nearest open nodes, until none is open."""
+        nodes, stride = np.full((len(queries), beam), -1, np.int32), min(STRIDE, beam)
+        distances = np.full(nodes.shape, np.inf, np.result_type(queries, self._points))
+        is_open = np.zeros(nodes.shape, bool)
+        # Per query and node, its place among the nodes last reached with it. Node -1 comes first.
+        seen = np.zeros(len(queries) * (len(layer) + 1), np.uint16)
+        seen[:: len(layer) + 1] = 1
         active, reached = np.arange(len(queries)), entries
         while len(active):
-            fresh = ~seen[active[:, None], reached]
-            seen[active[:, None], reached] = True
-            gaps = self.vectors[reached[fresh]]
+            cells = reached + (active * (len(layer) + 1) + 1)[:, None]
+            fresh = seen.take(cells) == 0
+            seen[cells] = places = np.arange(1, reached.shape[1] + 1, dtype=np.uint16)
+            fresh &= seen.take(cells) == places
+            gaps = self._points.take(reached[fresh], axis=0).astype(distances.dtype, copy=False)
             gaps -= np.repeat(queries[active], fresh.sum(axis=1), axis=0)
-            measured = np.full(reached.shape, np.inf)
+            measured = np.full(reached.shape, np.inf, distances.dtype)
             measured[fresh] = np.einsum("ij,ij->i", gaps, gaps)
 
             pooled = np.hstack([distances[active], measured])
-            best = np.arange(len(active))[:, None], np.argpartition(pooled, beam - 1)[:, :beam]
-            distances[active] = pooled[best]
-            nodes[active] = np.hstack([nodes[active], np.where(fresh, reached, -1)])[best]
-            is_open[active] = np.hstack([is_open[active], measured < np.inf])[best]
+            best = np.argpartition(pooled, beam - 1)[:, :beam]
+            best += pooled.shape[1] * np.arange(len(active))[:, None]
+            distances[active] = pooled.take(best)
+            nodes[active] = np.hstack([nodes[active], np.where(fresh, reached, -1)]).take(best)
+            is_open[active] = np.hstack([is_open[active], measured < np.inf]).take(best)
 
             active = active[is_open[active].any(axis=1)]
-            nearest = np.where(is_open[active], distances[active], np.inf).argmin(axis=1)
-            is_open[active, nearest] = False
-            reached = layer[nodes[active, nearest]]
-        order = np.arange(len(queries))[:, None], np.argsort(distances, kind="stable")
-        return nodes[order], distances[order]
+            waiting = np.where(is_open[active], distances[active], np.inf)
+            nearest = active[:, None], np.argpartition(waiting, stride - 1)[:, :stride]
+            reached = np.where(is_open[nearest][:, :, None], layer[nodes[nearest]], -1)
+            reached = reached.reshape(len(active), stride * layer.shape[1])
+            is_open[nearest] = False
+        return np.take_along_axis(nodes, np.argsort(distances, kind="stable"), axis=1)
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """The nearest candidates, first those nearer to the node than to any chosen before them."""
         rows = np.arange(len(nodes))[:, None]
-        arms = self.vectors[candidates] - self.vectors[nodes, None]
+        arms = self._points[candidates] - self._points[nodes, None]
         lengths = np.where(candidates < 0, np.inf, np.einsum("ijk,ijk->ij", arms, arms))
         order = rows, np.argsort(lengths, kind="stable")
         candidates, arms, lengths = candidates[order], arms[order], lengths[order]
@@ -120,3 +133,12 @@ class Graph:
             some = overflowing[start : start + WAVE]
             candidates = lists[some, : totals[some].max()]
             layer[targets[some]] = self._diverse(targets[some], candidates, width)
+
+
+def _in_least_precision(vectors: np.ndarray) -> np.ndarray:
+    """In single precision, if that loses nothing and leaves room to square the values."""
+    magnitudes = np.abs(vectors[vectors != 0])
+    if magnitudes.min(initial=1) < 1e-12 or magnitudes.max(initial=1) > 1e12:
+        return vectors
+    single = vectors.astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors

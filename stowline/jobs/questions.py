@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowline.analytics import closeness, costs, disks, fitting, questions
 from stowline.functions.rules import is_kind
@@ -17,10 +18,13 @@ def _with_unknown_keys(
     spark: SparkSession, data_dir: str, kind: str, answer: Callable[..., DataFrame], unknown: object
 ) -> DataFrame:
     """The answers for all stored keys, and ``unknown`` for the other keys that are asked about."""
-    answers = answer(inventory_in(spark, data_dir))
-    key, value = answers.columns
+    inventory = inventory_in(spark, data_dir)
+    answers = answer(inventory)
+    key = answers.columns[0]
+    known = inventory.disks if key == "disk_id" else inventory.files.select(key).distinct()
     asked = read_log(spark, data_dir).where(is_kind(kind)).select(questions.READ_KINDS[kind])
-    return answers.join(asked.toDF(key).dropna().distinct(), key, "full").fillna(unknown, value)
+    strangers = asked.toDF(key).dropna().distinct().join(known, key, "left_anti")
+    return answers.union(strangers.select(key, F.lit(unknown)))
 
 
 def get_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ class SubsetIndex:
 
     ``listed`` has the sets that are not wide, with their ``elements`` rarest first. ``followers``
     maps those above ``SMALL`` that equal a lower one to that ``leader``. ``rare`` has the members
-    through which the wide sets seek.
+    through which the wide sets seek. Unless the index ``is_crowded``, the sets above ``SMALL`` are
+    so few that a search tries them all at once, and nothing is spent on thinning them.
     """
 
     members: DataFrame
@@ -48,6 +49,7 @@ class SubsetIndex:
     followers: DataFrame
     rare: DataFrame
     sizes: list[int]
+    is_crowded: bool
 
     @classmethod
     def of(cls, members: DataFrame, equals_kept: int) -> SubsetIndex:
@@ -61,15 +63,15 @@ class SubsetIndex:
             [lambda: dict(tally.collect()), lambda: _gathered(members.where(size < WIDE))],
         )
         followers, rare = listed.select("set_id", "leader").limit(0), members.where(size >= WIDE)
-        # So few larger sets that a search tries them all at once are not worth thinning.
-        if sum(sets for held, sets in census.items() if held > SMALL) > search.FIRST_DEPTH:
+        is_crowded = sum(census[held] for held in census if held > SMALL) > search.FIRST_DEPTH
+        if is_crowded:
             folded, rare = materialize_all(
                 _with_leaders(listed.where(size > SMALL), equals_kept), _rarer_half(rare)
             )
             followers = folded.where("set_id != leader").select("set_id", "leader")
             kept = folded.where("set_id <= last_kept").drop("last_kept")
             listed = listed.where(size <= SMALL).unionByName(kept)
-        return cls(members, listed, followers, rare, sorted(census))
+        return cls(members, listed, followers, rare, sorted(census), is_crowded)
 
     def meetings(self, larger_holders: bool = True) -> tuple[DataFrame, DataFrame]:
         """The signatures by which each leader seeks, and those by which each listed set is found.
@@ -97,14 +99,18 @@ class SubsetIndex:
 
     def proven(self, pairs: DataFrame) -> DataFrame:
         """The distinct ``pairs`` in which ``other_id`` holds ``needed`` elements of ``set_id``."""
-        arrays = self.listed.select("set_id", "elements")
+        # Sets of one or two elements only ever meet for certain.
+        members, listed = (rows.where("set_size > 2") for rows in (self.members, self.listed))
+        if not self.is_crowded:
+            return with_shared(pairs, members).where("shared >= needed").drop("shared")
+        arrays = listed.select("set_id", "elements")
         pairs = lookup(lookup(pairs, arrays, "set_id"), arrays.toDF("other_id", "held"), "other_id")
         shared = F.array_size(F.array_intersect("elements", "held"))
         pairs = pairs.select("set_id", "other_id", "needed", shared.alias("shared"))
         if WIDE in self.sizes:
             pairs = materialize(pairs.where("shared IS NULL OR shared >= needed"))
             unlisted = pairs.where("shared IS NULL").drop("shared")
-            pairs = stack([pairs, with_shared(unlisted, self.members)])
+            pairs = stack([pairs, with_shared(unlisted, members)])
         return pairs.where("shared >= needed").drop("shared")
 
     @staticmethod

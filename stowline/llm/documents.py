@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 from stowline.llm.arrays import offsets_of, run_offsets, to_numpy
 
 # The text that a task works on at once. A longer document is a slab of its own.
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 2 << 20
+# What Spark sends a task at once. Its default of 64 MB is held on both sides, for every core.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_900_000
 # The most ids that are sent to every executor, about 16 MB of them.
 BROADCAST_IDS = 1_000_000
 
@@ -37,9 +39,17 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Set ``BATCH_SETTING`` unless the session has a value for it. No result depends on it."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slabs(texts: pa.Array, slab_bytes: int = SLAB_BYTES) -> Iterator[slice]:
     ends = offsets_of(to_numpy(pc.binary_length(texts)))[1:]
-    return (slice(*bounds) for bounds in pairwise(run_offsets(ends // slab_bytes).tolist()))
+    yield from (slice(*bounds) for bounds in pairwise(run_offsets(ends // slab_bytes).tolist()))
+    # A worker outlives its task, and would keep what the slabs have freed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_documents(
@@ -49,6 +59,7 @@ def map_documents(
     slab_bytes: int = SLAB_BYTES,
 ) -> DataFrame:
     """The rows that ``kernel(ids, texts)`` makes of each slab, as one array per column."""
+    prefer_small_batches(docs.sparkSession)
     schema = arrow_schema(columns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

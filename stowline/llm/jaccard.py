@@ -199,7 +199,8 @@ class JaccardJoin:
         draws = [F.pmod(F.xxhash64("doc_id", "bucket", F.lit(draw)), blocks) for draw in (1, 2)]
         placed = self._members.withColumn("block", F.explode(F.array_distinct(F.array(*draws))))
         tiles = 2 * self._members.count() // self._block_rows + 1
-        tile = F.pmod(F.xxhash64("bucket", "block"), F.lit(tiles))
+        own = F.xxhash64("bucket", "block")
+        tile = F.when(2 * F.col("rows") > self._block_rows, own).otherwise(F.pmod(own, tiles))
         return placed.select(tile.alias("tile"), "doc_id")
 
     def _tiles_across(self, members: DataFrame, left: Column, right: Column) -> DataFrame:

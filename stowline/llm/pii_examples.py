@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline.llm.documents import arrow_schema
 from stowline.llm.pii_candidates import CUES, DECOY_CUES, passes_luhn, passes_mod_97
+from stowline.scratch import materialize
 
 EXAMPLE_COLUMNS = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -88,7 +89,8 @@ def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
             sentences = [_sentence(Random(seed)) for seed in batch["id"].to_pylist()]
             yield pa.RecordBatch.from_pylist(sentences, schema)
 
-    return spark.range(count).mapInArrow(write, EXAMPLE_COLUMNS)
+    # A task that both made and read them would start two Python workers, which executors keep.
+    return materialize(spark.range(count).mapInArrow(write, EXAMPLE_COLUMNS))
 
 
 def _sentence(random: Random) -> dict:

@@ -30,6 +30,13 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows down building long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # So does describing the whole plan afresh after every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
+    # The library adds no JARs. A class loader per session would only compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every sort and hash table takes at least one page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     "spark.ui.enabled": "false",
 }
 

@@ -20,7 +20,6 @@ from stowline.session import GROUP_ROWS_SETTING, PARTITIONS_SETTING, build_sessi
 QUICK_START = {
     PARTITIONS_SETTING: "4",
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (

@@ -2,7 +2,9 @@
 
 No set is ever gathered into an array, and no join pairs up all holders of a common element. Equal
 sets are folded into one leader first, and candidates meet only through their rarest elements (the
-prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). All results are exact.
+prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). Where even those are popular, a bitmap
+of each set rules most pairs out where they meet, before any is shuffled (the bitmap filter of
+Sandes, Teodoro and Melo, 2020). All results are exact.
 """
 
 from __future__ import annotations
@@ -27,10 +29,14 @@ def equal_sets(members: DataFrame) -> DataFrame:
 
     Those are ``leader`` and ``equals``, the set itself included. Sets are grouped by a sum of
     element hashes and then checked against their leader; a collision means a retry with a new seed.
+    In a set's ``bitmap``, each of its elements sets one of 64 bits.
     """
+    bitmap = F.expr("bit_or(shiftleft(1L, pmod(hash(element), 64)))")
     for seed in count():
         digest = F.sum(F.xxhash64(F.lit(seed), "element").cast("decimal(20,0)"))
-        sets = members.groupBy("set_id").agg(F.count("*").alias("set_size"), digest.alias("digest"))
+        sets = members.groupBy("set_id").agg(
+            F.count("*").alias("set_size"), digest.alias("digest"), bitmap.alias("bitmap")
+        )
         groups = sets.groupBy("set_size", "digest").agg(
             F.min("set_id").alias("leader"), F.count("*").alias("equals")
         )
@@ -65,13 +71,13 @@ def with_commoner(members: DataFrame) -> DataFrame:
     return ranked.drop("_rarity")
 
 
-def as_other(members: DataFrame, *extra: str) -> DataFrame:
-    renamed = members.withColumnsRenamed({"set_id": "other_id", "set_size": "other_size"})
-    return renamed.select("element", "other_id", "other_size", *extra)
+def _as_other(members: DataFrame) -> DataFrame:
+    others = members.select("element", "set_id", "set_size", "bitmap")
+    return others.toDF("element", "other_id", "other_size", "other_bitmap")
 
 
 def _leaders_members(members: DataFrame, sets: DataFrame) -> DataFrame:
-    leaders = sets.where("set_id = leader").select("set_id", "set_size")
+    leaders = sets.where("set_id = leader").select("set_id", "set_size", "bitmap")
     kept = lookup(members, leaders, "set_id", "inner")
     return with_frequency(kept, kept).where("frequency > 1")
 
@@ -81,12 +87,13 @@ def contained_sets(members: DataFrame) -> DataFrame:
     sets = equal_sets(members)
     shareable = materialize(_leaders_members(members, sets))
     rarest = (
-        shareable.groupBy("set_id", "set_size")
+        shareable.groupBy("set_id", "set_size", "bitmap")
         .agg(F.min(F.struct("frequency", "element")).alias("rarest"), F.count("*").alias("found"))
         .where("found = set_size")
-        .select("set_id", "set_size", "rarest.element")
+        .select("set_id", "set_size", "bitmap", "rarest.element")
     )
-    candidates = tiled_join(rarest, as_other(shareable), ["element"]).where("other_size > set_size")
+    may_contain = "other_size > set_size AND (bitmap & other_bitmap) = bitmap"
+    candidates = tiled_join(rarest, _as_other(shareable), ["element"]).where(may_contain)
     pairs = with_shared(candidates.select("set_id", "set_size", "other_id"), shareable)
     weights = sets.select(F.col("set_id").alias("other_id"), "equals")
     larger = (
@@ -119,12 +126,15 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         return ranked.where(F.col("commoner") + 1 >= size * least_share * (1 - 1e-12))
 
     # The smaller set of a similar pair must share more of itself than the larger one.
-    smaller = prefix(2 * threshold / (1 + threshold)).select("element", "set_id", "set_size")
+    smaller = prefix(2 * threshold / (1 + threshold)).drop("frequency", "commoner")
+    # Each bit that only one bitmap has stands for at least one element that only one set has.
+    unshared = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
     candidates = (
-        tiled_join(smaller, as_other(prefix(threshold)), ["element"])
+        tiled_join(smaller, _as_other(prefix(threshold)), ["element"])
         .where((size < other_size) | ((size == other_size) & (F.col("set_id") < F.col("other_id"))))
         .where(size / other_size >= threshold)
-        .drop("element")
+        .where((size + other_size - unshared) / (size + other_size + unshared) >= threshold)
+        .select("set_id", "set_size", "other_id", "other_size")
         .distinct()
     )
     unequal = (

@@ -10,7 +10,7 @@ from stowline.operators import overlap, search
 from stowline.operators.components import connected_components
 from stowline.operators.cover import minimal_cover
 from stowline.operators.pairs import tiled_join
-from stowline.operators.sets import contained_sets, equal_sets, similar_sets
+from stowline.operators.sets import contained_sets, equal_sets, similar_sets, with_shared
 from stowline.operators.subsets import SubsetIndex
 from tests.support.data import assert_same_rows, longs, rows_of
 from tests.support.expectations import components
@@ -86,7 +86,7 @@ def test_half_overlap_groups(spark, sets, shallow_steps):
     assert dict(rows_of(groups)) == components(sets, mutual)
 
 
-def test_contained_sets(spark, sets):
+def assert_contained_sets(spark, sets):
     containers = {}
     for own, other in permutations(sets, 2):
         if sets[own] <= sets[other]:
@@ -95,8 +95,7 @@ def test_contained_sets(spark, sets):
     assert_same_rows(rows_of(contained_sets(members_of(spark, sets))), expected)
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.7])
-def test_similar_sets(spark, sets, threshold):
+def assert_similar_sets(spark, sets, threshold):
     pairs = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
@@ -105,6 +104,30 @@ def test_similar_sets(spark, sets, threshold):
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair[3] >= threshold])
 
 
+def test_contained_sets(spark, sets):
+    assert_contained_sets(spark, sets)
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.7])
+def test_similar_sets(spark, sets, threshold):
+    assert_similar_sets(spark, sets, threshold)
+
+
+def test_sets_of_only_popular_elements_leave_few_pairs_to_verify(spark, monkeypatch):
+    rng = random.Random(2)
+    sets = {set_id: set(rng.sample(range(40), rng.randint(4, 8))) for set_id in range(1000)}
+    verified = []
+
+    def counting(pairs, members):
+        verified.append(pairs.count())
+        return with_shared(pairs, members)
+
+    monkeypatch.setattr("stowline.operators.sets.with_shared", counting)
+    assert_contained_sets(spark, sets)
+    assert_similar_sets(spark, sets, 0.7)
+    assert max(verified) < 2 * len(sets)
+
+
 def test_sets_with_colliding_digests_are_told_apart(spark, monkeypatch):
     honest_hash, digests = F.xxhash64, iter([F.lit(0)])
     monkeypatch.setattr(F, "xxhash64", lambda *columns: next(digests, honest_hash(*columns)))

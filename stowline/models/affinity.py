@@ -39,16 +39,16 @@ def type_affinity(
     present = materialize(present).withColumn("types", F.array("file_type"))
     singles = frequent(present)
     # A basket holds frequent types only: at most 1 / support times as many as an average disk has.
-    baskets = (
+    baskets = materialize(
         lookup(present, singles, "types", "left_semi")
         .repartition(shuffle_partitions(spark), "disk_id")
         .groupBy("disk_id")
         .agg(F.sort_array(F.collect_list("file_type")).alias("rest"))
         .select(F.array().cast("array<string>").alias("types"), "rest")
     )
-    couples = _extend(_extend(baskets))
-    pairs = frequent(couples)
-    triples = frequent(_extend(lookup(couples, pairs, "types", "left_semi")))
+    firsts = _extend(baskets)
+    pairs = frequent(_extend(firsts))
+    triples = frequent(_extend(_extend(_among_partners(firsts, pairs))))
 
     rules = stack([pairs, triples]).withColumn("implied_type", F.explode("types"))
     rules = rules.withColumn("given", F.array_remove("types", F.col("implied_type")))
@@ -65,6 +65,17 @@ def type_affinity(
     )
 
 
+def _among_partners(firsts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Keep in ``rest`` only what makes a frequent pair with the one type in ``types``.
+
+    Thinning before the baskets are paired up means that their pairs are never shuffled.
+    """
+    ends = pairs.selectExpr("slice(types, 1, 1) AS first", "types[1] AS second")
+    partners = ends.groupBy("first").agg(F.collect_list("second")).toDF("types", "partners")
+    thinned = F.sort_array(F.array_intersect("rest", "partners"))
+    return lookup(firsts, partners, "types", "inner").select("types", thinned.alias("rest"))
+
+
 def _extend(itemsets: DataFrame) -> DataFrame:
     """Lengthen ``types`` by each type in ``rest``, the basket's types that sort after them."""
     extended = itemsets.select("*", F.posexplode("rest").alias("position", "next"))

@@ -1,16 +1,19 @@
 """Models recover what was planted in their data, and work again after being saved."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from stowline.jobs import planning
+from stowline.models.affinity import type_affinity
 from stowline.models.deletion import DeletionModel
 from stowline.models.price import PriceModel
 from stowline.models.tiers import TierModel
 from stowline.operators.frames import small_table
 from stowline.sources.store import Store
-from tests.support.data import assert_same_rows, frame, rows_of, write_folder
+from tests.support.data import assert_same_rows, frame, inventory_of, rows_of, write_folder
 from tests.support.expectations import area_under_roc, verify
 
 
@@ -70,3 +73,24 @@ def test_the_deletion_model_learns_without_looking_at_held_out_labels(spark, tmp
     unseen = small_table(spark, unseen, "file_type string, file_size long, copies long")
     small, large = sorted(rows_of(DeletionModel.load(store).score(unseen)))
     assert 1 > small.delete_chance > large.delete_chance > 0
+
+
+def test_rules_of_three_types_match_a_count_of_all_subsets(spark):
+    rng = random.Random(3)
+    shares = dict(zip("abcdefgh", (0.2, 0.9, 0.1, 0.6, 0.02, 0.7, 0.3, 0.5)))
+    baskets = [[name for name in shares if rng.random() < shares[name]] for _ in range(200)]
+    baskets = [basket or ["b"] for basket in baskets]
+    counts = Counter(part for held in baskets for n in (1, 2, 3) for part in combinations(held, n))
+    expected = []
+    for types, disks in counts.items():
+        for implied in types if len(types) > 1 and disks >= 20 else ():
+            given = tuple(name for name in types if name != implied)
+            if (confidence := disks / counts[given]) >= 0.5:
+                lift = confidence * len(baskets) / counts[implied,]
+                expected.append((*(*given, None)[:2], implied, disks, confidence, lift))
+
+    files = [(ord(name), name, 1) for name in shares]
+    copies = [(ord(name), disk_id) for disk_id, held in enumerate(baskets, 1) for name in held]
+    rules = type_affinity(inventory_of(spark, data_files=files, placements=copies), support=0.1)
+    assert any(second for _, second, *_ in expected)
+    assert_same_rows(rows_of(rules), expected)

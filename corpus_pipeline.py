@@ -7,11 +7,15 @@ as empty, and no documents give no rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.llm import exact_dedup, jobs, packing, pii, toxicity
 from stowline.llm.jaccard import JaccardJoin
-from stowline.scratch import materialize
+from stowline.scratch import new_path, scratch_scope
+from stowline.sources.folders import Folder
+from stowline.sources.parquet import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +55,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
-    docs = jobs.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    ``out_dir`` is a folder for this corpus alone. Given it again, a run goes on after the last
+    stage that finished. Without it, the result lasts until the application ends. A run removes
+    what it wrote for one stage once the next has finished, so copies of the corpus do not pile up.
+    """
+    results = Folder(spark, out_dir or new_path(spark, "corpus"))
+    if not out_dir:
+        results.remove_at_exit()
+    source, superseded = table_path(sf_dir, "documents"), None
+    for name, stage in STAGES:
+        receipt = f"{name}.done"
+        if not results.holds(receipt):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            written = results.child(attempt)
+            with scratch_scope(spark):
+                stage(spark, spark.read.parquet(source), sf_dir).write.parquet(written.path)
+            results.publish_text(receipt, attempt)
+            if superseded:
+                superseded.remove()
+            superseded = written
+        source = results.child(results.read_text(receipt)).path
+    return spark.read.parquet(source)

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,6 +52,36 @@ def test_odd_rows_pass_through_all_stages(spark, odd_docs, tmp_path, tokenizer_d
     assert_same_rows(rows_of(firsts), [(each,) for each in (2, 3, 4, 5, None, -(2**63), 2**63 - 1)])
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            started.append(doc_id)
+            if started == [1, 2, 3]:
+                raise InterruptedError
+            return materialize(docs.where(F.col("doc_id") != doc_id))
+
+        return f"without_{doc_id}", stage
+
+    def results():
+        return sorted(path.name.partition("-")[0] for path in out_dir.iterdir() if path.is_dir())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in (1, 2, 3, 4)])
+    write_corpus(spark, tmp_path, documents(spark, [(at, "") for at in range(6)]), [(1, 0)])
+    out_dir = tmp_path / "out"
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tmp_path, out_dir)
+    assert results() == ["without_2"]
+
+    for _ in range(2):
+        assert_same_rows(rows_of(corpus_pipeline.run(spark, tmp_path, out_dir)), [(0, ""), (5, "")])
+    assert started == [1, 2, 3, 3, 4]
+    # Neither the input nor what an earlier run wrote is removed.
+    assert results() == ["without_2", "without_4"]
+    assert jobs.read(spark, tmp_path).count() == 6
+
+
 def test_no_documents_give_no_pieces(spark, no_docs, tmp_path, tokenizer_dir):
     write_corpus(spark, tmp_path, no_docs, [(1, 1)])
     assert corpus_pipeline.run(spark, tmp_path).isEmpty()

@@ -77,16 +77,19 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
+        least_rows: int | None = None,
     ) -> OrderedGroups:
-        """Cut the groups that exceed both ``group_rows`` and an average shuffle partition.
+        """Cut the groups that exceed both ``least_rows`` and an average shuffle partition.
 
         The sample holds about ``SAMPLES_PER_SLICE`` rows per shuffle partition and yields at most
         about one cut for each, whatever the size of ``rows``, so the cuts can be broadcast.
         ``row_count`` saves counting when the number of rows, or a bound on it, is known.
+        ``least_rows`` is by default the session's ``group_rows``.
         """
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
         row_count = rows.count() if row_count is None else row_count
-        slice_rows = max(group_rows(spark), ceil(row_count / shuffle_partitions(spark)))
+        average = ceil(row_count / shuffle_partitions(spark))
+        slice_rows = max(least_rows or group_rows(spark), average)
         if row_count <= slice_rows:
             return cls(keys, order)
         stride = min(SAMPLES_PER_SLICE, slice_rows)
@@ -198,11 +201,15 @@ def scan_table(rows: DataFrame, order: Sequence[str], **columns: Running) -> Dat
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    least_rows: int | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Running aggregates within groups, with the cuts planned from ``rows`` themselves."""
     rows = materialize(rows)
-    return OrderedGroups.plan(rows, keys, order).scan(rows, **columns)
+    return OrderedGroups.plan(rows, keys, order, least_rows=least_rows).scan(rows, **columns)
 
 
 def with_version(

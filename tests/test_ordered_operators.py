@@ -38,6 +38,12 @@ def test_a_hot_group_is_cut_into_even_slices(slicing_spark):
     assert {key for key, number in labelled if number > 0} == {7, None}
 
 
+def test_a_caller_can_ask_for_smaller_slices_than_the_session_does(spark):
+    rows = longs(spark, "key seq value", skewed_rows(12_000))
+    assert OrderedGroups.plan(rows, ["key"], ["seq"]).cuts is None
+    assert OrderedGroups.plan(rows, ["key"], ["seq"], least_rows=100).max_slices == 2
+
+
 @pytest.mark.parametrize("session", ["spark", "slicing_spark"])
 def test_running_aggregates_match_a_loop(request, session):
     rows = skewed_rows(300)

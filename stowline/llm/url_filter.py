@@ -13,21 +13,27 @@ Entries without a date, a readable pattern, or a known scope and action are igno
 
 URLs and patterns are compared without scheme, user, port, fragment, a leading ``www.``, trailing or
 doubled slashes, or the case of the host.
+
+The as-of join sorts a pattern's intervals and captures into one timeline, on which each capture
+reads the last interval that began. So the work is linear, even if one pattern has a third of the
+entries and a third of the captures.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.frames import lookup
+from stowline.operators.frames import lookup, stack
+from stowline.operators.ordered import max_before, min_after, scan_groups
 from stowline.scratch import materialize
 
 # Both from the weakest to the strongest.
 SCOPES = ("domain", "host", "path", "url")
 ACTIONS = ("remove", "allow", "block")
-# A capture is compared only with the intervals that touch its period, of 32 days.
-PERIOD_SECONDS = 32 * 86_400
+RULE_KEY = ("scope", "pattern")
+# A timeline longer than this, and than an average shuffle partition, is cut into slices.
+LEAST_SLICE_ROWS = 256
 
 # The host, path and query of a URL, with or without a scheme.
 URL_PARTS = (
@@ -53,21 +59,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.col("expires_at").cast("timestamp"),
     )
     strength = F.struct(_place("action", ACTIONS), F.isnull("expires_at"), "expires_at", "action")
-    rule = ["scope", "pattern"]
-    changes = (
-        dated.dropna(subset=["pattern", "valid_from"])
-        .groupBy(*rule, "valid_from")
-        .agg(F.max(strength).alias("entry"))
-        .withColumn("period", _period(F.col("valid_from")))
+    dated = dated.dropna(subset=["pattern", "valid_from"])
+    changes = dated.groupBy(*RULE_KEY, "valid_from").agg(F.max(strength).alias("entry"))
+    changes = scan_groups(
+        changes, RULE_KEY, ["valid_from"], LEAST_SLICE_ROWS, replaced_at=min_after("valid_from")
     )
-
-    # The next entry is in the same period or the first of a later one, so no window is unbounded.
-    firsts = changes.groupBy(*rule, "period").agg(F.min("valid_from").alias("first"))
-    later = F.lead("first").over(Window.partitionBy(*rule).orderBy("period"))
-    changes = changes.join(firsts.select(*rule, "period", later.alias("later")), [*rule, "period"])
-    within = F.lead("valid_from").over(Window.partitionBy(*rule, "period").orderBy("valid_from"))
-    valid_to = F.least(F.coalesce(within, "later"), "entry.expires_at")
-    intervals = changes.select(*rule, "entry.action", "valid_from", valid_to.alias("valid_to"))
+    valid_to = F.least("replaced_at", "entry.expires_at").alias("valid_to")
+    intervals = changes.select(*RULE_KEY, "entry.action", "valid_from", valid_to)
     return intervals.where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
 
 
@@ -81,16 +79,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = materialize(validity_intervals(entries))
     moment = F.col("fetched_at").cast("timestamp")
     fetches = captures.select("url", moment.alias("moment")).dropna().distinct()
-    probes = materialize(_probes(fetches, intervals))
+    active = _active_intervals(_probes(fetches, intervals), intervals)
 
-    cell = ["scope", "pattern", "period"]
-    touched = probes.select(*cell).distinct().join(intervals, ["scope", "pattern"])
-    last_period = F.coalesce(_period(F.col("valid_to")), "period")
-    touched = touched.where(F.col("period").between(_period(F.col("valid_from")), last_period))
-    as_of = "valid_from <= moment AND (valid_to IS NULL OR moment < valid_to)"
-    active = lookup(probes, touched, cell, "inner", as_of)
-
-    rule = F.struct("scope", "pattern", "action", "valid_from", "valid_to")
+    rule = F.struct(*RULE_KEY, "action", "valid_from", "valid_to")
     narrowness = F.struct(_place("scope", SCOPES), F.length("pattern"))
     verdicts = active.groupBy("url", "moment").agg(F.max_by(rule, narrowness).alias("rule"))
     given = captures.drop("rule", "blocked")
@@ -99,6 +90,20 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return lookup(keyed, verdicts, ["url", "moment"]).select("given.*", blocked, "rule")
 
 
+def _active_intervals(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The as-of join: each probe whose pattern has an interval at its moment, with that one."""
+    listed = lookup(probes, intervals.select(*RULE_KEY).distinct(), RULE_KEY, "left_semi")
+    opens = F.struct("valid_from", "valid_to", "action").alias("opens")
+    openings = intervals.select(*RULE_KEY, F.col("valid_from").alias("moment"), opens)
+    # An opening has no turn, and so precedes the fetches of its moment, which slices may divide.
+    timeline = stack([listed.withColumn("turn", F.xxhash64("url")), openings])
+    timeline = scan_groups(
+        timeline, RULE_KEY, ["moment", "turn"], LEAST_SLICE_ROWS, latest=max_before("opens")
+    )
+    fetches = timeline.where("opens IS NULL").select("url", "moment", *RULE_KEY, "latest.*")
+    return fetches.where("valid_from <= moment AND (valid_to IS NULL OR moment < valid_to)")
+
+
 def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each fetch with every pattern that would cover it, as deep as any pattern of the list."""
     depth = F.max(F.size(F.split("pattern", "[./]")))
@@ -123,8 +128,7 @@ def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
 
     exact = F.array(probe("host", F.col("host")), probe("url", F.concat("host", "path", "query")))
     wider = F.transform(depths("labels"), domain), F.transform(depths("steps"), path)
-    period = _period(F.col("moment")).alias("period")
-    return fetches.select("url", "moment", period, F.inline(F.concat(*wider, exact)))
+    return fetches.select("url", "moment", F.inline(F.concat(*wider, exact)))
 
 
 def _url_parts(url: Column) -> tuple[Column, Column, Column]:
@@ -135,9 +139,5 @@ def _url_parts(url: Column) -> tuple[Column, Column, Column]:
     return host, path, F.regexp_replace(F.rtrim(query), r"^\?$", "")
 
 
-def _period(moment: Column) -> Column:
-    return F.floor(F.unix_seconds(moment) / PERIOD_SECONDS)
-
-
 def _place(column: str, values: tuple[str, ...]) -> Column:
     return F.array_position(F.array(*map(F.lit, values)), F.col(column))

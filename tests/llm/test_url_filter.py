@@ -67,6 +67,27 @@ def test_verdicts_equal_those_of_reading_the_list_at_each_fetch(spark):
     assert_same_rows(rows_of(judged.select("url", "moment", "blocked", "rule.pattern")), expected)
 
 
+def test_one_pattern_may_have_all_entries_and_captures_and_one_moment_half_of_those(spark):
+    """Comparing each capture with each interval would take billions of steps."""
+    entries = spark.range(50_000).selectExpr(
+        "'domain' AS scope",
+        "'a.test' AS pattern",
+        "if(id % 3 = 0, 'block', 'allow') AS action",
+        "timestamp_seconds(2 * id) AS effective_at",
+        "timestamp(NULL) AS expires_at",
+    )
+    captures = spark.range(100_000).selectExpr(
+        "concat('https://a.test/', id) AS url",
+        "greatest(id, 49998) AS second",
+        "timestamp_seconds(second) AS fetched_at",
+    )
+    is_right = F.expr(
+        "blocked = (second DIV 2 % 3 = 0) AND unix_seconds(rule.valid_from) = second DIV 2 * 2"
+    )
+    judged = judge_captures(captures, entries)
+    assert rows_of(judged.groupBy(is_right).count()) == [(True, 100_000)]
+
+
 def test_entries_become_disjoint_intervals_and_unreadable_ones_are_ignored(spark):
     history = [("block", 0, None), ("remove", 5, None), ("allow", 90, None), ("block", 90, 95)]
     unreadable = [("host", None, "block", 1), ("host", "a.test", "ban", 2), (None, "a", "block", 3)]

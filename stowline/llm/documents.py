@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from math import isqrt
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -97,15 +98,14 @@ def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(most)
 
 
-def number_rows(
-    rows: DataFrame, group: str, order: Sequence[str], name: str, stripes: int = 1024
-) -> DataFrame:
+def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, however large the group.
 
-    A group is cut into ``stripes`` by a hash of ``order``. Each is numbered on its own, from the
-    count of those before it. ``rows`` is read twice, so it should be materialized.
+    A group is cut into stripes by a hash of ``order``. Each is numbered on its own, from the count
+    of those before it. Both the rows of a stripe and the stripes of a group stay within the square
+    root of all rows. ``rows`` is read three times, so it should be materialized.
     """
-    cell = [group, "_stripe"]
+    cell, stripes = [group, "_stripe"], isqrt(rows.count()) + 1
     striped = rows.withColumn("_stripe", F.pmod(F.xxhash64(*order), F.lit(stripes)))
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_stripe"))
     firsts = striped.groupBy(*cell).count().select(*cell, (so_far - F.col("count")).alias("_first"))

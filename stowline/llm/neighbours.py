@@ -115,6 +115,8 @@ def _search_shards(
     index: DataFrame, queries: DataFrame, count: int, block_rows: int, find: Callable
 ) -> DataFrame:
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(shard) or not len(block):
+            return FOUND_SCHEMA.empty_table()
         asked = flatten(block["vector"]).reshape(len(block), -1)
         vectors = flatten(shard["vectors"]).reshape(-1, asked.shape[1])
         graph = Graph(vectors, shard["degree"][0].as_py(), flatten(shard["neighbours"]))
@@ -125,18 +127,22 @@ def _search_shards(
         return pa.concat_tables(found)
 
     blocks, block_counts = _in_parts(queries, block_rows)
+    shard_counts = index.groupBy("dimension").agg((F.max("shard") + 1).alias("parts"))
+    shards = _once_per_part(index, block_counts, "part")
+    blocks = _once_per_part(blocks, materialize(shard_counts), "shard")
     key = ["dimension", "shard", "part"]
-    shards = lookup(index, block_counts, "dimension", "inner")
-    shards = shards.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-    shard_lists = index.groupBy("dimension").agg(F.collect_list("shard").alias("shards"))
-    blocks = lookup(blocks, materialize(shard_lists), "dimension", "inner")
-    blocks = blocks.withColumn("shard", F.explode("shards")).drop("shards")
     meetings = shards.groupBy(*key).cogroup(blocks.groupBy(*key))
     found = meetings.applyInArrow(answer, "query_id long, vec_id long, score double")
     merged = top_rows(found, ["query_id"], ["score", "vec_id"], count)
     return merged.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
+def _once_per_part(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    """Repeat each row for every one of its dimension's ``parts``, whose number becomes ``name``."""
+    counted = lookup(rows, counts, "dimension", "inner")
+    return counted.withColumn(name, F.expr("explode(sequence(0, parts - 1))")).drop("parts")
+
+
 def _compare_with_all(graph: Graph, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     squares = np.stack([((graph.vectors - query) ** 2).sum(axis=1) for query in queries])
     nodes = np.argsort(squares)

@@ -39,6 +39,13 @@ def test_recall_from_a_stored_index_with_a_tight_crowd_and_many_copies(spark, tm
     assert neighbours.recall(found, true) > 0.97
 
 
+def test_shards_and_blocks_that_draw_no_row_are_passed_over(spark):
+    vectors = np.random.default_rng(1).normal(size=(14, 3))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = neighbours.search(neighbours.build_index(rows, shard_rows=1), rows, block_rows=1)
+    assert_same_rows(rows_of(found), list(brute_force(vectors, range(14))))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (4, [1.0])]

@@ -10,6 +10,7 @@ from stowline.model import Inventory
 from stowline.operators.components import connected_components, star_edges, with_component
 from stowline.operators.frames import lookup, stack
 from stowline.operators.sets import as_sets, contained_sets, equal_sets, similar_sets
+from stowline.scratch import materialize
 
 
 def replication_profile(inventory: Inventory) -> DataFrame:
@@ -30,15 +31,7 @@ def replication_profile(inventory: Inventory) -> DataFrame:
 
 def disk_loss_exposure(inventory: Inventory) -> DataFrame:
     """What would be lost, or left with one copy, if each disk alone failed."""
-    # The lowest and highest disk of a file with at most two copies are all of its disks.
-    holders = F.array_distinct(F.array(F.min("disk_id"), F.max("disk_id")))
-    fragile = (
-        inventory.placements.groupBy("file_id")
-        .agg(F.count("*").alias("copies"), holders.alias("holders"))
-        .where("copies <= 2")
-        .join(inventory.files, "file_id")
-        .withColumn("disk_id", F.explode("holders"))
-    )
+    fragile = _fragile_files(inventory).withColumn("disk_id", F.explode("holders"))
     is_lost = F.col("copies") == 1
     largest_first = F.struct((-F.col("file_size")).alias("smaller"), "file_id")
     exposure = fragile.groupBy("disk_id").agg(
@@ -51,6 +44,41 @@ def disk_loss_exposure(inventory: Inventory) -> DataFrame:
     return disks.fillna(0, ["files_lost", "size_lost", "files_left_single"])
 
 
+def disk_pair_loss_exposure(inventory: Inventory) -> DataFrame:
+    """The pairs of disks whose failing together loses more than the sum of each failing alone.
+
+    Those hold both copies of some file, so there are never more pairs than files. ``files_lost``
+    and ``size_lost`` include what has its only copy on either disk.
+    """
+    ends = F.array_min("holders").alias("disk_id"), F.array_max("holders").alias("other_disk_id")
+    totals = F.count("*").alias("files_lost"), F.sum("file_size").alias("size_lost")
+    losses = materialize(_fragile_files(inventory).groupBy(*ends).agg(*totals))
+    alone = losses.where("disk_id = other_disk_id")
+    pairs = losses.where("disk_id != other_disk_id")
+    for end, name in (("disk_id", "one"), ("other_disk_id", "other")):
+        own_loss = F.struct("files_lost", "size_lost").alias(name)
+        pairs = lookup(pairs, alone.select(end, own_loss), end)
+    return pairs.selectExpr(
+        "disk_id",
+        "other_disk_id",
+        "files_lost AS files_lost_jointly",
+        "size_lost AS size_lost_jointly",
+        "files_lost + zeroifnull(one.files_lost) + zeroifnull(other.files_lost) AS files_lost",
+        "size_lost + zeroifnull(one.size_lost) + zeroifnull(other.size_lost) AS size_lost",
+    )
+
+
+def _fragile_files(inventory: Inventory) -> DataFrame:
+    """The files with one or two ``copies``, whose lowest and highest disk are all ``holders``."""
+    holders = F.array_distinct(F.array(F.min("disk_id"), F.max("disk_id")))
+    return (
+        inventory.placements.groupBy("file_id")
+        .agg(F.count("*").alias("copies"), holders.alias("holders"))
+        .where("copies <= 2")
+        .join(inventory.files, "file_id")
+    )
+
+
 def company_loss_exposure(inventory: Inventory) -> DataFrame:
     """What a recall of all of each company's disks and modules would cost in files and memory."""
     holders = lookup(inventory.placements, inventory.disks, "disk_id", "inner")

@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowline.analytics import closeness, costs, disks, estimates, fitting, redundancy, vendors
-from stowline.jobs.common import change_log, inventory_in, published
+from stowline.analytics import (
+    closeness,
+    costs,
+    disks,
+    estimates,
+    fitting,
+    lateness,
+    redundancy,
+    vendors,
+)
+from stowline.jobs.common import change_log, inventory_in, published, read_log
 
 
 def disk_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,6 +87,11 @@ def disk_loss_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return redundancy.disk_loss_exposure(inventory_in(spark, data_dir))
 
 
+def disk_pair_loss_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs of disks that hold both copies of a file, with what their failure loses."""
+    return redundancy.disk_pair_loss_exposure(inventory_in(spark, data_dir))
+
+
 def company_loss_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every company what a recall of its disks and modules would cost."""
     return redundancy.company_loss_exposure(inventory_in(spark, data_dir))
@@ -103,6 +117,12 @@ def disk_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return redundancy.dependency_groups(inventory_in(spark, data_dir))
 
 
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the change and read calls that watermarks of up to a week would drop as late."""
+    changes, reads = change_log(spark, data_dir), read_log(spark, data_dir)
+    return lateness.watermark_losses({"change_requests": changes, "read_requests": reads})
+
+
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of file size for every type."""
     return estimates.size_quantiles(inventory_in(spark, data_dir).files)

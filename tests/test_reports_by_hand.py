@@ -98,6 +98,12 @@ EXPECTED = {
         ("attachments", None, 2, 1, "missing", 0, []),
         ("attachments", None, 3, 2, "missing", 0, []),
     ],
+    "disk_pair_loss_exposure": [(1, 2, 1, 2, 3, 11)],
+    # The last call lags by exactly one day.
+    "watermark_losses": [
+        *(("change_requests", 8, seconds, 1, 0.125) for seconds in (0, 60, 600, 3600, 21_600)),
+        *(("change_requests", 8, days * 86_400, 0, 0.0) for days in (1, 3, 7)),
+    ],
     # The last call is dated on the first day, but counts on the second.
     "daily_storage_bill": [
         (date(2025, 1, 1), "log", 2, 0, 3, 7, 11),

@@ -7,6 +7,8 @@ periods that it falls in.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from stowline.changes.calls import calls_of
 from stowline.changes.replay import History
 from stowline.functions.rules import is_kind
 from stowline.model import DISKS
-from stowline.operators.frames import lookup, stack
+from stowline.operators.frames import lookup, small_table, stack, top_rows
 from stowline.operators.pairs import tiled_join
 from stowline.operators.periods import EXISTS_AT_SEQ, PERIOD, Periods
 from stowline.operators.search import Search
@@ -28,6 +30,7 @@ from stowline.session import concurrently
 HIGHEST_FIRST, WITHIN_RAM = "files_fitting_disk", "files_fitting_disk_and_ram"
 # Where a question looks for close files.
 PLACE = ["disk_id", "pool"]
+IS_LASTING = "from_seq IS NULL AND to_seq IS NULL"
 
 
 def lists_at_their_time(
@@ -53,19 +56,42 @@ def _fitting_lists(history: History, asked: DataFrame, periods: Periods, count:
     asked = with_record(materialize(sums_at(asked, ram, "disk_id")), disk_states(history), DISKS)
     asked = asked.where("record IS NOT NULL").where(is_kind(HIGHEST_FIRST) | (F.col("ram") > 0))
     limit = F.least("record.free_space", F.when(is_kind(WITHIN_RAM), F.col("ram")))
-    asked = periods.of_moments(materialize(asked.select("seq", "kind", limit.alias("limit"))))
+    asked = materialize(asked.select("seq", "kind", limit.alias("limit")))
 
     group, sign = [*PERIOD, "kind"], F.when(is_kind(HIGHEST_FIRST), -1).otherwise(1)
-    files = periods.of_intervals(history.files.drop("file_type"))
-    files = lookup(files, asked.select(*group).distinct(), PERIOD, "inner")
+    files = history.files.withColumn("kind", F.explode(F.lit([HIGHEST_FIRST, WITHIN_RAM])))
+    files = _contenders(files.withColumn("score", sign * F.col("file_id")), count)
+    files = files.select("kind", "file_size", "score", "from_seq", "to_seq")
+    asked, files = periods.meeting(asked, files, ["kind"])
     limits = asked.select(*group, "limit")
-    best = lowest_up_to(files, "file_size", sign * F.col("file_id"), limits, count)
+    best = lowest_up_to(files, "file_size", F.col("score"), limits, count).hint("merge")
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("scores"))), 1, count)
     lists = lookup(asked, best, limits.columns).groupBy("seq", "kind").agg(merged.alias("scores"))
     file_ids = F.transform("scores", lambda score: sign * score)
     return materialize(lists.select("seq", file_ids.alias("file_ids")))
 
 
+def _contenders(files: DataFrame, count: int) -> DataFrame:
+    """Leave out the files behind ``count`` others that are no larger and exist at every moment.
+
+    Sizes are compared by their number of bits, so at most ``64 * count`` scores are collected for
+    each kind.
+    """
+    size = F.col("file_size")
+    files = files.withColumn("bits", F.when(size > 0, F.length(F.bin(size))).when(size == 0, 0))
+    lasting = files.where(IS_LASTING).select("kind", "bits", "score").dropna()
+    leaders = top_rows(lasting, ["kind", "bits"], ["score"], count).collect()
+
+    def bar(kind: str, bits: int) -> int | None:
+        ahead = sorted(row.score for row in leaders if row.kind == kind and row.bits < max(bits, 1))
+        return ahead[count - 1] if 0 < count <= len(ahead) else None
+
+    classes = product((HIGHEST_FIRST, WITHIN_RAM), range(64))
+    bars = [{"kind": kind, "bits": bits, "bar": bar(kind, bits)} for kind, bits in classes]
+    bars = small_table(files.sparkSession, bars, "kind string, bits int, bar long")
+    return lookup(files, F.broadcast(bars), ["kind", "bits"]).where("(score > bar) IS NOT TRUE")
+
+
 def _close_lists(history: History, asked: DataFrame, periods: Periods, count: int) -> DataFrame:
     copies = history.copies.select("file_id", "disk_id", "from_seq", "to_seq")
     steps = [
@@ -87,17 +113,25 @@ def _close_lists(history: History, asked: DataFrame, periods: Periods, count: in
     def prove(pairs: DataFrame) -> DataFrame:
         disks = held.selectExpr("seq", "seq AS set_id", "disk_id")
         stays = copies.withColumnRenamed("file_id", "other_id")
-        walked = lookup(disks, pairs, "set_id", "inner")
+        walked = lookup(disks, pairs.hint("merge"), "set_id", "inner")
         common = lookup(walked, stays, ["other_id", "disk_id"], "left_semi", EXISTS_AT_SEQ)
         return common.groupBy(*pairs.columns).count().where("count >= needed").drop("count")
 
-    seekers, holders = _meetings(held, asked.where("needed = 0"), copies, history.files, periods)
+    anyone = _ever_among_lowest(history.files, count + 1)
+    seekers, holders = _meetings(held, asked.where("needed = 0"), copies, anyone, periods)
     search = Search(seekers, holders, [*PLACE, *PERIOD], prove, count + 1)
     found = search.lowest_matches().withColumnRenamed("set_id", "seq")
     others = F.slice(F.array_remove("others", F.col("file_id")), 1, count)
     return asked.join(found, "seq").select("seq", others.alias("file_ids"))
 
 
+def _ever_among_lowest(files: DataFrame, count: int) -> DataFrame:
+    """Leave out the files behind ``count`` lower ids that exist at every moment."""
+    lasting = files.where(IS_LASTING).select("file_id").dropna()
+    lowest = lasting.orderBy("file_id").limit(count).collect()
+    return files.where(F.col("file_id") <= lowest[-1][0]) if len(set(lowest)) == count else files
+
+
 def _meetings(
     held: DataFrame, unplaced: DataFrame, copies: DataFrame, files: DataFrame, periods: Periods
 ) -> list[DataFrame]:
@@ -115,10 +149,8 @@ def _meetings(
     seekers = materialize(stack([rare, unplaced]).select("seq", "needed", *PLACE).fillna(0))
     holders = stack([copies, files.select("file_id", "from_seq", "to_seq")])
     holders = holders.fillna(0, [*PLACE, "reach"]).withColumnRenamed("file_id", "other_id")
-    holders = materialize(lookup(holders, seekers.select(*PLACE).distinct(), PLACE, "left_semi"))
 
-    seekers = periods.of_moments(seekers).withColumnRenamed("seq", "set_id")
-    sought = seekers.select(*PLACE, *PERIOD).distinct()
-    holders = lookup(periods.of_intervals(holders), sought, sought.columns, "left_semi")
+    seekers, holders = periods.meeting(seekers, holders, PLACE)
+    seekers = seekers.withColumnRenamed("seq", "set_id").hint("merge")
     holders = holders.withColumn("holds_seekers", F.lit(False))
     return [rows.withColumn("is_certain", F.col("pool") <= 1) for rows in (seekers, holders)]

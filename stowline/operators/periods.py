@@ -7,13 +7,19 @@ So a row exists at a moment exactly if the two have a period in common, and then
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.operators.frames import lookup, stack, top_rows
+from stowline.scratch import materialize, materialize_all
+
 PERIOD = ["level", "period"]
+# Trying an interval on up to this many moments costs less than listing its periods.
+FEW_MOMENTS = 16
 # Whether a row with ``from_seq`` and ``to_seq`` is what a question at ``seq`` sees.
 EXISTS_AT_SEQ = "(from_seq IS NULL OR from_seq < seq) AND (to_seq IS NULL OR seq <= to_seq)"
 
@@ -57,5 +63,33 @@ class Periods:
         inside = (low.isNull() | (period >= low)) & (beyond.isNull() | (period < beyond))
         return periods.where(inside).drop("from_seq", "to_seq")
 
+    def meeting(
+        self, moments: DataFrame, intervals: DataFrame, keys: Sequence[str]
+    ) -> list[DataFrame]:
+        """``moments`` and ``intervals``, each under the periods that it shares with the other side.
+
+        They meet only where their ``keys`` agree. A key that has few moments needs no long periods.
+        """
+        firsts = top_rows(moments.select(*keys, "seq").distinct(), keys, ["seq"], FEW_MOMENTS + 1)
+        few = F.when(F.count("*") <= FEW_MOMENTS, F.collect_list("seq"))
+        asked = materialize(firsts.groupBy(*keys).agg(few.alias("_few")))
+        moments, intervals = lookup(moments, asked, keys), lookup(intervals, asked, keys, "inner")
+        moments, intervals = materialize_all(moments, intervals)
+        is_busy, place = F.col("_few").isNull(), [*keys, *PERIOD]
+        instant = {"level": F.lit(0), "period": F.col("seq")}
+
+        def shared(rows: DataFrame, others: DataFrame) -> DataFrame:
+            return lookup(rows, others.select(*place).distinct(), place, "left_semi")
+
+        busy = self.of_moments(moments.where(is_busy))
+        lasted = shared(self.of_intervals(intervals.where(is_busy)), busy)
+        tried = intervals.withColumn("seq", F.explode("_few")).where(EXISTS_AT_SEQ)
+        tried = tried.withColumns(instant).select(*lasted.columns)
+        intervals = materialize(stack([lasted, tried]).drop("_few"))
+        moments = stack([shared(busy, intervals), moments.where(~is_busy).withColumns(instant)])
+        return [materialize(moments.drop("_few")), intervals]
+
     def _on_all_levels(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(self._top))))
+        """Spark takes the result to be no larger than ``rows``, so a join might broadcast it."""
+        levels = F.explode(F.sequence(F.lit(0), F.lit(self._top)))
+        return rows.withColumn("level", levels).hint("merge")

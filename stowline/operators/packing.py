@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.frames import stack
-from stowline.operators.ordered import as_one_group, max_before, min_after, scan_table, sum_before
-from stowline.scratch import materialize
+from stowline.operators.kernels import fill_in_order
+from stowline.operators.ordered import (
+    as_one_group,
+    count_before,
+    max_before,
+    min_after,
+    scan_table,
+    sum_before,
+)
+from stowline.scratch import Pile, materialize, materialize_all
+from stowline.session import group_rows
 
 # Positions along the combined room of all bins can pass 64 bits.
 POSITION = "decimal(26,0)"
@@ -21,11 +30,14 @@ def pack_cheapest(items: DataFrame, bins: DataFrame) -> DataFrame:
 
     Each pass lays the items, smallest first, along the bins, cheapest first, by two running sums.
     It leaves over at most one item per bin, and no earlier bin has room for an item that it
-    packs, so every choice is final. The items left over go through the same pass again.
+    packs, so every choice is final. The items left over go through the same pass again, for as long
+    as that halves them. It does not once they are larger than most of the bins in their way, and
+    that remainder is fitted one after another instead.
     """
     cheapest = bins.agg(F.min(F.struct("price", "bin_id"))["bin_id"]).scalar()
     packed = [items.where("size = 0").select("item_id", cheapest.alias("bin_id")).dropna()]
     items, bins = items.where("size > 0"), bins.where("room > 0")
+    offered = items.count()
     while True:
         landed = materialize(_lay_along(items, bins))
         packed.append(landed.where("fits").select("item_id", "bin_id"))
@@ -34,6 +46,9 @@ def pack_cheapest(items: DataFrame, bins: DataFrame) -> DataFrame:
         if not waiting:
             return stack(packed)
         bins = materialize(room_left(bins, landed.where("fits")).where(F.col("room") >= smallest))
+        if 2 * waiting > offered:
+            return stack([*packed, _walk_along(items, bins)])
+        offered = waiting
 
 
 def room_left(bins: DataFrame, packed: DataFrame) -> DataFrame:
@@ -43,6 +58,37 @@ def room_left(bins: DataFrame, packed: DataFrame) -> DataFrame:
     return bins.join(used, "bin_id", "left").withColumn("room", remaining).drop("_used")
 
 
+def _walk_along(items: DataFrame, bins: DataFrame) -> DataFrame:
+    """Give each item, smallest first, the cheapest bin that still has room for it.
+
+    A bin that is too small for one item is too small for all later ones, so the walk never turns
+    back. Each step takes a bounded stretch of the items and of the bins, and uses up one of them.
+    """
+    length = group_rows(items.sparkSession)
+    items, bins = materialize_all(
+        scan_table(items, ["size", "item_id"], rank=count_before()),
+        scan_table(bins, ["price", "bin_id"], rank=count_before()).select("bin_id", "room", "rank"),
+    )
+    item_count, bin_count = items.count(), bins.count()
+    packed, next_item, next_bin, rank, room = Pile(), 0, 0, F.col("rank"), F.col("room")
+    while True:
+        in_view = bins.where(rank.between(next_bin, next_bin + length - 1)).withColumn("room", room)
+        stretch = stack([items.where(rank.between(next_item, next_item + length - 1)), in_view])
+        layout = stretch.select("item_id", "bin_id", "rank", "room").schema
+        ordered = stretch.repartition(1).sortWithinPartitions("rank")
+        step = packed.add(ordered.mapInArrow(fill_in_order, layout))
+        latest = F.max_by(F.struct("rank", "room"), F.struct(rank, -F.col("room")))
+        taken, last = step.agg(F.count("*"), latest).first()
+        next_item += taken
+        if taken == length:
+            next_bin = last.rank
+            room = F.when(rank == next_bin, last.room).otherwise(F.col("room"))
+        else:
+            next_bin += length
+        if next_item >= item_count or next_bin >= bin_count:
+            return packed.read().select("item_id", "bin_id")
+
+
 def _lay_along(items: DataFrame, bins: DataFrame) -> DataFrame:
     """The bin in which each item starts, and whether it ``fits`` after those that start there."""
     bins = scan_table(bins, ["price", "bin_id"], start=sum_before(F.col("room").cast(POSITION)))

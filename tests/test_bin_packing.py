@@ -3,7 +3,8 @@
 from unittest.mock import Mock
 
 from stowline.operators import packing
-from tests.support.data import assert_same_rows, longs, rows_of
+from stowline.plans.placement import assign_unplaced_files
+from tests.support.data import assert_same_rows, inventory_of, longs, rows_of
 
 ITEMS = [(each, 100 + each) for each in range(1, 9)]
 # At each price, one bin takes any item and the nine others are too small for the next item.
@@ -24,3 +25,15 @@ def test_a_bin_keeps_its_fill_from_one_stretch_to_the_next(slicing_spark):
     bins = longs(slicing_spark, "bin_id room price", [(*each, 1) for each in enumerate(rooms)])
     expected = [(each, 0 if each < 14 else 8) for each in range(16)]
     assert_same_rows(rows_of(packing._walk_along(items, bins)), expected)
+
+
+def test_unplaced_files_get_past_nearly_full_disks_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_lay_along", passes := Mock(wraps=packing._lay_along))
+    inventory = inventory_of(
+        spark,
+        data_files=[(file_id, "log", size) for file_id, size in ITEMS],
+        disks=[(disk_id, "A", 1, room, price) for disk_id, room, price in BINS],
+    )
+    plan = assign_unplaced_files(inventory).select("file_id", "target_disk_id")
+    assert_same_rows(rows_of(plan), PACKED)
+    assert passes.call_count == 1

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 from stowline.changes.replay import replay
 from stowline.operators import ledger
 from stowline.scratch import materialize
+from stowline.sources.store import Store
 from tests.support.data import assert_same_rows, frame, inventory_of, rows_of
 
 OUTCOMES = [(1, "ALREADY_EXISTS", 10), (2, "OK", 13), (3, "OK", 10)]
@@ -27,3 +28,9 @@ def test_a_ledger_is_made_and_folded_in_one_shuffle(spark, monkeypatch):
     replayed(spark)
     plan = writes.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_stored_tables_and_intermediate_results_are_tightly_compressed(spark, tmp_path):
+    stored = Store(spark, tmp_path).publish({"ids": spark.range(9)}).read("ids")
+    files = [*stored.inputFiles(), *materialize(stored).inputFiles()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

@@ -27,13 +27,15 @@ from stowline.scratch import materialize, scratch_scope
 from stowline.sources.inventory_store import LOG_OUTCOMES, InventoryStore, stage_log
 
 
-def _history(spark: SparkSession, data_dir: str, without: Sequence[TableSpec] = ()) -> History:
+def _history(
+    spark: SparkSession, data_dir: str, without: Sequence[TableSpec] = (), priced: bool = False
+) -> History:
     """Files and disks never depend on modules or attachments, so a job can go ``without`` those."""
     inventory, log = inventory_in(spark, data_dir), change_log(spark, data_dir)
     for spec in without:
         inventory = inventory.replace(**{spec.name: empty(spark, spec.schema)})
         log = log.where(~is_kind(*kinds_naming(spec)))
-    return replay(inventory, log)
+    return replay(inventory, log, priced=priced)
 
 
 def replay_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,7 +77,8 @@ def point_in_time_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the mean size, RAM, cost or exclusivity that each question saw at its moment."""
-    return time_travel.values_at_their_time(_history(spark, data_dir), read_log(spark, data_dir))
+    history = _history(spark, data_dir, priced=True)
+    return time_travel.values_at_their_time(history, read_log(spark, data_dir))
 
 
 def point_in_time_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,7 @@ def point_in_time_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_storage_bill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish for every day and file type what was stored at the day's close, and what it cost."""
     with scratch_scope(spark):
-        history = _history(spark, data_dir, without=[RAMS, ATTACHMENTS])
+        history = _history(spark, data_dir, without=[RAMS, ATTACHMENTS], priced=True)
         bill = billing.daily_bill(history, change_log(spark, data_dir))
         return published(bill, "daily_bill", out_dir)
 

@@ -34,3 +34,9 @@ def test_stored_tables_and_intermediate_results_are_tightly_compressed(spark, tm
     stored = Store(spark, tmp_path).publish({"ids": spark.range(9)}).read("ids")
     files = [*stored.inputFiles(), *materialize(stored).inputFiles()]
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_outcomes_are_settled_without_times_types_and_prices(spark):
+    history = replayed(spark, priced=False)
+    assert "requested_at" in set(history.outcomes().columns) - set(history.calls.columns)
+    assert set(rows_of(history.ledger.select("file_type", "unit_cost"))) == {(None, None)}

@@ -3,10 +3,10 @@
 from unittest.mock import Mock
 
 from stowline.changes.replay import replay
-from stowline.operators import ledger
+from stowline.operators import ledger, ordered
 from stowline.scratch import materialize
 from stowline.sources.store import Store
-from tests.support.data import assert_same_rows, frame, inventory_of, rows_of
+from tests.support.data import assert_same_rows, frame, inventory_of, longs, rows_of
 
 OUTCOMES = [(1, "ALREADY_EXISTS", 10), (2, "OK", 13), (3, "OK", 10)]
 
@@ -40,3 +40,11 @@ def test_outcomes_are_settled_without_times_types_and_prices(spark):
     history = replayed(spark, priced=False)
     assert "requested_at" in set(history.outcomes().columns) - set(history.calls.columns)
     assert set(rows_of(history.ledger.select("file_type", "unit_cost"))) == {(None, None)}
+
+
+def test_running_sums_over_a_sliced_group_write_its_rows_once(slicing_spark, monkeypatch):
+    monkeypatch.setattr(ordered, "materialize", writes := Mock(wraps=materialize))
+    rows = longs(slicing_spark, "key seq", [(1, seq) for seq in range(60)])
+    counted = ordered.scan_groups(rows, ["key"], ["seq"], earlier=ordered.count_before())
+    assert_same_rows(rows_of(counted), [(1, seq, seq) for seq in range(60)])
+    assert writes.call_count == 1

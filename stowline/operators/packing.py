@@ -92,9 +92,9 @@ def _walk_along(items: DataFrame, bins: DataFrame) -> DataFrame:
 def _lay_along(items: DataFrame, bins: DataFrame) -> DataFrame:
     """The bin in which each item starts, and whether it ``fits`` after those that start there."""
     bins = scan_table(bins, ["price", "bin_id"], start=sum_before(F.col("room").cast(POSITION)))
-    bins = bins.select("bin_id", "room", "start", F.lit(False).alias("is_item"))
+    bins = materialize(bins.select("bin_id", "room", "start", F.lit(False).alias("is_item")))
     line, order = as_one_group(stack([_with_start(items, bins), bins]), ["start", "is_item"])
-    line = order.scan(line, laid=sum_before(F.col("size").cast(POSITION)))
+    line = order.scan_stored(line, laid=sum_before(F.col("size").cast(POSITION)))
     opening = F.when(~F.col("is_item"), F.struct("start", "bin_id", "room", "laid"))
     landed = order.scan(line, bin=max_before(opening)).where("is_item")
     fits = F.col("laid") + F.col("size") - F.col("bin.laid") <= F.col("bin.room")
@@ -110,7 +110,7 @@ def _with_start(items: DataFrame, bins: DataFrame) -> DataFrame:
     axis = stack([items, offers]).withColumn("is_offer", F.col("offer").isNotNull())
     axis, order = as_one_group(axis, ["size", "is_offer", "item_id"])
     item_size = F.when(~F.col("is_offer"), F.col("size").cast(POSITION))
-    axis = order.scan(axis, laid=sum_before(item_size), earliest=min_after("offer"))
+    axis = order.scan_stored(axis, laid=sum_before(item_size), earliest=min_after("offer"))
     skipped = F.col("earliest") - F.col("laid")
     placeable = axis.where("NOT is_offer AND earliest IS NOT NULL")
     placeable = order.scan(placeable, skipped_before=max_before(skipped))

@@ -20,7 +20,7 @@ def assign_unplaced_files(inventory: Inventory) -> DataFrame:
 
     The target is null only for a file that no disk has room for in the end.
     """
-    files = unplaced_files(inventory).select("file_id", "file_size")
+    files = materialize(unplaced_files(inventory).select("file_id", "file_size"))
     bins = inventory.disks.selectExpr(
         "disk_id AS bin_id", "free_space AS room", "unit_cost AS price"
     )

@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+from stowline import scratch
 from stowline.operators import packing
 from stowline.plans.placement import assign_unplaced_files
 from tests.support.data import assert_same_rows, inventory_of, longs, rows_of
@@ -37,3 +38,14 @@ def test_unplaced_files_get_past_nearly_full_disks_in_one_pass(spark, monkeypatc
     plan = assign_unplaced_files(inventory).select("file_id", "target_disk_id")
     assert_same_rows(rows_of(plan), PACKED)
     assert passes.call_count == 1
+
+
+def test_the_placements_are_searched_for_unplaced_files_only_once(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_write", writes := Mock(wraps=scratch._write))
+    files, disks = [(1, "log", 3), (2, "log", 4)], [(1, "A", 1, 10, 2)]
+    inventory = inventory_of(spark, data_files=files, disks=disks, placements=[(1, 1)])
+    plan = assign_unplaced_files(inventory)
+    assert rows_of(plan) == [(2, 4, 1, 8)]
+    computed = [plan, *(call.args[0] for call in writes.call_args_list)]
+    steps = (rows._jdf.queryExecution().analyzed().toString() for rows in computed)
+    assert sum(each.count("LeftAnti") for each in steps) == 1

@@ -21,7 +21,6 @@ from stowline.functions.rules import is_kind
 from stowline.model import LONG, PLACEMENTS, TEXT, Change, Inventory, schema
 from stowline.operators import kernels
 from stowline.operators.frames import lookup, stack
-from stowline.operators.ordered import OrderedGroups
 from stowline.scratch import materialize, materialize_all
 from stowline.sources.store import Snapshot, Store
 from stowline.streaming.runner import maintain, seed
@@ -176,7 +175,6 @@ def _copies_before(
 def _settle_again(
     calls: DataFrame, files: DataFrame, disks: DataFrame, held: DataFrame
 ) -> DataFrame:
-    named, call_count = calls.select("file_id").distinct(), calls.count()
-    timelines = [OrderedGroups.plan(calls, [key], ["seq"], call_count) for key in PLACEMENTS.key]
-    _, ledger = settle_placements(held, files.join(named, "file_id"), disks, calls, *timelines)
+    named = files.join(calls.select("file_id").distinct(), "file_id")
+    _, ledger = settle_placements(*materialize_all(held, named, disks), calls)
     return ledger.where(F.col("verdict") != kernels.NO_EFFECT)

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.analytics.questions import LIST_KINDS, with_lists
-from stowline.analytics.time_travel import disk_states, figure_steps, sums_at, with_record
+from stowline.analytics.time_travel import figure_steps, sums_at, with_disk
 from stowline.changes.calls import calls_of
 from stowline.changes.replay import History
 from stowline.functions.rules import is_kind
-from stowline.model import DISKS
 from stowline.operators.frames import lookup, small_table, stack, top_rows
 from stowline.operators.pairs import tiled_join
 from stowline.operators.periods import EXISTS_AT_SEQ, PERIOD, Periods
@@ -53,7 +52,7 @@ def lists_at_their_time(
 
 def _fitting_lists(history: History, asked: DataFrame, periods: Periods, count: int) -> DataFrame:
     ram = figure_steps(history.attachments, "disk_id", ram=F.col("ram_size"))
-    asked = with_record(materialize(sums_at(asked, ram, "disk_id")), disk_states(history), DISKS)
+    asked = with_disk(materialize(sums_at(asked, ram, "disk_id")), history)
     asked = asked.where("record IS NOT NULL").where(is_kind(HIGHEST_FIRST) | (F.col("ram") > 0))
     limit = F.least("record.free_space", F.when(is_kind(WITHIN_RAM), F.col("ram")))
     asked = materialize(asked.select("seq", "kind", limit.alias("limit")))

@@ -6,6 +6,7 @@ over the beginnings and ends of the rows that make them up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,38 +16,60 @@ from stowline.analytics.questions import LOOKUP_KINDS, disk_questions, type_ques
 from stowline.changes.calls import calls_of
 from stowline.changes.replay import History
 from stowline.model import DISKS, FILES, RAMS, RECORD_COLUMNS, TableSpec
-from stowline.operators.frames import lookup, stack
-from stowline.operators.ordered import OrderedGroups, scan_groups, sum_before, with_version
+from stowline.operators.frames import stack
+from stowline.operators.ordered import (
+    OrderedGroups,
+    Running,
+    max_before,
+    scan_groups,
+    sum_before,
+    with_version,
+)
+from stowline.scratch import materialize
 from stowline.session import concurrently
 
 
 def lookups_at_their_time(history: History, reads: DataFrame) -> DataFrame:
     """The file, disk or module that each lookup saw."""
-    versions = {FILES: history.files, DISKS: disk_states(history), RAMS: history.rams}
-    steps = [partial(_records_seen, spec, rows, reads) for spec, rows in versions.items()]
+    finders = {
+        FILES: partial(with_record, versions=history.files, spec=FILES),
+        DISKS: partial(with_disk, history=history),
+        RAMS: partial(with_record, versions=history.rams, spec=RAMS),
+    }
+    steps = [partial(_records_seen, spec, find, reads) for spec, find in finders.items()]
     values = [column for column in RECORD_COLUMNS if not column.endswith("_id")]
     seen = stack(concurrently(reads.sparkSession, steps))
     return seen.select("seq", "kind", "asked_id", "found", *values)
 
 
-def disk_states(history: History) -> DataFrame:
-    """The versions of disks, with a further one for each movement of a balance."""
-    lives = history.disks.drop("free_space").withColumnRenamed("from_seq", "life")
-    moved = lookup(history.movements, lives, ["disk_id", "life"], "inner")
-    moved = moved.withColumnsRenamed({"seq": "from_seq", "balance": "free_space"})
-    return history.disks.union(moved.select(*history.disks.columns))
+def with_disk(questions: DataFrame, history: History) -> DataFrame:
+    """Add ``record``: the disk that each question saw, with its balance at that moment, or null.
 
+    Movements travel as bare balances, in the shuffle that finds the version.
+    """
+    rows = stack([questions, history.movements.selectExpr("disk_id", "seq", "balance AS _balance")])
+    moved = max_before(F.when(F.col("_balance").isNotNull(), F.struct("seq", "_balance")))
+    seen = with_record(rows, history.disks, DISKS, _moved=moved).where("_balance IS NULL")
+    in_this_life = F.expr("record.from_seq IS NULL OR record.from_seq < _moved.seq")
+    balance = F.coalesce(F.when(in_this_life, F.col("_moved._balance")), "record.free_space")
+    record = F.col("record").withField("free_space", balance)
+    return seen.select(*questions.columns, record.alias("record"))
 
-def with_record(questions: DataFrame, versions: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``record``: the version of its key that each question saw, or null."""
+
+def with_record(
+    questions: DataFrame, versions: DataFrame, spec: TableSpec, **also: Running
+) -> DataFrame:
+    """Add ``record``: the version of its key that each stored question saw, or null."""
     moments = stack([questions, versions.withColumnRenamed("from_seq", "seq")])
     timeline = OrderedGroups.plan(moments, spec.key, ["seq"])
-    return with_version(questions, versions, timeline, "record")
+    return with_version(questions, versions, timeline, "record", stored=True, **also)
 
 
-def _records_seen(spec: TableSpec, versions: DataFrame, reads: DataFrame) -> DataFrame:
-    lookups = calls_of(reads, LOOKUP_KINDS[spec], "kind", *spec.key)
-    return with_record(lookups, versions, spec).select(
+def _records_seen(
+    spec: TableSpec, find: Callable[[DataFrame], DataFrame], reads: DataFrame
+) -> DataFrame:
+    lookups = materialize(calls_of(reads, LOOKUP_KINDS[spec], "kind", *spec.key))
+    return find(lookups).select(
         "seq",
         "kind",
         F.col(*spec.key).alias("asked_id"),

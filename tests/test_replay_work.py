@@ -63,3 +63,14 @@ def test_only_late_requests_are_compared_with_stored_outcomes(spark, tmp_path, w
     requests = longs(spark, "seq", [(seq,) for seq in range(1, 6)])
     assert sorted(rows_of(inventory_store._unapplied(requests, stored))) == [(2,), (4,), (5,)]
     assert list(map(rows_of, written)) == [[(2,)]]
+
+
+def test_lookups_see_the_balance_of_the_current_life_without_a_join(spark):
+    disk = {"disk_id": 1, "company": "C", "speed": 1, "free_space": 50, "unit_cost": 1}
+    renewal = [{"seq": 8, "kind": "delete_disk", **disk}, {"seq": 10, "kind": "add_disk", **disk}]
+    reads = [{"seq": seq, "kind": "get_disk", "disk_id": 1} for seq in range(1, 12, 2)]
+    history = replayed(spark, CALLS + renewal)
+    seen = time_travel.lookups_at_their_time(history, frame(spark, "read_requests", reads))
+    balances = [row.free_space for row in sorted(rows_of(seen))]
+    assert balances == [10, 6, 6, 9, None, 50]
+    assert "Join" not in plan_of(seen)

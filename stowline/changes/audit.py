@@ -93,12 +93,12 @@ def space_audit(history: History) -> DataFrame:
     )
 
 
-def daily_outcomes(outcomes: DataFrame) -> DataFrame:
+def daily_outcomes(history: History) -> DataFrame:
     """Requests per UTC day, kind and status, with each status's share of its day and kind."""
     kind = F.when(is_kind(*CHANGE_KINDS), F.col("kind")).otherwise("unknown")
-    counts = outcomes.groupBy(
-        utc_day("requested_at").alias("request_day"), kind.alias("kind"), "status"
-    ).agg(F.count("*").alias("request_count"))
+    outcomes = history.outcomes(request_day=utc_day("requested_at"))
+    groups = outcomes.groupBy("request_day", kind.alias("kind"), "status")
+    counts = groups.agg(F.count("*").alias("request_count"))
     total = F.sum("request_count").over(Window.partitionBy("request_day", "kind"))
     return counts.withColumn("share", F.col("request_count") / total)
 

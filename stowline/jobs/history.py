@@ -130,7 +130,7 @@ def daily_request_outcomes(
 ) -> DataFrame:
     """Publish outcomes by kind, in one folder per day. A rerun replaces the days that it covers."""
     with scratch_scope(spark), output_store(spark, out_dir).transaction() as transaction:
-        report = materialize(audit.daily_outcomes(_history(spark, data_dir).outcomes()))
+        report = materialize(audit.daily_outcomes(_history(spark, data_dir)))
         if "daily_outcomes" not in transaction.base:
             transaction.declare("daily_outcomes", report.schema, split_by=["request_day"])
         transaction.write({"daily_outcomes": Change.upsert(report, "request_day")})

@@ -74,3 +74,15 @@ def test_lookups_see_the_balance_of_the_current_life_without_a_join(spark):
     balances = [row.free_space for row in sorted(rows_of(seen))]
     assert balances == [10, 6, 6, 9, None, 50]
     assert "Join" not in plan_of(seen)
+
+
+def test_a_sliced_account_hands_on_its_holdings_without_joining_its_entries(slicing_spark, written):
+    slicing_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    claims = [(1, 100, seq, kernels.CLAIM, seq % 20, None, 1) for seq in range(40)]
+    entries = longs(slicing_spark, "account opening seq role item until amount", claims)
+    accounts = OrderedGroups.plan(entries, ["account"], ["seq"])
+    settled = ledger.settle(entries.selectExpr("*", "false AS held"), accounts)
+    expected = [(seq, max(99 - seq, 80)) for seq in range(40)]
+    assert sorted(rows_of(settled.select("seq", "balance"))) == expected
+    passes = [plan_of(rows) for rows in written if "_turn" in rows.columns]
+    assert {plan.count("Exchange hashpartitioning") for plan in passes} == {1}

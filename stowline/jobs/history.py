@@ -113,8 +113,8 @@ def copy_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def net_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the log's net inserts, updates and deletes, in one folder per table."""
     with scratch_scope(spark), output_store(spark, out_dir).transaction() as transaction:
-        changes = _history(spark, data_dir).changes()
-        feed = audit.net_changes(inventory_in(spark, data_dir), changes)
+        history = _history(spark, data_dir)
+        feed = audit.net_changes(history.displaced(), history.changes())
         transaction.declare("feed", feed.schema, split_by=["table_name"])
         transaction.write({"feed": Change(added=feed)})
     return transaction.pending.read("feed")

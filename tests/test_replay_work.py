@@ -86,3 +86,13 @@ def test_a_sliced_account_hands_on_its_holdings_without_joining_its_entries(slic
     assert sorted(rows_of(settled.select("seq", "balance"))) == expected
     passes = [plan_of(rows) for rows in written if "_turn" in rows.columns]
     assert {plan.count("Exchange hashpartitioning") for plan in passes} == {1}
+
+
+def test_the_net_changes_need_no_rows_that_the_log_left_alone(spark):
+    history = replayed(spark)
+    before = history.displaced()
+    assert rows_of(before.files) == [] and sorted(rows_of(before.placements)) == [(1, 1), (1, 2)]
+    feed = audit.net_changes(before, history.changes())
+    edits = rows_of(feed.select("change_type", "disk_id", "file_id", "free_space"))
+    deletes = [("delete", 1, 1, None), ("delete", 2, 1, None)]
+    assert sorted(edits) == [*deletes, ("insert", 1, 2, None), ("update", 1, None, 9)]

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.analytics.time_travel import figure_steps
+from stowline.analytics.time_travel import signed_ends
 from stowline.changes.replay import History
 from stowline.functions.times import utc_day
 from stowline.operators.frames import stack
-from stowline.operators.ordered import count_at_most, rows_before, scan_groups, sum_before
+from stowline.operators.ordered import OrderedGroups, count_at_most, rows_before, sum_before
 from stowline.scratch import materialize
 
 FIGURES = ("file_count", "unplaced_files", "copy_count", "stored_size", "total_cost")
@@ -41,20 +41,25 @@ def daily_bill(history: History, log: DataFrame) -> DataFrame:
 
 
 def _steps(history: History) -> DataFrame:
-    """By how much the figures of each type move at each seq."""
-    one, size = F.lit(1), F.col("file_size")
-    bill = {"copy_count": one, "stored_size": size, "total_cost": size * F.col("unit_cost")}
+    """By how much each beginning and end of a file or a copy moves the figures of its type."""
+    copies = signed_ends(history.copies)
+    counts = "sign AS file_count", "sign AS unplaced_files"
+    bill = (
+        "sign AS copy_count",
+        "sign * file_size AS stored_size",
+        "sign * file_size * unit_cost AS total_cost",
+    )
     return stack(
         [
-            figure_steps(history.files, "file_type", file_count=one, unplaced_files=one),
-            figure_steps(history.copies, "file_type", **bill),
-            _first_and_last_copies(history.copies),
+            signed_ends(history.files).selectExpr("file_type", "seq", *counts),
+            copies.selectExpr("file_type", "seq", *bill),
+            _first_and_last_copies(copies),
         ]
     )
 
 
-def _first_and_last_copies(copies: DataFrame) -> DataFrame:
-    steps = figure_steps(copies, "file_id", "file_type", gained=F.lit(1))
-    steps = scan_groups(steps, ["file_id"], ["seq"], held=sum_before("gained"))
-    change = "int(held + gained = 0) - int(held = 0) AS unplaced_files"
+def _first_and_last_copies(ends: DataFrame) -> DataFrame:
+    by_file = OrderedGroups.plan(ends, ["file_id"], ["seq", "disk_id"])
+    steps = by_file.scan_stored(ends, held=sum_before("sign"))
+    change = "int(held + sign = 0) - int(held = 0) AS unplaced_files"
     return steps.selectExpr("file_type", "seq", change).where("unplaced_files != 0")

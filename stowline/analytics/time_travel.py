@@ -103,17 +103,21 @@ def values_at_their_time(history: History, reads: DataFrame) -> DataFrame:
     return value_answers(*figures)
 
 
-def figure_steps(versions: DataFrame, *key: str, **figures: Column) -> DataFrame:
-    """By how much each figure of a key moves at each seq; at a null seq, its initial value."""
+def signed_ends(versions: DataFrame) -> DataFrame:
+    """Each version with ``sign`` 1 at the ``seq`` where it begins, and with -1 where it ends."""
     bounds = F.inline(
         F.array(
             F.struct(F.col("from_seq").alias("seq"), F.lit(1).alias("sign")),
             F.struct(F.col("to_seq").alias("seq"), F.lit(-1).alias("sign")),
         )
     )
-    signed = versions.select("*", bounds).where("sign = 1 OR seq IS NOT NULL")
+    return versions.select("*", bounds).where("sign = 1 OR seq IS NOT NULL")
+
+
+def figure_steps(versions: DataFrame, *key: str, **figures: Column) -> DataFrame:
+    """By how much each figure of a key moves at each seq; at a null seq, its initial value."""
     moves = [F.sum(F.col("sign") * figure).alias(name) for name, figure in figures.items()]
-    return signed.groupBy(*key, "seq").agg(*moves)
+    return signed_ends(versions).groupBy(*key, "seq").agg(*moves)
 
 
 def sums_at(questions: DataFrame, steps: DataFrame, key: str) -> DataFrame:

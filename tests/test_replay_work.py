@@ -96,3 +96,12 @@ def test_the_net_changes_need_no_rows_that_the_log_left_alone(spark):
     edits = rows_of(feed.select("change_type", "disk_id", "file_id", "free_space"))
     deletes = [("delete", 1, 1, None), ("delete", 2, 1, None)]
     assert sorted(edits) == [*deletes, ("insert", 1, 2, None), ("update", 1, None, 9)]
+
+
+def test_the_daily_bill_writes_nothing_but_the_calendar(spark, written):
+    history = replayed(spark)
+    written.clear()
+    bill = billing.daily_bill(history, frame(spark, "change_requests", CALLS))
+    day = date(2025, 1, 1)
+    assert sorted(rows_of(bill)) == [(day, "iso", 1, 0, 1, 5, 15), (day, "log", 2, 1, 1, 4, 8)]
+    assert ["bill_day" in rows.columns for rows in written] == [True]

@@ -39,7 +39,7 @@ def file_version_history(files: DataFrame, log: DataFrame) -> DataFrame:
 
 def copy_history(history: History) -> DataFrame:
     """Every stay of a file on a disk, with the kind of call that it was ``ended_by``, if any."""
-    removals = history.calls.where(is_kind(*REMOVAL_KINDS, "delete_disk"))
+    removals = calls_of(history.calls, [*REMOVAL_KINDS, "delete_disk"], "kind")
     causes = removals.selectExpr("seq AS to_seq", "kind AS ended_by")
     stays = history.copies.select(*PLACEMENTS.key, "file_size", "from_seq", "to_seq")
     return stack([lookup(stays.where("to_seq IS NOT NULL"), causes, "to_seq"), final(stays)])

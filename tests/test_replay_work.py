@@ -8,7 +8,7 @@ import pytest
 from stowline import scratch
 from stowline.analytics import billing, time_travel
 from stowline.changes import audit
-from stowline.changes.replay import replay
+from stowline.changes.replay import _without_storms, replay
 from stowline.jobs import streams
 from stowline.operators import kernels, ledger
 from stowline.operators.ordered import OrderedGroups
@@ -58,6 +58,11 @@ def test_copies_and_calls_are_shuffled_once_by_file_and_once_by_disk(spark, writ
     assert [plan_of(rows).count("Exchange") for rows in of_copies] == [1, 1]
 
 
+def test_a_storm_of_redeliveries_is_dropped_before_it_reaches_one_task(slicing_spark):
+    calls = longs(slicing_spark, "seq", [(1,)] * 99 + [(2,)])
+    assert sorted(rows_of(_without_storms(calls, 100))) == [(1,), (2,)]
+
+
 def test_only_late_requests_are_compared_with_stored_outcomes(spark, tmp_path, written):
     stored = Store(spark, tmp_path).publish({"outcomes": longs(spark, "seq", [(1,), (3,)])})
     requests = longs(spark, "seq", [(seq,) for seq in range(1, 6)])
@@ -105,3 +110,10 @@ def test_the_daily_bill_writes_nothing_but_the_calendar(spark, written):
     day = date(2025, 1, 1)
     assert sorted(rows_of(bill)) == [(day, "iso", 1, 0, 1, 5, 15), (day, "log", 2, 1, 1, 4, 8)]
     assert ["bill_day" in rows.columns for rows in written] == [True]
+
+
+def test_redeliveries_make_one_stay_without_a_copy_of_the_log(spark, written):
+    stays = audit.copy_history(replayed(spark)).select("file_id", "disk_id", "from_seq", "ended_by")
+    ended = [(1, 1, None, "unplace_file"), (1, 2, None, "unplace_file")]
+    assert sorted(rows_of(stays)) == [*ended, (2, 1, 2, None), (3, 2, None, None)]
+    assert not any("kind" in rows.columns for rows in written)

@@ -3,7 +3,8 @@
 Admission depends on order, so a late request can overturn decisions already made. Every decision
 is therefore kept as a move. On each disk that it can affect, a micro-batch undoes the moves since
 its earliest request for that disk, and settles that stretch again. So a late request costs only the
-disks that it concerns, and only as far back as it is late.
+disks that it concerns, and only as far back as it is late. A micro-batch without late requests
+undoes nothing, and continues from the stored balances and placements.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.analytics.costs import bill_per_type
 from stowline.changes.links import REMOVAL_KINDS, settle_placements
+from stowline.changes.replay import NARROWING_RATIO
 from stowline.functions.rules import is_kind
 from stowline.model import LONG, PLACEMENTS, TEXT, Change, Inventory, schema
 from stowline.operators import kernels
-from stowline.operators.frames import lookup, stack
+from stowline.operators.frames import estimated_bytes, lookup, stack
 from stowline.scratch import materialize, materialize_all
 from stowline.sources.store import Snapshot, Store
 from stowline.streaming.runner import maintain, seed
@@ -76,6 +78,37 @@ def _update(inventory: Inventory, batch: DataFrame, tables: Snapshot) -> dict[st
     if earliest is None:
         return {}
     is_recent = F.col("seq") >= earliest
+    if tables.read(CALLS).where(is_recent).isEmpty():
+        calls, undone = batch, tables.read(MOVES).limit(0)
+        disks, held = inventory.disks, _of_files_named(tables.read(PLACEMENTS.name), batch)
+    else:
+        calls, undone, affected, held = _rewind(batch, tables, is_recent, removes)
+        disks = inventory.disks.join(affected, "disk_id")
+    deletions = batch.where(is_kind("delete_file"))
+    files = _of_files_named(inventory.files, calls)
+    before = materialize_all(
+        held,
+        _file_versions(files, tables.read(DELETIONS).unionByName(deletions)),
+        _disks_before(disks, tables.read(BALANCES), undone),
+    )
+    _, ledger = settle_placements(*before, calls)
+    redone = ledger.where(F.col("verdict") != kernels.NO_EFFECT)
+    is_billed = F.lit(TYPE_COSTS in tables) & (_copies_gained() != 0)
+    cost = F.when(is_billed, F.col("file_size") * F.col("unit_cost"))
+    redone = redone.withColumn("cost", cost).to(MOVE_SCHEMA)
+    difference = stack([undone.withColumn("sign", F.lit(-1)), redone.withColumn("sign", F.lit(1))])
+    return {
+        CALLS: Change(added=batch),
+        DELETIONS: Change(added=deletions),
+        MOVES: Change(removed=undone.select("seq", "disk_id"), added=redone),
+        **_totals_after(difference, tables),
+    }
+
+
+def _rewind(
+    batch: DataFrame, tables: Snapshot, is_recent: Column, removes: bool
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The calls to settle again, the moves to undo, the disks affected and what those held then."""
     placements, moves = tables.read(PLACEMENTS.name), tables.read(MOVES).where(is_recent)
     concerns = [batch.where(is_kind("place_file")).selectExpr("disk_id", "seq AS since")]
     if removes:
@@ -90,26 +123,19 @@ def _update(inventory: Inventory, batch: DataFrame, tables: Snapshot) -> dict[st
         within_stretch(moves).withColumn("sign", F.lit(-1)),
         stack([batch, within_stretch(recent.where(is_claim)), recent.where(~is_claim)]),
     )
-    deletions = batch.where(is_kind("delete_file"))
-    redone = _settle_again(
-        calls,
-        _file_versions(inventory.files, tables.read(DELETIONS).unionByName(deletions)),
-        _disks_before(inventory.disks.join(affected, "disk_id"), tables.read(BALANCES), undone),
-        _copies_before(placements, undone, calls, affected),
-    )
-    is_billed = F.lit(TYPE_COSTS in tables) & (_copies_gained() != 0)
-    cost = F.when(is_billed, F.col("file_size") * F.col("unit_cost"))
-    redone = redone.withColumn("cost", cost).to(MOVE_SCHEMA)
-    return {
-        CALLS: Change(added=batch),
-        DELETIONS: Change(added=deletions),
-        MOVES: Change(removed=undone.select("seq", "disk_id"), added=redone),
-        **_totals_after(stack([undone, redone.withColumn("sign", F.lit(1))]), tables),
-    }
+    return calls, undone, affected, _copies_before(placements, undone, calls, affected)
+
+
+def _of_files_named(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """Rows of other files change no decision, and are worth leaving out if the calls are few."""
+    if NARROWING_RATIO * estimated_bytes(calls) > estimated_bytes(rows):
+        return rows
+    return lookup(rows, calls.select("file_id").distinct(), "file_id", "left_semi")
 
 
 def _totals_after(difference: DataFrame, tables: Snapshot) -> dict[str, Change]:
-    net, outcomes = _net_copies(difference), {name: _is(code) for name, code in COUNTERS.items()}
+    net = materialize(_net_copies(difference).where("copies != 0"))
+    outcomes = {name: _is(code) for name, code in COUNTERS.items()}
     changes = {
         PLACEMENTS.name: Change(net.where("copies < 0").drop("copies"), net.where("copies > 0")),
         BALANCES: add_to_totals(
@@ -137,7 +163,8 @@ def _space_taken() -> Column:
 
 def _net_copies(signed_moves: DataFrame) -> DataFrame:
     gained = F.sum(F.col("sign") * _copies_gained())
-    return signed_moves.groupBy(*PLACEMENTS.key).agg(gained.alias("copies"))
+    effective = signed_moves.where(_copies_gained() != 0)
+    return effective.groupBy(*PLACEMENTS.key).agg(gained.alias("copies"))
 
 
 def _holders_of_removed(batch: DataFrame, placements: DataFrame, moves: DataFrame) -> DataFrame:
@@ -170,11 +197,3 @@ def _copies_before(
     counts = lookup(counts, calls.select("file_id").distinct(), "file_id", "left_semi")
     held = counts.groupBy(*PLACEMENTS.key, "since").agg(F.sum("copies").alias("copies"))
     return held.where("copies > 0").selectExpr(*PLACEMENTS.key, "try_subtract(since, 1) AS seq")
-
-
-def _settle_again(
-    calls: DataFrame, files: DataFrame, disks: DataFrame, held: DataFrame
-) -> DataFrame:
-    named = files.join(calls.select("file_id").distinct(), "file_id")
-    _, ledger = settle_placements(*materialize_all(held, named, disks), calls)
-    return ledger.where(F.col("verdict") != kernels.NO_EFFECT)

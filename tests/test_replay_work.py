@@ -117,3 +117,11 @@ def test_redeliveries_make_one_stay_without_a_copy_of_the_log(spark, written):
     ended = [(1, 1, None, "unplace_file"), (1, 2, None, "unplace_file")]
     assert sorted(rows_of(stays)) == [*ended, (2, 1, 2, None), (3, 2, None, None)]
     assert not any("kind" in rows.columns for rows in written)
+
+
+def test_a_batch_without_late_requests_rewinds_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams.placements, "_copies_before", rewinds := Mock())
+    data = write_folder(tmp_path / "data", change_requests=CALLS * 2, **TABLES)
+    costs = streams.stream_cost_by_type(spark, data.folder, tmp_path / "out")
+    assert sorted(rows_of(costs)) == [("iso", 1, 15), ("log", 1, 8)]
+    assert not rewinds.called

@@ -125,3 +125,9 @@ def test_a_batch_without_late_requests_rewinds_nothing(spark, tmp_path, monkeypa
     costs = streams.stream_cost_by_type(spark, data.folder, tmp_path / "out")
     assert sorted(rows_of(costs)) == [("iso", 1, 15), ("log", 1, 8)]
     assert not rewinds.called
+
+
+def test_an_audit_of_space_works_out_no_statuses(spark, written):
+    report = audit.space_audit(replayed(spark))
+    assert sorted(rows_of(report)) == [(1, 13, 9, 4, 0, 6), (2, 28, 20, 5, 3, 20)]
+    assert not any("status" in rows.columns for rows in written)
